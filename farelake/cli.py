@@ -1,0 +1,279 @@
+"""Run the lake's jobs from a shell or a scheduler. Paths may be on any file system that Spark can reach."""
+
+import inspect
+import logging
+import signal
+import threading
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from farelake.errors import LakeError, RemovalNeeded
+from farelake.operators.offsets import pending_messages
+from farelake.plans import archive, promote, publish, refine, refresh, repair, upkeep
+from farelake.queries import estimates, landing, live, maintaining, promoting, publishing, refining, refreshing, reports
+from farelake.schemas import MESSAGE, REQUEST, SAVED_OFFSET, TRIP
+from farelake.session import build_session
+from farelake.sources.folders import Folder
+from farelake.sources.lake import Lake
+from farelake.sources.layers import ParquetLayer
+from farelake.sources.raw import FlatRawLayer, RawLayer
+from farelake.sources.topics import FARE_TOPIC, Topic, open_topic
+from farelake.streaming.landing import start_landing, start_traced_landing
+from farelake.streaming.monitors import FeedHealth, ResendBursts
+from farelake.streaming.running import UNTIL_DRAINED, Trigger, every
+from farelake.streaming.tables import HourlyFares, LatestMessages, start_refining
+
+log = logging.getLogger("farelake")
+
+EXIT_FAILED = 1
+EXIT_REMOVAL_NEEDED = 3
+
+_LAYOUTS = {"envelope": RawLayer, "flat": FlatRawLayer}
+_LIVE_TABLES = {"latest": LatestMessages, "hourly": HourlyFares, "health": FeedHealth, "bursts": ResendBursts}
+_QUERY_MODULES = (publishing, landing, refining, promoting, refreshing, maintaining, live, reports, estimates)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        args.run(build_session(f"farelake {args.command}"), args)
+    except LakeError as error:
+        log.error("%s", error)
+        return EXIT_REMOVAL_NEEDED if isinstance(error, RemovalNeeded) else EXIT_FAILED
+    return 0
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="farelake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    today = datetime.now(UTC).date().isoformat()
+
+    def add(name: str, run: Callable, paths: Sequence[str], *shared: ArgumentParser) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        command.set_defaults(run=run)
+        for path in paths:
+            command.add_argument(f"--{path}", required=True, metavar="PATH")
+        return command
+
+    topic, stream, schema = _topic_options(), _stream_options(), _schema_options()
+
+    command = add("publish", _publish, ["requests"], topic)
+    command.add_argument("--quarantine", metavar="PATH", help="set bad elements aside here and publish all others")
+
+    command = add("replay", _replay, ["table", "rejects"], topic, schema)
+    command.add_argument("--key-field", default="key")
+
+    command = add("land", _land, ["raw"], topic, stream)
+    command.add_argument("--clock", choices=["msg_time"], help="date rows by this column, not by the processing time")
+    command.add_argument("--saved-offsets", metavar="PATH", help="skip what a stopped consumer has committed")
+    command.add_argument("--traced", action="store_true", help="also store partitions, offsets and micro-batches")
+
+    command = add("refine", _refine, ["raw", "silver"], schema)
+    command.add_argument("--date", type=_day, default=today, help="default: today, in UTC")
+    command.add_argument("--layout", choices=_LAYOUTS, default="envelope")
+    command.add_argument("--quarantine", metavar="PATH", help="keep flawed payloads here instead of in silver")
+
+    command = add("promote", _promote, ["silver", "gold"], schema)
+    command.add_argument("--date", type=_day, default=today, help="default: today, in UTC")
+    command.add_argument("--held", metavar="PATH", help="check the day first, and log it here if it is held back")
+
+    command = add("refresh", _refresh, ["lake"], schema)
+    command.add_argument("--date", type=_day, nargs="+", default=[today], help="default: today, in UTC")
+
+    command = add("backfill", _backfill, ["lake"], schema)
+    command.add_argument("--first", type=_day)
+    command.add_argument("--last", type=_day)
+
+    add("ingest", _ingest, ["requests", "lake"], topic, schema)
+    add("catch-up", _catch_up, ["raw", "silver"], schema)
+    add("compact", _compact, ["layer"], schema)
+    add("purge", _purge, ["layer", "messages"], schema)
+    add("repair", _repair, ["raw", "messages", "saved-offsets"])
+
+    command = add("archive", _archive, ["raw", "archive"])
+    command.add_argument("--retention-days", type=int, default=archive.RETENTION_DAYS)
+
+    command = add("follow", _follow, ["output"], topic, stream, schema)
+    command.add_argument("table", choices=["silver", *_LIVE_TABLES])
+
+    command = add("query", _query, ["snapshot"])
+    command.add_argument("name", choices=sorted(_queries()), metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("--output", metavar="PATH", help="write the result here as Parquet instead of showing it")
+    return parser
+
+
+def _topic_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--broker", required=True, help="kafka://HOST:PORT, or a folder that stands in for a broker")
+    options.add_argument("--topic", default=FARE_TOPIC)
+    return options
+
+
+def _stream_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--interval", default="10 seconds", help="the time between micro-batches")
+    options.add_argument("--drain", action="store_true", help="process what is waiting, then stop")
+    options.add_argument("--limit", type=int, help="per micro-batch: messages from a broker, files from a folder")
+    return options
+
+
+def _schema_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--schema", metavar="DDL", help="such as 'id long, at timestamp'; default: the trip record")
+    return options
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish a Parquet table of ingest requests as keyed messages."""
+    requests = spark.read.schema(REQUEST).parquet(args.requests)
+    if args.quarantine:
+        publish.publish_good_records(requests, _topic(spark, args), Folder(spark, args.quarantine))
+    else:
+        publish.publish_requests(requests, _topic(spark, args))
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish a typed Parquet table as keyed JSON messages."""
+    records = spark.read.schema(_schema(args)).parquet(args.table)
+    publish.publish_table(records, _topic(spark, args), Folder(spark, args.rejects), _schema(args), args.key_field)
+
+
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Stream a topic into a raw layer."""
+    messages = _topic(spark, args).stream()
+    if args.saved_offsets:
+        messages = pending_messages(messages, spark.read.schema(SAVED_OFFSET).parquet(args.saved_offsets))
+    start = start_traced_landing if args.traced else start_landing
+    start(messages, RawLayer(Folder(spark, args.raw)), args.clock, _trigger(args)).awaitTermination()
+
+
+def _refine(spark: SparkSession, args: Namespace) -> None:
+    """Replace one day of silver by that day's distinct, typed raw records."""
+    raw, silver = _LAYOUTS[args.layout](Folder(spark, args.raw)), _layer(spark, args.silver, args)
+    if args.quarantine:
+        raw.require(args.date)
+        quarantine = ParquetLayer(Folder(spark, args.quarantine), refine.REJECTED_PAYLOAD)
+        refine.refine_strictly(raw, silver, quarantine, [args.date]).show()
+    else:
+        refine.refine_day(raw, silver, args.date)
+
+
+def _promote(spark: SparkSession, args: Namespace) -> None:
+    """Replace one day of gold by that day of silver."""
+    silver, gold = _layer(spark, args.silver, args), _layer(spark, args.gold, args)
+    if args.held:
+        silver.require(args.date)
+        promote.promote_checked(silver, gold, Folder(spark, args.held), [args.date]).show()
+    else:
+        promote.promote_day(silver, gold, args.date)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """The daily run: refine and then promote each day. SIGTERM stops it after the current step."""
+    lake, stopping = _lake(spark, args), threading.Event()
+    previous_handler = signal.signal(signal.SIGTERM, lambda *_: stopping.set())
+    try:
+        left = [d for d in args.date if stopping.is_set() or refresh.try_refresh_day(lake, d, stopping.is_set) != "ok"]
+    finally:
+        signal.signal(signal.SIGTERM, previous_handler)
+    if left:
+        raise LakeError(f"not refreshed: {', '.join(left)}")
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild silver and gold for a range of days, by default for all that raw has."""
+    refresh.backfill(_lake(spark, args), args.first, args.last)
+
+
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Run every stage: publish requests, land them, refine and promote."""
+    refresh.ingest_requests(spark.read.schema(REQUEST).parquet(args.requests), _topic(spark, args), _lake(spark, args))
+
+
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Refine again the days on which silver no longer matches raw."""
+    comparison = refine.catch_up(RawLayer(Folder(spark, args.raw)), _layer(spark, args.silver, args))
+    comparison.groupBy("action").count().show()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge each day's small files in a Parquet layer."""
+    upkeep.compact(_layer(spark, args.layer, args))
+
+
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete from a layer the keys that a Parquet table of messages has withdrawn."""
+    keys = upkeep.withdrawn_keys(spark.read.schema(MESSAGE).parquet(args.messages))
+    upkeep.purge(_layer(spark, args.layer, args), keys).groupBy().sum("removed").show()
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Append to raw the committed messages that it lacks."""
+    messages = spark.read.schema(MESSAGE).parquet(args.messages)
+    saved_offsets = spark.read.schema(SAVED_OFFSET).parquet(args.saved_offsets)
+    lost = repair.repair_raw(messages, saved_offsets, RawLayer(Folder(spark, args.raw)))
+    log.info("landed %d lost message(s)", lost.count())
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Copy expired raw days to an archive, check them, and name the folders that are safe to remove."""
+    raw, archived = RawLayer(Folder(spark, args.raw)), archive.raw_archive(Folder(spark, args.archive))
+    archive.archive_days(raw, archived, archive.expired_days(raw, args.retention_days))
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table current straight from a topic."""
+    messages = _topic(spark, args).stream()
+    if args.table == "silver":
+        query = start_refining(messages, _layer(spark, args.output, args), _trigger(args))
+    else:
+        query = _LIVE_TABLES[args.table](Folder(spark, args.output)).start(messages, _trigger(args))
+    query.awaitTermination()
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a report, or rehearse a job, on a snapshot of a lake."""
+    result = _queries()[args.name](spark, args.snapshot)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        name: function
+        for module in _QUERY_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
+def _schema(args: Namespace) -> StructType:
+    return StructType.fromDDL(args.schema) if args.schema else TRIP
+
+
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.broker, args.topic, getattr(args, "limit", None))
+
+
+def _trigger(args: Namespace) -> Trigger:
+    return UNTIL_DRAINED if args.drain else every(args.interval)
+
+
+def _layer(spark: SparkSession, path: str, args: Namespace) -> ParquetLayer:
+    return ParquetLayer(Folder(spark, path), _schema(args))
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(Folder(spark, args.lake), _schema(args))
