@@ -2,9 +2,10 @@
 
 A trip is described by a few aspects, each a coarse value in a context: its fare given its distance,
 its distance given where it starts, and so on. An aspect's surprise is minus the binary logarithm of
-the value's share in that context. This extends histogram-based outlier scores (Goldstein and
-Dengel, 2012) by the contexts, so that an ordinary fare for an ordinary distance still stands out
-if the two do not go together. It needs no labels, and missing or absurd values are just rare ones.
+the value's share in that context, plus, for amounts, one bit for each bin that the value lies from
+the context's mean. This extends histogram-based outlier scores (Goldstein and Dengel, 2012) by the
+contexts, so that an ordinary fare for an ordinary distance still stands out if the two do not go
+together. It needs no labels, and missing or absurd values are just rare ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,65 +18,82 @@ from farelake.sources.folders import materialize
 
 DISTRICTS_PER_DEGREE = 20
 
+# Each aspect with the context in which it is judged. Both are columns of _described.
+ASPECTS = {
+    "fare": "distance",
+    "distance": "pickup",
+    "pickup": "anywhere",
+    "dropoff": "anywhere",
+    "hour": "weekday",
+    "delay": "anywhere",
+    "passengers": "anywhere",
+}
+AMOUNTS = ("fare", "distance", "delay", "passengers")
+
 _UNKNOWN = -(2**63)
 
 
 def anomaly_scores(trips: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, in bits of surprise beyond the average trip's, and its ``main_reason``."""
-    aspects = _aspects()
-    described = trips.withColumns({f"_{name}": aspect for name, aspect in aspects.items()})
-    surprises = materialize(_surprises(described, list(aspects)))
-    for name in aspects:
-        table = surprises.where(F.col("aspect") == name).select(
-            F.col("context").alias("_context"), F.col("value").alias("_value"), F.col("bits").alias(f"_{name}_bits")
+    """Add ``anomaly_score``, the bits of surprise beyond the average trip's, and its ``main_reason``."""
+    described = _described(trips)
+    surprises = materialize(_surprises(described))
+    for aspect, context in ASPECTS.items():
+        table = surprises.where(F.col("aspect") == aspect).select(
+            F.col("context").alias(f"_{context}"), F.col("value").alias(f"_{aspect}"), F.col("bits").alias(aspect)
         )
-        found = (F.col(f"_{name}.context") == F.col("_context")) & (F.col(f"_{name}.value") == F.col("_value"))
-        described = described.join(table, found, "left").drop("_context", "_value")
-
-    bits = {name: F.col(f"_{name}_bits") for name in aspects}
-    strongest = F.greatest(*(F.struct(value.alias("bits"), F.lit(name).alias("name")) for name, value in bits.items()))
-    score = sum(bits.values())
-    return described.select(*trips.columns, score.alias("anomaly_score"), strongest["name"].alias("main_reason"))
-
-
-def _aspects() -> dict[str, Column]:
-    distance = _magnitude(F.when(both_ends_usable(), distance_km()))
-    delay = _magnitude(F.datediff(F.col("date").cast("date"), utc_date("pickup_datetime")).cast("double"))
-    anywhere = F.lit(0)
-    pairs = {
-        "fare": (distance, _magnitude(F.col("fare_amount"))),
-        "distance": (_district(PICKUP), distance),
-        "pickup": (anywhere, _district(PICKUP)),
-        "dropoff": (anywhere, _district(DROPOFF)),
-        "hour": (utc_weekday("pickup_datetime"), utc_hour("pickup_datetime")),
-        "delay": (anywhere, delay),
-        "passengers": (anywhere, _magnitude(F.col("passenger_count").cast("double"))),
-    }
-    return {
-        name: F.struct(_known(context).alias("context"), _known(value).alias("value"))
-        for name, (context, value) in pairs.items()
+        described = described.join(table, [f"_{context}", f"_{aspect}"], "left")
+
+    score = sum(F.col(aspect) for aspect in ASPECTS)
+    strongest = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in ASPECTS))
+    main_reason = F.when(score > 0, strongest["name"])
+    return described.select(*trips.columns, score.alias("anomaly_score"), main_reason.alias("main_reason"))
+
+
+def _described(trips: DataFrame) -> DataFrame:
+    values = {
+        "fare": _bin(F.col("fare_amount")),
+        "distance": _bin(F.col("_km")),
+        "pickup": _district(PICKUP),
+        "dropoff": _district(DROPOFF),
+        "hour": utc_hour("pickup_datetime"),
+        "weekday": utc_weekday("pickup_datetime"),
+        "delay": _bin(F.datediff(F.col("date").cast("date"), utc_date("pickup_datetime")).cast("double")),
+        "passengers": _bin(F.col("passenger_count").cast("double")),
+        "anywhere": F.lit(0),
     }
+    return trips.withColumn("_km", F.when(both_ends_usable(), distance_km())).withColumns(
+        {f"_{name}": F.coalesce(value.cast("long"), F.lit(_UNKNOWN)) for name, value in values.items()}
+    )
+
+
+def _surprises(described: DataFrame) -> DataFrame:
+    """Per aspect, context and value: the ``bits`` by which its surprise exceeds that aspect's mean."""
+    stacked = [
+        F.struct(F.lit(name).alias("aspect"), F.col(f"_{context}").alias("context"), F.col(f"_{name}").alias("value"))
+        for name, context in ASPECTS.items()
+    ]
+    counts = materialize(described.select(F.inline(F.array(*stacked))).groupBy("aspect", "context", "value").count())
 
+    amount = F.when(F.col("aspect").isin(*AMOUNTS) & (F.col("value") != _UNKNOWN), F.col("value"))
+    contexts = counts.groupBy("aspect", "context").agg(F.sum("count").alias("total"), _mean(amount).alias("usual"))
+    bits = F.log2(F.col("total") / F.col("count")) + F.coalesce(F.abs(amount - F.col("usual")), F.lit(0.0))
+    plain = counts.join(contexts, ["aspect", "context"]).withColumn("bits", bits)
 
-def _surprises(described: DataFrame, names: list[str]) -> DataFrame:
-    """Per aspect, context and value: its surprise, less the mean surprise of that aspect."""
-    stacked = F.array(*(F.struct(F.lit(name).alias("aspect"), f"_{name}.context", f"_{name}.value") for name in names))
-    counts = materialize(described.select(F.inline(stacked)).groupBy("aspect", "context", "value").count())
-    totals = counts.groupBy("aspect", "context").agg(F.sum("count").alias("total"))
-    plain = counts.join(totals, ["aspect", "context"]).withColumn("bits", F.log2(F.col("total") / F.col("count")))
-    means = plain.groupBy("aspect").agg((F.sum(F.col("bits") * F.col("count")) / F.sum("count")).alias("mean"))
+    means = plain.groupBy("aspect").agg(_mean(F.col("bits")).alias("mean"))
     centred = plain.join(F.broadcast(means), "aspect")  # One row per aspect.
-    return centred.select("aspect", "context", "value", (F.col("bits") - F.col("mean")).alias("bits"))
+    excess = F.greatest(F.col("bits") - F.col("mean"), F.lit(0.0))
+    return centred.select("aspect", "context", "value", excess.alias("bits"))
 
 
-def _magnitude(number: Column) -> Column:
+def _mean(value: Column) -> Column:
+    """Aggregate over counted rows: the mean over the trips for which the value is not null."""
+    return F.sum(value * F.col("count")) / F.sum(F.when(value.isNotNull(), F.col("count")))
+
+
+def _bin(number: Column) -> Column:
     """A signed logarithmic bin, two to each doubling. Zero has a bin of its own."""
     return F.when(is_finite(number), F.signum(number) * F.ceil(F.log2(F.abs(number) + 1) * 2))
 
 
 def _district(point: Point) -> Column:
     return F.when(point.usable(), pack_cell(*point.cell("district", DISTRICTS_PER_DEGREE)))
-
-
-def _known(value: Column) -> Column:
-    return F.coalesce(value.cast("long"), F.lit(_UNKNOWN))
