@@ -68,15 +68,22 @@ def usual_route_fares(trips: DataFrame) -> DataFrame:
 
 
 def hourly_tariffs(trips: DataFrame) -> DataFrame:
-    """Per hour of the day, the least-squares line of fare on distance and its error, in one pass."""
-    fare, km = "fare_amount", "distance_km"
-    unexplained = F.regr_syy(fare, km) - F.regr_slope(fare, km) * F.regr_sxy(fare, km)
-    rmse = F.sqrt(F.greatest(unexplained, F.lit(0.0)) / F.count("*"))
-    can_fit = _has_distinct_distances(3)
+    """Per hour of the day, the least-squares line of fare on distance and its error.
+
+    A second pass measures the residuals. It also looks for a distance between the shortest and the
+    longest: with only two distances a line says nothing, and the hour gets nulls.
+    """
+    km = F.col("distance_km")
+    rides = plausible_trips(trips.where(has_pickup_time())).withColumn("hour", utc_hour("pickup_datetime"))
+    lines = rides.groupBy("hour").agg(*_line_terms(), F.min(km).alias("shortest"), F.max(km).alias("longest"))
+
+    residual = F.col("fare_amount") - F.col("base_fare") - F.col("per_km") * km
+    fit = {"base_fare": F.first("base_fare"), "per_km": F.first("per_km"), "rmse": F.sqrt(F.avg(residual**2))}
+    has_third_distance = F.bool_or((km > F.col("shortest")) & (km < F.col("longest")))
     return (
-        plausible_trips(trips.where(has_pickup_time()))
-        .groupBy(utc_hour("pickup_datetime").alias("hour"))
-        .agg(F.count("*").alias("trips"), *_line_terms(can_fit), F.when(can_fit, rmse).alias("rmse"))
+        rides.join(F.broadcast(lines), "hour")  # There are 24 hours.
+        .groupBy("hour")
+        .agg(F.count("*").alias("trips"), *(F.when(has_third_distance, fit[name]).alias(name) for name in fit))
     )
 
 
@@ -90,7 +97,7 @@ class FareLine:
     @classmethod
     def fit(cls, trips: DataFrame) -> FareLine:
         """The least-squares line through the ``plausible_trips``."""
-        return cls(*plausible_trips(trips).agg(*_line_terms(_has_distinct_distances(2))).first())
+        return cls(*plausible_trips(trips).agg(*_line_terms()).first())
 
     @classmethod
     def load(cls, folder: Folder) -> FareLine:
@@ -107,13 +114,9 @@ def _banded(trips: DataFrame) -> DataFrame:
     return with_distance(trips.where(is_paid())).withColumn("band_km", distance_band(F.col("distance_km")))
 
 
-def _line_terms(can_fit: Column) -> list[Column]:
+def _line_terms() -> list[Column]:
+    can_fit = F.min("distance_km") < F.max("distance_km")
     return [
         F.when(can_fit, F.regr_intercept("fare_amount", "distance_km")).alias("base_fare"),
         F.when(can_fit, F.regr_slope("fare_amount", "distance_km")).alias("per_km"),
     ]
-
-
-def _has_distinct_distances(needed: int) -> Column:
-    """Aggregate. The smallest theta sketch counts exactly up to 16, without shuffling every distance."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg("distance_km", 4)) >= needed

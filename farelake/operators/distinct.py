@@ -33,14 +33,15 @@ def first_arrivals(records: DataFrame, fields: Sequence[str] = TRIP_FIELDS) -> D
 def not_among(candidates: DataFrame, held: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The candidates that equal no held row in ``fields``.
 
-    An anti-join alone would shuffle everything held. The semi-join before it has the candidates on
-    the side that Spark may broadcast, so a small load only scans the held rows. A large load is
-    shuffled, with the same result. Pass candidates that are cached or stored, as they are read twice.
+    An anti-join alone would shuffle everything held. So the held rows are first narrowed to those
+    that hash like a candidate. Spark broadcasts the hashes if they are under its threshold, and a
+    small load then only scans the held rows. A large load is shuffled, with the same result. Pass
+    candidates that are cached or stored, as they are read twice.
     """
+    hashed = F.xxhash64(*fields).alias("_hash")
+    suspects = held.select(*fields, hashed).join(candidates.select(hashed), "_hash", "left_semi")
     equal = [F.col(f"candidate.{name}").eqNullSafe(F.col(f"held.{name}")) for name in fields]
-    offered = candidates.alias("candidate")
-    known = held.select(*fields).alias("held").join(offered, equal, "left_semi")
-    return offered.join(known, equal, "left_anti")
+    return candidates.alias("candidate").join(suspects.alias("held"), equal, "left_anti")
 
 
 def record_digest(schema: StructType = TRIP) -> Column:

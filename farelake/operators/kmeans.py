@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import cached, computed_once, small_frame
+from farelake.operators.frames import cached, small_frame
 
 Centre = tuple[float, float]
 
@@ -35,13 +35,7 @@ def k_means(points: DataFrame, start: Sequence[Centre], iterations: int) -> Data
 
 
 def _assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """The centres travel as a column, not as constants, so every iteration reuses the same compiled code."""
-    positions = ", ".join(f"{coordinate!r}D" for centre in centres for coordinate in centre)
-    squares = ", ".join(
-        f"(x - at[{i}]) * (x - at[{i}]) + (y - at[{i + 1}]) * (y - at[{i + 1}])" for i in range(0, 2 * len(centres), 2)
-    )
-    return (
-        points.select("x", "y", computed_once(F.expr(f"array({positions})")).alias("at"))
-        .selectExpr("x", "y", f"array({squares}) AS squares")
-        .selectExpr("x", "y", "array_position(squares, array_min(squares)) AS centre")
-    )
+    """One SQL expression is much quicker to build than the hundred column operations that it stands for."""
+    squares = ", ".join(f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in centres)
+    measured = points.selectExpr("x", "y", f"array({squares}) AS squares")
+    return measured.selectExpr("x", "y", "array_position(squares, array_min(squares)) AS centre")

@@ -51,14 +51,16 @@ def decode(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
 def decode_with_status(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
     """Like ``decode``, with a last column ``STATUS``: ok, empty, malformed or mistyped."""
     others = [name for name in payloads.columns if name != "value"]
-    text = F.col("value")
-    parsed = payloads.withColumn("_parsed", _parse(text, schema))
-    judged = parsed.withColumn(STATUS, _status(text, F.col("_parsed"), schema))
-
-    is_object = F.col(STATUS) != "malformed"
-    fields = [F.when(is_object, _field(text, F.col("_parsed"), field)).alias(field.name) for field in schema]
-    decoded = judged.select(computed_once(F.struct(*fields, STATUS)).alias("_record"), *others)
-    return decoded.select("_record.*", *others).select(*schema.fieldNames(), *others, STATUS)
+    text, parsed = F.col("value"), F.col("_parsed")
+    fields = F.struct(*(_field(text, parsed, field).alias(field.name) for field in schema))
+    judged = payloads.withColumn("_parsed", _parse(text, schema)).select(
+        *others, fields.alias("_fields"), _status(text, parsed, schema).alias(STATUS)
+    )
+
+    # Spark can return the members that it read before a syntax error; they must not count.
+    outcome = F.struct(F.when(F.col(STATUS) != "malformed", F.col("_fields")).alias("fields"), STATUS)
+    decoded = judged.select(*others, computed_once(outcome).alias("_outcome"))
+    return decoded.select("_outcome.fields.*", *others, f"_outcome.{STATUS}")
 
 
 def decode_keeping_corrupt(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:

@@ -19,25 +19,25 @@ log = logging.getLogger(__name__)
 def approx_distinct_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a sketch of each silver day's keys, and estimate distinct keys per day, week and to date."""
     stored = sketches.key_sketches(new_workspace(spark) / "key_sketches")
-    stored.replace(sketches.sketch_keys(Snapshot(spark, sf_dir).trips()), gather=False)
+    stored.replace(sketches.sketch_keys(Snapshot(spark, sf_dir).trips.read()), gather=False)
     return sketches.distinct_keys(stored.read())
 
 
 def approx_fare_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fare percentiles per arrival day and overall, to watch the distribution cheaply."""
-    return sketches.fare_percentiles(Snapshot(spark, sf_dir).trips())
+    return sketches.fare_percentiles(Snapshot(spark, sf_dir).trips.read())
 
 
 def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys that flood the topic and skew its partitions."""
-    return sketches.hot_keys(Snapshot(spark, sf_dir).messages())
+    return sketches.hot_keys(Snapshot(spark, sf_dir).messages.read())
 
 
 def approx_seen_before(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a Bloom filter of silver's keys, and screen raw's keys against it. No known key is missed."""
     snapshot = Snapshot(spark, sf_dir)
-    known_keys = materialize(build_filter(snapshot.trips(), "key"))
-    return sketches.screen_keys(snapshot.payloads(spread=True), known_keys)
+    known_keys = materialize(build_filter(snapshot.trips.read(), "key"))
+    return sketches.screen_keys(snapshot.payloads.read(spread=True), known_keys)
 
 
 def fare_prediction(spark: SparkSession, sf_dir: str, first_test_day: str = "2025-02-24") -> DataFrame:
@@ -45,7 +45,7 @@ def fare_prediction(spark: SparkSession, sf_dir: str, first_test_day: str = "202
 
     The mean absolute error on those days is logged beside that of a plain line on distance.
     """
-    trips, saved = Snapshot(spark, sf_dir).trips(spread=True), new_workspace(spark) / "fare_model"
+    trips, saved = Snapshot(spark, sf_dir).trips.read(spread=True), new_workspace(spark) / "fare_model"
     FareModel.fit(trips.where(F.col("date") < first_test_day)).save(saved)
 
     model = FareModel.load(saved)
@@ -56,9 +56,9 @@ def fare_prediction(spark: SparkSession, sf_dir: str, first_test_day: str = "202
 
 def demand_forecast(spark: SparkSession, sf_dir: str, first_day: str = "2025-02-24") -> DataFrame:
     """Forecast a week of pickups per cell and hour from the five weeks before it."""
-    return forecast_week(Snapshot(spark, sf_dir).trips(), first_day)
+    return forecast_week(Snapshot(spark, sf_dir).trips.read(), first_day)
 
 
 def trip_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every silver trip with a score of how unusual it is, and the aspect that makes it most so."""
-    return anomaly_scores(Snapshot(spark, sf_dir).trips(spread=True))
+    return anomaly_scores(Snapshot(spark, sf_dir).trips.read(spread=True))

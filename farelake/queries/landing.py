@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators import payloads
-from farelake.schemas import PAYLOAD
 from farelake.sources.folders import materialize, new_workspace
 from farelake.sources.raw import RawLayer
 from farelake.sources.snapshot import Snapshot
@@ -15,19 +14,19 @@ from farelake.streaming.running import UNTIL_DRAINED, checkpoint_of, every, star
 
 def payload_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each message's value as text, and nothing else of it."""
-    return payloads.payload_text(Snapshot(spark, sf_dir).messages())
+    return payloads.payload_text(Snapshot(spark, sf_dir).messages.read())
 
 
 def stamp_arrival_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The day under which each message is filed."""
-    dated = payloads.stamp_arrival_date(Snapshot(spark, sf_dir).messages(), clock="msg_time")
+    dated = payloads.stamp_arrival_date(Snapshot(spark, sf_dir).messages.read(), clock="msg_time")
     return dated.select("partition_id", "msg_offset", "date")
 
 
 def json_stream_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the snapshot's raw rows into day folders of JSON lines, and read them back."""
     raw = _empty_raw(spark)
-    rows = Snapshot(spark, sf_dir).table_stream("raw_payloads", PAYLOAD)
+    rows = Snapshot(spark, sf_dir).payloads.stream(spread=True)
     start(raw.stream_writer(rows), checkpoint_of(raw.folder), UNTIL_DRAINED).awaitTermination()
     return raw.read()
 
@@ -35,7 +34,7 @@ def json_stream_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 def land_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the whole topic, and return the raw layer: one row per message."""
     raw = _empty_raw(spark)
-    _drain(Snapshot(spark, sf_dir).message_stream(), raw)
+    _drain(Snapshot(spark, sf_dir).messages.stream(spread=True), raw)
     return raw.read()
 
 
@@ -45,7 +44,7 @@ def kafka_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     The snapshot stands in for the broker. To land a live topic, pass ``start_landing`` the stream
     of a ``KafkaTopic``.
     """
-    messages, raw = Snapshot(spark, sf_dir).message_stream(), _empty_raw(spark)
+    messages, raw = Snapshot(spark, sf_dir).messages.stream(spread=True), _empty_raw(spark)
     stop_when_idle(start_landing(messages, raw, trigger=every("0 seconds")))
     return raw.read()
 
@@ -92,7 +91,7 @@ def land_raw_rate_limited(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resume_from_saved_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take over from the snapshot's stopped consumer, landing only what it had not committed."""
     snapshot, raw = Snapshot(spark, sf_dir), _empty_raw(spark)
-    takeover = start_takeover(snapshot.message_stream(), snapshot.saved_offsets(), raw, "msg_time", UNTIL_DRAINED)
+    takeover = start_takeover(snapshot.messages.stream(spread=True), snapshot.saved_offsets.read(), raw, "msg_time", UNTIL_DRAINED)
     takeover.awaitTermination()
     return raw.read()
 

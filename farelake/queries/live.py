@@ -40,7 +40,7 @@ def stream_hourly_fares(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topic's volume and share of unreadable messages in sliding one-hour windows."""
     health = FeedHealth(new_workspace(spark) / "feed_health")
-    health.start(Snapshot(spark, sf_dir).message_stream(), UNTIL_DRAINED).awaitTermination()
+    health.start(Snapshot(spark, sf_dir).messages.stream(spread=True), UNTIL_DRAINED).awaitTermination()
     return health.read()
 
 
@@ -55,7 +55,7 @@ def stream_delivery_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every accepted record, whether and when it reached the topic. The others are set aside to resend."""
     snapshot, workspace = Snapshot(spark, sf_dir), new_workspace(spark)
     check = DeliveryCheck(workspace / "delivery")
-    check.start(snapshot.request_stream(), snapshot.message_stream(), UNTIL_DRAINED).awaitTermination()
+    check.start(snapshot.requests.stream(spread=True), snapshot.messages.stream(spread=True), UNTIL_DRAINED).awaitTermination()
     check.write_undelivered(workspace / "undelivered")
     return check.read()
 
@@ -63,8 +63,8 @@ def stream_delivery_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_route_fare_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every paid live trip beside its route's usual fare in silver, flagged if it costs over twice that."""
     snapshot, output = Snapshot(spark, sf_dir), new_workspace(spark) / "checked_trips"
-    usual_fares = materialize(usual_route_fares(snapshot.trips()))
-    start_fare_alerts(snapshot.message_stream(), usual_fares, output, UNTIL_DRAINED).awaitTermination()
+    usual_fares = materialize(usual_route_fares(snapshot.trips.read()))
+    start_fare_alerts(snapshot.messages.stream(spread=True), usual_fares, output, UNTIL_DRAINED).awaitTermination()
     return spark.read.schema(CHECKED_TRIP).parquet(output.path)
 
 
@@ -72,8 +72,8 @@ def stream_fare_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and save a fare line on silver, and give every live trip its expected fare."""
     snapshot, workspace = Snapshot(spark, sf_dir), new_workspace(spark)
     model, output = workspace / "model", workspace / "scored_trips"
-    FareLine.fit(snapshot.trips()).save(model)
-    start_fare_scoring(snapshot.message_stream(), model, output, UNTIL_DRAINED).awaitTermination()
+    FareLine.fit(snapshot.trips.read()).save(model)
+    start_fare_scoring(snapshot.messages.stream(spread=True), model, output, UNTIL_DRAINED).awaitTermination()
     return spark.read.schema(SCORED_TRIP).parquet(output.path)
 
 

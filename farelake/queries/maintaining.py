@@ -14,21 +14,21 @@ from farelake.sources.snapshot import Snapshot
 
 def dedup_across_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each silver trip once, under its first arrival day, with its last day and number of arrivals."""
-    layer = merge.keep_first_arrivals(Snapshot(spark, sf_dir).trips(), new_workspace(spark) / "first_arrivals")
+    layer = merge.keep_first_arrivals(Snapshot(spark, sf_dir).trips.read(), new_workspace(spark) / "first_arrivals")
     return layer.read().select(*TRIP_FIELDS, "date", "last_date", "arrivals")
 
 
 def append_new_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the raw trips that silver has never held, and return the inserted rows from silver's new files."""
     silver = restored_lake(spark, sf_dir, "silver").silver
-    return merge.append_new(decode(Snapshot(spark, sf_dir).payloads(spread=True)), silver)
+    return merge.append_new(decode(Snapshot(spark, sf_dir).payloads.read(spread=True)), silver)
 
 
 def upsert_trips_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the table of each key's current trip from silver, merge raw into it, and return it."""
     snapshot, table = Snapshot(spark, sf_dir), merge.current_trips(new_workspace(spark) / "current_trips")
-    merge.load_current_trips(snapshot.trips(), table)
-    merge.merge_current_trips(decode(snapshot.payloads(spread=True)), table)
+    merge.load_current_trips(snapshot.trips.read(), table)
+    merge.merge_current_trips(decode(snapshot.payloads.read(spread=True)), table)
     return table.read().select(*TRIP_FIELDS, "date", "change")
 
 
@@ -53,7 +53,7 @@ def daily_fare_summary(spark: SparkSession, sf_dir: str, second_load: str = "202
 def purge_withdrawn_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete the trips that the topic has withdrawn from silver. Returns each day's rows before and after."""
     silver = restored_lake(spark, sf_dir, "silver").silver
-    report = upkeep.purge(silver, upkeep.withdrawn_keys(Snapshot(spark, sf_dir).messages()))
+    report = upkeep.purge(silver, upkeep.withdrawn_keys(Snapshot(spark, sf_dir).messages.read()))
     return silver.with_row_counts(report, "rows_after").withColumn("rewritten", F.col("removed") > 0)
 
 
@@ -78,9 +78,9 @@ def archive_old_raw_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repair_lost_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append to raw the committed messages that it lacks, and return those messages."""
     snapshot = Snapshot(spark, sf_dir)
-    return repair.repair_raw(snapshot.messages(), snapshot.saved_offsets(), restored_lake(spark, sf_dir, "raw").raw)
+    return repair.repair_raw(snapshot.messages.read(), snapshot.saved_offsets.read(), restored_lake(spark, sf_dir, "raw").raw)
 
 
 def _two_loads(spark: SparkSession, sf_dir: str, second_load: str) -> tuple[DataFrame, DataFrame]:
-    trips = Snapshot(spark, sf_dir).trips()
+    trips = Snapshot(spark, sf_dir).trips.read()
     return trips.where(F.col("date") < second_load), trips.where(F.col("date") >= second_load)

@@ -11,7 +11,7 @@ from farelake.sources.snapshot import Snapshot
 
 def parquet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silver table, read under the trip schema."""
-    return Snapshot(spark, sf_dir).trips()
+    return Snapshot(spark, sf_dir).trips.read()
 
 
 def parquet_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def select_day(spark: SparkSession, sf_dir: str, run_date: str = "2025-02-11") -
 
 def stamp_run_date(spark: SparkSession, sf_dir: str, run_date: str = "2025-03-07") -> DataFrame:
     """All silver trips filed under one run date, as for a one-off load."""
-    return payloads.stamp_run_date(Snapshot(spark, sf_dir).trips(), run_date)
+    return payloads.stamp_run_date(Snapshot(spark, sf_dir).trips.read(), run_date)
 
 
 def promote_day(
@@ -51,7 +51,7 @@ def clean_gold_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = restored_lake(spark, sf_dir)
     gold = ParquetLayer(lake.gold.folder, promote.CLEAN_TRIP)
     quarantine = ParquetLayer(lake.root / "quarantine", promote.FAULTY_TRIP)
-    promote.promote_clean(Snapshot(spark, sf_dir).trips(), gold, quarantine)
+    promote.promote_clean(Snapshot(spark, sf_dir).trips.read(), gold, quarantine)
     return gold.read().unionByName(quarantine.read(), allowMissingColumns=True).select(
         *lake.silver.dated_schema.fieldNames(), "distance_km", "fault"
     )

@@ -14,39 +14,39 @@ from farelake.sources.topics import FolderTopic
 
 def validate_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each request's body is a JSON array."""
-    return requests.validate_requests(Snapshot(spark, sf_dir).requests()).select("batch_id", "is_list")
+    return requests.validate_requests(Snapshot(spark, sf_dir).requests.read(spread=True)).select("batch_id", "is_list")
 
 
 def explode_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every element of every array body, with its position, its text and what kind of thing it is."""
-    return requests.explode_requests(Snapshot(spark, sf_dir).requests()).select("batch_id", "pos", "kind", "text")
+    return requests.explode_requests(Snapshot(spark, sf_dir).requests.read(spread=True)).select("batch_id", "pos", "kind", "text")
 
 
 def require_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The elements that cannot be published because they are not objects with a ``key`` member."""
-    elements = requests.explode_requests(Snapshot(spark, sf_dir).requests())
+    elements = requests.explode_requests(Snapshot(spark, sf_dir).requests.read(spread=True))
     return elements.where(F.col("kind").isin(*requests.BAD_KINDS)).select("batch_id", "pos", "kind")
 
 
 def message_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The key under which each accepted record is published."""
-    return requests.accepted_messages(Snapshot(spark, sf_dir).requests()).select("batch_id", "pos", "key")
+    return requests.accepted_messages(Snapshot(spark, sf_dir).requests.read(spread=True)).select("batch_id", "pos", "key")
 
 
 def encode_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every silver trip as a message: its key, and all its fields as one JSON object."""
-    return requests.encode_records(Snapshot(spark, sf_dir).trips(spread=True), TRIP_FIELDS, keep=["date"])
+    return requests.encode_records(Snapshot(spark, sf_dir).trips.read(spread=True), TRIP_FIELDS, keep=["date"])
 
 
 def ingest_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's outcome: 200, 400 if it is not a list, or 500 if it failed at a bad element."""
-    return requests.request_outcomes(Snapshot(spark, sf_dir).requests())
+    return requests.request_outcomes(Snapshot(spark, sf_dir).requests.read(spread=True))
 
 
 def publish_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the requests, each up to its first bad element, and read the messages back."""
     topic = FolderTopic(new_workspace(spark) / "topic")
-    publish.publish_requests(Snapshot(spark, sf_dir).requests(), topic)
+    publish.publish_requests(Snapshot(spark, sf_dir).requests.read(spread=True), topic)
     return topic.read().select("batch_id", "pos", "topic", "key", "value")
 
 
@@ -62,7 +62,7 @@ def publish_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every good record and quarantine the rest. Returns what became of each, from both outputs."""
     workspace = new_workspace(spark)
     topic, quarantine = FolderTopic(workspace / "topic"), workspace / "quarantine"
-    publish.publish_good_records(Snapshot(spark, sf_dir).requests(), topic, quarantine)
+    publish.publish_good_records(Snapshot(spark, sf_dir).requests.read(spread=True), topic, quarantine)
 
     published = topic.read().select("batch_id", "pos", F.lit(requests.PUBLISHED).alias("outcome"), "key")
     rejected = spark.read.parquet(quarantine.path).select("batch_id", "pos", F.col("reason").alias("outcome"))
@@ -73,7 +73,7 @@ def publish_trip_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay silver's keyed trips to the topic, and decode the messages again."""
     workspace = new_workspace(spark)
     topic = FolderTopic(workspace / "topic")
-    publish.publish_table(Snapshot(spark, sf_dir).trips(spread=True), topic, workspace / "rejects")
+    publish.publish_table(Snapshot(spark, sf_dir).trips.read(spread=True), topic, workspace / "rejects")
 
     messages = topic.read().select("topic", F.col("key").alias("message_key"), "value")
     return decode(messages).select("topic", "message_key", *TRIP_FIELDS)

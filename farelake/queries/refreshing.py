@@ -59,13 +59,13 @@ def backfill_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the requests through the topic, raw and silver of an empty lake, and return gold."""
     lake = Lake(new_workspace(spark))
-    refresh.ingest_requests(Snapshot(spark, sf_dir).requests(), FolderTopic(lake.root / "topic"), lake)
+    refresh.ingest_requests(Snapshot(spark, sf_dir).requests.read(spread=True), FolderTopic(lake.root / "topic"), lake)
     return lake.gold.read()
 
 
 def events_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take records of another schema, the events table, through the same stages, and return gold."""
     lake = Lake(new_workspace(spark), EVENT)
-    events = Snapshot(spark, sf_dir).table("events", EVENT, spread=True)
+    events = Snapshot(spark, sf_dir).table("events", EVENT).read(spread=True)
     refresh.ingest_table(events, FolderTopic(lake.root / "topic", "events"), lake, key_field="event_id", clock="ts")
     return lake.gold.read()

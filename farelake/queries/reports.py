@@ -10,89 +10,89 @@ from farelake.sources.snapshot import Snapshot
 def consumer_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per partition, the messages and bytes that the consumer has yet to land, and the oldest of them."""
     snapshot = Snapshot(spark, sf_dir)
-    return offsets.lag_per_partition(snapshot.messages(), snapshot.saved_offsets())
+    return offsets.lag_per_partition(snapshot.messages.read(), snapshot.saved_offsets.read())
 
 
 def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from the topic, as a check for lost data."""
-    return offsets.missing_offsets(Snapshot(spark, sf_dir).messages())
+    return offsets.missing_offsets(Snapshot(spark, sf_dir).messages.read())
 
 
 def key_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every correction of every trip key on the topic, as a version with its time of validity."""
-    return identity.version_history(Snapshot(spark, sf_dir).messages(spread=True))
+    return identity.version_history(Snapshot(spark, sf_dir).messages.read(spread=True))
 
 
 def payload_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members and JSON types that senders really use, including those that the schema drops."""
-    return quality.schema_drift(Snapshot(spark, sf_dir).payloads(spread=True))
+    return quality.schema_drift(Snapshot(spark, sf_dir).payloads.read(spread=True))
 
 
 def silver_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, distinct values and the range of every field on every day, to spot broken loads."""
-    return quality.column_profile(Snapshot(spark, sf_dir).trips(spread=True))
+    return quality.column_profile(Snapshot(spark, sf_dir).trips.read(spread=True))
 
 
 def arrival_delay_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many days after pickup trips arrive, which tells how long a day stays incomplete."""
-    return quality.arrival_delays(Snapshot(spark, sf_dir).trips())
+    return quality.arrival_delays(Snapshot(spark, sf_dir).trips.read())
 
 
 def trip_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of keys under which one ride was sent again and again."""
-    return identity.key_groups(Snapshot(spark, sf_dir).trips())
+    return identity.key_groups(Snapshot(spark, sf_dir).trips.read(spread=True))
 
 
 def revenue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily revenue with its seven-day total, running total and ratio to the week before."""
-    return revenue.daily_trend(Snapshot(spark, sf_dir).trips())
+    return revenue.daily_trend(Snapshot(spark, sf_dir).trips.read())
 
 
 def demand_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trips and revenue by weekday, hour and passenger count, with every subtotal."""
-    return revenue.demand_subtotals(Snapshot(spark, sf_dir).trips())
+    return revenue.demand_subtotals(Snapshot(spark, sf_dir).trips.read())
 
 
 def fare_by_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean, exact median and upper fares for each kilometre of distance."""
-    return tariffs.fares_by_band(Snapshot(spark, sf_dir).trips())
+    return tariffs.fares_by_band(Snapshot(spark, sf_dir).trips.read())
 
 
 def fare_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trips whose fare is far from the usual one for their distance, for the billing team."""
-    return tariffs.outlying_fares(Snapshot(spark, sf_dir).trips())
+    return tariffs.outlying_fares(Snapshot(spark, sf_dir).trips.read())
 
 
 def fare_tariff_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The effective base fare and price per kilometre at each hour of the day."""
-    return tariffs.hourly_tariffs(Snapshot(spark, sf_dir).trips())
+    return tariffs.hourly_tariffs(Snapshot(spark, sf_dir).trips.read())
 
 
 def top_pickup_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten busiest pickup cells at each hour of the day."""
-    return places.busiest_cells(Snapshot(spark, sf_dir).trips())
+    return places.busiest_cells(Snapshot(spark, sf_dir).trips.read())
 
 
 def route_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The origin-destination matrix between cells, with mean fares and return traffic."""
-    return places.origin_destination(Snapshot(spark, sf_dir).trips())
+    return places.origin_destination(Snapshot(spark, sf_dir).trips.read())
 
 
 def cell_imbalance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where and at which hours cabs pile up or run short."""
-    return places.imbalance(Snapshot(spark, sf_dir).trips())
+    return places.imbalance(Snapshot(spark, sf_dir).trips.read())
 
 
 def pickup_hotspots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twenty centres of pickup demand, such as places for taxi stands."""
-    return places.hotspots(Snapshot(spark, sf_dir).trips())
+    return places.hotspots(Snapshot(spark, sf_dir).trips.read(spread=True))
 
 
 def busy_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Busy street blocks, joined into contiguous regions of any shape."""
-    return places.demand_regions(Snapshot(spark, sf_dir).trips())
+    return places.demand_regions(Snapshot(spark, sf_dir).trips.read())
 
 
 def cell_flow_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cells ranked by where cabs end up when they follow the flow of trips."""
-    return places.flow_rank(Snapshot(spark, sf_dir).trips())
+    return places.flow_rank(Snapshot(spark, sf_dir).trips.read())

@@ -1,5 +1,7 @@
 """Restoring a snapshot's tables into a working lake."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from farelake.operators.frames import run_together
@@ -10,13 +12,12 @@ from farelake.sources.snapshot import Snapshot
 
 def restored_lake(spark: SparkSession, sf_dir: str, *layers: str) -> Lake:
     """A lake in a new workspace, of which the named layers are filled. Gold is restored from silver."""
-    snapshot = Snapshot(spark, sf_dir)
-    lake = Lake(new_workspace(spark))
-    loads = {
-        "raw": lambda: lake.raw.append(snapshot.payloads()),
-        "flat": lambda: lake.flat.append(snapshot.flat_lines()),
-        "silver": lambda: lake.silver.append(snapshot.trips()),
-        "gold": lambda: lake.gold.append(snapshot.trips()),
-    }
-    run_together(spark, *(loads[layer] for layer in layers))
+    snapshot, lake = Snapshot(spark, sf_dir), Lake(new_workspace(spark))
+    sources = {"raw": snapshot.payloads, "flat": snapshot.flat_lines, "silver": snapshot.trips, "gold": snapshot.trips}
+
+    def restore(layer: str) -> None:
+        rows = sources[layer].read(spread=True).withColumnRenamed("json_line", "value")
+        getattr(lake, layer).append(rows, gather=False)
+
+    run_together(spark, *(partial(restore, layer) for layer in layers))
     return lake

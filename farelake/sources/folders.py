@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -54,6 +55,13 @@ class Folder:
         """The bytes in all files at or below this path."""
         return self._file_system.getContentSummary(self._location).getLength() if self.exists() else 0
 
+    def row_group_sizes(self) -> list[int]:
+        """The number of rows in each row group of the Parquet file at this path."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._location, self.spark._jsc.hadoopConfiguration())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return [group.getRowCount() for group in reader.getRowGroups()]
+
     def touch(self) -> None:
         """Create an empty marker file at this path."""
         self._file_system.createNewFile(self._location)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructType
 
 from farelake.errors import LakeError, MissingDay
 from farelake.schemas import TRIP, record
+from farelake.session import defaulting_to
 from farelake.sources.folders import Folder
 from farelake.sources.staging import finish_stopped_rewrites, rewrite_via_staging
 
@@ -122,10 +123,10 @@ class ParquetLayer(Layer):
         """The rows in some of the layer's ``files``."""
         return _load_paths(self._reader("parquet"), self.folder, sorted(paths))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gather: bool = True) -> None:
         """Add rows to their days as new files."""
         self.recover()
-        self._save(rows, self.folder, "append")
+        self._save(rows, self.folder, "append", gather)
 
     def replace(self, rows: DataFrame, days: Sequence[str] = (), gather: bool = True) -> None:
         """Replace each day that ``rows`` has, and drop those of ``days`` that it has no rows for."""
@@ -172,4 +173,7 @@ class ParquetLayer(Layer):
 
 def _load_paths(reader: DataFrameReader, root: Folder, paths: list[str]) -> DataFrame:
     """Spark takes the day from the part of each path below the root. No paths give no rows."""
-    return (reader.option("basePath", root.path) if paths else reader).load(paths)
+    # Left alone, Spark starts a task to list each path, which costs far more than the listing.
+    listing_tasks = str(root.spark.sparkContext.defaultParallelism)
+    with defaulting_to(root.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return (reader.option("basePath", root.path) if paths else reader).load(paths)

@@ -69,10 +69,10 @@ class RawLayer(Layer):
         counted = self.with_row_counts(everything, "committed_rows")
         return counted.select("date", "committed_rows", "all_rows", strays.alias("stray_rows"))
 
-    def append(self, payloads: DataFrame) -> None:
+    def append(self, payloads: DataFrame, gather: bool = True) -> None:
         """Add ``(value, date)`` rows from a batch job."""
         target = self._appended if self.is_stream_sink() else self.folder
-        self._writer(payloads, "append").json(target.path, ignoreNullFields=False)
+        self._writer(payloads, "append", gather).json(target.path, ignoreNullFields=False)
 
     def stream_writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of ``(value, date)`` rows, each exactly once."""
@@ -99,6 +99,6 @@ class FlatRawLayer(Layer):
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         return self._load(self._reader("text"), self.folder, days).where(~is_blank(F.col("value")))
 
-    def append(self, lines: DataFrame) -> None:
+    def append(self, lines: DataFrame, gather: bool = True) -> None:
         """Add ``(value, date)`` rows, each value unchanged as one line."""
-        self._writer(lines, "append").text(self.folder.path)
+        self._writer(lines, "append", gather).text(self.folder.path)

@@ -1,11 +1,8 @@
 """A snapshot of a lake: one Parquet table per stage, side by side in one folder.
 
-The tables can be read as they are, restored into the layers of a working lake, or replayed as
-streams. The snapshot itself is never written to.
+The tables can be read as they are or replayed as streams. The snapshot itself is never written to.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Iterator
 from functools import cached_property
@@ -19,75 +16,78 @@ from farelake.schemas import DATED_TRIP, MESSAGE, PAYLOAD, REQUEST, SAVED_OFFSET
 from farelake.sources.folders import Folder, new_workspace
 from farelake.sources.topics import FolderTopic
 
-# Parquet's usual row group. One row group is read by one task, however many cores are idle.
-_ROW_GROUP_BYTES = 128 * 2**20
-
-
-class Snapshot:
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.folder = Folder(spark, path)
+# Under this size, spreading a file over the cores takes longer than one core needs for all of it.
+_MIN_SPREAD_BYTES = 2**19
 
-    def requests(self) -> DataFrame:
-        return self.table("ingest_batches", REQUEST, spread=True)
+_REPLAY_FILE_BYTES = 64 * 2**20
 
-    def messages(self, spread: bool = False) -> DataFrame:
-        return self.table("topic_messages", MESSAGE, spread)
 
-    def saved_offsets(self) -> DataFrame:
-        return self.table("saved_offsets", SAVED_OFFSET)
+class SnapshotTable:
+    """One table of a snapshot: a Parquet file or a folder of them.
 
-    def payloads(self, spread: bool = False) -> DataFrame:
-        return self.table("raw_payloads", PAYLOAD, spread)
+    Only one task can read a row group, however many cores are idle. So ask to ``spread`` the rows
+    before costly work on each, such as parsing JSON. That shuffles a single file with too few row
+    groups, and leaves any larger table alone.
+    """
 
-    def flat_lines(self) -> DataFrame:
-        lines = self.table("flat_lines", record(json_line=StringType(), date=StringType()))
-        return lines.withColumnRenamed("json_line", "value")
+    def __init__(self, snapshot: Folder, name: str, schema: StructType) -> None:
+        self.spark = snapshot.spark
+        self.stored = snapshot / f"{name}.parquet"
+        self.schema = schema
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        self._pattern = snapshot / f"{{{name}.parquet}}"
 
-    def trips(self, spread: bool = False) -> DataFrame:
-        return self.table("silver_trips", DATED_TRIP, spread)
+    def read(self, spread: bool = False) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(self.stored.path)
+        return self._spread(rows) if spread else rows
 
-    def table(self, name: str, schema: StructType, spread: bool = False) -> DataFrame:
-        """Read a table. Ask to ``spread`` it before costly work on each row, such as parsing JSON.
+    def stream(self, spread: bool = False) -> DataFrame:
+        """The table as a stream, read in place."""
+        rows = self.spark.readStream.schema(self.schema).parquet(self._pattern.path)
+        return self._spread(rows) if spread else rows
 
-        Only a table that is too small to give every core a row group is shuffled for that.
-        """
-        stored = self._stored(name)
-        rows = self.spark.read.schema(schema).parquet(stored.path)
-        if spread and len(rows.inputFiles()) < self._cores and stored.size() < self._cores * _ROW_GROUP_BYTES:
-            return rows.repartition(self._cores, F.col("_metadata.row_index"))
-        return rows
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Give each core one run of consecutive rows, so that the rows of a day stay together."""
+        if self.stored.names() or self.stored.size() < _MIN_SPREAD_BYTES:
+            return rows
+        cores, row_groups = _cores(self.spark), self.stored.row_group_sizes()
+        if 2 * len(row_groups) >= cores:
+            return rows
+        run = F.col("_metadata.row_index") * cores / sum(row_groups)
+        return rows.repartitionById(cores, run.cast("int"))
 
-    def request_stream(self) -> DataFrame:
-        return self.table_stream("ingest_batches", REQUEST)
 
-    def message_stream(self) -> DataFrame:
-        return self.table_stream("topic_messages", MESSAGE)
+class Snapshot:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.folder = Folder(spark, path)
+        self.requests = self.table("ingest_batches", REQUEST)
+        self.messages = self.table("topic_messages", MESSAGE)
+        self.saved_offsets = self.table("saved_offsets", SAVED_OFFSET)
+        self.payloads = self.table("raw_payloads", PAYLOAD)
+        self.flat_lines = self.table("flat_lines", record(json_line=StringType(), date=StringType()))
+        self.trips = self.table("silver_trips", DATED_TRIP)
 
-    def table_stream(self, name: str, schema: StructType) -> DataFrame:
-        """A table as a stream, read in place."""
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        pattern = self.folder / f"{{{name}.parquet}}"
-        return self.spark.readStream.schema(schema).parquet(pattern.path)
+    def table(self, name: str, schema: StructType) -> SnapshotTable:
+        return SnapshotTable(self.folder, name, schema)
 
     def topic(self, micro_batches: int) -> FolderTopic:
         """The messages as a topic that a stream works off in about that many micro-batches.
 
         A table of many files is streamed in place. A smaller one is first cut into more files.
         """
-        folder = self._stored("topic_messages")
-        wanted = micro_batches * self._cores
-        if len(folder.visible_names()) < wanted:
-            folder = new_workspace(self.spark) / "topic"
-            self._copy_messages(self.messages(), folder, wanted)
+        folder = self.messages.stored
+        files = self._files_for(micro_batches)
+        if len(folder.visible_names()) < files:
+            folder = self._new_folder()
+            self._copy(self.messages.read(), folder, files)
         return _in_micro_batches(folder, micro_batches)
 
     def topic_in_two_parts(self, cut: str) -> Iterator[FolderTopic]:
         """Yield one topic twice: holding the messages from before the UTC day ``cut``, then holding all."""
-        topic = FolderTopic(new_workspace(self.spark) / "topic")
+        topic = FolderTopic(self._new_folder())
         is_earlier = F.col("msg_time") < F.lit(f"{cut}T00:00:00Z").cast("timestamp")
         for part in (is_earlier, ~is_earlier):
-            self._copy_messages(self.messages().where(part), topic.folder, 2 * self._cores)
+            self._copy(self.messages.read().where(part), topic.folder, self._files_for(2))
             yield topic
 
     def ordered_topic(self, micro_batches: int) -> FolderTopic:
@@ -96,34 +96,36 @@ class Snapshot:
         The files hold consecutive ranges of the log. A file stream takes files by modification
         time, so they are dated in that order; this needs a file system that can set such times.
         """
-        folder = new_workspace(self.spark) / "topic"
-        row_groups = math.ceil(self._stored("topic_messages").size() / _ROW_GROUP_BYTES)
-        files = micro_batches * math.ceil(row_groups / micro_batches)
-        self.messages().repartitionByRange(files, "partition_id", "msg_offset").write.parquet(folder.path)
-
-        first_second = folder.modified_at() // 1000
-        for position, name in enumerate(sorted(folder.visible_names(), key=_task_number)):
-            millis = first_second * 1000 + position
+        folder = self._new_folder()
+        files = max(self._files_for(micro_batches), self.messages.stored.size() // _REPLAY_FILE_BYTES)
+        self.messages.read().repartitionByRange(files, "partition_id", "msg_offset").write.parquet(folder.path)
+
+        for millis, name in enumerate(sorted(folder.visible_names(), key=_task_number), folder.modified_at()):
             (folder / name).set_modified_at(millis)
             if (folder / name).modified_at() != millis:
                 raise LakeError(f"cannot set the order of the files in {folder.path}")
         return _in_micro_batches(folder, micro_batches)
 
-    def _copy_messages(self, messages: DataFrame, folder: Folder, files: int) -> None:
+    def _new_folder(self) -> Folder:
+        return new_workspace(self.folder.spark) / "topic"
+
+    def _files_for(self, micro_batches: int) -> int:
+        """Enough files for every micro-batch to use all cores, if the topic is large enough for that."""
+        worthwhile = self.messages.stored.size() // (micro_batches * _MIN_SPREAD_BYTES) + 1
+        return micro_batches * min(worthwhile, _cores(self.folder.spark))
+
+    def _copy(self, messages: DataFrame, folder: Folder, files: int) -> None:
         """Append messages without a shuffle, in files of a size that would cut the topic into ``files``."""
         rows_per_file = math.ceil(self._message_count / files)
         messages.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path, mode="append")
 
     @cached_property
     def _message_count(self) -> int:
-        return self.messages().count()
+        return self.messages.read().count()
 
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
 
-    def _stored(self, name: str) -> Folder:
-        return self.folder / f"{name}.parquet"
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def _in_micro_batches(folder: Folder, micro_batches: int) -> FolderTopic:

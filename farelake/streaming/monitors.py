@@ -15,7 +15,7 @@ from farelake.streaming.running import EVERY_TEN_SECONDS, Trigger, start_upserti
 
 BURST_GAP = 5 * MINUTE
 
-# In both tables the number of messages only grows, so a key's newest row is also its greatest.
+# A window's number of messages only grows, so its newest counts are also its greatest.
 _WINDOW_COUNTS = record(
     window_start=TimestampType(),
     messages=LongType(),
@@ -23,8 +23,14 @@ _WINDOW_COUNTS = record(
     keyless=LongType(),
     unreadable=LongType(),
 )
-_SLOT_COUNTS = record(
-    key=StringType(), slot=LongType(), messages=LongType(), first_time=TimestampType(), last_time=TimestampType()
+
+_SPAN = record(
+    key=StringType(),
+    slot=LongType(),
+    micro_batch=LongType(),
+    messages=LongType(),
+    first_time=TimestampType(),
+    last_time=TimestampType(),
 )
 
 
@@ -59,32 +65,25 @@ class FeedHealth:
 class ResendBursts:
     """Runs of two or more messages under one key, each at most ``BURST_GAP`` after the one before.
 
-    A session window would bring every message of a hot key to one task. The stream instead counts
-    per key and slot of one gap's length. All messages in a slot belong to one burst, so bursts are
-    chains of slots, and time bounds a key's slots however many messages it has.
+    A session window would bring every message of a hot key to one task, and would hold every
+    session as state for ever. Each micro-batch instead stores one span per key and slot of one
+    gap's length. All messages in a slot belong to one burst, so bursts are chains of spans, and
+    time bounds a key's spans however many messages it has.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.table = KeyedTable(folder, _SLOT_COUNTS, ["key", "slot"])
+        self.table = KeyedTable(folder, _SPAN, ["key", "slot", "micro_batch"])
 
     def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
-        slots = (
-            messages.where(F.isnotnull("key"))
-            .groupBy(utf8_text("key").alias("key"), time_slot("msg_time", BURST_GAP).alias("slot"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.min("msg_time").alias("first_time"),
-                F.max("msg_time").alias("last_time"),
-            )
-        )
-        return start_upserting(slots, self.table, trigger)
+        keyed = messages.where(F.isnotnull("key")).select(utf8_text("key").alias("key"), "msg_time")
+        return start_upserting(keyed, self.table, trigger, _spans)
 
     def read(self) -> DataFrame:
-        in_order = Window.partitionBy("key").orderBy("slot")
-        continues = within_seconds(F.lag("last_time").over(in_order), "first_time", BURST_GAP)
+        in_order = Window.partitionBy("key").orderBy("first_time", "micro_batch")
+        reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
             self.table.read()
-            .withColumn("opens", F.when(continues, 0).otherwise(1))
+            .withColumn("opens", F.when(within_seconds(reached, "first_time", BURST_GAP), 0).otherwise(1))
             .withColumn("burst", F.sum("opens").over(in_order))
             .groupBy("key", "burst")
             .agg(
@@ -95,3 +94,12 @@ class ResendBursts:
             .where(F.col("messages") > 1)
             .drop("burst")
         )
+
+
+def _spans(batch: DataFrame, number: int) -> DataFrame:
+    return batch.groupBy("key", time_slot("msg_time", BURST_GAP).alias("slot")).agg(
+        F.lit(number).cast("long").alias("micro_batch"),
+        F.count("*").alias("messages"),
+        F.min("msg_time").alias("first_time"),
+        F.max("msg_time").alias("last_time"),
+    )

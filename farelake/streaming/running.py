@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from farelake.session import overridden
+from farelake.session import defaulting_to
 from farelake.sources.folders import Folder
 from farelake.sources.keyed import KeyedTable
 
@@ -61,13 +61,19 @@ def start_batches(
     return start(rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint_of(output), trigger)
 
 
-def start_upserting(rows: DataFrame, table: KeyedTable, trigger: Trigger) -> StreamingQuery:
-    """Upsert a stream's rows, or an aggregation's changed rows, and compact the table now and then."""
+def start_upserting(
+    rows: DataFrame, table: KeyedTable, trigger: Trigger, reduce: Callable[[DataFrame, int], DataFrame] | None = None
+) -> StreamingQuery:
+    """Upsert a stream into a table, and compact the table now and then.
+
+    A streaming aggregation yields one changed row per key. For any other stream, ``reduce`` must
+    turn a micro-batch and its number into such rows.
+    """
 
     def upsert(batch: DataFrame, number: int) -> None:
-        table.upsert(batch)
+        table.put(reduce(batch, number) if reduce else batch)
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             table.compact()
 
-    with overridden(rows.sparkSession, _STATE_ON_DISK):
+    with defaulting_to(rows.sparkSession, _STATE_ON_DISK):
         return start_batches(rows, upsert, table.folder, trigger)

@@ -58,7 +58,7 @@ class LatestMessages:
 
     def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
         keyed = messages.where(F.isnotnull("key")).withColumns({name: utf8_text(name) for name in ("key", "value")})
-        return start_upserting(keyed.select(*_LATEST_MESSAGE.fieldNames()), self.table, trigger)
+        return start_upserting(keyed, self.table, trigger, lambda batch, _: self.table.winners(batch))
 
     def read(self) -> DataFrame:
         live = self.table.read().where(F.isnotnull("value"))

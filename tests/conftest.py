@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from farelake.session import build_session, overridden
+from farelake.session import build_session, defaulting_to
 from farelake.sources.folders import Folder
 from tests.odd_snapshot import write_odd_snapshot
 
@@ -61,5 +61,5 @@ def scratch(folder) -> Folder:
 def as_if_large(spark):
     """Keep shuffles in many partitions and joins from being broadcast, as they would be on large data."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with overridden(spark, settings):
+    with defaulting_to(spark, settings):
         yield

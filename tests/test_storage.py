@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from farelake.errors import LakeError, RemovalNeeded
 from farelake.operators.frames import small_frame
 from farelake.schemas import record
-from farelake.session import overridden
+from farelake.session import defaulting_to
 from farelake.sources.folders import _shared_path
 from farelake.sources.keyed import KeyedTable
 from farelake.sources.layers import ParquetLayer
@@ -52,7 +52,7 @@ def test_replacing_a_day_leaves_the_files_of_others_alone(spark, folder):
     layer.append(trips(spark, trip("old"), trip("kept", date=TUESDAY)))
     tuesday_files = data_files(layer.day_folder(TUESDAY))
 
-    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+    with defaulting_to(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
         layer.replace(trips(spark, trip("new")))
 
     assert bag(layer.read()) == bag([trip_row("new"), trip_row("kept", date=TUESDAY)])
@@ -75,7 +75,7 @@ def test_a_small_day_is_one_snappy_file_and_a_large_day_several(spark, folder):
     (file,) = data_files(folder)
     assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
 
-    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+    with defaulting_to(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         layer.replace(rows)
     assert len(data_files(folder)) > 2 and layer.read().count() == 40_000
 
