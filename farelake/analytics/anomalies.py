@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import utc_date, utc_hour, utc_weekday
 from farelake.functions.fares import is_finite
 from farelake.functions.geo import DROPOFF, PICKUP, Point, both_ends_usable, distance_km, pack_cell
-from farelake.sources.folders import materialize
+from farelake.operators.frames import as_own_step
+from farelake.workspace import materialize
 
 DISTRICTS_PER_DEGREE = 20
 
@@ -37,11 +38,9 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, the bits of surprise beyond the average trip's, and its ``main_reason``."""
     described = _described(trips)
     surprises = materialize(_surprises(described))
-    for aspect, context in ASPECTS.items():
-        table = surprises.where(F.col("aspect") == aspect).select(
-            F.col("context").alias(f"_{context}"), F.col("value").alias(f"_{aspect}"), F.col("bits").alias(aspect)
-        )
-        described = described.join(table, [f"_{context}", f"_{aspect}"], "left")
+    for aspect in ASPECTS:
+        described = described.withColumn("_case", F.xxhash64(*_case(aspect)))
+        described = described.join(surprises.toDF("_case", aspect), "_case")
 
     score = sum(F.col(aspect) for aspect in ASPECTS)
     strongest = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in ASPECTS))
@@ -50,31 +49,33 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
 
 
 def _described(trips: DataFrame) -> DataFrame:
+    """Add each aspect and context as a number. Names begin with an underscore."""
+    amounts = {
+        "fare": F.col("fare_amount"),
+        "distance": F.when(both_ends_usable(), distance_km()),
+        "delay": F.datediff(F.col("date").cast("date"), utc_date("pickup_datetime")),
+        "passengers": F.col("passenger_count"),
+    }
     values = {
-        "fare": _bin(F.col("fare_amount")),
-        "distance": _bin(F.col("_km")),
+        **{name: _bin(F.col(f"_{name}")) for name in amounts},
         "pickup": _district(PICKUP),
         "dropoff": _district(DROPOFF),
         "hour": utc_hour("pickup_datetime"),
         "weekday": utc_weekday("pickup_datetime"),
-        "delay": _bin(F.datediff(F.col("date").cast("date"), utc_date("pickup_datetime")).cast("double")),
-        "passengers": _bin(F.col("passenger_count").cast("double")),
         "anywhere": F.lit(0),
     }
-    return trips.withColumn("_km", F.when(both_ends_usable(), distance_km())).withColumns(
-        {f"_{name}": F.coalesce(value.cast("long"), F.lit(_UNKNOWN)) for name, value in values.items()}
-    )
+    measured = as_own_step(trips.withColumns({f"_{name}": amount.cast("double") for name, amount in amounts.items()}))
+    numbers = {f"_{name}": F.coalesce(value.cast("long"), F.lit(_UNKNOWN)) for name, value in values.items()}
+    return as_own_step(measured.withColumns(numbers))
 
 
 def _surprises(described: DataFrame) -> DataFrame:
-    """Per aspect, context and value: the ``bits`` by which its surprise exceeds that aspect's mean."""
-    stacked = [
-        F.struct(F.lit(name).alias("aspect"), F.col(f"_{context}").alias("context"), F.col(f"_{name}").alias("value"))
-        for name, context in ASPECTS.items()
-    ]
-    counts = materialize(described.select(F.inline(F.array(*stacked))).groupBy("aspect", "context", "value").count())
-
-    amount = F.when(F.col("aspect").isin(*AMOUNTS) & (F.col("value") != _UNKNOWN), F.col("value"))
+    """Per hash of a ``_case``: the ``bits`` by which its surprise exceeds its aspect's mean."""
+    cases = described.select(F.inline(F.array(*(F.struct(*_case(aspect)) for aspect in ASPECTS))))
+    counts = materialize(cases.groupBy("aspect", "context", "value").count())
+
+    is_amount = F.col("aspect").isin([list(ASPECTS).index(aspect) for aspect in AMOUNTS])
+    amount = F.when(is_amount & (F.col("value") != _UNKNOWN), F.col("value"))
     contexts = counts.groupBy("aspect", "context").agg(F.sum("count").alias("total"), _mean(amount).alias("usual"))
     bits = F.log2(F.col("total") / F.col("count")) + F.coalesce(F.abs(amount - F.col("usual")), F.lit(0.0))
     plain = counts.join(contexts, ["aspect", "context"]).withColumn("bits", bits)
@@ -82,7 +83,13 @@ def _surprises(described: DataFrame) -> DataFrame:
     means = plain.groupBy("aspect").agg(_mean(F.col("bits")).alias("mean"))
     centred = plain.join(F.broadcast(means), "aspect")  # One row per aspect.
     excess = F.greatest(F.col("bits") - F.col("mean"), F.lit(0.0))
-    return centred.select("aspect", "context", "value", excess.alias("bits"))
+    return centred.select(F.xxhash64("aspect", "context", "value").alias("case"), excess.alias("bits"))
+
+
+def _case(aspect: str) -> list[Column]:
+    """The aspect's number, and a trip's context and value in it."""
+    number, context = F.lit(list(ASPECTS).index(aspect)), F.col(f"_{ASPECTS[aspect]}")
+    return [number.alias("aspect"), context.alias("context"), F.col(f"_{aspect}").alias("value")]
 
 
 def _mean(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import HOUR, time_slot
 from farelake.functions.geo import PICKUP
-from farelake.sources.folders import materialize
+from farelake.workspace import materialize
 
 WEEK_HOURS = 7 * 24
 MIN_HISTORY_PICKUPS = 5

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import MINUTE, time_slot, within_seconds
 from farelake.functions.fares import has_pickup_time
 from farelake.functions.geo import COORDINATES, both_ends_usable
+from farelake.operators.frames import run_together
 from farelake.operators.graphs import connected_components
 from farelake.operators.ordered import collapse_runs
 from farelake.operators.payloads import decode_messages
 from farelake.schemas import TRIP_FIELDS
-from farelake.sources.folders import materialize
+from farelake.workspace import materialize
 
 # A key on more rows than this is a placeholder that many meters share.
 MAX_ROWS_PER_KEY = 20
@@ -41,13 +42,9 @@ def ride_links(trips: DataFrame) -> DataFrame:
     of a route has an anchor, its earliest trip. A trip is linked to the anchor of its own minute,
     and to that of the next if it is close enough: two edges per trip at most.
     """
-    keyed = trips.where(F.isnotnull("key"))
-    placeholders = materialize(keyed.groupBy("key").count().where(F.col("count") > MAX_ROWS_PER_KEY))
-    rides = keyed.where(has_pickup_time() & both_ends_usable()).join(placeholders, "key", "left_anti")
-
     own_slot = time_slot("pickup_datetime", SAME_RIDE_SECONDS)
     slots = F.explode(F.array(own_slot, own_slot + 1))
-    slotted = rides.select("key", "pickup_datetime", *COORDINATES, slots.alias("slot"))
+    slotted = _linkable_rides(trips).withColumn("slot", slots)
     anchors = materialize(
         slotted.groupBy(*COORDINATES, "slot")
         .agg(
@@ -61,3 +58,16 @@ def ride_links(trips: DataFrame) -> DataFrame:
         .where(within_seconds("pickup_datetime", "anchor.pickup_datetime", SAME_RIDE_SECONDS))
         .select(F.col("key").alias("a"), F.col("anchor.key").alias("b"))
     )
+
+
+def _linkable_rides(trips: DataFrame) -> DataFrame:
+    """The timed trips under a real key whose exact route occurs more than once, which few routes do."""
+    keyed = trips.where(F.isnotnull("key"))
+    rides = keyed.where(has_pickup_time() & both_ends_usable()).withColumn("route", F.xxhash64(*COORDINATES))
+    placeholders, repeated_routes = run_together(
+        trips.sparkSession,
+        lambda: materialize(keyed.groupBy("key").count().where(F.col("count") > MAX_ROWS_PER_KEY)),
+        lambda: materialize(rides.groupBy("route").count().where(F.col("count") > 1)),
+    )
+    linkable = rides.join(repeated_routes, "route", "left_semi").join(placeholders, "key", "left_anti")
+    return materialize(linkable.select("key", "pickup_datetime", *COORDINATES))

@@ -19,7 +19,7 @@ from farelake.functions.geo import (
 )
 from farelake.operators.graphs import connected_components, page_rank
 from farelake.operators.kmeans import k_means
-from farelake.sources.folders import materialize
+from farelake.workspace import materialize
 
 # Four of a block's eight neighbours; the other four reach it from their side.
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -45,18 +45,19 @@ def busiest_cells(trips: DataFrame, places: int = 10) -> DataFrame:
 
 def origin_destination(trips: DataFrame) -> DataFrame:
     """Per route: trips, mean paid fare, share of its origin's trips, and trips in the opposite direction."""
-    routes = (
+    routes = materialize(
         trips.where(both_ends_usable())
         .groupBy(*route_cells())
         .agg(F.count("*").alias("trips"), F.avg(paid_fare()).alias("avg_fare"))
     )
+    # A station has routes to almost every cell, too many for a window. A pair of cells has two.
+    origins = materialize(routes.groupBy("from_x", "from_y").agg(F.sum("trips").alias("departures")))
     origin, destination = pack_cell(F.col("from_x"), F.col("from_y")), pack_cell(F.col("to_x"), F.col("to_y"))
     both_ways = F.sum("trips").over(Window.partitionBy(F.least(origin, destination), F.greatest(origin, destination)))
-    return routes.withColumns(
-        {
-            "origin_share": F.col("trips") / F.sum("trips").over(Window.partitionBy("from_x", "from_y")),
-            "return_trips": F.when(origin == destination, F.col("trips")).otherwise(both_ways - F.col("trips")),
-        }
+    return routes.join(origins, ["from_x", "from_y"]).select(
+        *routes.columns,
+        (F.col("trips") / F.col("departures")).alias("origin_share"),
+        F.when(origin == destination, F.col("trips")).otherwise(both_ways - F.col("trips")).alias("return_trips"),
     )
 
 

@@ -1,8 +1,11 @@
 """Reports on the data itself: what senders send, what silver holds, and how late trips arrive."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StructType, TimestampType
 
 from farelake.functions.clock import utc_date
 from farelake.functions.fares import has_pickup_time, is_finite
@@ -41,22 +44,14 @@ def schema_drift(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
 def column_profile(records: DataFrame, schema: StructType = TRIP) -> DataFrame:
     """Per ``date`` and field: rows, nulls, non-finite and exact distinct values, and the finite range.
 
-    The fields are stacked and counted by value, so one scan and one large shuffle serve them all.
-    The range of a timestamp is in whole epoch seconds; text has none.
+    Fields of one type are stacked and counted by value together, so each column is read once and
+    a value that fills a third of it is shuffled once per task. The range of a timestamp is in
+    whole epoch seconds; text has none.
     """
-    stacked = records.select("date", F.inline(F.array(*(_stacked(field) for field in schema))))
-    values = stacked.groupBy("date", "field", "text", "number", "instant").count()
-
-    is_null = F.isnull("text") & F.isnull("number") & F.isnull("instant")
-    magnitude = F.coalesce(F.when(is_finite(F.col("number")), F.col("number")), F.unix_seconds("instant"))
-    return values.groupBy("date", "field").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_count"),
-        F.sum(F.when(~is_finite(F.col("number")), F.col("count")).otherwise(0)).alias("non_finite_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.min(magnitude).alias("min_value"),
-        F.max(magnitude).alias("max_value"),
-    )
+    names_by_type = defaultdict(list)
+    for field in schema:
+        names_by_type[field.dataType].append(field.name)
+    return reduce(DataFrame.union, (_profile(records, names, kind) for kind, names in names_by_type.items()))
 
 
 def arrival_delays(trips: DataFrame) -> DataFrame:
@@ -73,9 +68,26 @@ def arrival_delays(trips: DataFrame) -> DataFrame:
     )
 
 
-def _stacked(field: StructField) -> Column:
-    """A field's name, and its value in the one of three slots that holds its type without loss."""
-    slots = {"text": StringType(), "number": DoubleType(), "instant": TimestampType()}
-    own = {DoubleType(): "number", IntegerType(): "number", TimestampType(): "instant"}.get(field.dataType, "text")
-    values = {slot: F.col(field.name) if slot == own else F.lit(None) for slot in slots}
-    return F.struct(F.lit(field.name).alias("field"), *(values[slot].cast(slots[slot]).alias(slot) for slot in slots))
+def _profile(records: DataFrame, names: list[str], kind: DataType) -> DataFrame:
+    days = records.select(F.col("date").cast("date"), *names)
+    values = days.select("date", F.posexplode(F.array(*names))).groupBy("date", "pos", "col").count()
+
+    value, copies = F.col("col"), F.col("count")
+    magnitude = _magnitude(value, kind).cast("double")
+    finite = F.when(is_finite(magnitude), magnitude)
+    profile = values.groupBy("date", "pos").agg(
+        F.lit(names)[F.col("pos")].alias("field"),
+        F.sum(copies).alias("row_count"),
+        F.sum(F.when(value.isNull(), copies).otherwise(0)).alias("null_count"),
+        F.sum(F.when(~is_finite(magnitude), copies).otherwise(0)).alias("non_finite_count"),
+        F.count(value).alias("distinct_count"),
+        F.min(finite).alias("min_value"),
+        F.max(finite).alias("max_value"),
+    )
+    return profile.withColumn("date", F.col("date").cast("string")).drop("pos")
+
+
+def _magnitude(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, TimestampType):
+        return F.unix_seconds(value)
+    return value if isinstance(kind, NumericType) else F.lit(None)

@@ -1,6 +1,6 @@
 """Approximate answers from summaries whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
@@ -17,8 +17,8 @@ HLL_BUCKET_BITS = 14
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
-# A percentile's rank is off by at most one in this many.
-RANK_ACCURACY = 2000
+# A KLL sketch of this size takes about 50 KB, and its ranks are off by about 0.1%.
+QUANTILE_SKETCH_SIZE = 2048
 
 # Tracking this many keys keeps the error of any count under 0.2% of all messages.
 TRACKED_KEYS = 1000
@@ -30,39 +30,55 @@ HOT_SHARE = 0.0075
 _MERGE_GROUPS = 256
 
 
-def key_sketches(folder: Folder) -> ParquetLayer:
-    """The layer with one row per day: its number of rows and a HyperLogLog sketch of its keys."""
-    return ParquetLayer(folder, record(row_count=LongType(), sketch=BinaryType()))
+class DistinctKeys:
+    """A HyperLogLog sketch of each day's keys, from which any range of days is counted without the trips."""
 
+    def __init__(self, folder: Folder) -> None:
+        self.sketches = ParquetLayer(folder, record(row_count=LongType(), sketch=BinaryType()))
 
-def sketch_keys(trips: DataFrame) -> DataFrame:
-    """Rows for ``key_sketches``. Keys are hashed first, because the sketch would skip the empty one."""
-    hashed = F.when(F.isnotnull("key"), F.xxhash64("key"))
-    return trips.groupBy("date").agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(hashed, HLL_BUCKET_BITS).alias("sketch")
-    )
-
+    def merge(self, trips: DataFrame) -> None:
+        """Replace the sketches of whole days. Keys are hashed first, because a sketch would skip the empty one."""
+        hashed = F.when(F.isnotnull("key"), F.xxhash64("key"))
+        days = trips.groupBy("date").agg(
+            F.count("*").alias("row_count"), F.hll_sketch_agg(hashed, HLL_BUCKET_BITS).alias("sketch")
+        )
+        self.sketches.replace(days, gather=False)
 
-def distinct_keys(sketches: DataFrame) -> DataFrame:
-    """From ``key_sketches`` alone: distinct keys per day, over seven calendar days, and to date."""
-    calendar = Window.orderBy(F.unix_date(F.col("date").cast("date")))  # One row per day.
-    union = F.hll_union_agg("sketch")
-    return sketches.select(
-        "date",
-        "row_count",
-        F.hll_sketch_estimate("sketch").alias("keys_day"),
-        F.hll_sketch_estimate(union.over(calendar.rangeBetween(-6, 0))).alias("keys_7d"),
-        F.hll_sketch_estimate(union.over(calendar)).alias("keys_to_date"),
-    )
+    def read(self) -> DataFrame:
+        """Each day's ``row_count``, and its distinct keys: on the day, over seven calendar days, and to date."""
+        calendar = Window.orderBy(F.unix_date(F.col("date").cast("date")))  # One row per day.
+        union = F.hll_union_agg("sketch")
+        return self.sketches.read().select(
+            "date",
+            "row_count",
+            F.hll_sketch_estimate("sketch").alias("keys_day"),
+            F.hll_sketch_estimate(union.over(calendar.rangeBetween(-6, 0))).alias("keys_7d"),
+            F.hll_sketch_estimate(union.over(calendar)).alias("keys_to_date"),
+        )
 
 
 def fare_percentiles(trips: DataFrame) -> DataFrame:
-    """Estimates of the ``PERCENTS`` of the finite fares, for each day and for the scope ``all``."""
-    estimates = F.percentile_approx("fare_amount", [percent / 100 for percent in PERCENTS], RANK_ACCURACY)
+    """Estimates of the ``PERCENTS`` of the finite fares, for each day and for the scope ``all``.
+
+    Each fare goes into one sketch, its day's. The scope ``all`` is merged from the days' sketches.
+    """
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    fractions = F.lit([percent / 100 for percent in PERCENTS])
     scopes = (
         trips.where(is_finite(F.col("fare_amount")))
+        .select("date", "fare_amount", _merge_group())
+        .groupBy("date", "merge_group")
+        .agg(F.kll_sketch_agg_double("fare_amount", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("date")
+        .agg(merged)
         .rollup("date")
-        .agg(F.count("*").alias("fares"), F.lit(list(PERCENTS)).alias("percent"), estimates.alias("estimate"))
+        .agg(merged)
+        .select(
+            "date",
+            F.kll_sketch_get_n_double("sketch").alias("fares"),
+            F.lit(list(PERCENTS)).alias("percent"),
+            F.kll_sketch_get_quantile_double("sketch", fractions).alias("estimate"),
+        )
     )
     rows = scopes.select("date", "fares", F.inline(F.arrays_zip("percent", "estimate")))
     return rows.select(F.coalesce("date", F.lit("all")).alias("scope"), "percent", "fares", "estimate")
@@ -72,7 +88,7 @@ def hot_keys(messages: DataFrame) -> DataFrame:
     """The keys that hold about 1% of the keyed messages or more. One pass; no key is shuffled."""
     partial = (
         messages.where(F.isnotnull("key"))
-        .select(utf8_text("key").alias("key"), F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group"))
+        .select(utf8_text("key").alias("key"), _merge_group())
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(key, {TRACKED_KEYS})").alias("sketch"), F.count("*").alias("total"))
     )
@@ -88,3 +104,7 @@ def screen_keys(payloads: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Each key in the payloads, its number of ``raw_rows``, and whether a Bloom filter has ``maybe_seen`` it."""
     keys = decode(payloads.select("value"), TRIP[:1]).where(F.isnotnull("key"))
     return might_contain(keys.groupBy("key").agg(F.count("*").alias("raw_rows")), "key", known_keys, "maybe_seen")
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("merge_group")

@@ -44,7 +44,8 @@ def fares_by_band(trips: DataFrame) -> DataFrame:
     means = banded.groupBy("band_km").agg(
         F.count("*").alias("trips"), F.avg("distance_km").alias("avg_km"), F.avg("fare_amount").alias("avg_fare")
     )
-    return means.join(quantiles(banded, ["band_km"], "fare_amount", median_fare=0.5, p90_fare=0.9), "band_km")
+    ranked = quantiles(banded, ["band_km"], "fare_amount", median_fare=0.5, p90_fare=0.9)
+    return means.join(ranked.drop("size"), "band_km")
 
 
 def outlying_fares(trips: DataFrame) -> DataFrame:

@@ -1,0 +1,157 @@
+"""Commands that move records from requests to gold."""
+
+import signal
+import threading
+from argparse import Namespace
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.cli import options
+from farelake.cli.options import command, option, optional, path
+from farelake.errors import LakeError
+from farelake.operators.offsets import committed_positions, pending_messages
+from farelake.plans import promote, publish, refine, refresh
+from farelake.sources.folders import Folder
+from farelake.sources.raw import RawLayer
+from farelake.sources.topics import KafkaTopic
+from farelake.streaming.landing import start_landing, start_traced_landing
+
+
+@command(
+    "publish",
+    options.REQUESTS,
+    options.TOPIC,
+    optional(path("--quarantine", "set bad elements aside here and publish all others")),
+)
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the records in a table of ingest requests as keyed messages."""
+    requests, topic = options.requests_of(spark, args), options.topic_of(spark, args)
+    if args.quarantine:
+        publish.publish_good_records(requests, topic, Folder(spark, args.quarantine))
+    else:
+        publish.publish_requests(requests, topic)
+
+
+@command(
+    "replay",
+    path("--table", "a Parquet table of records"),
+    path("--rejects", "where rows without a key go"),
+    option("--key-field", "the field that keys the messages (default: %(default)s)", default="key"),
+    options.TOPIC,
+    options.SCHEMA,
+)
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Publish a typed table as keyed JSON messages."""
+    schema, topic = options.schema_of(args), options.topic_of(spark, args)
+    records = spark.read.schema(schema).parquet(args.table)
+    publish.publish_table(records, topic, Folder(spark, args.rejects), schema, args.key_field)
+
+
+@command(
+    "land",
+    options.RAW,
+    options.STREAM,
+    option("--clock", "date rows by this column, not by the processing time", choices=["msg_time"]),
+    option("--traced", "also store partitions, offsets and micro-batches", action="store_true"),
+    optional(path("--saved-offsets", "skip what a stopped consumer has committed in this table")),
+    option("--partitions", "the topic's number of partitions; lets a broker do that skipping", type=int),
+)
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Stream a topic into a raw layer."""
+    start = start_traced_landing if args.traced else start_landing
+    raw = RawLayer(Folder(spark, args.raw))
+    start(_unlanded_messages(spark, args), raw, args.clock, options.trigger_of(args)).awaitTermination()
+
+
+@command(
+    "refine",
+    options.RAW,
+    options.SILVER,
+    options.RUN_DATE,
+    options.LAYOUT,
+    options.SCHEMA,
+    optional(path("--quarantine", "keep flawed payloads here instead of in silver")),
+)
+def _refine(spark: SparkSession, args: Namespace) -> None:
+    """Replace one day of silver by that day's distinct, typed raw records."""
+    raw, silver = options.raw_of(spark, args), options.layer_of(spark, args, "silver")
+    if args.quarantine:
+        raw.require(args.date)
+        quarantine = refine.rejected_payloads(Folder(spark, args.quarantine))
+        refine.refine_strictly(raw, silver, quarantine, [args.date]).show()
+    else:
+        refine.refine_day(raw, silver, args.date)
+
+
+@command(
+    "promote",
+    options.SILVER,
+    options.GOLD,
+    options.RUN_DATE,
+    options.SCHEMA,
+    optional(path("--held", "check the day first, and log it here if it is held back")),
+)
+def _promote(spark: SparkSession, args: Namespace) -> None:
+    """Replace one day of gold by that day of silver."""
+    silver, gold = options.layer_of(spark, args, "silver"), options.layer_of(spark, args, "gold")
+    if args.held:
+        silver.require(args.date)
+        check = promote.promote_checked(silver, gold, Folder(spark, args.held), [args.date]).first()
+        if not check.promoted:
+            raise LakeError(f"{args.date} is held back: {check.incomplete} of {check.trips} trips are incomplete")
+    else:
+        promote.promote_day(silver, gold, args.date)
+
+
+@command(
+    "refresh",
+    options.LAKE,
+    option("--date", "one or more days, today or yesterday (default: today)", type=options.day, nargs="+"),
+    options.SCHEMA,
+)
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """The daily run: refine and then promote each day. SIGTERM stops it after the current step."""
+    lake, unfinished = options.lake_of(spark, args), []
+    with _noting_termination() as is_stopping:
+        for run_date in args.date or [options.day("today")]:
+            if is_stopping() or refresh.try_refresh_day(lake, run_date, is_stopping) != "ok":
+                unfinished.append(run_date)
+    if unfinished:
+        raise LakeError(f"not refreshed: {', '.join(unfinished)}")
+
+
+@command("backfill", options.LAKE, options.DAY_RANGE, options.SCHEMA)
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild silver and gold for a range of days, by default for all that raw has."""
+    refresh.backfill(options.lake_of(spark, args), args.first, args.last)
+
+
+@command("ingest", options.REQUESTS, options.LAKE, options.TOPIC, options.SCHEMA)
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    """Run every stage: publish requests, land them, refine and promote."""
+    requests, topic = options.requests_of(spark, args), options.topic_of(spark, args)
+    refresh.ingest_requests(requests, topic, options.lake_of(spark, args))
+
+
+def _unlanded_messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    topic = options.topic_of(spark, args)
+    if not args.saved_offsets:
+        return topic.stream()
+    saved_offsets = options.saved_offsets_of(spark, args)
+    if isinstance(topic, KafkaTopic) and args.partitions:
+        positions = dict(committed_positions(saved_offsets).dropna().collect())  # One row per partition.
+        topic = topic.starting_at(positions, args.partitions)
+    return pending_messages(topic.stream(), saved_offsets)
+
+
+@contextmanager
+def _noting_termination() -> Iterator[Callable[[], bool]]:
+    """Within the block SIGTERM does not end the process; the function that is yielded tells whether it came."""
+    terminated = threading.Event()
+    previous_handler = signal.signal(signal.SIGTERM, lambda *_: terminated.set())
+    try:
+        yield terminated.is_set
+    finally:
+        signal.signal(signal.SIGTERM, previous_handler)

@@ -30,3 +30,8 @@ def is_blank(text: Column) -> Column:
 def json_object(fields: Sequence[str]) -> Column:
     """The named columns as one JSON object that decodes to exactly the same values."""
     return F.to_json(F.struct(*fields), _LOSSLESS_JSON)
+
+
+def array_elements(text: Column) -> Column:
+    """The texts of a JSON array's elements, or null for any other text. A string loses its quotes."""
+    return F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})

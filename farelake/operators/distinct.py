@@ -49,6 +49,13 @@ def record_digest(schema: StructType = TRIP) -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*(_canonical_text(field) for field in schema))), 256))
 
 
+def checksum(fields: Sequence[str]) -> Column:
+    """Aggregate: a value that two groups share if they hold equal records equally often, in any order."""
+    # The hash skips nulls, so it is also told where they are. A decimal sum cannot overflow.
+    hashed = F.xxhash64(*fields, *map(F.isnull, fields))
+    return F.struct(F.count("*").alias("rows"), F.sum(hashed.cast("decimal(28,0)")).alias("hashes"))
+
+
 def _canonical_text(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, DoubleType | FloatType):

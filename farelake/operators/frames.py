@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,6 +23,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def as_own_step(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row generator.
+
+    Spark fuses a chain of projections and joins into one Java method, and the JVM interprets a
+    method that is too long to compile. What follows the generator gets a method of its own.
+    """
+    return rows.select(F.struct(*rows.columns).alias("_row")).select(F.inline(F.array("_row")))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions in a block. They keep their lineage, so a lost part is recomputed."""
@@ -32,11 +42,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
-            running.result()
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -5,11 +5,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.sources.folders import materialize
+from farelake.workspace import materialize, materialize_and_count
 
 # Stands for the score that nodes without outgoing edges hand to everyone. No real node may have this id.
 _POOL = -(2**63)
 
+# Up to this many nodes, about 16 MB of scores, an iteration broadcasts the scores.
+MAX_BROADCAST_NODES = 1_000_000
+
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -22,14 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     length take a logarithmic number of steps, and components drop out as they are finished.
     """
     moves = []
-    remaining = _simplified(edges)
+    remaining = materialize(_simplified(edges))
     for step in count():
         moves.append(_moves(remaining, step))
         for end in ("a", "b"):
             moved = remaining.join(moves[-1].withColumnRenamed("node", end), end)
             remaining = moved.withColumn(end, F.col("component")).drop("component")
-        remaining = _simplified(remaining)
-        if remaining.isEmpty():
+        remaining, edge_count = materialize_and_count(_simplified(remaining))
+        if edge_count == 0:
             break
 
     labels = moves.pop()
@@ -45,6 +48,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     Returns each ``node`` with its ``score``, ``weight_in`` and ``weight_out``. Scores start equal
     and sum to 1. A node without outgoing edges shares its score among all nodes.
+
+    While the scores are few enough to broadcast, the edges are never shuffled. Beyond that, every
+    iteration joins two stored tables, so that adaptive execution can split the edges of a hub.
     """
     edges = materialize(edges)
     nodes = materialize(_degrees(edges))
@@ -55,21 +61,23 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     uniform = F.when(F.col("node") == _POOL, dead_end_count * even_share).otherwise(even_share)
     scores = transitions.select(F.col("target").alias("node")).distinct().withColumn("score", uniform)
+    can_broadcast = node_count <= MAX_BROADCAST_NODES
     for iteration in range(1, iterations + 1):
-        sent = transitions.join(scores.withColumnRenamed("node", "source"), "source")
+        senders = scores.withColumnRenamed("node", "source")
+        sent = transitions.join(F.broadcast(senders) if can_broadcast else senders, "source")
         scores = (
             sent.groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
             .select("node", (uniform * (1 - damping) + F.col("received") * damping).alias("score"))
         )
-        if iteration % _ITERATIONS_PER_PLAN == 0:
+        if not can_broadcast or iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
     return nodes.join(scores, "node").select("node", "score", "weight_in", "weight_out")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _moves(edges: DataFrame, step: int) -> DataFrame:

@@ -8,7 +8,7 @@ messages. Windows run within stretches, and then over one summary row per stretc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.sources.folders import materialize
+from farelake.workspace import materialize
 
 STRETCH_BITS = 16
 STRETCH = 2**STRETCH_BITS

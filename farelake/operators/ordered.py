@@ -10,8 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.operators.frames import cached
-from farelake.sources.folders import materialize
+from farelake.workspace import materialize
 
 
 def rank_ranges(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -48,7 +47,7 @@ def lower_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
 
 
 def quantiles(rows: DataFrame, group: Sequence[str], value: str, **fractions: float) -> DataFrame:
-    """Per group, one column for each named fraction: its exact quantile, interpolated linearly."""
+    """Per group, its ``size`` and, under each fraction's name, its exact quantile, interpolated linearly."""
 
     def quantile(fraction: float) -> Column:
         position = (F.col("size") - 1) * fraction
@@ -57,7 +56,7 @@ def quantiles(rows: DataFrame, group: Sequence[str], value: str, **fractions: fl
         return below + (above - below) * (position - F.floor(position))
 
     wanted = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return rank_ranges(rows, group, value).groupBy(*group, "size").agg(*wanted).drop("size")
+    return rank_ranges(rows, group, value).groupBy(*group, "size").agg(*wanted)
 
 
 def collapse_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -67,9 +66,9 @@ def collapse_runs(rows: DataFrame, key: str, order: Sequence[str], values: Seque
     ``starts``, the first ``order`` column of its first row; and ``ends``, where the next run starts,
     or null. Keys must not be null, and ``order`` must be unique within a key.
     """
-    states = rows.select(key, *order, F.struct(*values).alias("_state"))
-    with cached(states):  # Choosing the cuts reads the rows an extra time.
-        runs = materialize(_runs_within_chunks(_in_chunks(states, [key, *order]), key, order))
+    stored = materialize(rows.select(key, *order, *values))  # Choosing the cuts reads the rows an extra time.
+    states = stored.select(key, *order, F.struct(*values).alias("_state"))
+    runs = materialize(_runs_within_chunks(_in_chunks(states, [key, *order]), key, order))
 
     # Only the first and last run of a chunk's first and last key can continue across a cut.
     is_outer = (F.col("run") == 1) | F.isnull("ends")

@@ -17,6 +17,8 @@ from farelake.operators.frames import computed_once
 from farelake.schemas import TRIP, record
 
 STATUS = "decode_status"
+REJECTION = "decode_rejection"
+REJECT_REASONS = ("empty", "malformed", "mistyped", "all_null")
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "timeZone": "UTC"}
 
@@ -70,6 +72,17 @@ def decode_keeping_corrupt(payloads: DataFrame, schema: StructType = TRIP) -> Da
     return decoded.withColumn("corrupt_line", F.when(is_corrupt, F.col("corrupt_line"))).drop(STATUS)
 
 
+def decode_or_reject(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
+    """Like ``decode``, with a last column ``REJECTION``: null, or the text's ``value`` and a ``reason``.
+
+    A payload is rejected unless it decodes cleanly and gives at least one field.
+    """
+    decoded = decode_with_status(payloads.withColumn(REJECTION, F.col("value")), schema)
+    reason = F.when(F.col(STATUS) != "ok", F.col(STATUS)).when(all_null(schema), "all_null")
+    rejection = F.struct(F.col(REJECTION).alias("value"), reason.alias("reason"))
+    return decoded.withColumn(REJECTION, F.when(reason.isNotNull(), rejection)).drop(STATUS)
+
+
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The trip in each message's value, followed by the message's ``keep`` columns."""
     return decode(payload_text(messages, keep))

@@ -11,7 +11,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.text import json_object
+from farelake.functions.text import array_elements, json_object
 from farelake.operators.frames import computed_once
 
 # What an element of a body can be. A request is accepted up to its first element of a bad kind.
@@ -32,16 +32,16 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     its brace masked, only to learn which elements are real objects.
     """
     body = F.col("body")
-    masked = _split_array(F.regexp_replace(body, _STRING_THAT_OPENS_WITH_A_BRACE, '"_'))
+    masked = array_elements(F.regexp_replace(body, _STRING_THAT_OPENS_WITH_A_BRACE, '"_'))
     shapes = F.when(body.rlike(_STRING_THAT_OPENS_WITH_A_BRACE), masked).otherwise(F.col("_texts"))
     elements = F.transform(F.zip_with("_texts", shapes, _read_element), _classify_element)
-    split = requests.withColumn("_texts", _split_array(body))
+    split = requests.withColumn("_texts", array_elements(body))
     return split.select(*requests.columns, computed_once(elements).alias("elements"))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add ``is_list``: whether the body is a JSON array, even an empty one."""
-    return requests.withColumn("is_list", _split_array(F.col("body")).isNotNull())
+    return requests.withColumn("is_list", array_elements(F.col("body")).isNotNull())
 
 
 def explode_requests(requests: DataFrame) -> DataFrame:
@@ -105,10 +105,6 @@ def encode_records(
     return records.select(key.alias("key"), json_object(fields).alias("value"), *keep)
 
 
-def _split_array(body: Column) -> Column:
-    return F.from_json(body, "array<string>", {"allowSingleQuotes": "false"})
-
-
 def _read_element(text: Column, shape: Column) -> Column:
     is_object = F.coalesce(shape.startswith("{"), F.lit(False))
     key = F.when(is_object, F.from_json(text, "key string")["key"])

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from farelake.errors import ArchiveMismatch
+from farelake.operators.distinct import checksum
 from farelake.schemas import record
-from farelake.sources.folders import Folder, materialize
+from farelake.sources.folders import Folder
 from farelake.sources.layers import ParquetLayer, days_of
 from farelake.sources.raw import RawLayer
+from farelake.workspace import materialize
 
 RETENTION_DAYS = 7
 
@@ -72,5 +74,4 @@ def _verified_days(raw: RawLayer, archive: ParquetLayer, days: Sequence[str]) ->
 
 
 def _file_digests(rows: DataFrame, name: str) -> DataFrame:
-    checksum = F.sum(F.xxhash64("value").cast("decimal(20,0)"))
-    return rows.groupBy("date", "file").agg(F.struct(F.count("*"), F.count("value"), checksum).alias(name))
+    return rows.groupBy("date", "file").agg(checksum(["value"]).alias(name))

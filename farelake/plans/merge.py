@@ -1,18 +1,15 @@
 """Merging newly arrived trips into tables that already hold some. Every merge can be repeated."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
-from farelake.functions.clock import utc_day_text
-from farelake.functions.fares import has_pickup_time, paid_fare, revenue
 from farelake.operators.distinct import first_arrivals, not_among
 from farelake.schemas import DATED_TRIP, TRIP, TRIP_FIELDS, record
-from farelake.sources.folders import Folder, materialize
+from farelake.sources.folders import Folder
 from farelake.sources.keyed import KeyedTable
 from farelake.sources.layers import ParquetLayer, days_of
+from farelake.workspace import materialize
 
 FIRST_ARRIVAL = record(TRIP, last_date=StringType(), arrivals=LongType())
 
@@ -20,16 +17,6 @@ FIRST_ARRIVAL = record(TRIP, last_date=StringType(), arrivals=LongType())
 _VERSION_ORDER = ["date", *TRIP_FIELDS[1:]]
 _CURRENT_TRIP = record(StructType([DATED_TRIP[name] for name in ("key", *_VERSION_ORDER)]), change=StringType())
 
-# A day's number of trips only grows, so its newest summary is also its greatest.
-_DAY_SUMMARY = record(
-    pickup_day=DateType(),
-    trips=LongType(),
-    paid_trips=LongType(),
-    revenue=DoubleType(),
-    avg_fare=DoubleType(),
-    passengers=LongType(),
-)
-
 
 def keep_first_arrivals(trips: DataFrame, folder: Folder) -> ParquetLayer:
     """Write each distinct trip once, under the first of the days on which it arrived."""
@@ -46,81 +33,35 @@ def append_new(arrivals: DataFrame, silver: ParquetLayer) -> DataFrame:
     silver.recover()
     fields = silver.schema.fieldNames()
     candidates = materialize(first_arrivals(arrivals, fields).select(*fields, "date"))
-    days = days_of(candidates)
-    old_files = silver.files(days)
-    silver.append(not_among(candidates, silver.read(), fields))
-    return silver.read_files(silver.files(days) - old_files)
-
+    return silver.insert(not_among(candidates, silver.read(), fields), days_of(candidates))
 
-def current_trips(folder: Folder) -> KeyedTable:
-    """The table of each key's current version. ``change`` tells how the version got there."""
-    return KeyedTable(folder, _CURRENT_TRIP, ["key"])
 
+class CurrentTrips:
+    """The current version of each trip key. Its ``change`` tells how that version got there."""
 
-def load_current_trips(trips: DataFrame, table: KeyedTable) -> None:
-    """The first load of ``current_trips``. Its rows read as kept until a merge supersedes them."""
-    table.upsert(trips.where(F.isnotnull("key")).withColumn("change", F.lit("kept")))
+    def __init__(self, folder: Folder) -> None:
+        self.table = KeyedTable(folder, _CURRENT_TRIP, ["key"])
 
+    def load(self, trips: DataFrame) -> None:
+        """The first load. Its rows read as kept until a merge supersedes them."""
+        self.table.upsert(_keyed(trips, change="kept"))
 
-def merge_current_trips(trips: DataFrame, table: KeyedTable) -> None:
-    """Write only the versions that beat the stored ones, marked as inserted or updated."""
-    version = F.struct(*_VERSION_ORDER)
-    stored = table.versions().select("key", version.alias("stored"))
-    offered = trips.where(F.isnotnull("key")).select("key", version.alias("offered"))
-    best = (
-        stored.unionByName(offered, allowMissingColumns=True)
-        .groupBy("key")
-        .agg(F.max("stored").alias("stored"), F.max("offered").alias("offered"))
-    )
-    change = F.when(F.isnull("stored"), "inserted").when(F.col("offered") > F.col("stored"), "updated")
-    table.put(best.select("key", "offered.*", change.alias("change")).where(F.isnotnull("change")))
+    def merge(self, trips: DataFrame) -> None:
+        """Write only the versions that beat the stored ones, marked as inserted or updated.
 
+        Only the stored versions of the arriving keys are ranked, so a small load shuffles little.
+        """
+        self.table.recover()
+        offered = materialize(self.table.winners(_keyed(trips, change="inserted")))
+        rivals = self.table.winners(self.table.versions().join(offered, "key", "left_semi"))
+        version = F.struct(*_VERSION_ORDER)
+        compared = offered.join(rivals.select("key", version.alias("stored")), "key", "left")
+        change = F.when(F.isnull("stored"), F.col("change")).when(version > F.col("stored"), "updated")
+        self.table.put(compared.withColumn("change", change).where(F.isnotnull("change")))
 
-def trips_by_pickup_day(folder: Folder) -> ParquetLayer:
-    """The layer of distinct trips under ``pickup_day`` folders."""
-    return ParquetLayer(folder, TRIP, partition="pickup_day")
+    def read(self) -> DataFrame:
+        return self.table.read().select(*TRIP_FIELDS, "date", "change")
 
 
-def merge_by_pickup_day(arrivals: DataFrame, table: ParquetLayer, undated: ParquetLayer | None = None) -> list[str]:
-    """Add arrivals to their pickup days in ``trips_by_pickup_day``, and return the days they touch.
-
-    Equal trips share a pickup day, so only the touched days are searched for them, and no stored
-    file is rewritten. Arrivals without a pickup time replace their arrival days in ``undated``.
-    """
-    table.recover()
-    if undated is not None:
-        undated.replace(arrivals.where(~has_pickup_time()))
-    trips = arrivals.where(has_pickup_time()).select(*TRIP_FIELDS).distinct()
-    candidates = materialize(trips.withColumn("pickup_day", utc_day_text("pickup_datetime")))
-    touched = days_of(candidates, "pickup_day")
-    table.append(not_among(candidates, table.read(touched), TRIP_FIELDS))
-    return touched
-
-
-def fare_summary(folder: Folder) -> KeyedTable:
-    """The table of trips and revenue per pickup day."""
-    return KeyedTable(folder, _DAY_SUMMARY, ["pickup_day"])
-
-
-def update_fare_summary(arrivals: DataFrame, trips: ParquetLayer, summary: KeyedTable) -> None:
-    """Merge arrivals into ``trips_by_pickup_day`` and upsert the summaries of the days they touch.
-
-    The touched days are counted again, not added to, so a run that stopped between the two writes
-    is made good by running it again.
-    """
-    totals = _summarize_days(trips, merge_by_pickup_day(arrivals, trips))
-    summary.put(totals.join(summary.versions(), ["pickup_day", "trips"], "left_anti"))
-
-
-def _summarize_days(trips: ParquetLayer, days: Sequence[str]) -> DataFrame:
-    return (
-        trips.read(days)
-        .groupBy(F.col("pickup_day").cast("date").alias("pickup_day"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.count(paid_fare()).alias("paid_trips"),
-            revenue().alias("revenue"),
-            F.avg(paid_fare()).alias("avg_fare"),
-            F.sum(F.greatest("passenger_count", F.lit(0))).alias("passengers"),
-        )
-    )
+def _keyed(trips: DataFrame, change: str) -> DataFrame:
+    return trips.where(F.isnotnull("key")).withColumn("change", F.lit(change))

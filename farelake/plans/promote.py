@@ -9,12 +9,12 @@ from pyspark.sql.types import DoubleType, StringType
 from farelake.functions.fares import trip_fault
 from farelake.functions.geo import both_ends_usable, distance_km
 from farelake.operators.frames import run_together
-from farelake.schemas import TRIP, record
-from farelake.sources.folders import Folder, materialize
+from farelake.schemas import TRIP, TRIP_FIELDS, record
+from farelake.sources.folders import Folder
 from farelake.sources.layers import ParquetLayer, days_of
+from farelake.workspace import materialize
 
-CLEAN_TRIP = record(TRIP, distance_km=DoubleType())
-FAULTY_TRIP = record(CLEAN_TRIP, fault=StringType())
+_CLEAN_TRIP = record(TRIP, distance_km=DoubleType())
 
 # A day is promoted if at most one in this many of its trips is incomplete.
 TRIPS_PER_INCOMPLETE = 10
@@ -50,15 +50,28 @@ def promote_checked(silver: ParquetLayer, gold: ParquetLayer, held: Folder, days
     return checks
 
 
-def promote_clean(trips: DataFrame, gold: ParquetLayer, quarantine: ParquetLayer) -> None:
-    """Replace the trips' days in a gold layer of ``CLEAN_TRIP`` and a quarantine of ``FAULTY_TRIP``.
+class CleanTrips:
+    """A business-ready ``gold`` layer of plausible trips with their distances, and a ``quarantine`` of the others."""
 
-    The rules cost less to apply than the rows would to cache, so the trips are simply read twice.
-    """
-    days = days_of(trips)
-    judged = trips.withColumns({"distance_km": F.when(both_ends_usable(), distance_km()), "fault": trip_fault()})
-    run_together(
-        trips.sparkSession,
-        lambda: gold.replace(judged.where(F.isnull("fault")), days),
-        lambda: quarantine.replace(judged.where(F.isnotnull("fault")), days),
-    )
+    def __init__(self, folder: Folder) -> None:
+        self.gold = ParquetLayer(folder / "gold", _CLEAN_TRIP)
+        self.quarantine = ParquetLayer(folder / "quarantine", record(_CLEAN_TRIP, fault=StringType()))
+
+    def merge(self, trips: DataFrame) -> None:
+        """Replace whole days of silver in both layers.
+
+        The rules cost less to apply than the rows would to cache, so the trips are simply read twice.
+        Gold's files follow those of the input; only the few faulty trips are shuffled into fewer files.
+        """
+        days = days_of(trips)
+        judged = trips.withColumns({"distance_km": F.when(both_ends_usable(), distance_km()), "fault": trip_fault()})
+        run_together(
+            trips.sparkSession,
+            lambda: self.gold.replace(judged.where(F.isnull("fault")), days, gather=False),
+            lambda: self.quarantine.replace(judged.where(F.isnotnull("fault")), days),
+        )
+
+    def read(self) -> DataFrame:
+        """The trips of both layers. The ``fault`` is null for those in gold."""
+        both = self.gold.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+        return both.select(*TRIP_FIELDS, "date", "distance_km", "fault")

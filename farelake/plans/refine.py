@@ -2,24 +2,29 @@
 
 import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from farelake.operators.distinct import distinct_per_day
-from farelake.operators.frames import cached
-from farelake.operators.payloads import STATUS, all_null, decode, decode_with_status
+from farelake.operators.distinct import distinct_per_day, not_among
+from farelake.operators.frames import run_together
+from farelake.operators.payloads import (
+    REJECT_REASONS,
+    REJECTION,
+    STATUS,
+    all_null,
+    decode_or_reject,
+    decode_with_status,
+)
+from farelake.operators.salvage import salvage
 from farelake.schemas import record
-from farelake.sources.folders import materialize
-from farelake.sources.layers import Layer, ParquetLayer, days_of
+from farelake.sources.folders import Folder
+from farelake.sources.layers import Layer, ParquetLayer, days_of, read_together
+from farelake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-REJECTED_PAYLOAD = record(value=StringType(), reason=StringType())
-REJECT_REASONS = ("empty", "malformed", "mistyped", "all_null")
-
 
 def refine_day(raw: Layer, silver: ParquetLayer, run_date: str) -> dict[str, int]:
     """Replace the run date in silver. If raw lacks the day, raise and leave silver as it is."""
@@ -34,9 +39,8 @@ def refine_days(raws: Sequence[Layer], silver: ParquetLayer, days: Sequence[str]
     make that visible, the numbers of ``payloads``, of ``flawed`` ones and of those that gave
     ``all_null`` records are counted on the way, logged and returned.
     """
-    payloads = reduce(DataFrame.unionByName, (raw.read(days) for raw in raws))
     health = Observation()
-    decoded = decode_with_status(payloads, silver.schema).observe(
+    decoded = decode_with_status(read_together(raws, days), silver.schema).observe(
         health,
         F.count("*").alias("payloads"),
         F.count_if(F.col(STATUS) != "ok").alias("flawed"),
@@ -52,18 +56,18 @@ def refine_days(raws: Sequence[Layer], silver: ParquetLayer, days: Sequence[str]
 def refine_strictly(raw: Layer, silver: ParquetLayer, quarantine: ParquetLayer, days: Sequence[str]) -> DataFrame:
     """Refine days, keeping unreadable, mistyped and all-null payloads out of silver.
 
-    They go unchanged to the quarantine, a layer of ``REJECTED_PAYLOAD``. The days are replaced in
+    They go unchanged to the quarantine, a ``rejected_payloads`` layer. The days are replaced in
     both outputs. Returns an account per day, in which the rejects by reason, the ``repeat_rows``
     and the ``silver_rows`` add up to the ``raw_rows``.
     """
-    decoded = decode_with_status(raw.read(days).withColumn("_text", F.col("value")), silver.schema)
-    reason = F.when(F.col(STATUS) != "ok", F.col(STATUS)).when(all_null(silver.schema), "all_null")
-    rejection = F.when(reason.isNotNull(), F.struct(F.col("_text").alias("value"), reason.alias("reason")))
-
-    with cached(decoded.select(*silver.dated_schema.fieldNames(), rejection.alias("_rejection"))) as judged:
-        silver.replace(distinct_per_day(judged.where(F.isnull("_rejection")).drop("_rejection")), days)
-        quarantine.replace(judged.where(F.isnotnull("_rejection")).select("_rejection.*", "date"), days)
-        raw_rows = materialize(judged.groupBy("date").agg(F.count("*").alias("raw_rows")))
+    judged = materialize(decode_or_reject(raw.read(days), silver.schema))
+    is_accepted = F.isnull(REJECTION)
+    raw_rows, *_ = run_together(
+        raw.spark,
+        lambda: materialize(judged.groupBy("date").agg(F.count("*").alias("raw_rows"))),
+        lambda: silver.replace(distinct_per_day(judged.where(is_accepted).drop(REJECTION)), days),
+        lambda: quarantine.replace(judged.where(~is_accepted).select(f"{REJECTION}.*", "date"), days),
+    )
 
     kept = silver.read(days).select("date", F.lit("silver").alias("reason"))
     outcomes = quarantine.read(days).select("date", "reason").union(kept)
@@ -82,50 +86,18 @@ def refine_strictly(raw: Layer, silver: ParquetLayer, quarantine: ParquetLayer,
     )
 
 
-def compare_with_raw(raw: Layer, silver: ParquetLayer) -> DataFrame:
-    """Per day: silver's ``rows_before``, the records it is ``missing``, its ``extra`` ones, and an ``action``.
+def readmit(quarantine: ParquetLayer, silver: ParquetLayer, days: Sequence[str]) -> DataFrame:
+    """Add to silver what can be salvaged from the quarantine, and return the rows that were added.
 
-    The action is no_raw (raw lacks the day, so there is nothing to compare), added (silver lacks
-    it), current or rebuilt. Only days that raw has are shuffled; the others are just counted.
+    A record that its day already has is not added again. The quarantine stays as it is, as the log
+    of what senders got wrong. Refining a day again drops its salvaged records, so readmit after it.
     """
-    raw_days = raw.days()
-    wanted = decode(raw.read(raw_days), silver.schema).withColumn("_wanted", F.lit(True))
-    held = silver.read(raw_days).withColumn("_wanted", F.lit(False))
-    in_raw, copies = F.col("_in_raw"), F.col("_copies")
-    compared = (
-        wanted.unionByName(held)
-        .groupBy(*silver.dated_schema.fieldNames())
-        .agg(F.bool_or("_wanted").alias("_in_raw"), F.count_if(~F.col("_wanted")).alias("_copies"))
-        .groupBy("date")
-        .agg(
-            F.sum(copies).alias("rows_before"),
-            F.count_if(in_raw).alias("wanted"),
-            F.count_if(in_raw & (copies > 0)).alias("shared"),
-        )
-    )
-    uncompared = silver.rows_per_day("rows_before", sorted(set(silver.days()).difference(raw_days)))
-
-    has_raw = F.col("wanted") > 0
-    missing = F.col("wanted") - F.col("shared")
-    extra = F.when(has_raw, F.col("rows_before") - F.col("shared")).otherwise(0)
-    action = (
-        F.when(~has_raw, "no_raw")
-        .when(F.col("rows_before") == 0, "added")
-        .when(missing + extra == 0, "current")
-        .otherwise("rebuilt")
-    )
-    return (
-        compared.unionByName(uncompared, allowMissingColumns=True)
-        .fillna(0)
-        .select("date", "rows_before", missing.alias("missing"), extra.alias("extra"), action.alias("action"))
-    )
+    silver.recover()
+    salvaged = materialize(distinct_per_day(salvage(quarantine.read(days).drop("reason"), silver.schema)))
+    touched = days_of(salvaged)
+    return silver.insert(not_among(salvaged, silver.read(touched), salvaged.columns), touched)
 
 
-def catch_up(raw: Layer, silver: ParquetLayer) -> DataFrame:
-    """Refine again only the days on which silver differs from raw. Returns the comparison from before."""
-    silver.recover()
-    comparison = materialize(compare_with_raw(raw, silver))
-    stale = days_of(comparison.where(F.col("action").isin("added", "rebuilt")))
-    if stale:
-        refine_days([raw], silver, stale)
-    return comparison
+def rejected_payloads(folder: Folder) -> ParquetLayer:
+    """The quarantine of ``refine_strictly``: each payload's unchanged ``value`` and the ``reason``."""
+    return ParquetLayer(folder, record(value=StringType(), reason=StringType()))

@@ -4,11 +4,13 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.errors import MissingDay, RefreshStopped
+from farelake.functions.clock import utc_day_text
 from farelake.plans.promote import promote_days
 from farelake.plans.publish import publish_requests, publish_table
-from farelake.plans.refine import refine_day, refine_days
+from farelake.plans.refine import refine_days
 from farelake.sources.lake import Lake
 from farelake.sources.topics import Topic
 from farelake.streaming.landing import start_landing
@@ -23,7 +25,10 @@ def refresh_day(lake: Lake, run_date: str, should_stop: Callable[[], bool] = lam
     ``should_stop`` is asked between the two steps, which is a safe point for a shutdown. Both steps
     replace their day, so the run can be repeated after any failure or stop.
     """
-    refine_day(lake.raw, lake.silver, run_date)
+    raws = [raw for raw in lake.raw_layers() if raw.has_rows(run_date)]
+    if not raws:
+        raise MissingDay(f"{lake.root.path} has no raw rows for {run_date}")
+    refine_days(raws, lake.silver, [run_date])
     if should_stop():
         raise RefreshStopped(f"stopped before promoting {run_date}")
     promote_days(lake.silver, lake.gold, [run_date])
@@ -44,7 +49,7 @@ def backfill(lake: Lake, first: str | None = None, last: str | None = None) -> l
 
     All days go through one job per layer. Days that raw lacks are skipped. Returns the days rebuilt.
     """
-    raws = [raw for raw in (lake.raw, lake.flat) if raw.days(first, last)]
+    raws = [raw for raw in lake.raw_layers() if raw.days(first, last)]
     days = sorted({day for raw in raws for day in raw.days(first, last)})
     if days:
         refine_days(raws, lake.silver, days)
@@ -53,17 +58,26 @@ def backfill(lake: Lake, first: str | None = None, last: str | None = None) -> l
 
 
 def ingest_requests(requests: DataFrame, topic: Topic, lake: Lake) -> None:
-    """Every stage in one call: publish the requests, land the topic, then refine and promote."""
+    """Every stage in one call: publish the requests, land the topic, then refine and promote.
+
+    Only the days from the earliest request on are rebuilt, so a load does not pay for the lake's history.
+    """
     publish_requests(requests, topic)
-    _topic_to_gold(topic, lake)
+    _topic_to_gold(topic, lake, _first_day(requests, "received_at"))
 
 
 def ingest_table(records: DataFrame, topic: Topic, lake: Lake, key_field: str, clock: str | None = None) -> None:
     """Like ``ingest_requests``, for typed rows of the lake's schema. Unsendable rows go to ``rejects``."""
+    first_day = _first_day(records, clock)
     publish_table(records, topic, lake.root / "rejects", lake.silver.schema, key_field, clock)
-    _topic_to_gold(topic, lake)
+    _topic_to_gold(topic, lake, first_day)
+
+
+def _first_day(rows: DataFrame, clock: str | None) -> str | None:
+    return rows.agg(utc_day_text(F.min(clock or F.current_timestamp()))).first()[0]
 
 
-def _topic_to_gold(topic: Topic, lake: Lake) -> None:
+def _topic_to_gold(topic: Topic, lake: Lake, first_day: str | None) -> None:
     start_landing(topic.stream(), lake.raw, clock="msg_time", trigger=UNTIL_DRAINED).awaitTermination()
-    backfill(lake)
+    if first_day:
+        backfill(lake, first_day)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from farelake.operators.offsets import consumed_messages, with_consuming_batch
 from farelake.operators.payloads import payload_text, stamp_arrival_date
-from farelake.sources.folders import materialize
 from farelake.sources.raw import RawLayer
+from farelake.workspace import materialize
 
 
 def lost_messages(messages: DataFrame, saved_offsets: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -1,30 +1,34 @@
 """Upkeep of Parquet layers: merging small files, and deleting withdrawn trips."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.text import utf8_text
-from farelake.sources.folders import materialize
 from farelake.sources.layers import ParquetLayer, days_of
+from farelake.workspace import materialize
 
 # About 100 MB of trips.
 ROWS_PER_FILE = 3_000_000
 
 
-def files_per_day(layer: ParquetLayer) -> DataFrame:
+def files_per_day(layer: ParquetLayer, days: Sequence[str] | None = None) -> DataFrame:
     """Each day with its ``row_count`` and the number of ``files`` that hold those rows."""
-    per_file = layer.read().groupBy(layer.partition, F.col("_metadata.file_name")).count()
+    per_file = layer.read(days).groupBy(layer.partition, F.col("_metadata.file_name")).count()
     return per_file.groupBy(layer.partition).agg(F.sum("count").alias("row_count"), F.count("*").alias("files"))
 
 
-def compact(layer: ParquetLayer, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(
+    layer: ParquetLayer, first: str | None = None, last: str | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Rewrite the days that have more files than their rows need. Returns ``files_per_day`` from before.
 
     A large day is dealt out to its new files by each row's place in its old file. That stays even
     whatever the rows hold, and comes out the same when a task is run again.
     """
     layer.recover()
-    before = materialize(files_per_day(layer))
+    before = materialize(files_per_day(layer, layer.days(first, last)))
     needed = F.ceil(F.col("row_count") / rows_per_file)
     scattered = before.where(F.col("files") > needed).select(layer.partition, needed.alias("_files"))
     days = days_of(scattered, layer.partition)

@@ -10,17 +10,17 @@ from farelake.analytics.anomalies import anomaly_scores
 from farelake.analytics.forecast import forecast_week
 from farelake.analytics.prediction import FareModel, quotable_trips
 from farelake.operators.bloom import build_filter
-from farelake.sources.folders import materialize, new_workspace
 from farelake.sources.snapshot import Snapshot
+from farelake.workspace import materialize, new_workspace
 
 log = logging.getLogger(__name__)
 
 
 def approx_distinct_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a sketch of each silver day's keys, and estimate distinct keys per day, week and to date."""
-    stored = sketches.key_sketches(new_workspace(spark) / "key_sketches")
-    stored.replace(sketches.sketch_keys(Snapshot(spark, sf_dir).trips.read()), gather=False)
-    return sketches.distinct_keys(stored.read())
+    table = sketches.DistinctKeys(new_workspace(spark))
+    table.merge(Snapshot(spark, sf_dir).trips.read())
+    return table.read()
 
 
 def approx_fare_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators import payloads
-from farelake.sources.folders import materialize, new_workspace
 from farelake.sources.raw import RawLayer
 from farelake.sources.snapshot import Snapshot
-from farelake.sources.topics import FolderTopic
+from farelake.sources.topics import FolderTopic, open_topic
 from farelake.streaming.landing import read_traced, start_landing, start_takeover, start_traced_landing
 from farelake.streaming.running import UNTIL_DRAINED, checkpoint_of, every, start, stop_when_idle
+from farelake.workspace import materialize, new_workspace
 
 
 def payload_text(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,13 +38,14 @@ def land_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     return raw.read()
 
 
-def kafka_source(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A dry run of landing from a broker: a continuous stream that dates rows by the processing clock.
+def kafka_source(spark: SparkSession, sf_dir: str, broker: str | None = None) -> DataFrame:
+    """Land the topic of a ``broker``, such as kafka://host:9092, until it falls idle. Returns the layer.
 
-    The snapshot stands in for the broker. To land a live topic, pass ``start_landing`` the stream
-    of a ``KafkaTopic``.
+    The stream starts at the earliest offset and dates rows by the processing clock. Without a
+    broker this is a dry run, in which the snapshot's messages take its place.
     """
-    messages, raw = Snapshot(spark, sf_dir).messages.stream(spread=True), _empty_raw(spark)
+    messages = open_topic(spark, broker).stream() if broker else Snapshot(spark, sf_dir).messages.stream(spread=True)
+    raw = _empty_raw(spark)
     stop_when_idle(start_landing(messages, raw, trigger=every("0 seconds")))
     return raw.read()
 
@@ -91,8 +92,8 @@ def land_raw_rate_limited(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resume_from_saved_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take over from the snapshot's stopped consumer, landing only what it had not committed."""
     snapshot, raw = Snapshot(spark, sf_dir), _empty_raw(spark)
-    takeover = start_takeover(snapshot.messages.stream(spread=True), snapshot.saved_offsets.read(), raw, "msg_time", UNTIL_DRAINED)
-    takeover.awaitTermination()
+    messages, saved_offsets = snapshot.messages.stream(spread=True), snapshot.saved_offsets.read()
+    start_takeover(messages, saved_offsets, raw, "msg_time", UNTIL_DRAINED).awaitTermination()
     return raw.read()
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analytics.tariffs import FareLine, usual_route_fares
-from farelake.sources.folders import materialize, new_workspace
 from farelake.sources.layers import ParquetLayer
 from farelake.sources.snapshot import Snapshot
 from farelake.streaming.delivery import DeliveryCheck
@@ -11,6 +10,7 @@ from farelake.streaming.monitors import FeedHealth, ResendBursts
 from farelake.streaming.running import UNTIL_DRAINED
 from farelake.streaming.scoring import CHECKED_TRIP, SCORED_TRIP, start_fare_alerts, start_fare_scoring
 from farelake.streaming.tables import HourlyFares, LatestMessages, start_refining
+from farelake.workspace import materialize, new_workspace
 
 MICRO_BATCHES = 3
 
@@ -18,7 +18,7 @@ MICRO_BATCHES = 3
 def stream_refine(spark: SparkSession, sf_dir: str, restart_at: str = "2025-03-27") -> DataFrame:
     """Refine the topic straight into silver, with a restart midway, and return silver."""
     silver = ParquetLayer(new_workspace(spark) / "silver")
-    for topic in Snapshot(spark, sf_dir).topic_in_two_parts(restart_at):
+    for topic in Snapshot(spark, sf_dir).topic_in_two_parts(restart_at, micro_batches=2):
         start_refining(topic.stream(), silver, UNTIL_DRAINED).awaitTermination()
     return silver.read()
 
@@ -55,7 +55,8 @@ def stream_delivery_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every accepted record, whether and when it reached the topic. The others are set aside to resend."""
     snapshot, workspace = Snapshot(spark, sf_dir), new_workspace(spark)
     check = DeliveryCheck(workspace / "delivery")
-    check.start(snapshot.requests.stream(spread=True), snapshot.messages.stream(spread=True), UNTIL_DRAINED).awaitTermination()
+    requests, messages = snapshot.requests.stream(spread=True), snapshot.messages.stream(spread=True)
+    check.start(requests, messages, UNTIL_DRAINED).awaitTermination()
     check.write_undelivered(workspace / "undelivered")
     return check.read()
 

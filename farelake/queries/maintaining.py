@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from farelake.operators.payloads import decode
 from farelake.plans import archive, merge, repair, upkeep
+from farelake.plans.pickup_days import FareSummary, TripsByPickupDay
 from farelake.queries.restore import restored_lake
 from farelake.schemas import TRIP_FIELDS
-from farelake.sources.folders import new_workspace
-from farelake.sources.layers import ParquetLayer
 from farelake.sources.snapshot import Snapshot
+from farelake.workspace import new_workspace
 
 
 def dedup_across_days(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,27 +26,25 @@ def append_new_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def upsert_trips_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the table of each key's current trip from silver, merge raw into it, and return it."""
-    snapshot, table = Snapshot(spark, sf_dir), merge.current_trips(new_workspace(spark) / "current_trips")
-    merge.load_current_trips(snapshot.trips.read(), table)
-    merge.merge_current_trips(decode(snapshot.payloads.read(spread=True)), table)
-    return table.read().select(*TRIP_FIELDS, "date", "change")
+    snapshot, table = Snapshot(spark, sf_dir), merge.CurrentTrips(new_workspace(spark))
+    table.load(snapshot.trips.read())
+    table.merge(decode(snapshot.payloads.read(spread=True)))
+    return table.read()
 
 
 def regroup_by_pickup_day(spark: SparkSession, sf_dir: str, second_load: str = "2025-02-24") -> DataFrame:
     """Lay silver's distinct trips out by pickup day, in two loads, and return that table."""
-    workspace = new_workspace(spark)
-    table, undated = merge.trips_by_pickup_day(workspace / "by_pickup_day"), ParquetLayer(workspace / "undated")
+    table = TripsByPickupDay(new_workspace(spark))
     for arrivals in _two_loads(spark, sf_dir, second_load):
-        merge.merge_by_pickup_day(arrivals, table, undated)
-    return table.read().withColumn("pickup_day", F.col("pickup_day").cast("date"))
+        table.merge(arrivals)
+    return table.read()
 
 
 def daily_fare_summary(spark: SparkSession, sf_dir: str, second_load: str = "2025-02-24") -> DataFrame:
     """Build the table of trips and revenue per pickup day, update it with later arrivals, and return it."""
-    workspace = new_workspace(spark)
-    trips, summary = merge.trips_by_pickup_day(workspace / "by_pickup_day"), merge.fare_summary(workspace / "summary")
+    summary = FareSummary(new_workspace(spark))
     for arrivals in _two_loads(spark, sf_dir, second_load):
-        merge.update_fare_summary(arrivals, trips, summary)
+        summary.merge(arrivals)
     return summary.read()
 
 
@@ -77,8 +75,8 @@ def archive_old_raw_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repair_lost_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append to raw the committed messages that it lacks, and return those messages."""
-    snapshot = Snapshot(spark, sf_dir)
-    return repair.repair_raw(snapshot.messages.read(), snapshot.saved_offsets.read(), restored_lake(spark, sf_dir, "raw").raw)
+    snapshot, raw = Snapshot(spark, sf_dir), restored_lake(spark, sf_dir, "raw").raw
+    return repair.repair_raw(snapshot.messages.read(), snapshot.saved_offsets.read(), raw)
 
 
 def _two_loads(spark: SparkSession, sf_dir: str, second_load: str) -> tuple[DataFrame, DataFrame]:

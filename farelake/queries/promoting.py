@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators import payloads
 from farelake.plans import promote
+from farelake.plans.catch_up import catch_up_gold
+from farelake.plans.refine import refine_days
 from farelake.queries.restore import restored_lake
-from farelake.sources.layers import ParquetLayer
 from farelake.sources.snapshot import Snapshot
+from farelake.workspace import new_workspace
 
 
 def parquet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,12 +48,15 @@ def promote_checked_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.gold.with_row_counts(checks, "gold_rows")
 
 
+def catch_up_gold_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refine all of raw into silver, then promote only the days that now differ in gold. Returns each day's case."""
+    lake = restored_lake(spark, sf_dir, "raw", "silver", "gold")
+    refine_days([lake.raw], lake.silver, lake.raw.days())
+    return lake.gold.with_row_counts(catch_up_gold(lake.silver, lake.gold), "rows_after")
+
+
 def clean_gold_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split silver into plausible trips and a quarantine. Returns both, with distances and faults."""
-    lake = restored_lake(spark, sf_dir)
-    gold = ParquetLayer(lake.gold.folder, promote.CLEAN_TRIP)
-    quarantine = ParquetLayer(lake.root / "quarantine", promote.FAULTY_TRIP)
-    promote.promote_clean(Snapshot(spark, sf_dir).trips.read(), gold, quarantine)
-    return gold.read().unionByName(quarantine.read(), allowMissingColumns=True).select(
-        *lake.silver.dated_schema.fieldNames(), "distance_km", "fault"
-    )
+    table = promote.CleanTrips(new_workspace(spark))
+    table.merge(Snapshot(spark, sf_dir).trips.read(spread=True))
+    return table.read()

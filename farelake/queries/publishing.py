@@ -7,30 +7,30 @@ from farelake.operators import requests
 from farelake.operators.payloads import decode
 from farelake.plans import publish
 from farelake.schemas import TRIP_FIELDS
-from farelake.sources.folders import new_workspace
 from farelake.sources.snapshot import Snapshot
-from farelake.sources.topics import FolderTopic
+from farelake.sources.topics import FolderTopic, open_topic
+from farelake.workspace import new_workspace
 
 
 def validate_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each request's body is a JSON array."""
-    return requests.validate_requests(Snapshot(spark, sf_dir).requests.read(spread=True)).select("batch_id", "is_list")
+    return requests.validate_requests(_posted(spark, sf_dir)).select("batch_id", "is_list")
 
 
 def explode_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every element of every array body, with its position, its text and what kind of thing it is."""
-    return requests.explode_requests(Snapshot(spark, sf_dir).requests.read(spread=True)).select("batch_id", "pos", "kind", "text")
+    return requests.explode_requests(_posted(spark, sf_dir)).select("batch_id", "pos", "kind", "text")
 
 
 def require_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The elements that cannot be published because they are not objects with a ``key`` member."""
-    elements = requests.explode_requests(Snapshot(spark, sf_dir).requests.read(spread=True))
+    elements = requests.explode_requests(_posted(spark, sf_dir))
     return elements.where(F.col("kind").isin(*requests.BAD_KINDS)).select("batch_id", "pos", "kind")
 
 
 def message_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The key under which each accepted record is published."""
-    return requests.accepted_messages(Snapshot(spark, sf_dir).requests.read(spread=True)).select("batch_id", "pos", "key")
+    return requests.accepted_messages(_posted(spark, sf_dir)).select("batch_id", "pos", "key")
 
 
 def encode_json(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,29 +40,31 @@ def encode_json(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's outcome: 200, 400 if it is not a list, or 500 if it failed at a bad element."""
-    return requests.request_outcomes(Snapshot(spark, sf_dir).requests.read(spread=True))
+    return requests.request_outcomes(_posted(spark, sf_dir))
 
 
 def publish_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the requests, each up to its first bad element, and read the messages back."""
     topic = FolderTopic(new_workspace(spark) / "topic")
-    publish.publish_requests(Snapshot(spark, sf_dir).requests.read(spread=True), topic)
+    publish.publish_requests(_posted(spark, sf_dir), topic)
     return topic.read().select("batch_id", "pos", "topic", "key", "value")
 
 
-def kafka_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A dry run of publishing to a broker: the topic, key and value that it would be sent.
+def kafka_sink(spark: SparkSession, sf_dir: str, broker: str | None = None) -> DataFrame:
+    """Deliver the requests' records to a ``broker``, such as kafka://host:9092, and read its topic back.
 
-    No broker is contacted. To deliver them, pass ``publish_requests`` a ``KafkaTopic``.
+    Without a broker this is a dry run, in which a new folder takes its place.
     """
-    return publish_records(spark, sf_dir).select("topic", "key", "value")
+    topic = open_topic(spark, broker or new_workspace(spark).path)
+    publish.publish_requests(_posted(spark, sf_dir), topic)
+    return topic.read().select("topic", "key", "value")
 
 
 def publish_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every good record and quarantine the rest. Returns what became of each, from both outputs."""
     workspace = new_workspace(spark)
     topic, quarantine = FolderTopic(workspace / "topic"), workspace / "quarantine"
-    publish.publish_good_records(Snapshot(spark, sf_dir).requests.read(spread=True), topic, quarantine)
+    publish.publish_good_records(_posted(spark, sf_dir), topic, quarantine)
 
     published = topic.read().select("batch_id", "pos", F.lit(requests.PUBLISHED).alias("outcome"), "key")
     rejected = spark.read.parquet(quarantine.path).select("batch_id", "pos", F.col("reason").alias("outcome"))
@@ -77,3 +79,7 @@ def publish_trip_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     messages = topic.read().select("topic", F.col("key").alias("message_key"), "value")
     return decode(messages).select("topic", "message_key", *TRIP_FIELDS)
+
+
+def _posted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Snapshot(spark, sf_dir).requests.read(spread=True)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators import payloads
 from farelake.operators.distinct import distinct_per_day
 from farelake.plans import refine
+from farelake.plans.catch_up import catch_up_silver
 from farelake.queries.restore import restored_lake
 from farelake.schemas import TRIP_WITH_PAYMENT
 from farelake.sources.layers import ParquetLayer
@@ -51,10 +52,18 @@ def overwrite_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refine_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refine all days strictly, and account for every raw row as rejected, repeated or in silver."""
     lake = restored_lake(spark, sf_dir, "raw")
-    quarantine = ParquetLayer(lake.root / "quarantine", refine.REJECTED_PAYLOAD)
+    quarantine = refine.rejected_payloads(lake.root / "quarantine")
     return refine.refine_strictly(lake.raw, lake.silver, quarantine, lake.raw.days())
 
 
+def salvage_rejected_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Refine strictly, then add to silver the quarantined trips that can be recovered. Returns those trips."""
+    lake = restored_lake(spark, sf_dir, "raw")
+    quarantine = refine.rejected_payloads(lake.root / "quarantine")
+    refine.refine_strictly(lake.raw, lake.silver, quarantine, lake.raw.days())
+    return refine.readmit(quarantine, lake.silver, quarantine.days())
+
+
 def refine_evolved_schema(spark: SparkSession, sf_dir: str, widened_on: str = "2025-03-17") -> DataFrame:
     """Refine with the payment fields from a day on, and read the days before and after as one table."""
     lake = restored_lake(spark, sf_dir, "raw")
@@ -67,4 +76,4 @@ def refine_evolved_schema(spark: SparkSession, sf_dir: str, widened_on: str = "2
 def catch_up_stale_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild the silver days that differ from raw. Returns each day's differences and its rows afterwards."""
     lake = restored_lake(spark, sf_dir, "raw", "silver")
-    return lake.silver.with_row_counts(refine.catch_up(lake.raw, lake.silver), "rows_after")
+    return lake.silver.with_row_counts(catch_up_silver([lake.raw], lake.silver), "rows_after")

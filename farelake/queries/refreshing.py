@@ -7,10 +7,10 @@ from farelake.operators.frames import small_frame
 from farelake.plans import refresh
 from farelake.queries.restore import restored_lake
 from farelake.schemas import record
-from farelake.sources.folders import new_workspace
 from farelake.sources.lake import Lake
 from farelake.sources.snapshot import Snapshot
 from farelake.sources.topics import FolderTopic
+from farelake.workspace import new_workspace
 
 # The table stores ts without a zone. Read as a timestamp, it is taken as UTC in any session.
 EVENT = record(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.analytics import identity, places, quality, revenue, tariffs
+from farelake.analytics import identity, operations, places, quality, revenue, swaps, tariffs
 from farelake.operators import offsets
 from farelake.sources.snapshot import Snapshot
 
@@ -18,6 +18,27 @@ def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return offsets.missing_offsets(Snapshot(spark, sf_dir).messages.read())
 
 
+def landing_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long messages waited on the topic before they were landed, per day and partition."""
+    snapshot = Snapshot(spark, sf_dir)
+    return operations.landing_delays(snapshot.messages.read(), snapshot.saved_offsets.read())
+
+
+def retried_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests that posted an earlier body again, and so published its trips twice."""
+    return operations.retries(Snapshot(spark, sf_dir).requests.read(spread=True))
+
+
+def daily_volume_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver's rows on every calendar day beside the usual number, to spot outages and double loads."""
+    return operations.daily_volumes(Snapshot(spark, sf_dir).trips.read())
+
+
+def fix_swapped_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every silver trip, with longitude and latitude put back where a meter had swapped them."""
+    return swaps.unswap_points(Snapshot(spark, sf_dir).trips.read())
+
+
 def key_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every correction of every trip key on the topic, as a version with its time of validity."""
     return identity.version_history(Snapshot(spark, sf_dir).messages.read(spread=True))

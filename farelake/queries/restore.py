@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from farelake.operators.frames import run_together
-from farelake.sources.folders import new_workspace
 from farelake.sources.lake import Lake
 from farelake.sources.snapshot import Snapshot
+from farelake.workspace import new_workspace
 
 
 def restored_lake(spark: SparkSession, sf_dir: str, *layers: str) -> Lake:

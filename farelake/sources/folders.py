@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can reach, and scratch space on the cluster's shared one.
+"""Folders on any file system that Spark can reach, through Hadoop's file system API.
 
 The library never deletes a folder that it was handed. It deletes only inside scratch folders that
 it has made in the same run. Elsewhere, deleting is up to the folder's owner.
@@ -6,19 +6,16 @@ it has made in the same run. Elsewhere, deleting is up to the folder's owner.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import SparkSession
 
-from farelake.errors import LakeError, RemovalNeeded
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from farelake.errors import RemovalNeeded
 
 
 @dataclass(frozen=True)
@@ -57,9 +54,8 @@ class Folder:
 
     def row_group_sizes(self) -> list[int]:
         """The number of rows in each row group of the Parquet file at this path."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._location, self.spark._jsc.hadoopConfiguration())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
+        file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._location, self._settings)
+        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
             return [group.getRowCount() for group in reader.getRowGroups()]
 
     def touch(self) -> None:
@@ -81,10 +77,12 @@ class Folder:
         for path in paths:
             self.remover(path)
 
-    def new_scratch(self) -> Folder:
+    def new_scratch(self, remove_on_exit: bool = False) -> Folder:
         """Make a new, uniquely named folder in this one. It alone comes with the right to delete."""
         made = self / f"farelake-{uuid.uuid4().hex}"
         made._file_system.mkdirs(made._location)
+        if remove_on_exit:
+            made._file_system.deleteOnExit(made._location)
 
         def remove_own(path: str) -> None:
             if not f"{path}/".startswith(f"{made.path}/") or ".." in path.removeprefix(made.path).split("/"):
@@ -93,40 +91,17 @@ class Folder:
 
         return replace(made, remover=remove_own)
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
+    @property
+    def _settings(self) -> JavaObject:
+        return self.spark._jsc.hadoopConfiguration()
+
     @cached_property
     def _location(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self) -> JavaObject:
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-
-def new_workspace(spark: SparkSession) -> Folder:
-    """An empty scratch folder that all executors can reach. It lasts until the application ends."""
-    workspace = Folder(spark, _shared_path(spark)).new_scratch()
-    workspace._file_system.deleteOnExit(workspace._location)
-    return workspace
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a workspace and read them back.
-
-    This cuts their lineage in a way that survives the loss of executors. It also tells the planner
-    their true size: a later join broadcasts them only if they are under the session's threshold,
-    and otherwise is a plain shuffle join, whose hot keys adaptive execution can split.
-    """
-    table = new_workspace(rows.sparkSession) / "rows"
-    rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
-
-
-def _shared_path(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named
-    if context.master != "local" and not context.master.startswith("local["):
-        raise LakeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
-    return context.getCheckpointDir()
+        return self._location.getFileSystem(self._settings)

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.sources.folders import Folder
+from farelake.sources.parquet import parquet_writer
 from farelake.sources.staging import finish_stopped_rewrites, rewrite_via_staging
 
+# A marker among the files, followed by their bytes as the last compaction left them.
+_COMPACTED = "_COMPACTED_TO_"
+
 
 class KeyedTable:
     """Of the rows written under one key, the current one is the greatest.
@@ -48,17 +52,28 @@ class KeyedTable:
 
     def put(self, winners: DataFrame) -> None:
         """Like ``upsert``, without its shuffle, for rows that are already one per key."""
-        finish_stopped_rewrites(self.folder, self._copy_from)
-        winners.select(*self.schema.fieldNames()).write.parquet(self._versions.path, mode="append")
+        self.recover()
+        parquet_writer(winners.select(*self.schema.fieldNames())).save(self._versions.path, mode="append")
 
     def compact(self) -> None:
         """Keep only the current rows in the files."""
+        self.recover()
+        rewrite_via_staging(self.folder, lambda staged: parquet_writer(self.read()).save(staged.path), self._copy_from)
+
+    def compact_if_doubled(self) -> None:
+        """Compact once the files have doubled since last time, so that the cost per upserted row stays constant."""
+        sizes = [int(name.removeprefix(_COMPACTED)) for name in self._versions.names() if name.startswith(_COMPACTED)]
+        if self._versions.size() >= 2 * max(sizes, default=0):
+            self.compact()
+
+    def recover(self) -> None:
+        """Finish any compaction that an earlier run left half done."""
         finish_stopped_rewrites(self.folder, self._copy_from)
-        rewrite_via_staging(self.folder, lambda staged: self.read().write.parquet(staged.path), self._copy_from)
 
     def _load(self, folder: Folder) -> DataFrame:
         paths = [folder.path] if folder.exists() else []
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def _copy_from(self, staged: Folder) -> None:
-        self._load(staged).write.parquet(self._versions.path, mode="overwrite")
+        parquet_writer(self._load(staged)).save(self._versions.path, mode="overwrite")
+        (self._versions / f"{_COMPACTED}{self._versions.size()}").touch()

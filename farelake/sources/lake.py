@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 
 from farelake.schemas import TRIP
 from farelake.sources.folders import Folder
-from farelake.sources.layers import ParquetLayer
+from farelake.sources.layers import Layer, ParquetLayer
 from farelake.sources.raw import FlatRawLayer, RawLayer
 
 
@@ -17,3 +17,7 @@ class Lake:
         self.flat = FlatRawLayer(root / "raw_flat")
         self.silver = ParquetLayer(root / "silver", schema)
         self.gold = ParquetLayer(root / "gold", schema)
+
+    def raw_layers(self) -> list[Layer]:
+        """The layouts that are in use. A day of silver holds the records of all of them."""
+        return [self.raw, self.flat] if self.flat.folder.exists() else [self.raw]

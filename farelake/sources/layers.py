@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from farelake.errors import LakeError, MissingDay
 from farelake.schemas import TRIP, record
 from farelake.session import defaulting_to
 from farelake.sources.folders import Folder
+from farelake.sources.parquet import parquet_writer
 from farelake.sources.staging import finish_stopped_rewrites, rewrite_via_staging
 
 LARGE_DAY_BYTES = 2**30
 
 
 def days_of(rows: DataFrame, column: str = "date") -> list[str]:
-    """The distinct days in a column, sorted. The calendar bounds their number, not the rows."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+    """The distinct days in a column, sorted and as text. The calendar bounds their number, not the rows."""
+    return sorted(day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect())
 
 
 class Layer(ABC):
@@ -44,11 +46,20 @@ class Layer(ABC):
         """The days that have a folder, sorted, optionally only from ``first`` through ``last``."""
         return [day for day in self._all_days() if (first or day) <= day <= (last or day)]
 
+    def has_rows(self, day: str) -> bool:
+        return day in self.days() and not self.read([day]).isEmpty()
+
     def require(self, day: str) -> None:
         """Raise ``MissingDay`` unless the day has rows."""
-        if self.read([day]).isEmpty():
+        if not self.has_rows(day):
             raise MissingDay(f"{self.folder.path} has no rows for {day}")
 
+    def require_range(self, first: str | None = None, last: str | None = None) -> list[str]:
+        """Like ``days``, but raises ``MissingDay`` if there are none, as under a misspelled path."""
+        if days := self.days(first, last):
+            return days
+        raise MissingDay(f"{self.folder.path} has no days from {first or 'the start'} to {last or 'the end'}")
+
     def day_folder(self, day: str) -> Folder:
         return self.folder / self._folder_name(day)
 
@@ -87,16 +98,20 @@ class Layer(ABC):
         chosen = present if days is None else present.intersection(days)
         return _load_paths(reader, root, [(root / self._folder_name(day)).path for day in sorted(chosen)])
 
-    def _writer(self, rows: DataFrame, mode: str, gather: bool = True) -> DataFrameWriter:
-        """A writer whose overwrite touches only the days in ``rows``, whatever the session says.
+    def _arranged(self, rows: DataFrame, gather: bool) -> DataFrame:
+        """The layer's columns, ready to be written by day.
 
         ``gather`` shuffles by day, so that a small day becomes one file. Adaptive execution splits
-        a large day over as many tasks as its size calls for.
+        a large day over as many tasks as its size calls for. A date names the same folder as its
+        text does, and is cheaper to shuffle and to sort by.
         """
-        rows = rows.select(*self.dated_schema.fieldNames())
-        if gather:
-            rows = rows.hint("rebalance", self.partition)
-        return rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition)
+        rows = rows.select(*self.schema.fieldNames(), F.col(self.partition).cast("date"))
+        return rows.hint("rebalance", self.partition) if gather else rows
+
+
+def read_together(layers: Sequence[Layer], days: Sequence[str]) -> DataFrame:
+    """The rows that several layers of one schema hold for the given days."""
+    return reduce(DataFrame.unionByName, (layer.read(days) for layer in layers))
 
 
 class ParquetLayer(Layer):
@@ -114,20 +129,17 @@ class ParquetLayer(Layer):
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         return self._load(self._reader("parquet"), self.folder, days)
 
-    def files(self, days: Sequence[str]) -> set[str]:
-        """The paths of the given days' data files."""
-        folders = [self.day_folder(day) for day in days]
-        return {(folder / name).path for folder in folders for name in folder.visible_names()}
-
-    def read_files(self, paths: Iterable[str]) -> DataFrame:
-        """The rows in some of the layer's ``files``."""
-        return _load_paths(self._reader("parquet"), self.folder, sorted(paths))
-
     def append(self, rows: DataFrame, gather: bool = True) -> None:
         """Add rows to their days as new files."""
         self.recover()
         self._save(rows, self.folder, "append", gather)
 
+    def insert(self, rows: DataFrame, days: Sequence[str]) -> DataFrame:
+        """``append`` rows that lie within the given days, and return them as read from their new files."""
+        old_files = self._files(days)
+        self.append(rows)
+        return self._read_paths(self._files(days) - old_files)
+
     def replace(self, rows: DataFrame, days: Sequence[str] = (), gather: bool = True) -> None:
         """Replace each day that ``rows`` has, and drop those of ``days`` that it has no rows for."""
         self.recover()
@@ -135,11 +147,18 @@ class ParquetLayer(Layer):
         self._save(rows, self.folder, "overwrite", gather)
         self.drop([day for day, file in old_files.items() if file.exists()])
 
-    def replace_micro_batch(self, rows: DataFrame, number: int) -> None:
-        """Add a micro-batch in folders of its own within the days, so that a repeat overwrites itself."""
-        numbered = rows.hint("rebalance", self.partition).withColumn("micro_batch", F.lit(number))
-        writer = numbered.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, "overwrite", [self.partition, "micro_batch"], self.compression)
+    def replace_micro_batch(self, rows: DataFrame, number: int) -> list[str]:
+        """Add a micro-batch in folders of its own within the days, so that a repeat overwrites itself.
+
+        Returns the days that it has rows for.
+        """
+        numbered = self._arranged(rows, gather=False).withColumn("micro_batch", F.lit(number))
+        self._writer(numbered).save(self.folder.path, mode="overwrite", partitionBy=[self.partition, "micro_batch"])
+        return [day for day in self.days() if self._micro_batch_folder(day, number).exists()]
+
+    def read_micro_batch(self, number: int, days: Sequence[str]) -> DataFrame:
+        """The rows that ``replace_micro_batch`` stored on the given days."""
+        return self._read_paths(self._micro_batch_folder(day, number).path for day in days)
 
     def rewrite(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace days by rows that come from this very layer. Call ``recover`` before reading them."""
@@ -159,8 +178,22 @@ class ParquetLayer(Layer):
         """Finish any ``rewrite`` that an earlier run left half done."""
         finish_stopped_rewrites(self.folder, self._copy_from)
 
+    def _files(self, days: Sequence[str]) -> set[str]:
+        folders = [self.day_folder(day) for day in days]
+        return {(folder / name).path for folder in folders for name in folder.visible_names()}
+
+    def _read_paths(self, paths: Iterable[str]) -> DataFrame:
+        return _load_paths(self._reader("parquet"), self.folder, sorted(paths))
+
+    def _micro_batch_folder(self, day: str, number: int) -> Folder:
+        return self.day_folder(day) / f"micro_batch={number}"
+
     def _save(self, rows: DataFrame, target: Folder, mode: str, gather: bool = True) -> None:
-        self._writer(rows, mode, gather).parquet(target.path, compression=self.compression)
+        self._writer(self._arranged(rows, gather)).save(target.path, mode=mode, partitionBy=self.partition)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer whose overwrite touches only the folders that it has rows for, whatever the session says."""
+        return parquet_writer(rows, self.compression).option("partitionOverwriteMode", "dynamic")
 
     def _copy_from(self, staged: Folder) -> None:
         self._save(self._load(self._reader("parquet"), staged, None), self.folder, "overwrite", gather=False)

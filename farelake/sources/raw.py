@@ -72,11 +72,11 @@ class RawLayer(Layer):
     def append(self, payloads: DataFrame, gather: bool = True) -> None:
         """Add ``(value, date)`` rows from a batch job."""
         target = self._appended if self.is_stream_sink() else self.folder
-        self._writer(payloads, "append", gather).json(target.path, ignoreNullFields=False)
+        self._arranged(payloads, gather).write.partitionBy("date").json(target.path, "append", ignoreNullFields=False)
 
     def stream_writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of ``(value, date)`` rows, each exactly once."""
-        writer = payloads.select("value", "date").writeStream.format("json").partitionBy("date")
+        writer = self._arranged(payloads, gather=False).writeStream.format("json").partitionBy("date")
         return writer.options(path=self.folder.path, ignoreNullFields=False)
 
     def is_stream_sink(self) -> bool:
@@ -101,4 +101,4 @@ class FlatRawLayer(Layer):
 
     def append(self, lines: DataFrame, gather: bool = True) -> None:
         """Add ``(value, date)`` rows, each value unchanged as one line."""
-        self._writer(lines, "append", gather).text(self.folder.path)
+        self._arranged(lines, gather).write.partitionBy("date").mode("append").text(self.folder.path)

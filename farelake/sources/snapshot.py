@@ -13,8 +13,10 @@ from pyspark.sql.types import StringType, StructType
 
 from farelake.errors import LakeError
 from farelake.schemas import DATED_TRIP, MESSAGE, PAYLOAD, REQUEST, SAVED_OFFSET, record
-from farelake.sources.folders import Folder, new_workspace
+from farelake.sources.folders import Folder
+from farelake.sources.parquet import parquet_writer
 from farelake.sources.topics import FolderTopic
+from farelake.workspace import new_workspace
 
 # Under this size, spreading a file over the cores takes longer than one core needs for all of it.
 _MIN_SPREAD_BYTES = 2**19
@@ -82,13 +84,17 @@ class Snapshot:
             self._copy(self.messages.read(), folder, files)
         return _in_micro_batches(folder, micro_batches)
 
-    def topic_in_two_parts(self, cut: str) -> Iterator[FolderTopic]:
-        """Yield one topic twice: holding the messages from before the UTC day ``cut``, then holding all."""
-        topic = FolderTopic(self._new_folder())
+    def topic_in_two_parts(self, cut: str, micro_batches: int = 1) -> Iterator[FolderTopic]:
+        """Yield one topic twice: holding the messages from before the UTC day ``cut``, then holding all.
+
+        A stream works off each part in at most that many ``micro_batches``.
+        """
+        folder = self._new_folder()
         is_earlier = F.col("msg_time") < F.lit(f"{cut}T00:00:00Z").cast("timestamp")
         for part in (is_earlier, ~is_earlier):
-            self._copy(self.messages.read().where(part), topic.folder, self._files_for(2))
-            yield topic
+            held = len(folder.visible_names())
+            self._copy(self.messages.read().where(part), folder, self._files_for(2 * micro_batches))
+            yield FolderTopic(folder, limit=math.ceil((len(folder.visible_names()) - held) / micro_batches))
 
     def ordered_topic(self, micro_batches: int) -> FolderTopic:
         """Like ``topic``, but each partition is delivered in offset order, as a broker would.
@@ -98,7 +104,7 @@ class Snapshot:
         """
         folder = self._new_folder()
         files = max(self._files_for(micro_batches), self.messages.stored.size() // _REPLAY_FILE_BYTES)
-        self.messages.read().repartitionByRange(files, "partition_id", "msg_offset").write.parquet(folder.path)
+        parquet_writer(self.messages.read().repartitionByRange(files, "partition_id", "msg_offset")).save(folder.path)
 
         for millis, name in enumerate(sorted(folder.visible_names(), key=_task_number), folder.modified_at()):
             (folder / name).set_modified_at(millis)
@@ -117,7 +123,7 @@ class Snapshot:
     def _copy(self, messages: DataFrame, folder: Folder, files: int) -> None:
         """Append messages without a shuffle, in files of a size that would cut the topic into ``files``."""
         rows_per_file = math.ceil(self._message_count / files)
-        messages.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path, mode="append")
+        parquet_writer(messages).option("maxRecordsPerFile", rows_per_file).save(folder.path, mode="append")
 
     @cached_property
     def _message_count(self) -> int:

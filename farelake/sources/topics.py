@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from farelake.schemas import MESSAGE
 from farelake.sources.folders import Folder
+from farelake.sources.parquet import parquet_writer
 
 FARE_TOPIC = "taxi_fare_data"
 KAFKA_SCHEME = "kafka://"
@@ -22,6 +23,9 @@ KAFKA_SCHEME = "kafka://"
 # Producer settings: gzip batches, wait for every in-sync replica, and linger 100 ms to fill a batch.
 PRODUCER_OPTIONS = {"kafka.compression.type": "gzip", "kafka.acks": "all", "kafka.linger.ms": "100"}
 
+# A partition with more messages than this to read is split over several tasks.
+MESSAGES_PER_TASK = 500_000
+
 # The offset by which Spark's Kafka source names a partition's earliest message.
 _EARLIEST = -2
 
@@ -35,6 +39,9 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
 
+    def read(self) -> DataFrame:
+        """The messages that the topic holds now, with ``key`` and ``value`` as text."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -52,16 +59,34 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Every task flushes its producer before it ends, and fails if a send has failed."""
-        as_bytes(messages).select("key", "value").write.format("kafka").options(**self.sink_options()).save()
+        records = _cast_contents(messages.select("key", "value"), "binary")
+        records.write.format("kafka").options(**self.sink_options()).save()
 
     def stream(self) -> DataFrame:
         return from_kafka_columns(self.spark.readStream.format("kafka").options(**self.source_options()).load())
 
+    def read(self) -> DataFrame:
+        records = self.spark.read.format("kafka").options(**self.source_options()).load()
+        return _cast_contents(from_kafka_columns(records), "string")
+
+    def starting_at(self, positions: Mapping[int, int], partitions: int) -> KafkaTopic:
+        """The same topic, read from the given offsets, so that the broker skips what comes before them.
+
+        Kafka wants an offset for each of its ``partitions``; those without a position start at their earliest.
+        """
+        offsets = {str(partition): positions.get(partition, _EARLIEST) for partition in range(partitions)}
+        return replace(self, options={**self.options, "startingOffsets": json.dumps({self.name: offsets})})
+
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS, **self.options}
 
     def source_options(self) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+        }
         if self.limit:
             options["maxOffsetsPerTrigger"] = str(self.limit)
         return {**options, **self.options}
@@ -83,28 +108,24 @@ class FolderTopic:
         """Further columns are stored too. ``msg_time`` defaults to the time of publishing."""
         if "msg_time" not in messages.columns:
             messages = messages.withColumn("msg_time", F.current_timestamp())
-        addressed = as_bytes(messages).withColumn("topic", F.lit(self.name))
-        addressed.write.parquet(self.folder.path, mode="append", compression="gzip")
+        addressed = _cast_contents(messages, "binary").withColumn("topic", F.lit(self.name))
+        parquet_writer(addressed, compression="gzip").save(self.folder.path, mode="append")
 
     def stream(self) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.limit} if self.limit else {}
         return self.folder.spark.readStream.schema(MESSAGE).options(**limit).parquet(self.folder.path)
 
     def read(self) -> DataFrame:
-        """Everything published so far, with ``key`` and ``value`` as text."""
-        stored = self.folder.spark.read.parquet(self.folder.path)
-        return stored.withColumns({name: F.col(name).cast("string") for name in ("key", "value")})
+        return _cast_contents(self.folder.spark.read.parquet(self.folder.path), "string")
 
 
-def open_topic(spark: SparkSession, source: str, name: str = FARE_TOPIC, limit: int | None = None) -> Topic:
+def open_topic(
+    spark: SparkSession, broker: str, name: str = FARE_TOPIC, limit: int | None = None, **kafka_options: str
+) -> Topic:
     """The topic ``name`` at ``kafka://host:port[,host:port]``, or its folder under any other path."""
-    if source.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, source.removeprefix(KAFKA_SCHEME), name, limit)
-    return FolderTopic(Folder(spark, source) / name, name, limit)
-
-
-def as_bytes(messages: DataFrame) -> DataFrame:
-    return messages.withColumns({name: F.col(name).cast("binary") for name in ("key", "value")})
+    if broker.startswith(KAFKA_SCHEME):
+        return KafkaTopic(spark, broker.removeprefix(KAFKA_SCHEME), name, limit, kafka_options)
+    return FolderTopic(Folder(spark, broker) / name, name, limit)
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -120,10 +141,5 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def starting_offsets(topic: str, partitions: int, positions: Mapping[int, int]) -> dict[str, str]:
-    """The ``KafkaTopic`` option that makes the broker skip what a stopped consumer has committed.
-
-    Kafka wants an offset for every partition; those without a position start at their earliest.
-    """
-    offsets = {str(partition): positions.get(partition, _EARLIEST) for partition in range(partitions)}
-    return {"startingOffsets": json.dumps({topic: offsets})}
+def _cast_contents(messages: DataFrame, kind: str) -> DataFrame:
+    return messages.withColumns({name: F.col(name).cast(kind) for name in ("key", "value")})

@@ -10,21 +10,25 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Tim
 
 from farelake.functions.clock import MICROS_PER_SECOND, MINUTE, time_slot
 from farelake.operators.distinct import record_digest
-from farelake.operators.frames import cached
 from farelake.operators.payloads import decode, decode_messages, stamp_arrival_date
 from farelake.operators.requests import accepted_messages
 from farelake.schemas import record
 from farelake.sources.folders import Folder
-from farelake.sources.layers import ParquetLayer, days_of
-from farelake.streaming.running import EVERY_TEN_SECONDS, Trigger, start_batches
+from farelake.sources.keyed import KeyedTable
+from farelake.sources.layers import ParquetLayer
+from farelake.streaming.running import EVERY_TEN_SECONDS, Trigger, start_upserting
+from farelake.workspace import materialize
 
 DEADLINE = 10 * MINUTE
 
-_RECORD = record(batch_id=LongType(), pos=IntegerType(), key=StringType(), value=StringType())
+_PLACE = record(batch_id=LongType(), pos=IntegerType())
+_RECORD = record(_PLACE, key=StringType(), value=StringType())
 
 # A trip's digest and the time it was seen at: in a request, or on the topic if batch_id is null.
 _SIGHTING = record(_RECORD, trip=BinaryType(), time=TimestampType())
-_VERDICT = record(_RECORD, matches=LongType(), delivered_at=TimestampType())
+
+# A record's number of matches only grows, so its greatest verdict is the one that has seen them all.
+_VERDICT = record(_PLACE, matches=LongType(), delivered_at=TimestampType())
 
 
 class DeliveryCheck:
@@ -32,42 +36,39 @@ class DeliveryCheck:
 
     A message matches a record if their trips are equal and it was made within ``DEADLINE`` after the
     request came in. Spark's outer join of two streams would drop late rows and pair up all copies of
-    a trip. So both streams go to a ledger by day, and each micro-batch judges the days it touches.
+    a trip. So both streams go to a ledger by day, and each micro-batch judges the trips it brings
+    against their earlier sightings on the days around.
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.folder = folder
-        self._ledger = ParquetLayer(folder / "ledger", _SIGHTING)
-        self._verdicts = ParquetLayer(folder / "verdicts", _VERDICT)
+        self.ledger = ParquetLayer(folder / "ledger", _SIGHTING)
+        self.table = KeyedTable(folder, _VERDICT, _PLACE.names)
 
     def start(self, requests: DataFrame, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
-        return start_batches(sightings(requests, messages), self._judge_batch, self.folder, trigger)
+        return start_upserting(sightings(requests, messages), self.table, trigger, self._record_and_judge)
 
     def read(self) -> DataFrame:
         """Each record with its number of ``matches`` and the time of the first, ``delivered_at``."""
-        return self._verdicts.read().select("batch_id", "pos", "matches", "delivered_at")
+        return self.table.read()
 
     def write_undelivered(self, output: Folder) -> None:
-        """Write the unmatched records with their ``key`` and ``value``, ready to be published again.
+        """Write the unmatched records to a new folder, with the ``key`` and ``value`` to publish again.
 
         Call this once the stream has caught up with the topic; until then, a match may still come.
         """
-        unmatched = self._verdicts.read().where(F.col("matches") == 0)
-        unmatched.select(*_RECORD.fieldNames()).write.parquet(output.path, mode="overwrite")
+        unmatched = self.read().where(F.col("matches") == 0)
+        records = self.ledger.read().select(*_RECORD.names)
+        records.join(materialize(unmatched), _PLACE.names, "left_semi").write.parquet(output.path)
 
-    def _judge_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            self._ledger.replace_micro_batch(batch, number)
-            touched = days_of(batch)
-        # A deadline can pass midnight, so a day's messages also bear on the day before.
-        affected = _with_neighbours(touched, -1)
-        verdicts = judge(self._ledger.read(_with_neighbours(affected, +1)))
-        self._verdicts.replace(verdicts.where(F.col("date").isin(affected)))
+    def _record_and_judge(self, batch: DataFrame, number: int) -> DataFrame:
+        days = self.ledger.replace_micro_batch(batch, number)
+        seen = self.ledger.read(_with_neighbours(days))  # A deadline can pass midnight.
+        return judge(_near(seen, self.ledger.read_micro_batch(number, days)) if number > 0 else seen)
 
 
 def sightings(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """Accepted records and messages as one dated table, with each trip reduced to its digest."""
-    records = accepted_messages(requests).select("value", F.struct(*_RECORD.fieldNames()).alias("sent"), "received_at")
+    records = accepted_messages(requests).select("value", F.struct(*_RECORD.names).alias("sent"), "received_at")
     accepted = decode(records).select("sent.*", record_digest().alias("trip"), F.col("received_at").alias("time"))
     published = decode_messages(messages, keep=["msg_time"]).select(
         record_digest().alias("trip"), F.col("msg_time").alias("time")
@@ -76,32 +77,48 @@ def sightings(requests: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def judge(seen: DataFrame) -> DataFrame:
-    """Count each record's matching messages among ``sightings``, without pairing them up.
+    """The verdict on each record among ``sightings``. Copies at one instant are judged once, as one row."""
+    is_message = F.isnull("batch_id")
+    instants = seen.groupBy("trip", "time").agg(
+        F.count_if(is_message).alias("messages"), F.bool_or(~is_message).alias("has_records")
+    )
+    records = seen.where(~is_message).select(*_PLACE.names, "trip", "time")
+    return records.join(_matches_from(instants), ["trip", "time"]).select(*_VERDICT.names)
 
-    Time is cut into slots as long as the deadline. A record matches the messages from its own
-    moment to the end of its slot, and those up to the same moment in the next slot. Both are running
-    counts, and a task sees one trip's sightings in two slots at most.
+
+def _matches_from(instants: DataFrame) -> DataFrame:
+    """Count the messages within the deadline of each instant that has records, without pairing them up.
+
+    Time is cut into slots as long as the deadline. The matches are the messages from the instant to
+    the end of its slot, and those up to the same moment in the next slot. Both are running counts,
+    and a task sees one trip's distinct instants in two slots at most.
     """
-    is_message = F.isnull("batch_id")
-    placed = seen.select(
+    placed = instants.select(
         "*",
-        F.explode(F.when(is_message, F.lit([0, 1])).otherwise(F.lit([0]))).alias("slots_back"),
+        F.explode(F.when(F.col("messages") > 0, F.lit([0, 1])).otherwise(F.lit([0]))).alias("slots_back"),
         F.pmod(F.unix_micros("time"), DEADLINE * MICROS_PER_SECOND).alias("moment"),
     ).withColumn("slot", time_slot("time", DEADLINE) - F.col("slots_back"))
 
     slot = Window.partitionBy("trip", "slot")
     from_now, until_now = slot.orderBy(F.desc("moment")), slot.orderBy("moment")
-    this_slot = F.when(is_message & (F.col("slots_back") == 0), F.col("time"))
-    next_slot = F.when(F.col("slots_back") == 1, F.col("time"))
-    judged = placed.withColumns(
-        {
-            "matches": F.count(this_slot).over(from_now) + F.count(next_slot).over(until_now),
-            "delivered_at": F.coalesce(F.min(this_slot).over(from_now), F.min(next_slot).over(until_now)),
-        }
-    )
-    return judged.where(~is_message).select(*_VERDICT.fieldNames(), "date")
+    is_own, messages = F.col("slots_back") == 0, F.col("messages")
+    sent_at = F.when(messages > 0, F.col("time"))
+    matches = F.sum(F.when(is_own, messages)).over(from_now) + F.sum(messages * F.col("slots_back")).over(until_now)
+    first = F.coalesce(F.min(F.when(is_own, sent_at)).over(from_now), F.min(F.when(~is_own, sent_at)).over(until_now))
+    judged = placed.withColumns({"matches": matches, "delivered_at": first})
+    return judged.where(is_own & F.col("has_records")).select("trip", "time", "matches", "delivered_at")
+
+
+def _near(seen: DataFrame, new: DataFrame) -> DataFrame:
+    """The sightings that are needed to judge every record on which the ``new`` ones bear.
+
+    A record at the edge of these may lack some of its matches. Its earlier verdict is then the
+    greater one, and stays current.
+    """
+    slot = time_slot("time", DEADLINE)
+    touched = new.select("trip", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+    return seen.withColumn("slot", slot).join(touched, ["trip", "slot"], "left_semi")
 
 
-def _with_neighbours(days: Sequence[str], step: int) -> list[str]:
-    neighbours = ((date.fromisoformat(day) + timedelta(days=step)).isoformat() for day in days)
-    return sorted({*days, *neighbours})
+def _with_neighbours(days: Sequence[str]) -> list[str]:
+    return sorted({(date.fromisoformat(day) + timedelta(days=step)).isoformat() for day in days for step in (-1, 0, 1)})

@@ -81,9 +81,10 @@ class ResendBursts:
     def read(self) -> DataFrame:
         in_order = Window.partitionBy("key").orderBy("first_time", "micro_batch")
         reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        # A repeated micro-batch stores the same spans again. One shuffle serves for that and for the window.
+        spans = self.table.versions().repartition("key").distinct()
         return (
-            self.table.read()
-            .withColumn("opens", F.when(within_seconds(reached, "first_time", BURST_GAP), 0).otherwise(1))
+            spans.withColumn("opens", F.when(within_seconds(reached, "first_time", BURST_GAP), 0).otherwise(1))
             .withColumn("burst", F.sum("opens").over(in_order))
             .groupBy("key", "burst")
             .agg(

@@ -17,6 +17,7 @@ Trigger = Mapping[str, str | bool]
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
+# How often a stream looks whether its table needs compacting.
 BATCHES_PER_COMPACTION = 100
 
 # No late record may be dropped, so there is no watermark to expire state by. These settings keep
@@ -73,7 +74,7 @@ def start_upserting(
     def upsert(batch: DataFrame, number: int) -> None:
         table.put(reduce(batch, number) if reduce else batch)
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            table.compact()
+            table.compact_if_doubled()
 
     with defaulting_to(rows.sparkSession, _STATE_ON_DISK):
         return start_batches(rows, upsert, table.folder, trigger)

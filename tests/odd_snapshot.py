@@ -121,8 +121,8 @@ def _saved_offsets(chance: random.Random, topic: list[dict]) -> list[dict]:
         reached = sorted([chance.choice(offsets) + chance.randrange(2) for _ in range(5)] * 2)
         for number, next_offset in enumerate(reached):
             time = datetime(2025, 3, 17, 20) + timedelta(hours=5 * number)
-            is_committed = partition != 1 and number not in (2, 8, 9)
-            rows.append(dict(zip(SAVED_OFFSET.names, (number, partition, next_offset, time, is_committed), strict=True)))
+            finished = partition != 1 and number not in (2, 8, 9)
+            rows.append(dict(zip(SAVED_OFFSET.names, (number, partition, next_offset, time, finished), strict=True)))
     return rows
 
 

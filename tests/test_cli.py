@@ -1,10 +1,14 @@
 """The command line, from requests to gold and through the upkeep jobs."""
 
+from datetime import UTC, date, datetime
+
 import pytest
 
 from farelake import cli
 from farelake.queries.sql import load_sql
 from farelake.sources.lake import Lake
+from farelake.sources.snapshot import Snapshot
+from farelake.sources.topics import open_topic
 from farelake.streaming.tables import LatestMessages
 from tests.builders import MONDAY, TUESDAY, payloads, trip_json
 from tests.comparing import assert_same_rows, bag, run_sql
@@ -17,6 +21,27 @@ def farelake(spark, monkeypatch, folder, odd_dir):
     return lambda line: cli.main([word.format(lake=folder.path, snapshot=odd_dir) for word in line.split(" ")])
 
 
+@pytest.fixture
+def live_lake(spark, folder, odd_dir):
+    """Fill ``{lake}`` with the snapshot's silver layer, its requests, and its topic in three files."""
+    snapshot = Snapshot(spark, odd_dir)
+    Lake(folder).silver.append(snapshot.trips.read())
+    snapshot.requests.read().write.parquet((folder / "requests").path)
+    open_topic(spark, (folder / "broker").path).publish(snapshot.messages.read().repartition(3))
+
+
+@pytest.fixture
+def check_output(spark, farelake, folder, odd_dir):
+    """Run a command with ``--output``, and compare what it wrote with a SQL statement."""
+
+    def check(line, statement):
+        assert farelake(f"{line} --output {{lake}}/{statement}") == 0
+        written = spark.read.parquet((folder / statement).path)
+        assert_same_rows(written.toArrow(), run_sql(load_sql(statement), odd_dir))
+
+    return check
+
+
 def test_from_requests_to_gold_stage_by_stage(farelake, folder, odd_dir):
     assert farelake("publish --requests {snapshot}/ingest_batches.parquet --broker {lake}/broker") == 0
     assert farelake("land --broker {lake}/broker --raw {lake}/raw --clock msg_time --drain") == 0
@@ -32,27 +57,84 @@ def test_a_table_of_another_schema_is_replayed_and_followed(spark, farelake, fol
     spark.sql("SELECT 7L AS id, 'seven' AS name").write.parquet((folder / "table").path)
     replay = "replay --table {lake}/table --rejects {lake}/rejects --broker {lake}/broker --key-field id"
     assert farelake(f"{replay} --schema struct<id:long,name:string>") == 0
-    assert farelake("follow latest --broker {lake}/broker --output {lake}/latest --drain") == 0
+    assert farelake("follow latest-messages --broker {lake}/broker --folder {lake}/latest --drain") == 0
 
-    assert bag(LatestMessages(folder / "latest").read().select("key", "value")) == bag([("7", '{"id":7,"name":"seven"}')])
+    latest = LatestMessages(folder / "latest").read()
+    assert bag(latest.select("key", "value")) == bag([("7", '{"id":7,"name":"seven"}')])
 
 
 def test_upkeep_commands(spark, farelake, folder, caplog):
     lake = Lake(folder)
     lake.raw.append(payloads(spark, trip_json()).union(payloads(spark, trip_json(), date=TUESDAY)))
 
-    assert farelake("catch-up --raw {lake}/raw --silver {lake}/silver") == 0
+    assert farelake("catch-up --lake {lake}") == 0
+    assert farelake("append-new --raw {lake}/raw --silver {lake}/silver") == 0
     assert farelake("compact --layer {lake}/silver") == 0
     assert farelake("purge --layer {lake}/silver --messages {snapshot}/topic_messages.parquet") == 0
     assert farelake("archive --raw {lake}/raw --archive {lake}/archive --retention-days 1") == cli.EXIT_REMOVAL_NEEDED
 
     assert lake.raw.day_folder(MONDAY).path in caplog.text
-    assert lake.raw.days() == lake.silver.days() == [MONDAY, TUESDAY]
+    assert lake.raw.days() == lake.silver.days() == lake.gold.days() == [MONDAY, TUESDAY]
+
+
+def test_strict_refining_salvage_and_a_held_day(spark, farelake, folder):
+    lake = Lake(folder)
+    lake.raw.append(payloads(spark, trip_json(fare_amount=None), trip_json(fare_amount="8.5")))
+    quarantined = "--silver {lake}/silver --quarantine {lake}/quarantine"
+
+    assert farelake(f"refine --raw {{lake}}/raw --date {MONDAY} {quarantined}") == 0
+    assert lake.silver.read().count() == 1
+    assert farelake(f"salvage {quarantined}") == 0
+    assert lake.silver.read().count() == 2
+
+    checked = "promote --silver {lake}/silver --gold {lake}/gold --held {lake}/held"
+    assert farelake(f"{checked} --date {MONDAY}") == cli.EXIT_FAILED and lake.gold.days() == []
+
+
+@pytest.mark.parametrize(
+    ("table", "statement"),
+    [("fare-summary", "fare_summary"), ("trips-by-pickup-day", "trips_by_pickup_day"), ("clean-trips", "trip_faults")],
+)
+def test_a_derived_table_is_merged_in_parts_and_read(farelake, live_lake, check_output, table, statement):
+    for days in ("--last 2025-02-12", "--first 2025-02-12"):
+        assert farelake(f"merge {table} --folder {{lake}}/table --silver {{lake}}/silver {days}") == 0
+    check_output(f"read {table} --folder {{lake}}/table", statement)
+
+
+def test_reports_run_on_a_live_lake(farelake, live_lake, check_output, caplog):
+    check_output("report revenue-trend --silver {lake}/silver", "revenue_trend")
+    topic = "--messages {snapshot}/topic_messages.parquet"
+    check_output(f"report consumer-lag {topic} --saved-offsets {{snapshot}}/saved_offsets.parquet", "partition_lag")
+
+    assert farelake(f"report consumer-lag {topic}") == cli.EXIT_FAILED and "needs --saved-offsets" in caplog.text
+    assert farelake("report routes --silver {lake}/misspelled") == cli.EXIT_FAILED
+    assert farelake("forecast --silver {lake}/silver --week 2025-02-24") == 0
+
+
+def test_live_trips_are_judged_by_what_silver_has_taught(farelake, live_lake, check_output):
+    assert farelake("train --model {lake}/model --silver {lake}/silver") == 0
+    assert farelake("evaluate --model {lake}/model --silver {lake}/silver --first 2025-02-24") == 0
+    assert farelake("fit-line --line {lake}/line --silver {lake}/silver") == 0
+    check_output("score --line {lake}/line --broker {lake}/broker --drain", "expected_fares")
+    check_output("alert --silver {lake}/silver --broker {lake}/broker --drain", "route_fare_alerts")
+
+
+def test_deliveries_are_checked_in_several_micro_batches(farelake, live_lake, check_output):
+    check = "check-delivery --folder {lake}/table --requests {lake}/requests --broker {lake}/broker"
+    assert farelake(f"{check} --drain --limit 1 --undelivered {{lake}}/undelivered") == 0
+    check_output("read deliveries --folder {lake}/table", "deliveries")
+
+
+def test_a_query_is_run_by_name(check_output):
+    check_output("query consumer_lag --snapshot {snapshot}", "partition_lag")
 
 
-def test_a_query_is_run_by_name(spark, farelake, folder, odd_dir):
-    assert farelake("query consumer_lag --snapshot {snapshot} --output {lake}/lag") == 0
-    assert_same_rows(spark.read.parquet((folder / "lag").path).toArrow(), run_sql(load_sql("partition_lag"), odd_dir))
+def test_run_dates_go_by_the_utc_clock():
+    before = datetime.now(UTC).date()
+    promote = ["promote", "--silver", "s", "--gold", "g"]
+    today, yesterday = (cli.build_parser().parse_args(promote + words).date for words in ([], ["--date", "yesterday"]))
+    assert before <= date.fromisoformat(today) <= datetime.now(UTC).date()
+    assert 0 <= (before - date.fromisoformat(yesterday)).days <= 1 and yesterday < datetime.now(UTC).date().isoformat()
 
 
 def test_a_run_date_must_be_a_real_day(farelake):

@@ -5,6 +5,7 @@ import pytest
 
 from farelake.errors import MissingDay, RefreshStopped
 from farelake.plans import promote, refine, refresh
+from farelake.plans.catch_up import catch_up_gold, catch_up_silver
 from farelake.schemas import TRIP_FIELDS, TRIP_WITH_PAYMENT
 from farelake.sources import layers
 from farelake.sources.lake import Lake
@@ -118,12 +119,25 @@ def test_a_backfill_keeps_to_its_range_and_merges_the_layouts(spark, lake):
 def test_ingesting_again_adds_to_the_lake(spark, lake):
     topic = FolderTopic(lake.root / "topic")
     refresh.ingest_requests(requests(spark, f"[{trip_json('a')}]"), topic, lake)
+    monday_files = data_files(lake.gold.folder)
     refresh.ingest_requests(requests(spark, f"[{trip_json('a')}]", time=at(days=1)), topic, lake)
+
     assert bag(lake.gold.read()) == bag([trip_row("a"), trip_row("a", date=TUESDAY)])
+    assert monday_files < data_files(lake.gold.folder)
+
+
+def test_a_refresh_keeps_the_trips_of_both_layouts(spark, lake):
+    lake.raw.append(payloads(spark, trip_json("enveloped")))
+    lake.flat.append(payloads(spark, trip_json("flat")))
+
+    refresh.refresh_day(lake, MONDAY)
+
+    assert bag(lake.gold.read()) == bag([trip_row("enveloped"), trip_row("flat")])
+    assert catch_up_silver(lake.raw_layers(), lake.silver).first().action == "current"
 
 
 def test_a_strict_rerun_replaces_its_days_in_both_outputs(spark, lake):
-    quarantine = ParquetLayer(lake.root / "quarantine", refine.REJECTED_PAYLOAD)
+    quarantine = refine.rejected_payloads(lake.root / "quarantine")
     rejects = {None: "empty", " {": "malformed", '{"fare_amount": "x"}': "mistyped", "{}": "all_null"}
     lake.raw.append(payloads(spark, *rejects))
     lake.flat.append(payloads(spark, trip_json(), trip_json()))
@@ -156,9 +170,9 @@ def test_catching_up_rewrites_only_stale_days_and_only_once(spark, lake):
     lake.silver.append(trips(spark, trip(), trip("gone", date=TUESDAY), trip(date=WEDNESDAY)))
     before = data_files(lake.silver.folder)
 
-    first = refine.catch_up(lake.raw, lake.silver)
+    first = catch_up_silver([lake.raw], lake.silver)
     after = data_files(lake.silver.folder)
-    second = refine.catch_up(lake.raw, lake.silver)
+    second = catch_up_silver([lake.raw], lake.silver)
 
     assert [row.action for row in first.orderBy("date").collect()] == ["current", "rebuilt", "no_raw"]
     assert {file.parent.name for file in before ^ after} == {f"date={TUESDAY}"}
@@ -166,6 +180,34 @@ def test_catching_up_rewrites_only_stale_days_and_only_once(spark, lake):
     assert data_files(lake.silver.folder) == after
 
 
+def test_gold_catches_up_on_exactly_the_days_that_differ(spark, lake):
+    moved_null = trip(date=TUESDAY, pickup_longitude=None, pickup_latitude=1.0)
+    lake.silver.append(trips(spark, trip(fare_amount=0.0), moved_null, trip(date=WEDNESDAY)))
+    stale = trip(date=TUESDAY, pickup_longitude=1.0, pickup_latitude=None)
+    lake.gold.append(trips(spark, trip(fare_amount=-0.0), stale, trip(date="2025-03-09")))
+    before = data_files(lake.gold.folder)
+
+    first = catch_up_gold(lake.silver, lake.gold)
+    after = data_files(lake.gold.folder)
+    second = catch_up_gold(lake.silver, lake.gold, last=WEDNESDAY)
+
+    assert [row.action for row in first.orderBy("date").collect()] == ["current", "rebuilt", "added", "no_silver"]
+    assert {file.parent.name for file in before ^ after} == {f"date={TUESDAY}", f"date={WEDNESDAY}"}
+    assert bag(lake.gold.read(lake.silver.days())) == bag(lake.silver.read())
+    assert {row.action for row in second.collect()} == {"current"} and data_files(lake.gold.folder) == after
+
+
+def test_salvaged_trips_are_readmitted_once(spark, lake):
+    quarantine = refine.rejected_payloads(lake.root / "quarantine")
+    sent = [trip_json("held"), f"[{trip_json('held')}]", *[trip_json("new", fare_amount="8,5")] * 2, "prose"]
+    lake.raw.append(payloads(spark, *sent))
+    refine.refine_strictly(lake.raw, lake.silver, quarantine, [MONDAY])
+
+    assert bag(refine.readmit(quarantine, lake.silver, [MONDAY])) == bag([trip_row("new")])
+    assert refine.readmit(quarantine, lake.silver, [MONDAY]).count() == 0
+    assert bag(lake.silver.read()) == bag([trip_row("held"), trip_row("new")]) and quarantine.read().count() == 4
+
+
 def test_a_day_with_over_a_tenth_incomplete_is_held_and_logged(spark, lake):
     for date, complete in ((MONDAY, 9), (TUESDAY, 8)):
         good = (trip(f"k{number}", date=date, fare_amount=float("nan")) for number in range(complete))

@@ -43,10 +43,10 @@ def test_distinct_keys_are_within_five_percent(spark, snapshot_dir):
             assert abs(estimate - exact) <= 0.05 * exact
 
 
-def test_the_empty_key_is_counted_and_null_is_not(spark):
-    rows = trips(spark, trip(""), trip(None), trip(None, date="2025-03-10"))
-    counted = sketches.distinct_keys(sketches.sketch_keys(rows))
-    assert bag(counted) == bag([("2025-03-03", 2, 1, 1, 1), ("2025-03-10", 1, 0, 0, 1)])
+def test_the_empty_key_is_counted_and_null_is_not(spark, folder):
+    table = sketches.DistinctKeys(folder)
+    table.merge(trips(spark, trip(""), trip(None), trip(None, date="2025-03-10")))
+    assert bag(table.read()) == bag([("2025-03-03", 2, 1, 1, 1), ("2025-03-10", 1, 0, 0, 1)])
 
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, snapshot_dir):
@@ -65,6 +65,18 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, snapshot_dir
         assert estimate in sorted(fares[scope])[lowest - 1 : highest]
 
 
+def test_percentiles_of_far_more_fares_than_a_sketch_keeps(spark):
+    count = 600_000
+    fare = (F.col("id") * 7919 % count).cast("double").alias("fare_amount")
+    rows = spark.range(0, count, 1, 12).select(fare, F.concat(F.lit("2025-03-0"), F.col("id") % 2 + 1).alias("date"))
+
+    result = rows_of(sketches.fare_percentiles(rows))
+
+    assert len(result) == 3 * 6
+    for scope, percent, fares, estimate in result:
+        assert fares == (count if scope == "all" else count // 2) and abs(estimate / count - percent / 100) < 0.005
+
+
 def assert_hot_keys(reported: list[tuple], exact: Counter) -> None:
     total = exact.total()
     assert {key for key, count in exact.items() if count >= 0.01 * total} <= {row[0] for row in reported}

@@ -6,7 +6,7 @@ from unittest.mock import MagicMock
 from pyspark.sql import DataFrameWriter
 
 from farelake.schemas import MESSAGE
-from farelake.sources.topics import FolderTopic, KafkaTopic, open_topic, starting_offsets
+from farelake.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.builders import message, messages
 from tests.comparing import bag
 
@@ -46,13 +46,14 @@ def test_streaming_starts_at_the_earliest_offset_and_gives_the_message_schema(sp
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "fares",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "500",
     }
     assert received.schema == MESSAGE and bag(received) == bag(sent)
 
 
 def test_partitions_without_a_position_start_at_their_earliest(spark):
-    topic = KafkaTopic(spark, "broker:9092", "fares", options=starting_offsets("fares", 3, {1: 70}))
+    topic = KafkaTopic(spark, "broker:9092", "fares").starting_at({1: 70}, partitions=3)
     assert json.loads(topic.source_options()["startingOffsets"]) == {"fares": {"0": -2, "1": 70, "2": -2}}
 
 

@@ -112,7 +112,8 @@ def test_a_copy_of_a_layer_is_readable_without_its_log(topic, raw, folder):
 
 
 def test_a_second_takeover_lands_nothing(spark, topic, raw):
-    saved = small_frame(spark, [(0, 1, True), (0, 3, False)], "partition_id long, next_offset long, is_committed boolean")
+    progress = [(0, 1, True), (0, 3, False)]
+    saved = small_frame(spark, progress, "partition_id long, next_offset long, is_committed boolean")
     for _ in range(2):
         start_takeover(topic.stream(), saved, raw, "msg_time", UNTIL_DRAINED).awaitTermination()
         assert bag(raw.read()) == bag(LANDED[1:])

@@ -4,7 +4,6 @@ import pytest
 
 from farelake.analytics.tariffs import FareLine, usual_route_fares
 from farelake.schemas import REQUEST
-from farelake.sources.folders import materialize
 from farelake.sources.layers import ParquetLayer
 from farelake.sources.topics import FolderTopic
 from farelake.streaming import running
@@ -13,6 +12,7 @@ from farelake.streaming.monitors import FeedHealth, ResendBursts
 from farelake.streaming.running import UNTIL_DRAINED
 from farelake.streaming.scoring import start_fare_alerts, start_fare_scoring
 from farelake.streaming.tables import HourlyFares, LatestMessages, start_refining
+from farelake.workspace import materialize
 from tests.builders import (
     TUESDAY,
     at,
@@ -120,6 +120,21 @@ def test_a_late_delivery_past_midnight_settles_an_earlier_record(spark, run, fol
     assert bag(resent.read().select("key")) == bag([("too late",)])
 
 
+def test_a_request_that_is_read_after_its_messages_finds_them(spark, folder, output):
+    check, topic, posted = DeliveryCheck(output), FolderTopic(folder / "topic"), folder / "requests"
+    storm = [message(number, trip_json(), time=at(hours=12, minutes=number % 2)) for number in range(50)]
+    topic.publish(messages(spark, *storm))
+    for batch_id, key in enumerate(["never sent", "a"]):
+        body = f"[{trip_json(key)}, {trip_json(key)}]"
+        request = requests(spark, body, time=at(hours=11, minutes=59), first_id=batch_id)
+        request.write.parquet(posted.path, mode="append")
+        accepted = spark.readStream.schema(REQUEST).parquet(posted.path)
+        check.start(accepted, topic.stream(), UNTIL_DRAINED).awaitTermination()
+
+    delivered = [(1, pos, 50, at(hours=12)) for pos in (0, 1)]
+    assert bag(check.read()) == bag([(0, 0, 0, None), (0, 1, 0, None), *delivered])
+
+
 def test_alerts_are_raised_once(spark, run, output):
     history = trips(spark, *(trip(fare_amount=fare) for fare in (1.0, 2.0, 3.0, 4.0, 5.0, 6.0)))
     usual = materialize(usual_route_fares(history))

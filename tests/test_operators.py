@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.operators import graphs
 from farelake.operators.bloom import build_filter, might_contain
 from farelake.operators.distinct import not_among
 from farelake.operators.frames import small_frame
 from farelake.operators.graphs import connected_components, page_rank
 from farelake.operators.kmeans import k_means
 from farelake.operators.ordered import collapse_runs, lower_medians, quantiles
-from farelake.sources.folders import materialize
+from farelake.workspace import materialize
 from tests import brute_force
 from tests.comparing import assert_close_rows, bag, rows_of
 
@@ -31,7 +32,7 @@ def test_quantiles_of_a_group_that_spans_many_chunks(spark, as_if_large):
 
     assert_close_rows(
         rows_of(quantiles(rows, ["name"], "x", least=0.0, median=0.5, upper=0.9, greatest=1.0)),
-        [(name, *np.quantile(values, [0, 0.5, 0.9, 1]).tolist()) for name, values in groups.items()],
+        [(name, len(values), *np.quantile(values, [0, 0.5, 0.9, 1]).tolist()) for name, values in groups.items()],
     )
     assert bag(lower_medians(rows, ["name"], "x")) == bag(
         (name, len(values), sorted(values)[(len(values) - 1) // 2]) for name, values in groups.items()
@@ -85,6 +86,14 @@ def test_page_rank(spark, weights):
     assert_close_rows(rows_of(page_rank(edges, iterations=7).select("node", "score")), expected.items())
 
 
+def test_page_rank_of_a_graph_too_large_to_broadcast(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 10)
+    pairs = [(0, spoke) for spoke in range(1, 40)] + [(1, 0), (2, 3)]
+    edges = small_frame(spark, [(*ends, 1) for ends in pairs], "source long, target long, weight long")
+    ranked = page_rank(edges, iterations=3).select("node", "score")
+    assert_close_rows(rows_of(ranked), brute_force.page_rank(pairs, iterations=3).items())
+
+
 def test_k_means_breaks_ties_low_and_leaves_an_empty_centre(spark):
     points = small_frame(spark, [(0.0, 0.0), (1.0, 0.0), (2.0, 0.0), (2.0, 0.0)], "x double, y double")
     clustered = k_means(points, [(0.0, 0.0), (2.0, 0.0), (-1e-7, 90.0)], iterations=1)

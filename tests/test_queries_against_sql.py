@@ -28,6 +28,7 @@ STATEMENTS = {
     refining.refine_day_flat: "refined_flat_day",
     refining.overwrite_partitions: "silver_with_raw_days_replaced",
     refining.refine_with_quarantine: "strict_refining_account",
+    refining.salvage_rejected_payloads: "salvaged_trips",
     refining.refine_evolved_schema: "trips_with_payment",
     refining.catch_up_stale_days: "stale_days",
     promoting.parquet_scan: "silver_rows",
@@ -36,6 +37,7 @@ STATEMENTS = {
     promoting.stamp_run_date: "restamped_silver",
     promoting.promote_day: "promoted_days",
     promoting.promote_checked_days: "day_checks",
+    promoting.catch_up_gold_days: "stale_gold_days",
     promoting.clean_gold_trips: "trip_faults",
     refreshing.daily_refresh: "refreshed_gold",
     refreshing.daily_refresh_recovery: "recovery_attempts",
@@ -60,6 +62,10 @@ STATEMENTS = {
     live.stream_fare_scoring: "expected_fares",
     reports.consumer_lag: "partition_lag",
     reports.offset_gaps: "missing_offsets",
+    reports.landing_latency: "landing_delays",
+    reports.retried_requests: "repeated_bodies",
+    reports.daily_volume_check: "daily_volumes",
+    reports.fix_swapped_points: "unswapped_trips",
     reports.key_version_history: "key_versions",
     reports.payload_schema_drift: "payload_members",
     reports.silver_column_profile: "column_profile",

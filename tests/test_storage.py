@@ -14,9 +14,9 @@ from farelake.errors import LakeError, RemovalNeeded
 from farelake.operators.frames import small_frame
 from farelake.schemas import record
 from farelake.session import defaulting_to
-from farelake.sources.folders import _shared_path
 from farelake.sources.keyed import KeyedTable
 from farelake.sources.layers import ParquetLayer
+from farelake.workspace import shared_path
 from tests.builders import MONDAY, TUESDAY, WEDNESDAY, data_files, trip, trip_row, trips
 from tests.comparing import bag
 
@@ -26,12 +26,12 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
 
 
 def test_workspaces_lie_in_the_folder_that_the_cluster_names():
-    assert _shared_path(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert shared_path(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(LakeError, match="spark.checkpoint.dir"):
-        _shared_path(cluster_session({}))
+        shared_path(cluster_session({}))
 
 
 def test_scratch_folders_delete_only_within_themselves(folder, scratch):
@@ -114,6 +114,20 @@ def test_the_greatest_row_of_a_key_is_current_in_any_order(prices):
     assert bag(prices.versions()) == current
 
 
+def test_a_keyed_table_is_compacted_again_only_once_it_has_doubled(prices):
+    many = [(f"key {number}", 1, number / 7) for number in range(2000)]
+    offer(prices, *many)
+    prices.compact_if_doubled()
+
+    offer(prices, ("key 0", 2, 1.0))
+    prices.compact_if_doubled()
+    assert prices.versions().count() == 2001
+
+    offer(prices, *many)
+    prices.compact_if_doubled()
+    assert prices.versions().count() == 2000
+
+
 def test_a_keyed_table_survives_a_crash_while_it_is_compacted(prices, monkeypatch):
     offer(prices, ("a", 1, 1.0))
 

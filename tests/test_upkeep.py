@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.errors import ArchiveMismatch, LakeError, RemovalNeeded
 from farelake.plans import archive, merge, repair, upkeep
+from farelake.plans.pickup_days import FareSummary, TripsByPickupDay
 from farelake.schemas import SAVED_OFFSET, TRIP_WITH_PAYMENT
 from farelake.sources.layers import ParquetLayer
 from farelake.sources.raw import RawLayer
@@ -69,42 +71,45 @@ def test_appending_new_trips_only_adds_files(spark, silver):
 
 
 def test_merging_the_same_trips_again_writes_no_version(spark, scratch):
-    table = merge.current_trips(scratch / "current")
-    merge.load_current_trips(trips(spark, trip("same"), trip("fixed"), trip("newer", date=WEDNESDAY)), table)
+    table = merge.CurrentTrips(scratch / "current")
+    table.load(trips(spark, trip("same"), trip("fixed"), trip("newer", date=WEDNESDAY)))
     arrivals = trips(spark, trip("same"), trip("fixed", fare_amount=9.0), trip("newer"), trip("first"), trip(None))
 
     for _ in range(2):
-        merge.merge_current_trips(arrivals, table)
+        table.merge(arrivals)
         changes = dict(table.read().select("key", "change").collect())
         assert changes == {"same": "kept", "fixed": "updated", "newer": "kept", "first": "inserted"}
-        assert table.versions().count() == 5
+        assert table.table.versions().count() == 5
 
 
 def test_late_trips_touch_only_their_pickup_days(spark, scratch):
-    table, undated = merge.trips_by_pickup_day(scratch / "table"), ParquetLayer(scratch / "undated")
-    merge.merge_by_pickup_day(trips(spark, trip("a"), trip("b", pickup_datetime=at(days=1))), table, undated)
+    regrouped = TripsByPickupDay(scratch)
+    table, undated = regrouped.trips, regrouped.undated
+    regrouped.merge(trips(spark, trip("a"), trip("b", pickup_datetime=at(days=1))))
     before = data_files(table.folder)
 
     late = [trip("a", date=WEDNESDAY), trip("late", date=WEDNESDAY), trip(pickup_datetime=None, date=WEDNESDAY)]
     for _ in range(2):
-        merge.merge_by_pickup_day(trips(spark, *late), table, undated)
+        regrouped.merge(trips(spark, *late))
 
     assert bag(table.read().select("key", "pickup_day")) == bag([("a", MONDAY), ("late", MONDAY), ("b", TUESDAY)])
     assert changed_days(before, data_files(table.folder)) == {MONDAY}
     assert bag(undated.read()) == bag([trip_row(pickup_datetime=None, date=WEDNESDAY)])
 
 
-def test_the_summary_is_upserted_only_where_it_changes(spark, scratch):
-    distinct, summary = merge.trips_by_pickup_day(scratch / "trips"), merge.fare_summary(scratch / "summary")
-    merge.update_fare_summary(trips(spark, trip("a"), trip("b", pickup_datetime=at(days=1))), distinct, summary)
+def test_the_summary_is_upserted_only_where_it_changes(spark, scratch, monkeypatch):
+    summary = FareSummary(scratch)
+    summary.merge(trips(spark, trip("a"), trip("b", pickup_datetime=at(days=1))))
 
     late = trips(spark, trip("a", date=WEDNESDAY), trip("free", fare_amount=0.0, passenger_count=-2, date=WEDNESDAY))
-    merge.merge_by_pickup_day(late, distinct)  # As if a run had stopped between its two writes.
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(summary.table, "put", Mock(side_effect=OSError("stopped between the two writes")))
+        summary.merge(late)
     for _ in range(2):
-        merge.update_fare_summary(late, distinct, summary)
+        summary.merge(late)
 
     assert bag(summary.read().drop("pickup_day")) == bag([(2, 1, 8.5, 8.5, 1), (1, 1, 8.5, 8.5, 1)])
-    assert summary.versions().count() == 3
+    assert summary.table.versions().count() == 3
 
 
 def scatter(spark, layer):
