@@ -92,7 +92,8 @@ def hot_keys(messages: DataFrame) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(key, {TRACKED_KEYS})").alias("sketch"), F.count("*").alias("total"))
     )
-    merged = partial.agg(
+    # Without a group, tasks that have no rows would send on an empty sketch, which Spark cannot serialize.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {TRACKED_KEYS})").alias("top"),
         F.sum("total").alias("total_messages"),
     )

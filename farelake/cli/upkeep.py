@@ -43,10 +43,16 @@ def _salvage(spark: SparkSession, args: Namespace) -> None:
     log.info("readmitted %d record(s)", readmitted.count())
 
 
-@command("compact", _LAYER, options.DAY_RANGE, options.SCHEMA)
+@command(
+    "compact",
+    _LAYER,
+    options.DAY_RANGE,
+    options.SCHEMA,
+    option("--rows-per-file", "the size to aim for (default: %(default)s)", type=int, default=upkeep.ROWS_PER_FILE),
+)
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each day's small files in a Parquet layer."""
-    upkeep.compact(options.layer_of(spark, args, "layer"), args.first, args.last)
+    upkeep.compact(options.layer_of(spark, args, "layer"), args.first, args.last, args.rows_per_file)
 
 
 @command("purge", _LAYER, options.MESSAGES, options.SCHEMA)

@@ -56,8 +56,8 @@ def accepted_messages(requests: DataFrame) -> DataFrame:
     """
     accepted = _one_row_each(parse_requests(requests), F.slice("elements", 1, _accepted_count()))
     key = F.col("key")
-    is_boolean = key.isin("true", "false") & F.from_json("text", "key boolean")["key"].isNotNull()
-    spelled = F.when(key.isNull(), "None").when(is_boolean, F.initcap(key)).otherwise(key)
+    flag = F.when(key.isin("true", "false"), F.from_json("text", "key boolean")["key"])
+    spelled = F.when(key.isNull(), "None").when(flag, "True").when(~flag, "False").otherwise(key)
     return accepted.withColumns({"key": spelled, "value": F.col("text")}).drop("text", "kind")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
 
-from farelake.operators.frames import computed_once
+from farelake.operators.frames import as_own_step, computed_once
 from farelake.operators.payloads import STATUS, all_null, decode_with_status
 from farelake.schemas import TRIP, record
 
@@ -34,7 +34,7 @@ def salvage(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
     }
     is_whole = reduce(and_, (members[name].isNull() | F.isnotnull(name) for name in schema.fieldNames()))
     return (
-        decoded.withColumns(respelled)
+        as_own_step(decoded.withColumns(respelled))
         .where((F.col(STATUS) != "malformed") & is_whole & ~all_null(schema))
         .select(*schema.fieldNames(), *others)
     )
@@ -54,7 +54,7 @@ def _unwrapped(text: Column) -> Column:
 
 def _number(text: Column, kind: DataType) -> Column:
     """A number that was quoted, has a decimal comma, or is a whole one written like 2.0; else null."""
-    plain = F.when(text.rlike(_DECIMAL), F.translate(text, ",", "."))
+    plain = F.when(text.rlike(_DECIMAL), F.regexp_replace(text, ",", "."))
     if isinstance(kind, IntegralType):
         plain = F.regexp_replace(plain, r"\.0+$", "")
     return plain.try_cast(kind)

@@ -1,5 +1,6 @@
 """Silver to gold: copy days as they are, behind a quality gate, or cleaned for business use."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from farelake.sources.folders import Folder
 from farelake.sources.layers import ParquetLayer, days_of
 from farelake.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _CLEAN_TRIP = record(TRIP, distance_km=DoubleType())
 
 # A day is promoted if at most one in this many of its trips is incomplete.
@@ -27,8 +30,13 @@ def promote_day(silver: ParquetLayer, gold: ParquetLayer, run_date: str) -> None
 
 
 def promote_days(silver: ParquetLayer, gold: ParquetLayer, days: Sequence[str]) -> None:
-    """Copy days unchanged. Small days are gathered into one file each; large ones are not shuffled."""
-    gold.replace(silver.read(days), gather=not silver.has_large_days(days))
+    """Copy days unchanged. Only those that lie in many small files are shuffled, to merge these."""
+    fragmented = {day for day in days if silver.is_fragmented(day)}
+    if fragmented:
+        gold.replace(silver.read(sorted(fragmented)))
+    if others := sorted(set(days) - fragmented):
+        gold.replace(silver.read(others), gather=False)
+    log.info("promoted %d day(s) into %s", len(days), gold.folder.path)
 
 
 def check_days(trips: DataFrame) -> DataFrame:

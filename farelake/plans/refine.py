@@ -1,12 +1,14 @@
 """Raw to silver: decode the text of whole days and remove each day's repeats."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from farelake.errors import MissingDay
 from farelake.operators.distinct import distinct_per_day, not_among
 from farelake.operators.frames import run_together
 from farelake.operators.payloads import (
@@ -25,11 +27,17 @@ from farelake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# A raw day with more than this for every core keeps the whole cluster busy by itself.
+LARGE_DAY_BYTES_PER_CORE = 256 * 2**20
 
-def refine_day(raw: Layer, silver: ParquetLayer, run_date: str) -> dict[str, int]:
-    """Replace the run date in silver. If raw lacks the day, raise and leave silver as it is."""
-    raw.require(run_date)
-    return refine_days([raw], silver, [run_date])
+
+def refine_day(raws: Layer | Sequence[Layer], silver: ParquetLayer, run_date: str) -> dict[str, int]:
+    """``refine_days`` for the run date. If no raw layer has rows for it, raise and leave silver as it is."""
+    raws = [raws] if isinstance(raws, Layer) else raws
+    health = refine_days(raws, silver, [run_date])
+    if health["payloads"] == 0:
+        raise MissingDay(f"no rows for {run_date} in {' or '.join(raw.folder.path for raw in raws)}")
+    return health
 
 
 def refine_days(raws: Sequence[Layer], silver: ParquetLayer, days: Sequence[str]) -> dict[str, int]:
@@ -38,19 +46,19 @@ def refine_days(raws: Sequence[Layer], silver: ParquetLayer, days: Sequence[str]
     Decoding is lenient, so a change of format upstream would turn into nulls without an error. To
     make that visible, the numbers of ``payloads``, of ``flawed`` ones and of those that gave
     ``all_null`` records are counted on the way, logged and returned.
+
+    Small days share one job, which gathers each into a file. A large day gets a job of its own:
+    the tasks that deduplicate it then each write a full file, so it is shuffled only once.
     """
-    health = Observation()
-    decoded = decode_with_status(read_together(raws, days), silver.schema).observe(
-        health,
-        F.count("*").alias("payloads"),
-        F.count_if(F.col(STATUS) != "ok").alias("flawed"),
-        F.count_if(all_null(silver.schema)).alias("all_null"),
-    )
-    # The tasks that deduplicate one large day each write a full file, so it needs no second shuffle.
-    one_large_day = len(days) == 1 and any(raw.has_large_days(days) for raw in raws)
-    silver.replace(distinct_per_day(decoded.drop(STATUS)), gather=not one_large_day)
-    log.info("refined %d day(s) into %s: %s", len(days), silver.folder.path, health.get)
-    return health.get
+    large_day_bytes = LARGE_DAY_BYTES_PER_CORE * silver.spark.sparkContext.defaultParallelism
+    large = [day for day in days if sum(raw.day_folder(day).size() for raw in raws) > large_day_bytes]
+
+    health = Counter(_refine(read_together(raws, sorted(set(days) - set(large))), silver, gather=True))
+    for day in large:
+        health.update(_refine(read_together(raws, [day]), silver, gather=False))
+    if health["payloads"]:
+        log.info("refined %d day(s) into %s: %s", len(days), silver.folder.path, dict(health))
+    return dict(health)
 
 
 def refine_strictly(raw: Layer, silver: ParquetLayer, quarantine: ParquetLayer, days: Sequence[str]) -> DataFrame:
@@ -101,3 +109,18 @@ def readmit(quarantine: ParquetLayer, silver: ParquetLayer, days: Sequence[str])
 def rejected_payloads(folder: Folder) -> ParquetLayer:
     """The quarantine of ``refine_strictly``: each payload's unchanged ``value`` and the ``reason``."""
     return ParquetLayer(folder, record(value=StringType(), reason=StringType()))
+
+
+def _refine(payloads: DataFrame, silver: ParquetLayer, gather: bool) -> dict[str, int]:
+    counts = {
+        "payloads": F.count("*"),
+        "flawed": F.count_if(F.col(STATUS) != "ok"),
+        "all_null": F.count_if(all_null(silver.schema)),
+    }
+    if payloads.isEmpty():
+        return dict.fromkeys(counts, 0)
+    health = Observation()
+    decoded = decode_with_status(payloads, silver.schema)
+    counted = decoded.observe(health, *(count.alias(name) for name, count in counts.items()))
+    silver.replace(distinct_per_day(counted.drop(STATUS)), gather=gather)
+    return health.get

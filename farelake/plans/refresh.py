@@ -10,7 +10,7 @@ from farelake.errors import MissingDay, RefreshStopped
 from farelake.functions.clock import utc_day_text
 from farelake.plans.promote import promote_days
 from farelake.plans.publish import publish_requests, publish_table
-from farelake.plans.refine import refine_days
+from farelake.plans.refine import refine_day, refine_days
 from farelake.sources.lake import Lake
 from farelake.sources.topics import Topic
 from farelake.streaming.landing import start_landing
@@ -25,10 +25,7 @@ def refresh_day(lake: Lake, run_date: str, should_stop: Callable[[], bool] = lam
     ``should_stop`` is asked between the two steps, which is a safe point for a shutdown. Both steps
     replace their day, so the run can be repeated after any failure or stop.
     """
-    raws = [raw for raw in lake.raw_layers() if raw.has_rows(run_date)]
-    if not raws:
-        raise MissingDay(f"{lake.root.path} has no raw rows for {run_date}")
-    refine_days(raws, lake.silver, [run_date])
+    refine_day(lake.raw_layers(), lake.silver, run_date)
     if should_stop():
         raise RefreshStopped(f"stopped before promoting {run_date}")
     promote_days(lake.silver, lake.gold, [run_date])

@@ -12,6 +12,10 @@ from farelake.workspace import materialize
 # About 100 MB of trips.
 ROWS_PER_FILE = 3_000_000
 
+# Keys up to this size are broadcast, which spares a purge every shuffle of the layer.
+MAX_BROADCAST_BYTES = 256 * 2**20
+_BYTES_BESIDE_EACH_KEY = 64
+
 
 def files_per_day(layer: ParquetLayer, days: Sequence[str] | None = None) -> DataFrame:
     """Each day with its ``row_count`` and the number of ``files`` that hold those rows."""
@@ -53,6 +57,11 @@ def purge(layer: ParquetLayer, keys: DataFrame) -> DataFrame:
     """
     layer.recover()
     doomed = materialize(keys.select("key").distinct())
+    key_bytes = doomed.agg(F.sum(F.octet_length("key") + _BYTES_BESIDE_EACH_KEY)).first()[0] or 0
+    can_broadcast = key_bytes <= MAX_BROADCAST_BYTES
+    if can_broadcast:
+        doomed = F.broadcast(doomed)
+
     marked = layer.read().join(doomed.withColumn("_doomed", F.lit(True)), "key", "left")
     report = materialize(
         marked.groupBy(layer.partition).agg(F.count("*").alias("rows_before"), F.count("_doomed").alias("removed"))
@@ -61,6 +70,6 @@ def purge(layer: ParquetLayer, keys: DataFrame) -> DataFrame:
     affected = report.where(F.col("removed") > 0).collect()  # One row per day.
     thinned = [day for day, rows_before, removed in affected if removed < rows_before]
     if thinned:
-        layer.rewrite(layer.read_for_rewrite(thinned).join(doomed, "key", "left_anti"))
+        layer.rewrite(layer.read_for_rewrite(thinned).join(doomed, "key", "left_anti"), gather=not can_broadcast)
     layer.drop([day for day, rows_before, removed in affected if removed == rows_before])
     return report

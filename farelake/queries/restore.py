@@ -1,6 +1,7 @@
 """Restoring a snapshot's tables into a working lake."""
 
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ from farelake.sources.snapshot import Snapshot
 from farelake.workspace import new_workspace
 
 
-def restored_lake(spark: SparkSession, sf_dir: str, *layers: str) -> Lake:
+def restored_lake(spark: SparkSession, sf_dir: str, *layers: Literal["raw", "flat", "silver", "gold"]) -> Lake:
     """A lake in a new workspace, of which the named layers are filled. Gold is restored from silver."""
     snapshot, lake = Snapshot(spark, sf_dir), Lake(new_workspace(spark))
     sources = {"raw": snapshot.payloads, "flat": snapshot.flat_lines, "silver": snapshot.trips, "gold": snapshot.trips}

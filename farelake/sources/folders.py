@@ -52,6 +52,10 @@ class Folder:
         """The bytes in all files at or below this path."""
         return self._file_system.getContentSummary(self._location).getLength() if self.exists() else 0
 
+    def file_count(self) -> int:
+        """The number of files at or below this path."""
+        return self._file_system.getContentSummary(self._location).getFileCount() if self.exists() else 0
+
     def row_group_sizes(self) -> list[int]:
         """The number of rows in each row group of the Parquet file at this path."""
         file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._location, self._settings)

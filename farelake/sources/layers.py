@@ -20,7 +20,8 @@ from farelake.sources.folders import Folder
 from farelake.sources.parquet import parquet_writer
 from farelake.sources.staging import finish_stopped_rewrites, rewrite_via_staging
 
-LARGE_DAY_BYTES = 2**30
+# Several files that are on average smaller than this are worth merging.
+SMALL_FILE_BYTES = 16 * 2**20
 
 
 def days_of(rows: DataFrame, column: str = "date") -> list[str]:
@@ -46,12 +47,9 @@ class Layer(ABC):
         """The days that have a folder, sorted, optionally only from ``first`` through ``last``."""
         return [day for day in self._all_days() if (first or day) <= day <= (last or day)]
 
-    def has_rows(self, day: str) -> bool:
-        return day in self.days() and not self.read([day]).isEmpty()
-
     def require(self, day: str) -> None:
         """Raise ``MissingDay`` unless the day has rows."""
-        if not self.has_rows(day):
+        if self.read([day]).isEmpty():
             raise MissingDay(f"{self.folder.path} has no rows for {day}")
 
     def require_range(self, first: str | None = None, last: str | None = None) -> list[str]:
@@ -63,9 +61,11 @@ class Layer(ABC):
     def day_folder(self, day: str) -> Folder:
         return self.folder / self._folder_name(day)
 
-    def has_large_days(self, days: Sequence[str]) -> bool:
-        """Whether the days are on average so large that they fill whole files without being gathered."""
-        return sum(self.day_folder(day).size() for day in days) > len(days) * LARGE_DAY_BYTES
+    def is_fragmented(self, day: str) -> bool:
+        """Whether the day is spread over several small files."""
+        folder = self.day_folder(day)
+        files = folder.file_count()
+        return files > 1 and folder.size() < files * SMALL_FILE_BYTES
 
     def drop(self, days: Sequence[str]) -> None:
         """Have the layer's owner remove whole days; see ``Folder.remover``."""

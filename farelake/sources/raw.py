@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
 
 from farelake.functions.text import is_blank
+from farelake.operators.frames import small_frame
 from farelake.schemas import record
 from farelake.sources.folders import Folder
 from farelake.sources.layers import Layer
@@ -97,7 +98,10 @@ class FlatRawLayer(Layer):
         super().__init__(folder, _TEXT)
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        return self._load(self._reader("text"), self.folder, days).where(~is_blank(F.col("value")))
+        held = [day for day in self.days() if days is None or day in days]
+        if not held:  # Without a folder to take the date from, the text reader refuses the schema.
+            return small_frame(self.spark, [], self.dated_schema.toDDL())
+        return self._load(self._reader("text"), self.folder, held).where(~is_blank(F.col("value")))
 
     def append(self, lines: DataFrame, gather: bool = True) -> None:
         """Add ``(value, date)`` rows, each value unchanged as one line."""

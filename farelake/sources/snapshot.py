@@ -60,6 +60,8 @@ class SnapshotTable:
 
 
 class Snapshot:
+    """The tables of a snapshot, and ways to replay its messages as a topic."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
         self.requests = self.table("ingest_batches", REQUEST)

@@ -1 +1 @@
-"""Structured Streaming jobs. Each ``start_*`` function returns its running query."""
+"""Structured Streaming jobs. Each ``start`` function or method returns its running query."""

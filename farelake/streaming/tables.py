@@ -25,8 +25,10 @@ _LATEST_MESSAGE = record(
     key=StringType(), msg_time=TimestampType(), partition_id=LongType(), msg_offset=LongType(), value=StringType()
 )
 
-# An hour's number of trips only grows, so its newest totals are also its greatest.
-_HOUR_TOTALS = record(hour_start=TimestampType(), trips=LongType(), paid_trips=LongType(), revenue=DoubleType())
+# An hour's totals as of a micro-batch. Those of the latest one are current.
+_HOUR_TOTALS = record(
+    hour_start=TimestampType(), micro_batch=LongType(), trips=LongType(), paid_trips=LongType(), revenue=DoubleType()
+)
 
 
 def start_refining(messages: DataFrame, silver: ParquetLayer, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
@@ -68,22 +70,43 @@ class LatestMessages:
 class HourlyFares:
     """Trips and revenue per hour of pickup. A trip counts once, however often and late it is sent.
 
-    The state holds a 32-byte digest per distinct trip, spread evenly over the executors' disks.
+    The state holds a digest of each distinct trip, spread evenly over the executors' disks. It is
+    kept by an aggregation because that merges copies before its shuffle, whereas a stream's
+    ``dropDuplicates`` would send every copy of a stuck meter's trip to the same task.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.table = KeyedTable(folder, _HOUR_TOTALS, ["hour_start"])
 
     def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
-        totals = (
+        # A stream's clock stands still during a micro-batch, and shows the same time if it is repeated.
+        is_new = F.min("batch_time") == F.max("batch_time")
+        trips = (
             decode_messages(messages)
             .where(has_pickup_time())
-            .select(record_digest().alias("trip"), hour_start("pickup_datetime").alias("hour_start"), "fare_amount")
-            .dropDuplicates(["trip"])
-            .groupBy("hour_start")
-            .agg(F.count("*").alias("trips"), F.count(paid_fare()).alias("paid_trips"), revenue().alias("revenue"))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(record_digest().alias("trip"), hour_start("pickup_datetime").alias("hour_start"))
+            .agg(F.max(paid_fare()).alias("fare_amount"), is_new.alias("is_new"))
         )
-        return start_upserting(totals, self.table, trigger)
+        return start_upserting(trips, self.table, trigger, self._add_to_totals)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("micro_batch")
+
+    def _add_to_totals(self, trips: DataFrame, number: int) -> DataFrame:
+        """The new totals of the hours that gain trips, leaving out any that an earlier attempt has stored."""
+        self.table.recover()
+        gains = (
+            trips.where("is_new")
+            .groupBy("hour_start")
+            .agg(F.count("*").alias("trips"), F.count(paid_fare()).alias("paid_trips"), revenue().alias("revenue"))
+        )
+        stored_at = F.col("micro_batch")
+        is_due = F.bool_or(stored_at.isNull()) & ~F.max(stored_at).eqNullSafe(number)
+        return (
+            gains.unionByName(self.table.read(), allowMissingColumns=True)
+            .groupBy("hour_start")
+            .agg(is_due.alias("is_due"), *(F.sum(name).alias(name) for name in ("trips", "paid_trips", "revenue")))
+            .where("is_due")
+            .withColumn("micro_batch", F.lit(number).cast("long"))
+        )

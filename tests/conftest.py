@@ -18,6 +18,7 @@ def spark():
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = build_session("farelake tests", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -7,7 +7,6 @@ from farelake.errors import MissingDay, RefreshStopped
 from farelake.plans import promote, refine, refresh
 from farelake.plans.catch_up import catch_up_gold, catch_up_silver
 from farelake.schemas import TRIP_FIELDS, TRIP_WITH_PAYMENT
-from farelake.sources import layers
 from farelake.sources.lake import Lake
 from farelake.sources.layers import ParquetLayer
 from farelake.sources.topics import FolderTopic
@@ -70,7 +69,7 @@ def test_a_refresh_replaces_one_day_and_can_be_repeated(spark, lake):
 
 
 def test_a_large_day_is_written_by_many_tasks_without_gathering(spark, lake, monkeypatch, as_if_large):
-    monkeypatch.setattr(layers, "LARGE_DAY_BYTES", 100)
+    monkeypatch.setattr(refine, "LARGE_DAY_BYTES_PER_CORE", 100)
     lake.raw.append(payloads(spark, *(trip_json(f"k{number % 40}") for number in range(60))))
 
     refresh.refresh_day(lake, MONDAY)
@@ -79,6 +78,19 @@ def test_a_large_day_is_written_by_many_tasks_without_gathering(spark, lake, mon
     assert len(data_files(lake.silver.folder)) > 1
 
 
+def test_large_and_small_days_are_refined_and_counted_together(spark, lake, monkeypatch, as_if_large):
+    monkeypatch.setattr(refine, "LARGE_DAY_BYTES_PER_CORE", 5000 / spark.sparkContext.defaultParallelism)
+    sizes = {MONDAY: 50, TUESDAY: 5, WEDNESDAY: 40}
+    for date, size in sizes.items():
+        lake.raw.append(payloads(spark, None, *(trip_json(f"k{number}") for number in range(size)), date=date))
+
+    health = refine.refine_days([lake.raw], lake.silver, list(sizes))
+
+    assert health == {"payloads": 98, "flawed": 3, "all_null": 3}
+    assert bag(lake.silver.rows_per_day("rows")) == bag((date, size + 1) for date, size in sizes.items())
+    assert [lake.silver.is_fragmented(date) for date in sizes] == [True, False, True]
+
+
 def test_a_missing_day_fails_and_changes_nothing(spark, lake):
     lake.raw.append(payloads(spark, trip_json(), date=TUESDAY))
     lake.flat.append(payloads(spark, "", "  "))
@@ -95,6 +107,17 @@ def test_a_missing_day_fails_and_changes_nothing(spark, lake):
     assert data_files(lake.root) == before
 
 
+def test_days_without_rows_are_no_error_for_the_jobs_that_take_many(spark, lake):
+    lake.flat.append(payloads(spark, "", "  ", date=TUESDAY))
+    assert refine.refine_days(lake.raw_layers(), lake.silver, [])["payloads"] == 0
+    refresh.backfill(lake)
+    assert lake.silver.days() == lake.gold.days() == []
+
+    lake.raw.append(payloads(spark, trip_json()))
+    refresh.refresh_day(lake, MONDAY)
+    assert bag(catch_up_silver(lake.raw_layers(), lake.silver)) == bag([(MONDAY, 1, 0, 0, "current")])
+
+
 def test_a_stopped_refresh_leaves_gold_for_the_retry(spark, lake):
     lake.raw.append(payloads(spark, trip_json()))
     with pytest.raises(RefreshStopped):

@@ -19,7 +19,7 @@ from farelake.analytics.tariffs import FareLine, hourly_tariffs
 from farelake.queries import estimates
 from farelake.queries.sql import load_sql
 from tests import brute_force
-from tests.builders import at, trip, trips
+from tests.builders import at, message, messages, trip, trips
 from tests.comparing import bag, rows_of, run_sql
 
 
@@ -95,7 +95,13 @@ def test_hot_keys_near_the_limits_among_many_more_keys_than_are_tracked(spark):
     key = F.when(place < 10, "").when(place < 14, "lukewarm").when(F.col("id") < 2100, "early burst")
     keys = spark.range(0, 200_000, 1, 16).select(key.otherwise(F.col("id").cast("string")).alias("key"))
     reported = rows_of(sketches.hot_keys(keys.select(F.col("key").cast("binary"))))
-    assert_hot_keys(reported, Counter(key for key, in rows_of(keys)))
+    assert_hot_keys(reported, Counter(key for (key,) in rows_of(keys)))
+
+
+@pytest.mark.parametrize("keys", [[], [None], ["a", None]])
+def test_hot_keys_when_most_tasks_have_no_rows(spark, as_if_large, keys):
+    sent = messages(spark, *(message(0, "", key) for key in keys))
+    assert rows_of(sketches.hot_keys(sent)) == [(key, 1, 1) for key in keys if key]
 
 
 def test_screening_finds_every_known_key_and_few_others(spark, snapshot_dir):

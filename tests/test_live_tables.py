@@ -85,6 +85,13 @@ def test_hourly_fares_count_resent_trips_once_and_late_trips_too(spark, run, out
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
 
 
+def test_hourly_fares_are_not_added_twice_when_a_micro_batch_repeats_after_compaction(run, output, monkeypatch):
+    monkeypatch.setattr(running, "BATCHES_PER_COMPACTION", 1)
+    hourly = HourlyFares(output)
+    run(hourly.start, [message(0, trip_json())] * 30, [message(1, trip_json()), message(2, trip_json("b"))])
+    assert bag(hourly.read()) == bag([(at(), 2, 2, 17.0)])
+
+
 def test_feed_health_counts_a_message_that_is_weeks_late(run, output):
     health = FeedHealth(output)
     run(health.start, [message(0, '{"key": 1}'), message(1, None, time=at(days=30))], [message(2, "{}", None)])

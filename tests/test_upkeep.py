@@ -160,7 +160,9 @@ def test_a_rewrite_refuses_to_lose_fields_that_it_does_not_know(spark, silver):
         upkeep.compact(silver)
 
 
-def test_a_purge_rewrites_affected_days_and_drops_emptied_ones(spark, silver):
+@pytest.mark.parametrize("limit", [upkeep.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_a_purge_rewrites_affected_days_and_drops_emptied_ones(spark, silver, monkeypatch, as_if_large, limit):
+    monkeypatch.setattr(upkeep, "MAX_BROADCAST_BYTES", limit)
     held = [trip("gone"), trip(None), trip("gone", date=TUESDAY), trip("Gone", date=WEDNESDAY), trip("blank")]
     silver.append(trips(spark, *held))
     topic = messages(spark, message(0, None, "gone"), message(1, "", "blank"), message(2, None, None))
