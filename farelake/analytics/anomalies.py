@@ -83,7 +83,7 @@ def _surprises(described: DataFrame) -> DataFrame:
     means = plain.groupBy("aspect").agg(_mean(F.col("bits")).alias("mean"))
     centred = plain.join(F.broadcast(means), "aspect")  # One row per aspect.
     excess = F.greatest(F.col("bits") - F.col("mean"), F.lit(0.0))
-    return centred.select(F.xxhash64("aspect", "context", "value").alias("case"), excess.alias("bits"))
+    return centred.groupBy(F.xxhash64("aspect", "context", "value").alias("case")).agg(F.min(excess).alias("bits"))
 
 
 def _case(aspect: str) -> list[Column]:

@@ -14,8 +14,8 @@ from farelake.schemas import TRIP
 # Everything up to the next bare NaN or infinity outside a string, and then that number.
 _NEXT_NON_FINITE = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?Infinity)'
 
-# JSON types by the first character of a value. Any other character begins a number.
-_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+# JSON types by the start of Spark's name for a variant's type. Any other type is a number.
+_JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
 
 
 def schema_drift(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
@@ -23,15 +23,17 @@ def schema_drift(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
     # The variant parser refuses bare NaN and infinities. Only types matter here, so a zero stands in.
     finite = F.regexp_replace("value", _NEXT_NON_FINITE, "$1 0 ")
     parsed = F.coalesce(F.try_parse_json("value"), F.try_parse_json(finite))
-    members = F.explode(F.try_variant_get(parsed, "$", "map<string,variant>")).alias("member", "content")
+    members = payloads.sparkSession.tvf.variant_explode(F.col("parsed").outer())
     daily = (
-        payloads.select("date", members)
-        .groupBy("date", "member", F.substring(F.to_json("content"), 1, 1).alias("opening"))
+        payloads.select("date", parsed.alias("parsed"))
+        .lateralJoin(members)
+        .where(F.isnotnull("key"))  # The elements of an array have none.
+        .groupBy("date", F.col("key").alias("member"), F.substring(F.schema_of_variant("value"), 1, 3).alias("kind"))
         .count()
     )
 
     types = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
-    json_type = F.coalesce(F.try_element_at(types, F.coalesce("opening", F.lit("n"))), F.lit("number"))
+    json_type = F.coalesce(F.try_element_at(types, F.coalesce("kind", F.lit("VOI"))), F.lit("number"))
     return daily.groupBy("member", json_type.alias("json_type")).agg(
         F.col("member").isin(schema.fieldNames()).alias("in_schema"),
         F.sum("count").alias("payloads"),

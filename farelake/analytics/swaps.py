@@ -1,4 +1,4 @@
-"""Finding points whose longitude and latitude were sent the wrong way round, and turning them back.
+"""Finding points whose longitude and latitude were sent in each other's place, and turning them back.
 
 No map is needed: the service area is wherever a fair share of the points lie. A point is swapped
 if its mirror image lies in that area, in a square that is far busier than the point's own.

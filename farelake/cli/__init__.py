@@ -4,7 +4,7 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from farelake.cli import analysis, pipeline, tables, upkeep
+from farelake.cli import analysis, stages, tables, upkeep
 from farelake.cli.options import Command
 from farelake.errors import LakeError, RemovalNeeded
 from farelake.session import build_session
@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="farelake", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (pipeline, upkeep, tables, analysis):
+    for module in (stages, upkeep, tables, analysis):
         for command in vars(module).values():
             if isinstance(command, Command):
                 summary = command.run.__doc__

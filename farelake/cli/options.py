@@ -70,7 +70,7 @@ def setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-LAKE = path("--lake", "the folder that holds raw, raw_flat, silver and gold")
+LAKE = path("--lake", "the folder that holds raw, raw_flat, archive, silver and gold")
 RAW = path("--raw", "a raw layer")
 SILVER = path("--silver", "a silver layer")
 GOLD = path("--gold", "a gold layer")
@@ -137,6 +137,10 @@ def requests_of(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(REQUEST).parquet(args.requests)
 
 
+def request_stream_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.readStream.schema(REQUEST).parquet(args.requests)
+
+
 def messages_of(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.messages.startswith(KAFKA_SCHEME):
         return open_topic(spark, args.messages, args.topic, **dict(args.kafka)).read()

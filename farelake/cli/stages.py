@@ -17,14 +17,12 @@ from farelake.sources.folders import Folder
 from farelake.sources.raw import RawLayer
 from farelake.sources.topics import KafkaTopic
 from farelake.streaming.landing import start_landing, start_traced_landing
+from farelake.streaming.publishing import start_publishing
 
+_QUARANTINE = optional(path("--quarantine", "set bad elements aside here and publish all others"))
 
-@command(
-    "publish",
-    options.REQUESTS,
-    options.TOPIC,
-    optional(path("--quarantine", "set bad elements aside here and publish all others")),
-)
+
+@command("publish", options.REQUESTS, options.TOPIC, _QUARANTINE)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the records in a table of ingest requests as keyed messages."""
     requests, topic = options.requests_of(spark, args), options.topic_of(spark, args)
@@ -34,6 +32,20 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
         publish.publish_requests(requests, topic)
 
 
+@command(
+    "forward",
+    options.REQUESTS,
+    path("--progress", "where the stream keeps its checkpoint"),
+    options.STREAM,
+    _QUARANTINE,
+)
+def _forward(spark: SparkSession, args: Namespace) -> None:
+    """Publish ingest requests as their files appear in a folder, each file once."""
+    requests, topic = options.request_stream_of(spark, args), options.topic_of(spark, args)
+    progress, quarantine = Folder(spark, args.progress), Folder(spark, args.quarantine) if args.quarantine else None
+    start_publishing(requests, topic, progress, options.trigger_of(args), quarantine).awaitTermination()
+
+
 @command(
     "replay",
     path("--table", "a Parquet table of records"),

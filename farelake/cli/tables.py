@@ -9,7 +9,6 @@ from farelake.cli import options
 from farelake.cli.options import command, option, optional, path
 from farelake.plans import merge, promote
 from farelake.plans.pickup_days import FareSummary, TripsByPickupDay
-from farelake.schemas import REQUEST
 from farelake.sources.folders import Folder
 from farelake.streaming.delivery import DeliveryCheck
 from farelake.streaming.monitors import FeedHealth, ResendBursts
@@ -63,7 +62,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 )
 def _check_delivery(spark: SparkSession, args: Namespace) -> None:
     """Keep the deliveries table: whether each accepted record reached the topic in time."""
-    check, requests = DeliveryCheck(Folder(spark, args.folder)), spark.readStream.schema(REQUEST).parquet(args.requests)
+    check, requests = DeliveryCheck(Folder(spark, args.folder)), options.request_stream_of(spark, args)
     check.start(requests, options.topic_of(spark, args).stream(), options.trigger_of(args)).awaitTermination()
     if args.undelivered:
         check.write_undelivered(Folder(spark, args.undelivered))

@@ -72,11 +72,10 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 
 @command(
     "archive",
-    options.RAW,
-    path("--archive", "the archive layer"),
+    options.LAKE,
     option("--retention-days", "the days that stay (default: %(default)s)", type=int, default=archive.RETENTION_DAYS),
 )
 def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Copy expired raw days to an archive, check them, and name the folders that are safe to remove."""
-    raw, archived = RawLayer(Folder(spark, args.raw)), archive.raw_archive(Folder(spark, args.archive))
-    archive.archive_days(raw, archived, archive.expired_days(raw, args.retention_days))
+    """Copy expired raw days to the archive, check them, and name the folders that are safe to remove."""
+    lake = options.lake_of(spark, args)
+    archive.archive_days(lake.raw, lake.archive, archive.expired_days(lake.raw, args.retention_days))

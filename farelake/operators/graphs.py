@@ -10,9 +10,8 @@ from farelake.workspace import materialize, materialize_and_count
 # Stands for the score that nodes without outgoing edges hand to everyone. No real node may have this id.
 _POOL = -(2**63)
 
-# Up to this many nodes, about 16 MB of scores, an iteration broadcasts the scores.
-MAX_BROADCAST_NODES = 1_000_000
-
+# The scores of this many nodes are under Spark's default threshold for a broadcast.
+SMALL_GRAPH_NODES = 250_000
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -49,8 +48,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     Returns each ``node`` with its ``score``, ``weight_in`` and ``weight_out``. Scores start equal
     and sum to 1. A node without outgoing edges shares its score among all nodes.
 
-    While the scores are few enough to broadcast, the edges are never shuffled. Beyond that, every
-    iteration joins two stored tables, so that adaptive execution can split the edges of a hub.
+    A small graph runs several iterations in one plan, and Spark broadcasts its scores. In a larger
+    one every iteration joins two stored tables, so that adaptive execution can split a hub's edges.
     """
     edges = materialize(edges)
     nodes = materialize(_degrees(edges))
@@ -61,16 +60,15 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     uniform = F.when(F.col("node") == _POOL, dead_end_count * even_share).otherwise(even_share)
     scores = transitions.select(F.col("target").alias("node")).distinct().withColumn("score", uniform)
-    can_broadcast = node_count <= MAX_BROADCAST_NODES
+    iterations_per_plan = _ITERATIONS_PER_PLAN if node_count <= SMALL_GRAPH_NODES else 1
     for iteration in range(1, iterations + 1):
-        senders = scores.withColumnRenamed("node", "source")
-        sent = transitions.join(F.broadcast(senders) if can_broadcast else senders, "source")
+        sent = transitions.join(scores.withColumnRenamed("node", "source"), "source")
         scores = (
             sent.groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
             .select("node", (uniform * (1 - damping) + F.col("received") * damping).alias("score"))
         )
-        if not can_broadcast or iteration % _ITERATIONS_PER_PLAN == 0:
+        if iteration % iterations_per_plan == 0:
             scores = materialize(scores)
     return nodes.join(scores, "node").select("node", "score", "weight_in", "weight_out")
 

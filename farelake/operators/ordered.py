@@ -3,6 +3,7 @@
 A window puts a whole group in one task. These operators cut the sorted rows into chunks of about
 equal size instead, work within each chunk, and then mend the groups that cross a cut. A cut
 crosses at most one group, so the mending involves a few rows per chunk, whatever the data.
+Those rows are all that is broadcast.
 """
 
 from collections.abc import Sequence

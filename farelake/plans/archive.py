@@ -5,12 +5,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from farelake.errors import ArchiveMismatch
 from farelake.operators.distinct import checksum
-from farelake.schemas import record
-from farelake.sources.folders import Folder
 from farelake.sources.layers import ParquetLayer, days_of
 from farelake.sources.raw import RawLayer
 from farelake.workspace import materialize
@@ -18,11 +15,6 @@ from farelake.workspace import materialize
 RETENTION_DAYS = 7
 
 
-def raw_archive(folder: Folder) -> ParquetLayer:
-    """The archive layer: each payload, with the name of the raw file that it came from."""
-    return ParquetLayer(folder, record(value=StringType(), file=StringType()), compression="zstd")
-
-
 def expired_days(raw: RawLayer, retention_days: int = RETENTION_DAYS) -> list[str]:
     """The days before the ``retention_days`` calendar days that end with raw's latest day."""
     days = raw.days()
@@ -42,32 +34,32 @@ def archive_days(raw: RawLayer, archive: ParquetLayer, days: Sequence[str]) -> N
         return
     archive.recover()
     known = sorted(set(days).intersection(archive.days()))
-    archive.replace(_remaining_rows(raw, sorted(set(days).difference(known))))
+    archive.replace(_read_strictly(raw, sorted(set(days).difference(known))))
     if known:
         _merge_again(raw, archive, sorted(set(known).difference(_verified_days(raw, archive, known))))
 
     verified = _verified_days(raw, archive, days)
     raw.drop(verified)
-    differing = days_of(_remaining_rows(raw, sorted(set(days).difference(verified))))
+    differing = days_of(_read_strictly(raw, sorted(set(days).difference(verified))))
     if differing:
         raise ArchiveMismatch(f"the archive differs from raw on {', '.join(differing)}")
 
 
-def _remaining_rows(raw: RawLayer, days: Sequence[str]) -> DataFrame:
-    """A sink log still lists files that were archived earlier. A damaged line must not become a null."""
-    return raw.read_with_file_names(days, ignoreMissingFiles="true", mode="FAILFAST")
+def _read_strictly(raw: RawLayer, days: Sequence[str]) -> DataFrame:
+    """A damaged line must fail the job, or it would be archived as a null."""
+    return raw.read_with_file_names(days, mode="FAILFAST")
 
 
 def _merge_again(raw: RawLayer, archive: ParquetLayer, days: Sequence[str]) -> None:
     if days:
-        rows = _remaining_rows(raw, days)
+        rows = _read_strictly(raw, days)
         files = materialize(rows.select("date", "file").distinct())
         archive.rewrite(archive.read(days).join(files, ["date", "file"], "left_anti").unionByName(rows))
 
 
 def _verified_days(raw: RawLayer, archive: ParquetLayer, days: Sequence[str]) -> list[str]:
     """The days that have rows in raw, and of which every raw file is in the archive unchanged."""
-    originals = _file_digests(_remaining_rows(raw, days), "original")
+    originals = _file_digests(_read_strictly(raw, days), "original")
     copies = _file_digests(archive.read(days), "copy")
     intact = F.every(F.col("original").eqNullSafe(F.col("copy"))).alias("intact")
     return days_of(originals.join(copies, ["date", "file"], "left").groupBy("date").agg(intact).where("intact"))

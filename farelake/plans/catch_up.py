@@ -9,7 +9,8 @@ from farelake.operators.distinct import checksum
 from farelake.operators.payloads import decode
 from farelake.plans.promote import promote_days
 from farelake.plans.refine import refine_days
-from farelake.sources.layers import Layer, ParquetLayer, days_of, read_together
+from farelake.sources.layers import Layer, ParquetLayer, days_of
+from farelake.sources.raw import read_payloads
 from farelake.workspace import materialize
 
 
@@ -68,7 +69,7 @@ def catch_up_gold(
 
 def _compare_records(raws: Sequence[Layer], silver: ParquetLayer, days: Sequence[str]) -> DataFrame:
     """Per day: the rows ``held`` in silver, the distinct records ``wanted`` from raw, and those ``shared``."""
-    wanted = decode(read_together(raws, days), silver.schema).withColumn("_is_wanted", F.lit(True))
+    wanted = decode(read_payloads(raws, days), silver.schema).withColumn("_is_wanted", F.lit(True))
     held = silver.read(days).withColumn("_is_wanted", F.lit(False))
     in_raw, copies = F.col("_in_raw"), F.col("_copies")
     return (

@@ -26,6 +26,7 @@ TRIPS_PER_INCOMPLETE = 10
 def promote_day(silver: ParquetLayer, gold: ParquetLayer, run_date: str) -> None:
     """Replace the run date in gold. If silver lacks the day, raise and leave gold as it is."""
     silver.require(run_date)
+    silver.require_known_fields([run_date])
     promote_days(silver, gold, [run_date])
 
 

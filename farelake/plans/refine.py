@@ -22,7 +22,8 @@ from farelake.operators.payloads import (
 from farelake.operators.salvage import salvage
 from farelake.schemas import record
 from farelake.sources.folders import Folder
-from farelake.sources.layers import Layer, ParquetLayer, days_of, read_together
+from farelake.sources.layers import Layer, ParquetLayer, days_of
+from farelake.sources.raw import read_payloads
 from farelake.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -53,9 +54,9 @@ def refine_days(raws: Sequence[Layer], silver: ParquetLayer, days: Sequence[str]
     large_day_bytes = LARGE_DAY_BYTES_PER_CORE * silver.spark.sparkContext.defaultParallelism
     large = [day for day in days if sum(raw.day_folder(day).size() for raw in raws) > large_day_bytes]
 
-    health = Counter(_refine(read_together(raws, sorted(set(days) - set(large))), silver, gather=True))
+    health = Counter(_refine(read_payloads(raws, sorted(set(days) - set(large))), silver, gather=True))
     for day in large:
-        health.update(_refine(read_together(raws, [day]), silver, gather=False))
+        health.update(_refine(read_payloads(raws, [day]), silver, gather=False))
     if health["payloads"]:
         log.info("refined %d day(s) into %s: %s", len(days), silver.folder.path, dict(health))
     return dict(health)

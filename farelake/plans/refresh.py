@@ -42,7 +42,7 @@ def try_refresh_day(lake: Lake, run_date: str, should_stop: Callable[[], bool] =
 
 
 def backfill(lake: Lake, first: str | None = None, last: str | None = None) -> list[str]:
-    """Rebuild silver and gold from both raw layouts for a range of days, by default for all.
+    """Rebuild silver and gold from all raw layers for a range of days, by default for all.
 
     All days go through one job per layer. Days that raw lacks are skipped. Returns the days rebuilt.
     """

@@ -37,8 +37,9 @@ def compact(
     scattered = before.where(F.col("files") > needed).select(layer.partition, needed.alias("_files"))
     days = days_of(scattered, layer.partition)
     if days:
+        layer.require_known_fields(days)
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        rows = layer.read_for_rewrite(days).withColumn("_place", place)
+        rows = layer.read(days).withColumn("_place", place)
         sized = rows.join(F.broadcast(scattered), layer.partition)  # One row per day.
         layer.rewrite(sized.repartition(layer.partition, F.pmod("_place", "_files")), gather=False)
     return before
@@ -70,6 +71,7 @@ def purge(layer: ParquetLayer, keys: DataFrame) -> DataFrame:
     affected = report.where(F.col("removed") > 0).collect()  # One row per day.
     thinned = [day for day, rows_before, removed in affected if removed < rows_before]
     if thinned:
-        layer.rewrite(layer.read_for_rewrite(thinned).join(doomed, "key", "left_anti"), gather=not can_broadcast)
+        layer.require_known_fields(thinned)
+        layer.rewrite(layer.read(thinned).join(doomed, "key", "left_anti"), gather=not can_broadcast)
     layer.drop([day for day, rows_before, removed in affected if removed == rows_before])
     return report

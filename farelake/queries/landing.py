@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators import payloads
+from farelake.sources.folders import checkpoint_of
 from farelake.sources.raw import RawLayer
 from farelake.sources.snapshot import Snapshot
 from farelake.sources.topics import FolderTopic, open_topic
 from farelake.streaming.landing import read_traced, start_landing, start_takeover, start_traced_landing
-from farelake.streaming.running import UNTIL_DRAINED, checkpoint_of, every, start, stop_when_idle
+from farelake.streaming.running import UNTIL_DRAINED, every, start, stop_when_idle
 from farelake.workspace import materialize, new_workspace
 
 

@@ -58,13 +58,12 @@ def purge_withdrawn_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 def archive_old_raw_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive the raw days that are past retention. Returns each day's tier and what it holds there."""
     lake = restored_lake(spark, sf_dir, "raw")
-    archived = archive.raw_archive(lake.root / "archive")
-    archive.archive_days(lake.raw, archived, archive.expired_days(lake.raw))
+    archive.archive_days(lake.raw, lake.archive, archive.expired_days(lake.raw))
 
     tiers = (
         lake.raw.read()
         .select("date", F.lit("raw").alias("tier"), "value")
-        .union(archived.read().select("date", F.lit("archive"), "value"))
+        .union(lake.archive.read().select("date", F.lit("archive"), "value"))
     )
     return tiers.groupBy("date", "tier").agg(
         F.count("*").alias("row_count"),

@@ -9,6 +9,8 @@ from farelake.plans import publish
 from farelake.schemas import TRIP_FIELDS
 from farelake.sources.snapshot import Snapshot
 from farelake.sources.topics import FolderTopic, open_topic
+from farelake.streaming.publishing import start_publishing
+from farelake.streaming.running import UNTIL_DRAINED
 from farelake.workspace import new_workspace
 
 
@@ -50,6 +52,14 @@ def publish_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topic.read().select("batch_id", "pos", "topic", "key", "value")
 
 
+def stream_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish the requests as a stream, as an always-on endpoint would, and list the messages' keys."""
+    workspace = new_workspace(spark)
+    posted, topic = Snapshot(spark, sf_dir).requests.stream(spread=True), FolderTopic(workspace / "topic")
+    start_publishing(posted, topic, workspace / "progress", UNTIL_DRAINED).awaitTermination()
+    return topic.read().select("batch_id", "pos", "key")
+
+
 def kafka_sink(spark: SparkSession, sf_dir: str, broker: str | None = None) -> DataFrame:
     """Deliver the requests' records to a ``broker``, such as kafka://host:9092, and read its topic back.
 

@@ -109,3 +109,8 @@ class Folder:
     @cached_property
     def _file_system(self) -> JavaObject:
         return self._location.getFileSystem(self._settings)
+
+
+def checkpoint_of(output: Folder) -> Folder:
+    """A stream's checkpoint lies inside its output, so the two cannot be mixed up or outlive each other."""
+    return output / "_checkpoint"

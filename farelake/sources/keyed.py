@@ -1,7 +1,5 @@
 """A table with one current row per key, for upserts on plain Parquet."""
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,8 +10,9 @@ from farelake.sources.folders import Folder
 from farelake.sources.parquet import parquet_writer
 from farelake.sources.staging import finish_stopped_rewrites, rewrite_via_staging
 
-# A marker among the files, followed by their bytes as the last compaction left them.
-_COMPACTED = "_COMPACTED_TO_"
+# A table is compacted once it has this many files, and has grown by this factor since it was last compact.
+COMPACT_AT_FILES = 100
+COMPACT_AT_GROWTH = 2
 
 
 class KeyedTable:
@@ -22,8 +21,9 @@ class KeyedTable:
     Rows compare by the schema's other fields in order, with null lowest and NaN highest. So the
     outcome does not depend on the order of writes, and writing a row again changes nothing.
 
-    An upsert appends, so that it costs as much as its own rows and not as much as the table.
-    ``read`` picks the current rows, and ``compact`` drops the superseded ones from the files.
+    An upsert appends, so that it costs as much as its own rows and not as much as the table, and
+    ``read`` picks the current rows. Superseded rows are dropped whenever the table has doubled,
+    which keeps the cost of doing so in proportion to the upserts too.
     """
 
     def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]) -> None:
@@ -32,6 +32,7 @@ class KeyedTable:
         self.key = list(key)
         self.ranking = [name for name in schema.fieldNames() if name not in key]
         self._versions = folder / "versions"
+        self._compact_size = self._versions / "_compact_size"
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -54,20 +55,18 @@ class KeyedTable:
         """Like ``upsert``, without its shuffle, for rows that are already one per key."""
         self.recover()
         parquet_writer(winners.select(*self.schema.fieldNames())).save(self._versions.path, mode="append")
+        if not self._compact_size.names():
+            self._note_compact_size()
+        elif self._is_bloated():
+            self.compact()
 
     def compact(self) -> None:
         """Keep only the current rows in the files."""
         self.recover()
         rewrite_via_staging(self.folder, lambda staged: parquet_writer(self.read()).save(staged.path), self._copy_from)
 
-    def compact_if_doubled(self) -> None:
-        """Compact once the files have doubled since last time, so that the cost per upserted row stays constant."""
-        sizes = [int(name.removeprefix(_COMPACTED)) for name in self._versions.names() if name.startswith(_COMPACTED)]
-        if self._versions.size() >= 2 * max(sizes, default=0):
-            self.compact()
-
     def recover(self) -> None:
-        """Finish any compaction that an earlier run left half done."""
+        """Finish any compaction that an earlier run left half done. Call this before reading in order to write."""
         finish_stopped_rewrites(self.folder, self._copy_from)
 
     def _load(self, folder: Folder) -> DataFrame:
@@ -76,4 +75,12 @@ class KeyedTable:
 
     def _copy_from(self, staged: Folder) -> None:
         parquet_writer(self._load(staged)).save(self._versions.path, mode="overwrite")
-        (self._versions / f"{_COMPACTED}{self._versions.size()}").touch()
+        self._note_compact_size()
+
+    def _note_compact_size(self) -> None:
+        """The note is an empty file that is named by the size. It goes with the files that it describes."""
+        (self._compact_size / str(self._versions.size())).touch()
+
+    def _is_bloated(self) -> bool:
+        limit = COMPACT_AT_GROWTH * max(map(int, self._compact_size.names()))
+        return self._versions.file_count() >= COMPACT_AT_FILES and self._versions.size() >= limit

@@ -5,19 +5,20 @@ from pyspark.sql.types import StructType
 from farelake.schemas import TRIP
 from farelake.sources.folders import Folder
 from farelake.sources.layers import Layer, ParquetLayer
-from farelake.sources.raw import FlatRawLayer, RawLayer
+from farelake.sources.raw import FlatRawLayer, RawLayer, raw_archive
 
 
 class Lake:
-    """``raw``, ``silver`` and ``gold``, plus ``raw_flat`` for senders who deliver files."""
+    """``raw``, ``silver`` and ``gold``, plus ``raw_flat`` for senders who deliver files, and raw's ``archive``."""
 
     def __init__(self, root: Folder, schema: StructType = TRIP) -> None:
         self.root = root
         self.raw = RawLayer(root / "raw")
         self.flat = FlatRawLayer(root / "raw_flat")
+        self.archive = raw_archive(root / "archive")
         self.silver = ParquetLayer(root / "silver", schema)
         self.gold = ParquetLayer(root / "gold", schema)
 
     def raw_layers(self) -> list[Layer]:
-        """The layouts that are in use. A day of silver holds the records of all of them."""
-        return [self.raw, self.flat] if self.flat.folder.exists() else [self.raw]
+        """The layers of payloads that are in use. A day of silver holds the records of all of them."""
+        return [self.raw, *(layer for layer in (self.flat, self.archive) if layer.folder.exists())]

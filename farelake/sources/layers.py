@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
@@ -109,11 +108,6 @@ class Layer(ABC):
         return rows.hint("rebalance", self.partition) if gather else rows
 
 
-def read_together(layers: Sequence[Layer], days: Sequence[str]) -> DataFrame:
-    """The rows that several layers of one schema hold for the given days."""
-    return reduce(DataFrame.unionByName, (layer.read(days) for layer in layers))
-
-
 class ParquetLayer(Layer):
     """Typed records as Parquet: silver, gold, quarantines and archives.
 
@@ -166,13 +160,12 @@ class ParquetLayer(Layer):
             self.folder, lambda staged: self._save(rows, staged, "errorifexists", gather), self._copy_from
         )
 
-    def read_for_rewrite(self, days: Sequence[str]) -> DataFrame:
-        """Like ``read``, but refuses days with fields beyond the schema, which a ``rewrite`` would lose."""
+    def require_known_fields(self, days: Sequence[str]) -> None:
+        """Raise if some of the days' files have fields beyond the schema, which copying their rows would lose."""
         stored = self._load(self.spark.read.format("parquet").option("mergeSchema", True), self.folder, days)
         unknown = sorted(set(stored.columns).difference(self.dated_schema.names))
         if unknown:
             raise LakeError(f"{self.folder.path} has fields that its schema lacks: {', '.join(unknown)}")
-        return self.read(days)
 
     def recover(self) -> None:
         """Finish any ``rewrite`` that an earlier run left half done."""

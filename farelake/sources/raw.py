@@ -1,13 +1,14 @@
 """Raw layers: the unparsed text of each record, by day of arrival.
 
-Both layouts read as ``(value, date)``, so the jobs that refine them need not know which they have.
+Both layouts and the archive give ``value`` and ``date``, so the jobs that refine them need not know which they have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
@@ -15,8 +16,8 @@ from pyspark.sql.types import StringType
 from farelake.functions.text import is_blank
 from farelake.operators.frames import small_frame
 from farelake.schemas import record
-from farelake.sources.folders import Folder
-from farelake.sources.layers import Layer
+from farelake.sources.folders import Folder, checkpoint_of
+from farelake.sources.layers import Layer, ParquetLayer
 
 # The folder in which Spark's streaming file sink logs the files that it has committed.
 SINK_LOG = "_spark_metadata"
@@ -35,6 +36,7 @@ class RawLayer(Layer):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder, _TEXT)
         self._appended = folder / "_appended"
+        self._dropped = folder / "_dropped"
 
     def read(self, days: Sequence[str] | None = None, committed_only: bool = True) -> DataFrame:
         """With ``committed_only`` off, every file is read. Sink logs hold absolute paths, so that is
@@ -47,13 +49,11 @@ class RawLayer(Layer):
     ) -> DataFrame:
         """``value``, ``date`` and the name of the ``file`` that holds the row."""
 
-        def reader():
+        def reader() -> DataFrameReader:
             return self._reader("json").options(**options)
 
         if committed_only and self.is_stream_sink():
-            # The log goes on listing days that have been archived, so name the days that are left.
-            wanted = [day for day in self._days_in(self.folder) if days is None or day in days]
-            landed = reader().load(self.folder.path).where(F.col("date").isin(wanted))
+            landed = self._load_committed(reader(), days)
         else:
             landed = self._load(reader(), self.folder, days)
 
@@ -72,7 +72,7 @@ class RawLayer(Layer):
 
     def append(self, payloads: DataFrame, gather: bool = True) -> None:
         """Add ``(value, date)`` rows from a batch job."""
-        target = self._appended if self.is_stream_sink() else self.folder
+        target = self._appended if self.is_stream_sink() or checkpoint_of(self.folder).exists() else self.folder
         self._arranged(payloads, gather).write.partitionBy("date").json(target.path, "append", ignoreNullFields=False)
 
     def stream_writer(self, payloads: DataFrame) -> DataStreamWriter:
@@ -84,9 +84,22 @@ class RawLayer(Layer):
         return (self.folder / SINK_LOG).exists()
 
     def drop(self, days: Sequence[str]) -> None:
+        if self.is_stream_sink():
+            for day in days:
+                (self._dropped / self._folder_name(day)).touch()
         folders = [root / self._folder_name(day) for day in days for root in (self.folder, self._appended)]
         self.folder.remove([folder for folder in folders if folder.exists()])
 
+    def _load_committed(self, reader: DataFrameReader, days: Sequence[str] | None) -> DataFrame:
+        """The sink log goes on listing the files of dropped days, so only days with a folder are read.
+
+        A late message can bring a dropped day's folder back. Only then may listed files be missing.
+        """
+        wanted = [day for day in self._days_in(self.folder) if days is None or day in days]
+        if set(wanted).intersection(self._days_in(self._dropped)):
+            reader = reader.option("ignoreMissingFiles", True)
+        return reader.load(self.folder.path).where(F.col("date").isin(wanted))
+
     def _all_days(self) -> list[str]:
         return sorted({*self._days_in(self.folder), *self._days_in(self._appended)})
 
@@ -106,3 +119,13 @@ class FlatRawLayer(Layer):
     def append(self, lines: DataFrame, gather: bool = True) -> None:
         """Add ``(value, date)`` rows, each value unchanged as one line."""
         self._arranged(lines, gather).write.partitionBy("date").mode("append").text(self.folder.path)
+
+
+def raw_archive(folder: Folder) -> ParquetLayer:
+    """The archive layer: each payload, with the name of the raw ``file`` that it came from."""
+    return ParquetLayer(folder, record(_TEXT, file=StringType()), compression="zstd")
+
+
+def read_payloads(raws: Sequence[Layer], days: Sequence[str]) -> DataFrame:
+    """The ``value`` and ``date`` of all rows that several raw layers hold for the given days."""
+    return reduce(DataFrame.union, (raw.read(days).select("value", "date") for raw in raws))

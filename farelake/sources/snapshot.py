@@ -21,6 +21,9 @@ from farelake.workspace import new_workspace
 # Under this size, spreading a file over the cores takes longer than one core needs for all of it.
 _MIN_SPREAD_BYTES = 2**19
 
+# By default, Spark gives no task less of a file than this.
+_MIN_SPLIT_BYTES = 4 * 2**20
+
 _REPLAY_FILE_BYTES = 64 * 2**20
 
 
@@ -28,8 +31,8 @@ class SnapshotTable:
     """One table of a snapshot: a Parquet file or a folder of them.
 
     Only one task can read a row group, however many cores are idle. So ask to ``spread`` the rows
-    before costly work on each, such as parsing JSON. That shuffles a single file with too few row
-    groups, and leaves any larger table alone.
+    before costly work on each, such as parsing JSON. That shuffles a table which would leave half
+    of the cores idle, and leaves any larger one alone.
     """
 
     def __init__(self, snapshot: Folder, name: str, schema: StructType) -> None:
@@ -50,12 +53,14 @@ class SnapshotTable:
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         """Give each core one run of consecutive rows, so that the rows of a day stay together."""
-        if self.stored.names() or self.stored.size() < _MIN_SPREAD_BYTES:
+        cores, size = _cores(self.spark), self.stored.size()
+        files = [self.stored / name for name in self.stored.visible_names()] or [self.stored]
+        if size < _MIN_SPREAD_BYTES or 2 * len(files) > cores or any(file.names() for file in files):
             return rows
-        cores, row_groups = _cores(self.spark), self.stored.row_group_sizes()
-        if 2 * len(row_groups) >= cores:
+        row_groups = [file.row_group_sizes() for file in files]
+        if 2 * min(sum(map(len, row_groups)), math.ceil(size / _MIN_SPLIT_BYTES)) > cores:
             return rows
-        run = F.col("_metadata.row_index") * cores / sum(row_groups)
+        run = F.col("_metadata.row_index") * cores / max(map(sum, row_groups))
         return rows.repartitionById(cores, run.cast("int"))
 
 

@@ -12,9 +12,9 @@ from farelake.errors import CheckpointMismatch
 from farelake.operators.offsets import pending_messages
 from farelake.operators.payloads import payload_text, stamp_arrival_date
 from farelake.schemas import record
-from farelake.sources.folders import Folder
+from farelake.sources.folders import Folder, checkpoint_of
 from farelake.sources.raw import SINK_LOG, RawLayer
-from farelake.streaming.running import EVERY_TEN_SECONDS, UNTIL_DRAINED, Trigger, checkpoint_of, start, start_batches
+from farelake.streaming.running import EVERY_TEN_SECONDS, UNTIL_DRAINED, Trigger, start, start_batches
 
 TRACED_PAYLOAD = record(
     partition_id=LongType(), msg_offset=LongType(), value=StringType(), date=StringType(), micro_batch=LongType()

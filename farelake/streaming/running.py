@@ -1,7 +1,4 @@
-"""Triggers, and the ways in which a stream's output is stored.
-
-A stream's checkpoint lies inside its output folder, so the two cannot be mixed up or outlive each other.
-"""
+"""Triggers, and the ways in which a stream's output is stored."""
 
 from collections.abc import Callable, Mapping
 
@@ -9,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.session import defaulting_to
-from farelake.sources.folders import Folder
+from farelake.sources.folders import Folder, checkpoint_of
 from farelake.sources.keyed import KeyedTable
 
 Trigger = Mapping[str, str | bool]
@@ -17,9 +14,6 @@ Trigger = Mapping[str, str | bool]
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
-# How often a stream looks whether its table needs compacting.
-BATCHES_PER_COMPACTION = 100
-
 # No late record may be dropped, so there is no watermark to expire state by. These settings keep
 # the state on the executors' disks instead of their heaps, and checkpoint only its changes.
 _STATE_ON_DISK = {
@@ -34,10 +28,6 @@ def every(interval: str) -> Trigger:
     return {"processingTime": interval}
 
 
-def checkpoint_of(output: Folder) -> Folder:
-    return output / "_checkpoint"
-
-
 def start(writer: DataStreamWriter, checkpoint: Folder, trigger: Trigger) -> StreamingQuery:
     return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
 
@@ -65,7 +55,7 @@ def start_batches(
 def start_upserting(
     rows: DataFrame, table: KeyedTable, trigger: Trigger, reduce: Callable[[DataFrame, int], DataFrame] | None = None
 ) -> StreamingQuery:
-    """Upsert a stream into a table, and compact the table now and then.
+    """Upsert a stream into a table.
 
     A streaming aggregation yields one changed row per key. For any other stream, ``reduce`` must
     turn a micro-batch and its number into such rows.
@@ -73,8 +63,6 @@ def start_upserting(
 
     def upsert(batch: DataFrame, number: int) -> None:
         table.put(reduce(batch, number) if reduce else batch)
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            table.compact_if_doubled()
 
     with defaulting_to(rows.sparkSession, _STATE_ON_DISK):
         return start_batches(rows, upsert, table.folder, trigger)

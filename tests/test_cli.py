@@ -10,7 +10,7 @@ from farelake.sources.lake import Lake
 from farelake.sources.snapshot import Snapshot
 from farelake.sources.topics import open_topic
 from farelake.streaming.tables import LatestMessages
-from tests.builders import MONDAY, TUESDAY, payloads, trip_json
+from tests.builders import MONDAY, TUESDAY, payloads, requests, trip_json
 from tests.comparing import assert_same_rows, bag, run_sql
 
 
@@ -53,6 +53,16 @@ def test_from_requests_to_gold_stage_by_stage(farelake, folder, odd_dir):
     assert_same_rows(Lake(folder).gold.read().toArrow(), run_sql(load_sql("ingested_trips"), odd_dir))
 
 
+def test_forwarding_publishes_only_the_requests_that_are_new(spark, farelake, folder):
+    forward = "forward --requests {lake}/requests --broker {lake}/broker --progress {lake}/progress --drain"
+    for body in ('[{"key": "first"}]', '[7, {"key": "second"}]'):
+        requests(spark, body).write.parquet((folder / "requests").path, mode="append")
+        assert farelake(f"{forward} --quarantine {{lake}}/quarantine") == 0
+
+    assert bag(open_topic(spark, (folder / "broker").path).read().select("key")) == bag([("first",), ("second",)])
+    assert spark.read.parquet((folder / "quarantine").path).count() == 1
+
+
 def test_a_table_of_another_schema_is_replayed_and_followed(spark, farelake, folder):
     spark.sql("SELECT 7L AS id, 'seven' AS name").write.parquet((folder / "table").path)
     replay = "replay --table {lake}/table --rejects {lake}/rejects --broker {lake}/broker --key-field id"
@@ -71,7 +81,7 @@ def test_upkeep_commands(spark, farelake, folder, caplog):
     assert farelake("append-new --raw {lake}/raw --silver {lake}/silver") == 0
     assert farelake("compact --layer {lake}/silver") == 0
     assert farelake("purge --layer {lake}/silver --messages {snapshot}/topic_messages.parquet") == 0
-    assert farelake("archive --raw {lake}/raw --archive {lake}/archive --retention-days 1") == cli.EXIT_REMOVAL_NEEDED
+    assert farelake("archive --lake {lake} --retention-days 1") == cli.EXIT_REMOVAL_NEEDED
 
     assert lake.raw.day_folder(MONDAY).path in caplog.text
     assert lake.raw.days() == lake.silver.days() == lake.gold.days() == [MONDAY, TUESDAY]

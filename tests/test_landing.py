@@ -128,6 +128,12 @@ def test_a_repeated_traced_micro_batch_doubles_nothing(topic, raw):
     assert bag(raw.read()) == bag(LANDED)
 
 
+def test_batch_rows_are_visible_beside_a_traced_landing(spark, topic, raw):
+    start_traced_landing(topic.stream(), raw, "msg_time").awaitTermination()
+    raw.append(payloads(spark, "repaired"))
+    assert bag(raw.read()) == bag([*LANDED, ("repaired", MONDAY)])
+
+
 def test_a_backlog_is_worked_off_in_offset_order_and_limited_batches(spark, snapshot_dir):
     landed = sorted(rows_of(landing.land_raw_rate_limited(spark, snapshot_dir)), key=lambda row: row[:2])
     sent = run_sql(load_sql("shared/messages"), snapshot_dir).select(["partition_id", "msg_offset", "value", "date"])

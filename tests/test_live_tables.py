@@ -4,9 +4,9 @@ import pytest
 
 from farelake.analytics.tariffs import FareLine, usual_route_fares
 from farelake.schemas import REQUEST
+from farelake.sources import keyed
 from farelake.sources.layers import ParquetLayer
 from farelake.sources.topics import FolderTopic
-from farelake.streaming import running
 from farelake.streaming.delivery import DeliveryCheck
 from farelake.streaming.monitors import FeedHealth, ResendBursts
 from farelake.streaming.running import UNTIL_DRAINED
@@ -34,6 +34,12 @@ def output(folder):
     return folder / "output"
 
 
+@pytest.fixture
+def always_compact(monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_AT_FILES", 0)
+    monkeypatch.setattr(keyed, "COMPACT_AT_GROWTH", 0)
+
+
 @pytest.fixture
 def run(spark, folder, output):
     """Deliver each list of messages to its own run of a job, and then repeat the last micro-batch."""
@@ -62,8 +68,7 @@ def test_refining_removes_repeats_within_a_day_across_runs(run, output):
     assert bag(silver.read()) == bag(expected)
 
 
-def test_only_a_newer_message_brings_a_withdrawn_key_back(run, output, monkeypatch):
-    monkeypatch.setattr(running, "BATCHES_PER_COMPACTION", 1)
+def test_only_a_newer_message_brings_a_withdrawn_key_back(run, output, always_compact):
     latest = LatestMessages(output)
     run(
         latest.start,
@@ -85,8 +90,7 @@ def test_hourly_fares_count_resent_trips_once_and_late_trips_too(spark, run, out
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
 
 
-def test_hourly_fares_are_not_added_twice_when_a_micro_batch_repeats_after_compaction(run, output, monkeypatch):
-    monkeypatch.setattr(running, "BATCHES_PER_COMPACTION", 1)
+def test_hourly_fares_are_not_added_twice_when_a_micro_batch_repeats_after_compaction(run, output, always_compact):
     hourly = HourlyFares(output)
     run(hourly.start, [message(0, trip_json())] * 30, [message(1, trip_json()), message(2, trip_json("b"))])
     assert bag(hourly.read()) == bag([(at(), 2, 2, 17.0)])

@@ -87,7 +87,7 @@ def test_page_rank(spark, weights):
 
 
 def test_page_rank_of_a_graph_too_large_to_broadcast(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(graphs, "MAX_BROADCAST_NODES", 10)
+    monkeypatch.setattr(graphs, "SMALL_GRAPH_NODES", 10)
     pairs = [(0, spoke) for spoke in range(1, 40)] + [(1, 0), (2, 3)]
     edges = small_frame(spark, [(*ends, 1) for ends in pairs], "source long, target long, weight long")
     ranked = page_rank(edges, iterations=3).select("node", "score")

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from farelake.analytics.quality import schema_drift
 from farelake.operators.distinct import distinct_per_day, record_digest
 from farelake.operators.payloads import STATUS, decode, decode_with_status, payload_text, stamp_arrival_date
 from farelake.operators.requests import encode_records
@@ -96,6 +97,12 @@ def test_a_filter_on_decoded_fields_does_not_parse_again(spark):
     assert filters and not any("from_json" in line for line in filters)
 
 
+def test_numbers_that_no_double_can_hold_are_still_numbers(spark):
+    drift = schema_drift(payloads(spark, '{"a": 1e999, "b": "Infinity"}', '{"a": -Infinity, "b": "NaN", "c": null}'))
+    expected = [("a", "number", 2), ("b", "string", 2), ("c", "null", 1)]
+    assert bag(drift.select("member", "json_type", "payloads")) == bag(expected)
+
+
 def test_invalid_bytes_read_as_python_reads_them(spark):
     values = [b"caf\xe9", b"\xf0\x9f\x9a", b"\xed\xa0\x80", b"\xc0\xaf!", b"", "\U0001f695\n".encode()]
     texts = payload_text(messages(spark, message(0, None), *(message(1, value) for value in values)))

@@ -11,6 +11,7 @@ STATEMENTS = {
     publishing.require_key: "bad_elements",
     publishing.message_key: "message_keys",
     publishing.ingest_report: "request_outcomes",
+    publishing.stream_publish: "message_keys",
     publishing.publish_with_quarantine: "element_outcomes",
     publishing.publish_trip_table: "replayed_trips",
     landing.payload_text: "message_texts",

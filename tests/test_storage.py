@@ -14,6 +14,7 @@ from farelake.errors import LakeError, RemovalNeeded
 from farelake.operators.frames import small_frame
 from farelake.schemas import record
 from farelake.session import defaulting_to
+from farelake.sources import keyed
 from farelake.sources.keyed import KeyedTable
 from farelake.sources.layers import ParquetLayer
 from farelake.workspace import shared_path
@@ -114,18 +115,15 @@ def test_the_greatest_row_of_a_key_is_current_in_any_order(prices):
     assert bag(prices.versions()) == current
 
 
-def test_a_keyed_table_is_compacted_again_only_once_it_has_doubled(prices):
+def test_a_keyed_table_compacts_itself_once_it_has_doubled(prices, monkeypatch):
+    monkeypatch.setattr(keyed, "COMPACT_AT_FILES", 2)
     many = [(f"key {number}", 1, number / 7) for number in range(2000)]
-    offer(prices, *many)
-    prices.compact_if_doubled()
+    for _ in range(2):
+        offer(prices, *many)
+        assert prices.versions().count() == 2000
 
-    offer(prices, ("key 0", 2, 1.0))
-    prices.compact_if_doubled()
-    assert prices.versions().count() == 2001
-
-    offer(prices, *many)
-    prices.compact_if_doubled()
-    assert prices.versions().count() == 2000
+        offer(prices, ("key 0", 2, 1.0))
+        assert prices.versions().count() == 2001
 
 
 def test_a_keyed_table_survives_a_crash_while_it_is_compacted(prices, monkeypatch):

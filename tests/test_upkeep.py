@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from farelake.errors import ArchiveMismatch, LakeError, RemovalNeeded
-from farelake.plans import archive, merge, repair, upkeep
+from farelake.plans import archive, merge, promote, refresh, repair, upkeep
 from farelake.plans.pickup_days import FareSummary, TripsByPickupDay
 from farelake.schemas import SAVED_OFFSET, TRIP_WITH_PAYMENT
+from farelake.sources.lake import Lake
 from farelake.sources.layers import ParquetLayer
-from farelake.sources.raw import RawLayer
+from farelake.sources.raw import RawLayer, raw_archive
 from farelake.sources.topics import FolderTopic
 from farelake.streaming.landing import start_landing
 from farelake.streaming.running import UNTIL_DRAINED
@@ -28,6 +29,7 @@ from tests.builders import (
     messages,
     payloads,
     trip,
+    trip_json,
     trip_row,
     trips,
 )
@@ -46,7 +48,7 @@ def raw(scratch):
 
 @pytest.fixture
 def archived(scratch):
-    return archive.raw_archive(scratch / "archive")
+    return raw_archive(scratch / "archive")
 
 
 def changed_days(before: set[Path], after: set[Path]) -> set[str]:
@@ -152,12 +154,14 @@ def test_compaction_loses_nothing_when_it_stops_after_the_old_files_are_gone(spa
     assert bag(silver.read([MONDAY])) == bag([trip_row("newer")])
 
 
-def test_a_rewrite_refuses_to_lose_fields_that_it_does_not_know(spark, silver):
+def test_copying_refuses_to_lose_fields_that_it_does_not_know(spark, scratch, silver):
     tipped = frame(spark, [trip(tip_amount=1.0)], ParquetLayer(silver.folder, TRIP_WITH_PAYMENT).dated_schema)
     ParquetLayer(silver.folder, TRIP_WITH_PAYMENT).append(tipped)
     silver.append(trips(spark, trip()))
     with pytest.raises(LakeError, match="tip_amount"):
         upkeep.compact(silver)
+    with pytest.raises(LakeError, match="tip_amount"):
+        promote.promote_day(silver, ParquetLayer(scratch / "gold"), MONDAY)
 
 
 @pytest.mark.parametrize("limit", [upkeep.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
@@ -199,6 +203,24 @@ def test_a_streamed_layer_stays_readable_and_late_payloads_join_the_archive(spar
     assert bag(raw.read().select("value")) == bag([("recent",)])
 
 
+def test_an_archived_day_is_refreshed_whole_when_a_late_message_reaches_it(spark, scratch):
+    lake = Lake(scratch)
+    land(spark, scratch, lake.raw, message(0, trip_json("archived")))
+    archive.archive_days(lake.raw, lake.archive, [MONDAY])
+    land(spark, scratch, lake.raw, message(1, trip_json("late")))
+
+    refresh.refresh_day(lake, MONDAY)
+
+    assert bag(lake.gold.read()) == bag([trip_row("archived"), trip_row("late")])
+
+
+def test_a_committed_file_that_has_vanished_is_an_error(spark, scratch, raw, archived):
+    land(spark, scratch, raw, message(0, "x"))
+    data_files(raw.folder).pop().unlink()
+    with pytest.raises(Py4JJavaError):
+        archive.archive_days(raw, archived, [MONDAY])
+
+
 def test_without_the_right_to_delete_archiving_names_the_checked_folders(spark, folder, archived):
     raw = RawLayer(folder / "raw")
     raw.append(payloads(spark, "x"))
