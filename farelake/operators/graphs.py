@@ -5,15 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.workspace import materialize, materialize_and_count
+from farelake.workspace import materialize, scratch_space
 
 # Stands for the score that nodes without outgoing edges hand to everyone. No real node may have this id.
 _POOL = -(2**63)
 
-# The scores of this many nodes are under Spark's default threshold for a broadcast.
-SMALL_GRAPH_NODES = 250_000
-_ITERATIONS_PER_PLAN = 5
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge ``(a, b)`` joins to another with its ``component``.
@@ -23,23 +19,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges move with their ends. The graph shrinks by a constant factor each time, so chains of any
     length take a logarithmic number of steps, and components drop out as they are finished.
     """
-    moves = []
-    remaining = materialize(_simplified(edges))
-    for step in count():
-        moves.append(_moves(remaining, step))
-        for end in ("a", "b"):
-            moved = remaining.join(moves[-1].withColumnRenamed("node", end), end)
-            remaining = moved.withColumn(end, F.col("component")).drop("component")
-        remaining, edge_count = materialize_and_count(_simplified(remaining))
-        if edge_count == 0:
-            break
-
-    labels = moves.pop()
-    for earlier in reversed(moves):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
-        joined = earlier.join(later, "component", "left")
-        labels = joined.select("node", F.coalesce("_final", "component").alias("component"))
-    return labels
+    with scratch_space(edges.sparkSession) as scratch:
+        moves = []
+        remaining = scratch.store(_simplified(edges))
+        for step in count():
+            moves.append(scratch.store(_moves(remaining, step)))
+            for end in ("a", "b"):
+                moved = remaining.join(moves[-1].withColumnRenamed("node", end), end)
+                remaining = moved.withColumn(end, F.col("component")).drop("component")
+            remaining, edge_count = scratch.store_and_count(_simplified(remaining))
+            if edge_count == 0:
+                break
+
+        labels = moves.pop()
+        for earlier in reversed(moves):
+            later = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
+            joined = earlier.join(later, "component", "left")
+            labels = joined.select("node", F.coalesce("_final", "component").alias("component"))
+        return materialize(labels)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -48,29 +45,26 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     Returns each ``node`` with its ``score``, ``weight_in`` and ``weight_out``. Scores start equal
     and sum to 1. A node without outgoing edges shares its score among all nodes.
 
-    A small graph runs several iterations in one plan, and Spark broadcasts its scores. In a larger
-    one every iteration joins two stored tables, so that adaptive execution can split a hub's edges.
+    Every iteration joins two stored tables, so that adaptive execution can split a hub's edges.
     """
-    edges = materialize(edges)
-    nodes = materialize(_degrees(edges))
-    is_dead_end = F.col("weight_out") == 0
-    node_count, dead_end_count = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
-    even_share = 1 / max(node_count, 1)
-    transitions = materialize(_transitions(edges, nodes, even_share))
-
-    uniform = F.when(F.col("node") == _POOL, dead_end_count * even_share).otherwise(even_share)
-    scores = transitions.select(F.col("target").alias("node")).distinct().withColumn("score", uniform)
-    iterations_per_plan = _ITERATIONS_PER_PLAN if node_count <= SMALL_GRAPH_NODES else 1
-    for iteration in range(1, iterations + 1):
-        sent = transitions.join(scores.withColumnRenamed("node", "source"), "source")
-        scores = (
-            sent.groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-            .select("node", (uniform * (1 - damping) + F.col("received") * damping).alias("score"))
-        )
-        if iteration % iterations_per_plan == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "node").select("node", "score", "weight_in", "weight_out")
+    with scratch_space(edges.sparkSession) as scratch:
+        edges = scratch.store(edges)
+        nodes = scratch.store(_degrees(edges))
+        is_dead_end = F.col("weight_out") == 0
+        node_count, dead_end_count = nodes.agg(F.count("*"), F.count_if(is_dead_end)).first()
+        even_share = 1 / max(node_count, 1)
+        transitions = scratch.store(_transitions(edges, nodes, even_share))
+
+        uniform = F.when(F.col("node") == _POOL, dead_end_count * even_share).otherwise(even_share)
+        scores = transitions.select(F.col("target").alias("node")).distinct().withColumn("score", uniform)
+        for _ in range(iterations):
+            sent = transitions.join(scores.withColumnRenamed("node", "source"), "source")
+            scores = scratch.store(
+                sent.groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+                .select("node", (uniform * (1 - damping) + F.col("received") * damping).alias("score"))
+            )
+        return materialize(nodes.join(scores, "node").select("node", "score", "weight_in", "weight_out"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -86,7 +80,7 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
         F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
         F.least(hash_a, hash_b).alias("hash"),
     )
-    return materialize(offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component")))
+    return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:

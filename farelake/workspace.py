@@ -1,16 +1,63 @@
 """Scratch space in the folder that the cluster shares, for results that must outlive any one executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.errors import LakeError
+from farelake.session import defaulting_to
 from farelake.sources.folders import Folder
-from farelake.sources.parquet import parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups that are checked early keep a reader's memory low even where single rows are large.
+_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "4",
+}
+
+# Nothing reads a job's shuffle files once its result is stored, but Spark would keep them until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@dataclass(frozen=True)
+class Scratch:
+    """A folder of intermediate tables."""
+
+    folder: Folder
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows and read them back.
+
+        This cuts their lineage in a way that survives the loss of executors. It also tells the planner
+        their true size: a later join broadcasts them only if they are under the session's threshold,
+        and otherwise is a plain shuffle join, whose hot keys adaptive execution can split.
+        """
+        return write_table(rows, self.folder / uuid.uuid4().hex)
+
+    def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``store``, with the number of rows counted during the write instead of by another job."""
+        written = Observation()
+        return self.store(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch tables that are removed when the block ends. ``materialize`` whatever has to outlast it."""
+    folder = new_workspace(spark)
+    try:
+        yield Scratch(folder)
+    finally:
+        folder.remove([folder])
+
 
 def new_workspace(spark: SparkSession) -> Folder:
     """An empty scratch folder that all executors can reach. It lasts until the application ends."""
@@ -18,30 +65,27 @@ def new_workspace(spark: SparkSession) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to a workspace and read them back.
-
-    This cuts their lineage in a way that survives the loss of executors. It also tells the planner
-    their true size: a later join broadcasts them only if they are under the session's threshold,
-    and otherwise is a plain shuffle join, whose hot keys adaptive execution can split.
-    """
-    table = new_workspace(rows.sparkSession) / "rows"
-    parquet_writer(rows).save(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+    """``Scratch.store`` for rows that are needed until the application ends."""
+    return Scratch(new_workspace(rows.sparkSession)).store(rows)
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, with the number of rows counted during the write instead of by another job."""
-    written = Observation()
-    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    return Scratch(new_workspace(rows.sparkSession)).store_and_count(rows)
+
+
+def write_table(rows: DataFrame, table: Folder) -> DataFrame:
+    """Write rows to a new folder, free the shuffles that made them, and read them back."""
+    with defaulting_to(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.options(**_TABLE_OPTIONS).parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
 def shared_path(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on a single machine can do without naming one."""
+    """The session's checkpoint folder. Only a session that is a single process can do without naming one."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise LakeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
