@@ -10,7 +10,7 @@ Both directions are one pass without a shuffle. The vocabulary, of a size fixed
 """
 
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 
 import ahocorasick
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farelake.llm import arrays
 from farelake.llm.arrays import Chunk
 from farelake.llm.frames import share_package, text_or_empty
-from farelake.llm.vocabulary import BYTE_OF_SYMBOL, REMEMBERED_WORDS, Vocabulary, map_words
+from farelake.llm.vocabulary import BYTE_OF_SYMBOL, REMEMBERED_WORDS, Vocabulary, in_slices, map_words
 from farelake.operators.frames import computed_once
 
 _REMEMBERED_PAIRS = 2**18
@@ -49,8 +49,8 @@ class BpeCodec:
         encoder = self._encoder
 
         @F.arrow_udf("array<int>")
-        def bpe_encode(texts: pa.Array) -> pa.Array:
-            return encoder.value.encode(texts)
+        def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(encoder.value.encode, in_slices(batches))
 
         return bpe_encode(F.make_valid_utf8(text))
 
@@ -89,10 +89,8 @@ class BacktrackingEncoder:
         self.vocabulary = vocabulary
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        def as_ids(data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-            return arrays.list_array(data.view(np.int32), offsets // 4)
-
-        return map_words(texts, _before_words, self._remembered_word, as_ids)
+        data, offsets = map_words(texts, _before_words, self._remembered_word)
+        return arrays.list_array(data.view(np.int32), offsets // 4)
 
     def encode_piece(self, piece: str) -> list[int]:
         """The tokens of a piece that is spelled with one symbol per byte."""

@@ -10,7 +10,7 @@ The job is one pass without a shuffle. The vocabulary, of a size fixed by its fi
 
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 from itertools import accumulate
 from operator import sub
@@ -24,7 +24,7 @@ from tokenizers import normalizers
 from farelake.llm import arrays
 from farelake.llm.arrays import Chunk
 from farelake.llm.frames import share_package, text_or_empty, unwrapped, wrapped
-from farelake.llm.vocabulary import BYTE_OF_SYMBOL, REMEMBERED_WORDS, Vocabulary, map_words
+from farelake.llm.vocabulary import BYTE_OF_SYMBOL, REMEMBERED_WORDS, Vocabulary, in_slices, map_words
 
 # The split of the supported models: contractions, runs of letters, single digits and runs of other signs.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -50,8 +50,8 @@ def with_prefix_counts(docs: DataFrame, path: str) -> DataFrame:
     counter = docs.sparkSession.sparkContext.broadcast(PrefixCounter(Vocabulary.load(path)))
 
     @F.arrow_udf("composed string, counts array<int>")
-    def count_prefixes(texts: pa.Array) -> pa.Array:
-        return counter.value.count(texts)
+    def count_prefixes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(counter.value.count, in_slices(batches))
 
     counted = wrapped(docs, table=count_prefixes(F.make_valid_utf8(text_or_empty())))
     return unwrapped(
@@ -102,7 +102,7 @@ class PrefixCounter:
         composed = pa.array([self._composed(text.as_py()) for text in texts], texts.type)
         if composed.null_count < len(texts):
             texts = composed.fill_null(texts)
-        counts = map_words(texts, _around_spaces, self._remembered_steps, _running_totals)
+        counts = _running_totals(*map_words(texts, _around_spaces, self._remembered_steps))
         return arrays.struct_array(composed=composed, counts=counts)
 
     def _composed(self, text: str) -> str | None:
