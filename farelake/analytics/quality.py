@@ -9,28 +9,25 @@ from pyspark.sql.types import DataType, NumericType, StructType, TimestampType
 
 from farelake.functions.clock import utc_date
 from farelake.functions.fares import has_pickup_time, is_finite
+from farelake.functions.text import JSON_STRING
 from farelake.schemas import TRIP
+from farelake.session import defaulting_to
+from farelake.workspace import materialize
 
 # Everything up to the next bare NaN or infinity outside a string, and then that number.
-_NEXT_NON_FINITE = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?Infinity)'
+_NEXT_NON_FINITE = rf'\G((?:[^"NI-]++|-(?!I)|{JSON_STRING})*+)(?:NaN|-?Infinity)'
 
 # JSON types by the start of Spark's name for a variant's type. Any other type is a number.
 _JSON_TYPES = {"STR": "string", "OBJ": "object", "ARR": "array", "BOO": "boolean", "VOI": "null"}
 
 
 def schema_drift(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
-    """Every top-level member and JSON type in the payloads, with how often and when it was seen."""
-    # The variant parser refuses bare NaN and infinities. Only types matter here, so a zero stands in.
-    finite = F.regexp_replace("value", _NEXT_NON_FINITE, "$1 0 ")
-    parsed = F.coalesce(F.try_parse_json("value"), F.try_parse_json(finite))
-    members = payloads.sparkSession.tvf.variant_explode(F.col("parsed").outer())
-    daily = (
-        payloads.select("date", parsed.alias("parsed"))
-        .lateralJoin(members)
-        .where(F.isnotnull("key"))  # The elements of an array have none.
-        .groupBy("date", F.col("key").alias("member"), F.substring(F.schema_of_variant("value"), 1, 3).alias("kind"))
-        .count()
-    )
+    """Every top-level member and JSON type in the payloads, with how often and when it was seen.
+
+    Of a name that one object has twice, the last value counts.
+    """
+    with defaulting_to(payloads.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        daily = materialize(_members_per_day(payloads))
 
     types = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
     json_type = F.coalesce(F.try_element_at(types, F.coalesce("kind", F.lit("VOI"))), F.lit("number"))
@@ -70,6 +67,20 @@ def arrival_delays(trips: DataFrame) -> DataFrame:
     )
 
 
+def _members_per_day(payloads: DataFrame) -> DataFrame:
+    # The variant parser refuses bare NaN and infinities. Only types matter here, so a zero stands in.
+    finite = F.regexp_replace("value", _NEXT_NON_FINITE, "$1 0 ")
+    parsed = F.coalesce(F.try_parse_json("value"), F.try_parse_json(finite))
+    members = payloads.sparkSession.tvf.variant_explode(F.col("parsed").outer())
+    return (
+        payloads.select("date", parsed.alias("parsed"))
+        .lateralJoin(members)
+        .where(F.isnotnull("key"))  # The elements of an array have none.
+        .groupBy("date", F.col("key").alias("member"), F.substring(F.schema_of_variant("value"), 1, 3).alias("kind"))
+        .count()
+    )
+
+
 def _profile(records: DataFrame, names: list[str], kind: DataType) -> DataFrame:
     days = records.select(F.col("date").cast("date"), *names)
     values = days.select("date", F.posexplode(F.array(*names))).groupBy("date", "pos", "col").count()

@@ -1,5 +1,6 @@
 """Conversions between message bytes, text and JSON."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
 }
 
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Spellings of infinity that Spark's parser accepts, but that are not among the lake's NaN, Infinity and -Infinity.
+FOREIGN_INFINITIES = ("+Infinity", "+INF", "-INF")
+
 
 def utf8_text(column: str) -> Column:
     """A binary column as text, with U+FFFD for each invalid sequence.
@@ -32,6 +38,13 @@ def json_object(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), _LOSSLESS_JSON)
 
 
+def has_foreign_number(text: Column) -> Column:
+    """Whether JSON text has one of the ``FOREIGN_INFINITIES`` outside its strings."""
+    bare = F.regexp_replace(text, JSON_STRING, "")
+    suspect = text.contains("INF") | text.contains("+I")
+    return F.when(suspect, bare.rlike("|".join(map(re.escape, FOREIGN_INFINITIES)))).otherwise(False)
+
+
 def array_elements(text: Column) -> Column:
     """The texts of a JSON array's elements, or null for any other text. A string loses its quotes."""
-    return F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})
+    return F.from_json(F.when(~has_foreign_number(text), text), "array<string>", {"allowSingleQuotes": "false"})

@@ -3,16 +3,17 @@
 Everything here works row by row, so it serves batch and streaming DataFrames alike.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType, TimestampType
 
-from farelake.functions.clock import utc_day_text
-from farelake.functions.text import is_blank, utf8_text
+from farelake.functions.clock import MICROS_PER_SECOND, utc_day_text
+from farelake.functions.text import FOREIGN_INFINITIES, JSON_STRING, has_foreign_number, is_blank, utf8_text
 from farelake.operators.frames import computed_once
 from farelake.schemas import TRIP, record
 
@@ -22,8 +23,15 @@ REJECT_REASONS = ("empty", "malformed", "mistyped", "all_null")
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "timeZone": "UTC"}
 
-# Epoch seconds of the first and last second of the years 1 to 9999.
-_CALENDAR = (-62_135_596_800, 253_402_300_799)
+# The most seconds from the epoch that a timestamp can hold. Beyond them, Spark's parser wraps around.
+_MAX_EPOCH_SECONDS = 2**63 // MICROS_PER_SECOND
+_LONG_INTEGER = r":\s*+-?\d{13}"
+
+# What Spark makes of a number that it reads as text, unless that is a plain integer.
+_RESPELLED_NUMBER = r'^(?:0|-?\d++\.[\dE-]++|"(?:NaN|-?Infinity)")$'
+
+# Everything up to the next number outside a string, and then that number.
+_NEXT_NUMBER = rf'\G((?:[^"\dNI-]++|{JSON_STRING})*+)([\w.+-]++)'
 
 
 def payload_text(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,9 +62,10 @@ def decode_with_status(payloads: DataFrame, schema: StructType = TRIP) -> DataFr
     """Like ``decode``, with a last column ``STATUS``: ok, empty, malformed or mistyped."""
     others = [name for name in payloads.columns if name != "value"]
     text, parsed = F.col("value"), F.col("_parsed")
-    fields = F.struct(*(_field(text, parsed, field).alias(field.name) for field in schema))
+    misread = [_is_misread(text, parsed[field.name], field) for field in schema]
+    values = (F.when(~wrong, _value(text, parsed, field)).alias(field.name) for field, wrong in zip(schema, misread))
     judged = payloads.withColumn("_parsed", _parse(text, schema)).select(
-        *others, fields.alias("_fields"), _status(text, parsed, schema).alias(STATUS)
+        *others, F.struct(*values).alias("_fields"), _status(text, parsed, reduce(or_, misread)).alias(STATUS)
     )
 
     # Spark can return the members that it read before a syntax error; they must not count.
@@ -97,29 +106,36 @@ def _parse(text: Column, schema: StructType) -> Column:
     return F.from_json(text, record(schema, _corrupt=StringType()), _JSON_OPTIONS)
 
 
-def _status(text: Column, parsed: Column, schema: StructType) -> Column:
+def _member(text: Column, name: str, kind: LongType | StringType) -> Column:
+    return _parse(text, record(**{name: kind}))[name]
+
+
+def _status(text: Column, parsed: Column, misread: Column) -> Column:
     """Spark flags bad syntax and bad types alike, so flagged text alone is parsed again without fields."""
     bad_syntax = _parse(text, record())["_corrupt"].isNotNull()
     flaw = F.when(is_blank(text), "empty").when(bad_syntax, "malformed").otherwise("mistyped")
-    status = F.when(parsed.isNull() | parsed["_corrupt"].isNotNull(), flaw)
-    for field in schema:
-        if isinstance(field.dataType, TimestampType):
-            status = status.when(~_in_calendar(parsed[field.name]), "mistyped")
-    return status.otherwise("ok")
+    is_flagged = parsed.isNull() | parsed["_corrupt"].isNotNull()
+    status = F.when(has_foreign_number(text), "malformed").when(is_flagged, flaw)
+    return status.when(misread, "mistyped").otherwise("ok")
 
 
-def _field(text: Column, parsed: Column, field: StructField) -> Column:
-    value = parsed[field.name]
+def _is_misread(text: Column, value: Column, field: StructField) -> Column:
+    """Whether Spark has taken a member that does not fit its field. Only suspects are parsed again."""
     if isinstance(field.dataType, TimestampType):
-        return F.when(_in_calendar(value), value)
-    if isinstance(field.dataType, StringType):
-        # Spark puts quotes around a bare NaN or infinity that it reads as text.
-        as_number = _parse(text, record(**{field.name: DoubleType()}))[field.name]
-        quoted = value.isin('"NaN"', '"Infinity"', '"-Infinity"')
-        return F.coalesce(F.when(quoted, as_number.cast("string")), value)
-    return value
-
-
-def _in_calendar(instant: Column) -> Column:
-    """False for such instants as epoch milliseconds give when they are read as seconds."""
-    return F.unix_seconds(instant).between(*_CALENDAR)
+        suspect = text.rlike(_LONG_INTEGER)
+        wrong = ~_member(text, field.name, LongType()).between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+    elif isinstance(field.dataType, DoubleType | FloatType):
+        suspect = F.abs(value) == math.inf
+        wrong = _member(text, field.name, StringType()).isin(*FOREIGN_INFINITIES)
+    else:
+        return F.lit(False)
+    return F.when(suspect, wrong.eqNullSafe(True)).otherwise(False)
+
+
+def _value(text: Column, parsed: Column, field: StructField) -> Column:
+    """A text field takes a number as it was spelled, so where it may have got one, the numbers are put in quotes."""
+    value = parsed[field.name]
+    if not isinstance(field.dataType, StringType):
+        return value
+    as_spelled = _member(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), field.name, StringType())
+    return F.when(value.rlike(_RESPELLED_NUMBER), as_spelled).otherwise(value)

@@ -37,6 +37,12 @@ CASES = [
     ('{"value": "{\\"key\\": \\"a\\"}"}', "ok", {}),
     ('{"key": " a ", "fare_amount": null}', "ok", {"key": " a "}),
     ('{"key": 7}', "ok", {"key": "7"}),
+    ('{"key": 1.10, "fare_amount": 1.10}', "ok", {"key": "1.10", "fare_amount": 1.1}),
+    ('{"a": {"key": 2.50}, "b": "3\\" -4", "c": [true, null], "key": 1e2}', "ok", {"key": "1e2"}),
+    ('{"key": "1.10"}', "ok", {"key": "1.10"}),
+    ('{"key": -0}', "ok", {"key": "-0"}),
+    ('{"key": 1e999}', "ok", {"key": "1e999"}),
+    ('{"key": -Infinity}', "ok", {"key": "-Infinity"}),
     ('{"key": true}', "ok", {"key": "true"}),
     ('{"key": [1, "b"]}', "ok", {"key": '[1,"b"]'}),
     ('{"key": NaN}', "ok", {"key": "NaN"}),
@@ -44,6 +50,10 @@ CASES = [
     ('{"fare_amount": 4}', "ok", {"fare_amount": 4.0}),
     ('{"fare_amount": NaN}', "ok", {"fare_amount": NAN}),
     ('{"fare_amount": "-Infinity"}', "ok", {"fare_amount": -math.inf}),
+    ('{"fare_amount": "+Infinity", "key": "+INF"}', "mistyped", {"key": "+INF"}),
+    ('{"fare_amount": "+INF", "pickup_latitude": "Infinity"}', "mistyped", {"pickup_latitude": math.inf}),
+    ('{"fare_amount": "-INF"}', "mistyped", {}),
+    ('{"fare_amount": +INF, "key": "a"}', "malformed", {}),
     ('{"fare_amount": "8.5"}', "mistyped", {}),
     ('{"fare_amount": {"key": "b"}, "key": "a"}', "mistyped", {"key": "a"}),
     ('{"passenger_count": 2.0, "key": "a"}', "mistyped", {"key": "a"}),
@@ -55,7 +65,10 @@ CASES = [
     ('{"pickup_datetime": "2025-03-03T09:00:00-03:00"}', "ok", {"pickup_datetime": NOON}),
     ('{"pickup_datetime": "2025-03-03T12:00:00.0000019Z"}', "ok", {"pickup_datetime": at(microseconds=1)}),
     ('{"pickup_datetime": 1741003200}', "ok", {"pickup_datetime": NOON}),
-    ('{"pickup_datetime": 1741003200000, "key": "a"}', "mistyped", {"key": "a"}),
+    ('{"pickup_datetime": 18448485076910, "key": "a"}', "mistyped", {"key": "a"}),
+    ('{"pickup_datetime": -9223372036855}', "mistyped", {}),
+    ('{"pickup_datetime": 288230377892714944}', "mistyped", {}),
+    ('{"pickup_datetime": 1741003200, "id": 18448485076910}', "ok", {"pickup_datetime": NOON}),
     ('{"pickup_datetime": "2025-02-30 12:00:00"}', "mistyped", {}),
     ('{"pickup_datetime": "yesterday"}', "mistyped", {}),
 ]
@@ -103,6 +116,18 @@ def test_numbers_that_no_double_can_hold_are_still_numbers(spark):
     assert bag(drift.select("member", "json_type", "payloads")) == bag(expected)
 
 
+def test_every_epoch_second_that_a_timestamp_can_hold_is_kept(spark):
+    seconds = [1741003200000, 9223372036854, -9223372036854]
+    decoded = decode_with_status(payloads(spark, *(f'{{"pickup_datetime": {second}}}' for second in seconds)))
+    assert bag(decoded.select(F.unix_seconds("pickup_datetime"), STATUS)) == bag((second, "ok") for second in seconds)
+
+
+def test_a_name_that_is_repeated_at_any_depth_does_not_hide_its_payload(spark):
+    drift = schema_drift(payloads(spark, '{"key": "a", "meta": {"x": 1, "x": 2}}', '{"n": NaN, "n": 2, "key": "b"}'))
+    expected = [("key", "string", 2), ("meta", "object", 1), ("n", "number", 1)]
+    assert bag(drift.select("member", "json_type", "payloads")) == bag(expected)
+
+
 def test_invalid_bytes_read_as_python_reads_them(spark):
     values = [b"caf\xe9", b"\xf0\x9f\x9a", b"\xed\xa0\x80", b"\xc0\xaf!", b"", "\U0001f695\n".encode()]
     texts = payload_text(messages(spark, message(0, None), *(message(1, value) for value in values)))
