@@ -1,7 +1,7 @@
 """Finding points whose longitude and latitude were sent in each other's place, and turning them back.
 
-No map is needed: the service area is wherever a fair share of the points lie. A point is swapped
-if its mirror image lies in that area, in a square that is far busier than the point's own.
+No map is needed: a point is swapped if its mirror image lies in a square of one degree that is far busier
+than the point's own. Each square is judged against its mirror alone, so any number of cities is served.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from farelake.functions.geo import DROPOFF, PICKUP, Point, pack_cell
 from farelake.workspace import materialize
 
-# A square of one degree is in the service area if it holds at least one in this many usable points.
-MAX_AREA_SQUARES = 100
+# A square with fewer usable points than this is taken for stray readings, and draws no others to it.
+MIN_SQUARE_POINTS = 10
 
 # How many times busier than its own square a point's mirror square must be.
 MIRROR_FACTOR = 10
@@ -21,10 +21,11 @@ _ENDS = {"pickup": PICKUP, "dropoff": DROPOFF}
 
 def unswap_points(trips: DataFrame) -> DataFrame:
     """Every trip with its swapped points corrected, and the flags ``pickup_swapped`` and ``dropoff_swapped``."""
-    squares = _squares_that_outweigh_their_mirror(trips)
+    squares = F.broadcast(materialize(_squares_that_outweigh_their_mirror(trips)))
     for name, point in _ENDS.items():
         flag = f"{name}_swapped"
-        trips = trips.withColumn(flag, F.coalesce(_square(_mirror(point)).isin(squares), F.lit(False)))
+        matched = trips.withColumn("_square", _square(_mirror(point))).join(squares, "_square", "left")
+        trips = matched.withColumn(flag, F.isnotnull("_points")).drop("_square", "_points")
         longitude, latitude = F.col(point.longitude), F.col(point.latitude)
         trips = trips.withColumns(
             {
@@ -35,18 +36,14 @@ def unswap_points(trips: DataFrame) -> DataFrame:
     return trips
 
 
-def _squares_that_outweigh_their_mirror(trips: DataFrame) -> list[int]:
-    """These lie in the service area, so there are at most ``MAX_AREA_SQUARES`` of them."""
+def _squares_that_outweigh_their_mirror(trips: DataFrame) -> DataFrame:
+    """The globe has about 65,000 squares, whatever the number of trips."""
     ends = F.array(*(F.when(point.usable(), F.struct(*point.cell("square", 1))) for point in _ENDS.values()))
     x, y, points = F.col("square_x"), F.col("square_y"), F.col("count")
     counts = materialize(trips.select(F.inline(ends)).where(x.isNotNull()).groupBy(x, y).count())
-    mirrored = counts.toDF("square_y", "square_x", "mirror_points")
-    area = (
-        counts.where(points * MAX_AREA_SQUARES >= counts.agg(F.sum(points)).scalar())
-        .join(mirrored, ["square_x", "square_y"], "left")
-        .where(points >= F.coalesce("mirror_points", F.lit(0)) * MIRROR_FACTOR)
-    )
-    return [square for (square,) in area.select(pack_cell(x, y)).collect()]
+    both = counts.join(counts.toDF("square_y", "square_x", "mirror_points"), ["square_x", "square_y"], "left")
+    outweighs = points >= F.greatest(F.col("mirror_points") * MIRROR_FACTOR, F.lit(MIN_SQUARE_POINTS))
+    return both.where(outweighs).select(pack_cell(x, y).alias("_square"), points.alias("_points"))
 
 
 def _mirror(point: Point) -> Point:

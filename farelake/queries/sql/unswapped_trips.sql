@@ -10,7 +10,7 @@ squares AS (
 ), area AS (
     SELECT own.x, own.y
     FROM squares own LEFT JOIN squares mirror ON own.x = mirror.y AND own.y = mirror.x
-    WHERE 100 * own.points >= (SELECT sum(points) FROM squares) AND own.points >= 10 * coalesce(mirror.points, 0)
+    WHERE own.points >= 10 AND own.points >= 10 * coalesce(mirror.points, 0)
 ), flagged AS (
     SELECT *,
            EXISTS (FROM area WHERE x = floor(pickup_latitude) AND y = floor(pickup_longitude))

@@ -54,3 +54,11 @@ def test_swapped_points_are_turned_back_even_where_they_are_on_the_globe(spark):
 def test_two_cities_that_mirror_each_other_are_left_alone(spark):
     rows = [trip(), trip(pickup_longitude=50.005, pickup_latitude=10.005)]
     assert bag(unswap_points(trips(spark, *rows))) == bag((*row.values(), False, False) for row in rows)
+
+
+def test_swaps_are_found_in_any_number_of_cities(spark):
+    rows = []
+    for x, y in ((east + 0.5, north + 0.5) for east in range(12) for north in range(40, 50)):
+        usual = trip(pickup_longitude=x, pickup_latitude=y, dropoff_longitude=x, dropoff_latitude=y)
+        rows += [*[usual] * 5, {**usual, "key": "swapped", "pickup_longitude": y, "pickup_latitude": x}]
+    assert bag(unswap_points(trips(spark, *rows)).where("pickup_swapped").select("key")) == {("swapped",): 120}
