@@ -31,16 +31,34 @@ ASPECTS = {
 }
 AMOUNTS = ("fare", "distance", "delay", "passengers")
 
+# The cases that are broadcast, at 16 bytes each.
+COMMON_CASES = 500_000
+
 _UNKNOWN = -(2**63)
 
 
 def anomaly_scores(trips: DataFrame) -> DataFrame:
-    """Add ``anomaly_score``, the bits of surprise beyond the average trip's, and its ``main_reason``."""
+    """Add ``anomaly_score``, the bits of surprise beyond the average trip's, and its ``main_reason``.
+
+    The commonest cases are broadcast, which scores most trips without a shuffle. Only the trips with a rarer
+    case, such as stray coordinates, are joined with the whole table, and a rare case cannot flood a task.
+    """
     described = _described(trips)
     surprises = materialize(_surprises(described))
+    common = F.broadcast(materialize(surprises.orderBy(F.desc("trips"), "case").limit(COMMON_CASES).drop("trips")))
     for aspect in ASPECTS:
         described = described.withColumn("_case", F.xxhash64(*_case(aspect)))
-        described = described.join(surprises.toDF("_case", aspect), "_case")
+        described = described.join(common.toDF("_case", aspect), "_case", "left")
+
+    is_scored = sum(F.col(aspect) for aspect in ASPECTS).isNotNull()
+    rare = described.where(~is_scored)
+    for aspect in ASPECTS:
+        # Where this aspect is settled, the trip goes by a hash of all its aspects, one of which is rare.
+        elsewhere = F.xxhash64(*(f"_{name}" for name in ASPECTS))
+        rare = rare.withColumn("_case", F.when(F.isnull(aspect), F.xxhash64(*_case(aspect))).otherwise(elsewhere))
+        rare = rare.join(surprises.select("case", "bits").toDF("_case", "_bits"), "_case", "left")
+        rare = rare.withColumn(aspect, F.coalesce(aspect, "_bits")).drop("_bits")
+    described = described.where(is_scored).unionByName(rare)
 
     score = sum(F.col(aspect) for aspect in ASPECTS)
     strongest = F.greatest(*(F.struct(F.col(name).alias("bits"), F.lit(name).alias("name")) for name in ASPECTS))
@@ -70,7 +88,7 @@ def _described(trips: DataFrame) -> DataFrame:
 
 
 def _surprises(described: DataFrame) -> DataFrame:
-    """Per hash of a ``_case``: the ``bits`` by which its surprise exceeds its aspect's mean."""
+    """Per hash of a ``_case``: the ``bits`` by which its surprise exceeds its aspect's mean, and its ``trips``."""
     cases = described.select(F.inline(F.array(*(F.struct(*_case(aspect)) for aspect in ASPECTS))))
     counts = materialize(cases.groupBy("aspect", "context", "value").count())
 
@@ -83,7 +101,8 @@ def _surprises(described: DataFrame) -> DataFrame:
     means = plain.groupBy("aspect").agg(_mean(F.col("bits")).alias("mean"))
     centred = plain.join(F.broadcast(means), "aspect")  # One row per aspect.
     excess = F.greatest(F.col("bits") - F.col("mean"), F.lit(0.0))
-    return centred.groupBy(F.xxhash64("aspect", "context", "value").alias("case")).agg(F.min(excess).alias("bits"))
+    by_case = centred.groupBy(F.xxhash64("aspect", "context", "value").alias("case"))
+    return by_case.agg(F.min(excess).alias("bits"), F.sum("count").alias("trips"))
 
 
 def _case(aspect: str) -> list[Column]:

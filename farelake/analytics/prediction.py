@@ -14,6 +14,7 @@ from farelake.analytics.tariffs import FareLine, plausible_trips
 from farelake.functions.clock import utc_hour, utc_weekday
 from farelake.functions.fares import has_pickup_time
 from farelake.functions.geo import COORDINATES, DROPOFF, PICKUP
+from farelake.operators.frames import small_frame
 from farelake.sources.folders import Folder
 
 TREE_DEPTH = 8
@@ -76,6 +77,13 @@ class FareModel:
         )
         return means.first().asDict()
 
+    def record_errors(self, predictions: DataFrame, folder: Folder) -> dict[str, float | None]:
+        """Append the ``errors``, with the time of the test, to the table ``test_errors`` beside the saved model."""
+        errors = self.errors(predictions)
+        row = small_frame(folder.spark, [(errors["model"], errors["line"])], "model double, line double")
+        row.withColumn("tested_at", F.current_timestamp()).write.parquet((folder / "test_errors").path, mode="append")
+        return errors
+
 
 def _with_features(trips: DataFrame, line: FareLine) -> DataFrame:
     northward = F.col(DROPOFF.latitude) - F.col(PICKUP.latitude)

@@ -6,13 +6,12 @@ from collections.abc import Sequence
 
 from farelake.cli import analysis, stages, tables, upkeep
 from farelake.cli.options import Command
-from farelake.errors import LakeError, RemovalNeeded
+from farelake.errors import LakeError
 from farelake.session import build_session
 
 log = logging.getLogger("farelake")
 
 EXIT_FAILED = 1
-EXIT_REMOVAL_NEEDED = 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -23,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.run(build_session(f"farelake {args.command}"), args)
     except LakeError as error:
         log.error("%s", error)
-        return EXIT_REMOVAL_NEEDED if isinstance(error, RemovalNeeded) else EXIT_FAILED
+        return EXIT_FAILED
     return 0
 
 

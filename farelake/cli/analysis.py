@@ -111,10 +111,10 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 @command("evaluate", _MODEL, options.SILVER, options.DAY_RANGE, options.RESULT)
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
-    """Quote some days of silver with a saved model, and log its error beside that of a plain line."""
+    """Quote some days of silver with a saved model, and store its error and that of a plain line beside it."""
     model = FareModel.load(Folder(spark, args.model))
     quotes = materialize(model.predict(quotable_trips(options.trips_of(spark, args))))
-    log.info("mean absolute error: %s", model.errors(quotes))
+    log.info("mean absolute error: %s", model.record_errors(quotes, Folder(spark, args.model)))
     options.deliver(quotes, args)
 
 

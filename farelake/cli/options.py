@@ -16,8 +16,8 @@ from farelake.schemas import MESSAGE, REQUEST, SAVED_OFFSET, TRIP
 from farelake.sources.folders import Folder
 from farelake.sources.lake import Lake
 from farelake.sources.layers import Layer, ParquetLayer
-from farelake.sources.raw import FlatRawLayer, RawLayer
-from farelake.sources.topics import FARE_TOPIC, KAFKA_SCHEME, Topic, open_topic
+from farelake.sources.raw import FlatRawLayer, RawLayer, raw_archive
+from farelake.sources.topics import BATCH_BYTES, FARE_TOPIC, KAFKA_SCHEME, Topic, open_topic
 from farelake.streaming.running import UNTIL_DRAINED, Trigger, every
 
 Run = Callable[[SparkSession, Namespace], None]
@@ -36,7 +36,7 @@ class Command:
     options: Options
 
     def configure(self, parser: ArgumentParser) -> None:
-        parser.set_defaults(run=self.run, schema=None, layout="envelope", limit=None)
+        parser.set_defaults(run=self.run, schema=None, layout="envelope", limit=None, batch_bytes=BATCH_BYTES)
         for name, settings in self.options.items():
             parser.add_argument(name, **settings)
 
@@ -72,6 +72,7 @@ def setting(text: str) -> tuple[str, str]:
 
 LAKE = path("--lake", "the folder that holds raw, raw_flat, archive, silver and gold")
 RAW = path("--raw", "a raw layer")
+ARCHIVE = optional(path("--archive", "the archive of that raw layer; needed for days that were archived"))
 SILVER = path("--silver", "a silver layer")
 GOLD = path("--gold", "a gold layer")
 REQUESTS = path("--requests", "Parquet rows of batch_id, body and received_at")
@@ -89,6 +90,7 @@ _TOPIC_SETTINGS = {
     **option("--kafka", "options for the Kafka connector", type=setting, nargs="+", default=[], metavar="NAME=VALUE"),
 }
 TOPIC = {**path("--broker", "kafka://HOST:PORT, or a folder that stands in for a broker"), **_TOPIC_SETTINGS}
+BATCH_SIZE = option("--batch-bytes", "the messages to compress and send together (default: %(default)s)", type=int)
 MESSAGES = {**path("--messages", "kafka://HOST:PORT, or a Parquet copy of the topic"), **_TOPIC_SETTINGS}
 STREAM = {
     **TOPIC,
@@ -107,7 +109,7 @@ def trigger_of(args: Namespace) -> Trigger:
 
 
 def topic_of(spark: SparkSession, args: Namespace) -> Topic:
-    return open_topic(spark, args.broker, args.topic, args.limit, **dict(args.kafka))
+    return open_topic(spark, args.broker, args.topic, args.limit, args.batch_bytes, **dict(args.kafka))
 
 
 def lake_of(spark: SparkSession, args: Namespace) -> Lake:
@@ -118,6 +120,10 @@ def raw_of(spark: SparkSession, args: Namespace) -> Layer:
     return _LAYOUTS[args.layout](Folder(spark, args.raw))
 
 
+def archive_of(spark: SparkSession, args: Namespace) -> ParquetLayer | None:
+    return raw_archive(Folder(spark, args.archive)) if args.archive else None
+
+
 def layer_of(spark: SparkSession, args: Namespace, name: str) -> ParquetLayer:
     """The Parquet layer at the path in the option ``name``."""
     return ParquetLayer(Folder(spark, getattr(args, name)), schema_of(args))

@@ -10,26 +10,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.cli import options
 from farelake.cli.options import command, option, optional, path
-from farelake.errors import LakeError
+from farelake.errors import LakeError, MissingDay
 from farelake.operators.offsets import committed_positions, pending_messages
 from farelake.plans import promote, publish, refine, refresh
+from farelake.plans.outbox import FAILED, Outbox
+from farelake.schemas import MESSAGE
 from farelake.sources.folders import Folder
-from farelake.sources.raw import RawLayer
+from farelake.sources.raw import RawLayer, read_payloads
+from farelake.sources.snapshot import MESSAGES_PER_TRIGGER
 from farelake.sources.topics import KafkaTopic
-from farelake.streaming.landing import start_landing, start_traced_landing
+from farelake.streaming.landing import start_backlog_landing, start_landing, start_traced_landing
 from farelake.streaming.publishing import start_publishing
 
 _QUARANTINE = optional(path("--quarantine", "set bad elements aside here and publish all others"))
 
 
-@command("publish", options.REQUESTS, options.TOPIC, _QUARANTINE)
+@command(
+    "publish",
+    options.REQUESTS,
+    options.TOPIC,
+    options.BATCH_SIZE,
+    _QUARANTINE,
+    option("--in-order", "send the requests in the order of their receipt, which costs a shuffle", action="store_true"),
+    optional(path("--outbox", "store each request's outcome here, and skip those that were delivered before")),
+)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the records in a table of ingest requests as keyed messages."""
+    if sum(map(bool, (args.quarantine, args.in_order, args.outbox))) > 1:
+        raise LakeError("choose just one of --quarantine, --in-order and --outbox")
     requests, topic = options.requests_of(spark, args), options.topic_of(spark, args)
     if args.quarantine:
         publish.publish_good_records(requests, topic, Folder(spark, args.quarantine))
+    elif args.outbox:
+        outcomes = Outbox(Folder(spark, args.outbox)).send(requests, topic)
+        if failed := outcomes.where(outcomes["outcome"] == FAILED).count():
+            raise LakeError(f"{failed} request(s) were not delivered; run again to send only those")
     else:
-        publish.publish_requests(requests, topic)
+        publish.publish_requests(requests, topic, args.in_order)
 
 
 @command(
@@ -37,6 +54,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     options.REQUESTS,
     path("--progress", "where the stream keeps its checkpoint"),
     options.STREAM,
+    options.BATCH_SIZE,
     _QUARANTINE,
 )
 def _forward(spark: SparkSession, args: Namespace) -> None:
@@ -52,6 +70,7 @@ def _forward(spark: SparkSession, args: Namespace) -> None:
     path("--rejects", "where rows without a key go"),
     option("--key-field", "the field that keys the messages (default: %(default)s)", default="key"),
     options.TOPIC,
+    options.BATCH_SIZE,
     options.SCHEMA,
 )
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -77,9 +96,22 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     start(_unlanded_messages(spark, args), raw, args.clock, options.trigger_of(args)).awaitTermination()
 
 
+@command(
+    "land-backlog",
+    options.RAW,
+    path("--messages", "a Parquet copy of the topic"),
+    option("--limit", "the messages per micro-batch (default: %(default)s)", type=int, default=MESSAGES_PER_TRIGGER),
+)
+def _land_backlog(spark: SparkSession, args: Namespace) -> None:
+    """Land stored messages in the order of their offsets, a limited number at a time."""
+    raw = RawLayer(Folder(spark, args.raw))
+    start_backlog_landing(spark.read.schema(MESSAGE).parquet(args.messages), raw, args.limit).awaitTermination()
+
+
 @command(
     "refine",
     options.RAW,
+    options.ARCHIVE,
     options.SILVER,
     options.RUN_DATE,
     options.LAYOUT,
@@ -88,13 +120,15 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 )
 def _refine(spark: SparkSession, args: Namespace) -> None:
     """Replace one day of silver by that day's distinct, typed raw records."""
-    raw, silver = options.raw_of(spark, args), options.layer_of(spark, args, "silver")
+    raws = list(filter(None, (options.raw_of(spark, args), options.archive_of(spark, args))))
+    silver = options.layer_of(spark, args, "silver")
     if args.quarantine:
-        raw.require(args.date)
+        if read_payloads(raws, [args.date]).isEmpty():
+            raise MissingDay(f"{args.raw} has no rows for {args.date}")
         quarantine = refine.rejected_payloads(Folder(spark, args.quarantine))
-        refine.refine_strictly(raw, silver, quarantine, [args.date]).show()
+        refine.refine_strictly(raws, silver, quarantine, [args.date]).show()
     else:
-        refine.refine_day(raw, silver, args.date)
+        refine.refine_day(raws, silver, args.date)
 
 
 @command(
@@ -104,6 +138,7 @@ def _refine(spark: SparkSession, args: Namespace) -> None:
     options.RUN_DATE,
     options.SCHEMA,
     optional(path("--held", "check the day first, and log it here if it is held back")),
+    option("--keep-files", "copy file by file instead of merging small ones, without a shuffle", action="store_true"),
 )
 def _promote(spark: SparkSession, args: Namespace) -> None:
     """Replace one day of gold by that day of silver."""
@@ -114,7 +149,7 @@ def _promote(spark: SparkSession, args: Namespace) -> None:
         if not check.promoted:
             raise LakeError(f"{args.date} is held back: {check.incomplete} of {check.trips} trips are incomplete")
     else:
-        promote.promote_day(silver, gold, args.date)
+        promote.promote_day(silver, gold, args.date, gather=not args.keep_files)
 
 
 @command(

@@ -10,9 +10,11 @@ from farelake.cli.options import command, option, optional, path
 from farelake.plans import merge, promote
 from farelake.plans.pickup_days import FareSummary, TripsByPickupDay
 from farelake.sources.folders import Folder
+from farelake.sources.keyed import Compaction
 from farelake.streaming.delivery import DeliveryCheck
 from farelake.streaming.monitors import FeedHealth, ResendBursts
-from farelake.streaming.tables import HourlyFares, LatestMessages, start_refining
+from farelake.streaming.refining import start_refining
+from farelake.streaming.tables import HourlyFares, LatestMessages
 
 _FROM_SILVER = {
     "clean-trips": promote.CleanTrips,
@@ -28,8 +30,13 @@ _FROM_TOPIC = {
     "resend-bursts": ResendBursts,
 }
 _READABLE = {**_FROM_SILVER, **_FROM_TOPIC, "deliveries": DeliveryCheck}
+_UPSERTED = ["current-trips", "fare-summary", *_FROM_TOPIC, "deliveries"]
 
 _FOLDER = path("--folder", "the table's own folder")
+_COMPACTION = {
+    **option("--compact-at-files", "compact from this many files on", type=int, default=Compaction.files),
+    **option("--compact-at-growth", "and once grown by this factor", type=float, default=Compaction.growth),
+}
 
 
 def _table(names: list[str]) -> options.Options:
@@ -42,14 +49,16 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     _FROM_SILVER[args.table](Folder(spark, args.folder)).merge(options.trips_of(spark, args))
 
 
-@command("follow", _table(["silver", *_FROM_TOPIC]), _FOLDER, options.STREAM, options.SCHEMA)
+@command("follow", _table(["silver", *_FROM_TOPIC]), _FOLDER, options.STREAM, options.SCHEMA, _COMPACTION)
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Keep silver or a live table current straight from a topic."""
     messages, trigger = options.topic_of(spark, args).stream(), options.trigger_of(args)
     if args.table == "silver":
         query = start_refining(messages, options.layer_of(spark, args, "folder"), trigger)
     else:
-        query = _FROM_TOPIC[args.table](Folder(spark, args.folder)).start(messages, trigger)
+        live = _FROM_TOPIC[args.table](Folder(spark, args.folder))
+        live.table.compaction = Compaction(args.compact_at_files, args.compact_at_growth)
+        query = live.start(messages, trigger)
     query.awaitTermination()
 
 
@@ -68,6 +77,12 @@ def _check_delivery(spark: SparkSession, args: Namespace) -> None:
         check.write_undelivered(Folder(spark, args.undelivered))
 
 
+@command("compact-table", _table(_UPSERTED), _FOLDER)
+def _compact_table(spark: SparkSession, args: Namespace) -> None:
+    """Drop superseded and withdrawn values from the files of an upserted table. Stop its writer first."""
+    _READABLE[args.table](Folder(spark, args.folder)).table.compact()
+
+
 @command("read", _table(list(_READABLE)), _FOLDER, options.RESULT)
 def _read(spark: SparkSession, args: Namespace) -> None:
     """Give the current rows of a derived table."""

@@ -10,6 +10,8 @@ from farelake.cli.options import command, option, path
 from farelake.operators.payloads import decode
 from farelake.plans import archive, merge, refine, repair, upkeep
 from farelake.plans.catch_up import catch_up_gold, catch_up_silver
+from farelake.plans.changes import write_change_feed
+from farelake.plans.maintain import maintain
 from farelake.sources.folders import Folder
 from farelake.sources.raw import RawLayer
 
@@ -18,6 +20,37 @@ log = logging.getLogger(__name__)
 _LAYER = path("--layer", "a silver or gold layer")
 
 
+@command(
+    "maintain",
+    options.LAKE,
+    options.TOPIC,
+    options.SAVED_OFFSETS,
+    option("--archive-before", "the first day that stays in raw", type=options.day, required=True, metavar="DAY"),
+    options.SCHEMA,
+)
+def _maintain(spark: SparkSession, args: Namespace) -> None:
+    """Bring a lake up to date after its consumer has stopped: purge, archive, repair, land, refine and promote."""
+    topic, saved_offsets = options.topic_of(spark, args), options.saved_offsets_of(spark, args)
+    maintain(options.lake_of(spark, args), topic, saved_offsets, args.archive_before)
+
+
+@command("changes", options.LAKE, path("--feed", "the table to write"), options.DAY_RANGE, options.SCHEMA)
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Write the inserts, deletes and updates that would turn gold into silver."""
+    lake = options.lake_of(spark, args)
+    gold, silver = (layer.read(layer.days(args.first, args.last)) for layer in (lake.gold, lake.silver))
+    write_change_feed(gold, silver, Folder(spark, args.feed), lake.silver.schema)
+
+
+@command("leftovers", options.LAKE)
+def _leftovers(spark: SparkSession, args: Namespace) -> None:
+    """Print the paths that jobs have dropped from the layers, and that are safe to remove."""
+    lake = options.lake_of(spark, args)
+    for layer in (*lake.raw_layers(), lake.silver, lake.gold):
+        for leftover in layer.leftovers():
+            print(leftover.path)
+
+
 @command("catch-up", options.LAKE, options.DAY_RANGE, options.SCHEMA)
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the days on which silver no longer matches raw, and then those on which gold differs from silver."""
@@ -57,16 +90,17 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 @command("purge", _LAYER, options.MESSAGES, options.SCHEMA)
 def _purge(spark: SparkSession, args: Namespace) -> None:
-    """Delete from a layer the keys that the topic has withdrawn."""
+    """Delete from a layer the keys that the topic has withdrawn, for good."""
     keys = upkeep.withdrawn_keys(options.messages_of(spark, args))
     upkeep.purge(options.layer_of(spark, args, "layer"), keys).groupBy().sum("removed").show()
 
 
-@command("repair", options.RAW, options.MESSAGES, options.SAVED_OFFSETS)
+@command("repair", options.RAW, options.ARCHIVE, options.MESSAGES, options.SAVED_OFFSETS)
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Append to raw the committed messages that it lacks."""
     messages, saved_offsets = options.messages_of(spark, args), options.saved_offsets_of(spark, args)
-    lost = repair.repair_raw(messages, saved_offsets, RawLayer(Folder(spark, args.raw)))
+    raw = RawLayer(Folder(spark, args.raw))
+    lost = repair.repair_raw(messages, saved_offsets, raw, options.archive_of(spark, args))
     log.info("landed %d lost message(s)", lost.count())
 
 
@@ -76,6 +110,6 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
     option("--retention-days", "the days that stay (default: %(default)s)", type=int, default=archive.RETENTION_DAYS),
 )
 def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Copy expired raw days to the archive, check them, and name the folders that are safe to remove."""
+    """Copy expired raw days to the archive, check them, and drop them from raw."""
     lake = options.lake_of(spark, args)
     archive.archive_days(lake.raw, lake.archive, archive.expired_days(lake.raw, args.retention_days))

@@ -11,6 +11,10 @@ class MissingDay(LakeError):
     """A job was asked for a day that its input layer has no rows for."""
 
 
+class IncompleteDay(LakeError):
+    """Some payloads of a day cannot be read, so rebuilding it would lose trips."""
+
+
 class CheckpointMismatch(LakeError):
     """A stream's checkpoint does not belong to the data that its output already holds."""
 
@@ -24,7 +28,7 @@ class ArchiveMismatch(LakeError):
 
 
 class RemovalNeeded(LakeError):
-    """A job has done its work, except for deleting folders that it does not own."""
+    """Folders were to be deleted by someone who does not own them."""
 
     def __init__(self, paths: Sequence[str]) -> None:
         self.paths = list(paths)

@@ -37,6 +37,11 @@ def utc_weekday(instant: Column | str) -> Column:
     return (F.pmod(time_slot(instant, DAY) + 3, 7) + 1).cast("int")
 
 
+def day_start(day: str) -> Column:
+    """The first instant of a UTC day that is given as yyyy-MM-dd."""
+    return F.lit(f"{day}T00:00:00Z").cast("timestamp")
+
+
 def hour_start(instant: Column | str) -> Column:
     return F.timestamp_seconds(time_slot(instant, HOUR) * HOUR)
 

@@ -1,6 +1,6 @@
 """Small helpers that control when and how often Spark computes something."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -49,6 +49,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def one_of(column: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin``, for thousands of whole numbers: they reach the JVM as one text, not one by one."""
+    listed = ", ".join(f"{number:d}L" for number in sorted(numbers))
+    return F.expr(f"`{column}` IN ({listed or 'NULL'})")
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as a model's parameters, as a local relation that needs no Python workers."""
     fields = StructType.fromDDL(schema)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 256
+STREAM_SALTS = 16
 
 # Rows of a few fixed-width columns, so some megabytes in all.
 BROADCAST_ROWS = 200_000
@@ -16,11 +17,15 @@ def salted_join(
 ) -> DataFrame:
     """Join, with the ``rows`` of each key dealt over up to ``SALTS`` tasks by their value of ``spread``.
 
-    A row of ``table`` is copied only to the salts that its key has, so rare keys cost no copies. The salt
+    A row of ``table`` is copied only to the salts that its key has, so rare keys cost no copies. Those of a
+    stream are not known beforehand, so it gets just ``STREAM_SALTS`` and every row is copied to all. The salt
     is a hash and not a random number, so a task that is run again deals its rows as before.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(STREAM_SALTS if rows.isStreaming else SALTS)))
+    if rows.isStreaming:
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    else:
+        copies = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

@@ -7,12 +7,17 @@ messages. Windows run within stretches, and then over one summary row per stretc
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from farelake.schemas import record
 from farelake.workspace import materialize
 
 STRETCH_BITS = 16
 STRETCH = 2**STRETCH_BITS
 
+# The offsets of a partition that a micro-batch takes: from the first up to but not including the next.
+OFFSET_RANGE = record(micro_batch=LongType(), partition_id=LongType(), first_offset=LongType(), next_offset=LongType())
+
 
 def committed_positions(saved_offsets: DataFrame) -> DataFrame:
     """Per partition, the ``committed_offset`` up to which finished micro-batches have read, or null."""
@@ -30,6 +35,34 @@ def consumed_messages(messages: DataFrame, saved_offsets: DataFrame) -> DataFram
     return _with_position(messages, saved_offsets).where(~_is_pending()).select(*messages.columns)
 
 
+def offset_ranges(messages: DataFrame, limit: int, first_batch: int = 0) -> DataFrame:
+    """Cut messages into consecutive micro-batches of at most ``limit``, as rows of ``OFFSET_RANGE``.
+
+    Messages are counted per sixteenth of the limit in offsets, and only those counts are put in order.
+    """
+    step = max(1, limit // 16)
+    steps = messages.groupBy("partition_id", F.expr(f"msg_offset - pmod(msg_offset, {step})").alias("step")).agg(
+        F.count("*").alias("messages"), F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+    )
+    before = F.sum("messages").over(Window.orderBy("partition_id", "step")) - F.col("messages")
+    number = F.expr(f"{first_batch} + before div {limit - step + 1}").alias("micro_batch")
+    by_batch = steps.withColumn("before", before).groupBy(number, "partition_id")
+    return by_batch.agg(F.min("first").alias("first_offset"), (F.max("last") + 1).alias("next_offset"))
+
+
+def within_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages in the ranges of one micro-batch, of which each partition has one at most.
+
+    Its first and last range also go into a plain filter, by which the scan skips row groups.
+    """
+    first, last = ranges.agg(*(end(F.struct(*OFFSET_RANGE.names)) for end in (F.min, F.max))).first()
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    from_first = (partition > first.partition_id) | (partition == first.partition_id) & (offset >= first.first_offset)
+    up_to_last = (partition < last.partition_id) | (partition == last.partition_id) & (offset < last.next_offset)
+    ranged = messages.where(from_first & up_to_last).join(F.broadcast(ranges), "partition_id")
+    return ranged.where("first_offset <= msg_offset AND msg_offset < next_offset").select(*messages.columns)
+
+
 def lag_per_partition(messages: DataFrame, saved_offsets: DataFrame) -> DataFrame:
     """How far the consumer is behind. Offsets have gaps, so pending messages are counted, not derived."""
     pending = _is_pending()
@@ -77,6 +110,17 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_key_sequence(messages: DataFrame) -> DataFrame:
+    """Add ``key_seq``, each keyed message's place from 1, by offset, among its key's messages in its partition."""
+    group = ["partition_id", "key"]
+    placed = messages.select("*", _stretch("msg_offset"))
+    earlier = F.sum("count").over(Window.partitionBy(*group).orderBy("stretch")) - F.col("count")
+    starts = placed.groupBy(*group, "stretch").count().select(*group, "stretch", earlier.alias("earlier"))
+    within = F.row_number().over(Window.partitionBy(*group, "stretch").orderBy("msg_offset"))
+    sequence = (F.col("earlier") + within).alias("key_seq")
+    return placed.join(starts, [*group, "stretch"]).select(*messages.columns, sequence)
+
+
 def with_consuming_batch(messages: DataFrame, saved_offsets: DataFrame) -> DataFrame:
     """Add the ``micro_batch`` and ``batch_time`` of the first commit past each message, or nulls.
 
@@ -108,7 +152,8 @@ def with_consuming_batch(messages: DataFrame, saved_offsets: DataFrame) -> DataF
 
 
 def _with_position(messages: DataFrame, saved_offsets: DataFrame) -> DataFrame:
-    return messages.join(materialize(committed_positions(saved_offsets)), "partition_id", "left")
+    positions = materialize(committed_positions(saved_offsets))
+    return messages.join(F.broadcast(positions), "partition_id", "left")  # One row per partition.
 
 
 def _is_pending() -> Column:

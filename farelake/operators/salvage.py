@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, StructType
 
 from farelake.operators.frames import as_own_step, computed_once
-from farelake.operators.payloads import STATUS, all_null, decode_with_status
+from farelake.operators.payloads import REJECTION, STATUS, all_null, decode_or_reject, decode_with_status
 from farelake.schemas import TRIP, record
 
 # A comma before exactly three digits may separate thousands, so only other commas count as decimal.
@@ -21,6 +21,23 @@ _DECIMAL = r"\A-?\d+(\.\d+|,(?!\d{3}\z)\d+)?\z"
 
 def salvage(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
     """The records that can be recovered from the JSON text in ``value``; the other columns follow them."""
+    return _second_reading(payloads, schema).where("_is_salvaged").drop("_is_salvaged")
+
+
+def decode_or_salvage(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
+    """Like ``decode_with_status``, except that a flawed payload which can be salvaged gives that record, as ok."""
+    others = [name for name in payloads.columns if name != "value"]
+    fields, reason = schema.fieldNames(), F.col(f"{REJECTION}.reason")
+    status = F.when(reason != "all_null", reason).otherwise("ok")
+    first = decode_or_reject(payloads, schema).select(
+        f"{REJECTION}.value", *others, F.struct(*fields, status.alias(STATUS)).alias("_first")
+    )
+    chosen = F.when(F.col("_is_salvaged"), F.struct(*fields, F.lit("ok").alias(STATUS))).otherwise(F.col("_first"))
+    read = _second_reading(first, schema).select(*others, chosen.alias("_chosen"))
+    return read.select(*(F.col("_chosen")[name].alias(name) for name in fields), *others, f"_chosen.{STATUS}")
+
+
+def _second_reading(payloads: DataFrame, schema: StructType) -> DataFrame:
     others = [name for name in payloads.columns if name != "value"]
     texts = record(**dict.fromkeys(schema.fieldNames(), StringType()))
     unwrapped = payloads.select(*others, computed_once(_unwrapped(F.col("value"))).alias("value"))
@@ -33,11 +50,8 @@ def salvage(payloads: DataFrame, schema: StructType = TRIP) -> DataFrame:
         if isinstance(field.dataType, NumericType)
     }
     is_whole = reduce(and_, (members[name].isNull() | F.isnotnull(name) for name in schema.fieldNames()))
-    return (
-        as_own_step(decoded.withColumns(respelled))
-        .where((F.col(STATUS) != "malformed") & is_whole & ~all_null(schema))
-        .select(*schema.fieldNames(), *others)
-    )
+    is_salvaged = (F.col(STATUS) != "malformed") & is_whole & ~all_null(schema)
+    return as_own_step(decoded.withColumns(respelled)).select(*schema.names, *others, is_salvaged.alias("_is_salvaged"))
 
 
 def _unwrapped(text: Column) -> Column:

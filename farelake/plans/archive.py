@@ -25,11 +25,14 @@ def expired_days(raw: RawLayer, retention_days: int = RETENTION_DAYS) -> list[st
 
 
 def archive_days(raw: RawLayer, archive: ParquetLayer, days: Sequence[str]) -> None:
-    """Copy days to ``raw_archive``, check the copies, and have raw's owner remove the checked days.
+    """Copy days to ``raw_archive``, check the copies, and drop the checked files from raw.
 
     The archive knows which raw files it holds. So a run that stopped anywhere can be repeated, and
     payloads that reach a day after it was archived join that day's earlier ones.
     """
+    # Only these are sure to be copied. Whatever lands in the meantime stays in raw.
+    entries = raw.entries(days)
+    days = list(entries)
     if not days:
         return
     archive.recover()
@@ -39,7 +42,8 @@ def archive_days(raw: RawLayer, archive: ParquetLayer, days: Sequence[str]) -> N
         _merge_again(raw, archive, sorted(set(known).difference(_verified_days(raw, archive, known))))
 
     verified = _verified_days(raw, archive, days)
-    raw.drop(verified)
+    raw.note_archived(dict(archive.rows_per_day("rows", verified).collect()))  # One row per day.
+    raw.drop({day: names for day, names in entries.items() if day in verified})
     differing = days_of(_read_strictly(raw, sorted(set(days).difference(verified))))
     if differing:
         raise ArchiveMismatch(f"the archive differs from raw on {', '.join(differing)}")

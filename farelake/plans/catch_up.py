@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.distinct import checksum
-from farelake.operators.payloads import decode
+from farelake.operators.payloads import STATUS
 from farelake.plans.promote import promote_days
-from farelake.plans.refine import refine_days
+from farelake.plans.refine import decode_for, refine_days
 from farelake.sources.layers import Layer, ParquetLayer, days_of
 from farelake.sources.raw import read_payloads
 from farelake.workspace import materialize
@@ -22,12 +22,14 @@ def catch_up_silver(
     Returns per day silver's ``rows_before``, the records that it was ``missing``, its ``extra`` ones,
     and an ``action``: no_raw (nothing to compare with), added (silver lacked it), current or rebuilt.
     Only the days that both layers hold are compared record by record; the others are just counted.
+    Trips that were purged are not missing, and those that were salvaged are not extra.
     """
     silver.recover()
     raw_days = {day for raw in raws for day in raw.days(first, last)}
     silver_days = set(silver.days(first, last))
     new_days = sorted(raw_days - silver_days)
 
+    silver.require_known_fields(sorted(raw_days & silver_days))
     compared = materialize(_compare_records(raws, silver, sorted(raw_days & silver_days)))
     stale_days = days_of(_with_action(compared).where(F.col("action").isin("added", "rebuilt")))
     refine_days(raws, silver, new_days + stale_days)
@@ -44,32 +46,35 @@ def catch_up_gold(
 ) -> DataFrame:
     """Promote the days on which gold differs from silver, such as after a purge or a stopped refresh.
 
-    Returns per day the ``silver_rows``, the ``gold_rows`` from before, and an ``action``: no_silver
-    (gold stays), added, current or rebuilt. Days are compared by checksum, so no record is shuffled.
+    Returns per day the ``silver_rows``, the ``gold_rows`` from before, and an ``action``: dropped (as it
+    was from silver), no_silver (gold stays), added, current or rebuilt. Days are compared by checksum, so no
+    record is shuffled for that.
     """
-    silver.recover()
-    gold.recover()
+    for layer in (silver, gold):
+        layer.recover()
+        layer.require_known_fields(layer.days(first, last))
 
-    def summarized(layer: ParquetLayer, name: str) -> DataFrame:
-        days = layer.read(layer.days(first, last)).groupBy("date")
-        return days.agg(F.count("*").alias(f"{name}_rows"), checksum(layer.schema.fieldNames()).alias(name))
+    def summarized(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("date").agg(F.count("*").alias(f"{name}_rows"), checksum(gold.schema.names).alias(name))
 
     action = (
-        F.when(F.isnull("silver"), "no_silver")
+        F.when(F.isnull("silver") & F.col("date").isin(silver.dropped_days()), "dropped")
+        .when(F.isnull("silver"), "no_silver")
         .when(F.isnull("gold"), "added")
         .when(F.col("silver") == F.col("gold"), "current")
         .otherwise("rebuilt")
     )
-    both = summarized(silver, "silver").join(summarized(gold, "gold"), "date", "full")
+    wanted, held = gold.withdrawals.exclude(silver.read(silver.days(first, last))), gold.read(gold.days(first, last))
+    both = summarized(wanted, "silver").join(summarized(held, "gold"), "date", "full")
     report = materialize(both.select("date", "silver_rows", "gold_rows", action.alias("action")).fillna(0))
-    if stale_days := days_of(report.where(F.col("action").isin("added", "rebuilt"))):
-        promote_days(silver, gold, stale_days)
+    promote_days(silver, gold, days_of(report.where(F.col("action").isin("added", "rebuilt", "dropped"))))
     return report
 
 
 def _compare_records(raws: Sequence[Layer], silver: ParquetLayer, days: Sequence[str]) -> DataFrame:
     """Per day: the rows ``held`` in silver, the distinct records ``wanted`` from raw, and those ``shared``."""
-    wanted = decode(read_payloads(raws, days), silver.schema).withColumn("_is_wanted", F.lit(True))
+    decoded = decode_for(silver, read_payloads(raws, days), days).drop(STATUS)
+    wanted = silver.withdrawals.exclude(decoded).withColumn("_is_wanted", F.lit(True))
     held = silver.read(days).withColumn("_is_wanted", F.lit(False))
     in_raw, copies = F.col("_in_raw"), F.col("_copies")
     return (

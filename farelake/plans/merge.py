@@ -9,7 +9,7 @@ from farelake.schemas import DATED_TRIP, TRIP, TRIP_FIELDS, record
 from farelake.sources.folders import Folder
 from farelake.sources.keyed import KeyedTable
 from farelake.sources.layers import ParquetLayer, days_of
-from farelake.workspace import materialize
+from farelake.workspace import scratch_space
 
 FIRST_ARRIVAL = record(TRIP, last_date=StringType(), arrivals=LongType())
 
@@ -32,8 +32,9 @@ def append_new(arrivals: DataFrame, silver: ParquetLayer) -> DataFrame:
     """
     silver.recover()
     fields = silver.schema.fieldNames()
-    candidates = materialize(first_arrivals(arrivals, fields).select(*fields, "date"))
-    return silver.insert(not_among(candidates, silver.read(), fields), days_of(candidates))
+    with scratch_space(silver.spark) as scratch:
+        candidates = scratch.store(first_arrivals(arrivals, fields).select(*fields, "date"))
+        return silver.read_entries(silver.insert(not_among(candidates, silver.read(), fields), days_of(candidates)))
 
 
 class CurrentTrips:
@@ -52,12 +53,13 @@ class CurrentTrips:
         Only the stored versions of the arriving keys are ranked, so a small load shuffles little.
         """
         self.table.recover()
-        offered = materialize(self.table.winners(_keyed(trips, change="inserted")))
-        rivals = self.table.winners(self.table.versions().join(offered, "key", "left_semi"))
-        version = F.struct(*_VERSION_ORDER)
-        compared = offered.join(rivals.select("key", version.alias("stored")), "key", "left")
-        change = F.when(F.isnull("stored"), F.col("change")).when(version > F.col("stored"), "updated")
-        self.table.put(compared.withColumn("change", change).where(F.isnotnull("change")))
+        with scratch_space(trips.sparkSession) as scratch:
+            offered = scratch.store(self.table.winners(_keyed(trips, change="inserted")))
+            rivals = self.table.winners(self.table.versions().join(offered, "key", "left_semi"))
+            version = F.struct(*_VERSION_ORDER)
+            compared = offered.join(rivals.select("key", version.alias("stored")), "key", "left")
+            change = F.when(F.isnull("stored"), F.col("change")).when(version > F.col("stored"), "updated")
+            self.table.put(compared.withColumn("change", change).where(F.isnotnull("change")))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*TRIP_FIELDS, "date", "change")

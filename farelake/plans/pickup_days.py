@@ -1,30 +1,34 @@
 """Gold tables by day of pickup instead of day of arrival, kept up to date as late and resent trips come in.
 
-Equal trips share a pickup time. So a load searches only the days that it touches for trips that are
-already held, appends the others, and rewrites no stored file. Every load can be repeated.
+Equal trips share a pickup time. So files hold consecutive ranges of that time, and a load searches only the
+hours that it touches for trips that are already held. It appends the others and rewrites no stored file.
+Every load can be repeated.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from farelake.functions.clock import utc_date
+from farelake.functions.clock import HOUR, time_slot, utc_date
 from farelake.functions.fares import has_pickup_time, paid_fare, revenue
 from farelake.operators.distinct import not_among
-from farelake.operators.frames import run_together
-from farelake.schemas import TRIP_FIELDS, record
+from farelake.operators.frames import one_of, run_together
+from farelake.schemas import TRIP, TRIP_FIELDS, record
 from farelake.sources.folders import Folder
 from farelake.sources.keyed import KeyedTable
-from farelake.sources.layers import ParquetLayer, days_of
-from farelake.workspace import materialize
+from farelake.sources.layers import ParquetLayer
+from farelake.workspace import scratch_space
 
-# A day's number of trips only grows, so its newest summary is also its greatest.
-_DAY_SUMMARY = record(
+# The hour counts from the epoch. It lets a scan skip the row groups of all other hours.
+_TIMED_TRIP = record(TRIP, pickup_hour=LongType())
+
+# What one stored file adds to a day.
+_FILE_TOTALS = record(
     pickup_day=DateType(),
+    file=StringType(),
     trips=LongType(),
     paid_trips=LongType(),
     revenue=DoubleType(),
-    avg_fare=DoubleType(),
     passengers=LongType(),
 )
 
@@ -33,7 +37,7 @@ class TripsByPickupDay:
     """The distinct ``trips`` under ``pickup_day`` folders, and the ``undated`` ones by day of arrival."""
 
     def __init__(self, folder: Folder) -> None:
-        self.trips = ParquetLayer(folder / "trips", partition="pickup_day")
+        self.trips = ParquetLayer(folder / "trips", _TIMED_TRIP, partition="pickup_day")
         self.undated = ParquetLayer(folder / "undated")
 
     def merge(self, arrivals: DataFrame) -> None:
@@ -45,7 +49,7 @@ class TripsByPickupDay:
         )
 
     def read(self) -> DataFrame:
-        return self.trips.read().withColumn("pickup_day", F.col("pickup_day").cast("date"))
+        return self.trips.read().select(*TRIP_FIELDS, F.col("pickup_day").cast("date"))
 
 
 class FareSummary:
@@ -56,41 +60,49 @@ class FareSummary:
     """
 
     def __init__(self, folder: Folder) -> None:
-        self.counted = ParquetLayer(folder / "counted", partition="pickup_week")
-        self.table = KeyedTable(folder / "summary", _DAY_SUMMARY, ["pickup_day"])
+        self.counted = ParquetLayer(folder / "counted", _TIMED_TRIP, partition="pickup_week")
+        self.table = KeyedTable(folder / "summary", _FILE_TOTALS, ["pickup_day", "file"])
 
     def merge(self, arrivals: DataFrame) -> None:
-        """Upsert the days whose totals the arrivals change. They are read more than once, so pass stored rows.
+        """Add the new trips among the arrivals to their days.
 
-        Those days are counted again, not added to, so a run that stopped between its two writes is
-        made good by running it again.
+        Only the files that have no totals yet are summed. Those are the ones that this load has added, and any
+        that a run which stopped between its two writes left behind.
         """
         weeks = _append_unseen(arrivals, self.counted, F.trunc(utc_date("pickup_datetime"), "week"))
-        totals = _totals_per_day(self.counted.read(weeks))
         self.table.recover()
-        self.table.put(totals.join(self.table.versions(), ["pickup_day", "trips"], "left_anti"))
+        files = self.table.versions().select(F.trunc("pickup_day", "week").cast("string").alias("week"), "file")
+        summed = set(files.where(F.col("week").isin(weeks)).distinct().collect())  # No more than a listing of them.
+        stored = self.counted.entries(weeks).items()
+        due = {week: [name for name in names if (week, name) not in summed] for week, names in stored}
+        if any(due.values()):
+            self.table.put(_totals_per_file(self.counted.read_entries(due)))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        trips, paid_trips, paid, passengers = (F.sum(name).alias(name) for name in _FILE_TOTALS.names[2:])
+        mean = F.try_divide(F.sum("revenue"), F.sum("paid_trips")).alias("avg_fare")
+        return self.table.read().groupBy("pickup_day").agg(trips, paid_trips, paid, mean, passengers)
 
 
 def _append_unseen(arrivals: DataFrame, layer: ParquetLayer, folder_day: Column) -> list[str]:
     """Append the trips that the layer lacks under their ``folder_day``. Returns the days of all arrivals."""
     layer.recover()
-    dated = arrivals.where(has_pickup_time()).select(*TRIP_FIELDS, folder_day.alias(layer.partition))
-    touched = days_of(dated, layer.partition)
-    unseen = dated.distinct()
-    if held := sorted(set(touched).intersection(layer.days())):
-        unseen = not_among(materialize(unseen), layer.read(held), TRIP_FIELDS)
-    layer.append(unseen)
-    return touched
-
-
-def _totals_per_day(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(utc_date("pickup_datetime").alias("pickup_day")).agg(
+    places = {"pickup_hour": time_slot("pickup_datetime", HOUR), layer.partition: folder_day}
+    with scratch_space(layer.spark) as scratch:
+        trips = scratch.store(arrivals.where(has_pickup_time()).select(*TRIP_FIELDS).distinct().withColumns(places))
+        days = dict(trips.select("pickup_hour", F.col(layer.partition).cast("string")).distinct().collect())
+        if held := sorted(set(days.values()).intersection(layer.days())):
+            trips = scratch.store(not_among(trips, layer.read(held).where(one_of("pickup_hour", days)), TRIP_FIELDS))
+        ranged = trips.repartitionByRange("pickup_hour", F.xxhash64(*TRIP_FIELDS))
+        layer.append(ranged.sortWithinPartitions(layer.partition, "pickup_hour"), gather=False)
+    return sorted(set(days.values()))
+
+
+def _totals_per_file(trips: DataFrame) -> DataFrame:
+    file = F.col("_metadata.file_name").alias("file")
+    return trips.groupBy(utc_date("pickup_datetime").alias("pickup_day"), file).agg(
         F.count("*").alias("trips"),
         F.count(paid_fare()).alias("paid_trips"),
         revenue().alias("revenue"),
-        F.avg(paid_fare()).alias("avg_fare"),
         F.sum(F.greatest("passenger_count", F.lit(0))).alias("passengers"),
     )

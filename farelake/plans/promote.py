@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,20 +24,21 @@ _CLEAN_TRIP = record(TRIP, distance_km=DoubleType())
 TRIPS_PER_INCOMPLETE = 10
 
 
-def promote_day(silver: ParquetLayer, gold: ParquetLayer, run_date: str) -> None:
+def promote_day(silver: ParquetLayer, gold: ParquetLayer, run_date: str, gather: bool = True) -> None:
     """Replace the run date in gold. If silver lacks the day, raise and leave gold as it is."""
     silver.require(run_date)
-    silver.require_known_fields([run_date])
-    promote_days(silver, gold, [run_date])
+    promote_days(silver, gold, [run_date], gather)
 
 
-def promote_days(silver: ParquetLayer, gold: ParquetLayer, days: Sequence[str]) -> None:
-    """Copy days unchanged. Only those that lie in many small files are shuffled, to merge these."""
-    fragmented = {day for day in days if silver.is_fragmented(day)}
-    if fragmented:
-        gold.replace(silver.read(sorted(fragmented)))
-    if others := sorted(set(days) - fragmented):
-        gold.replace(silver.read(others), gather=False)
+def promote_days(silver: ParquetLayer, gold: ParquetLayer, days: Sequence[str], gather: bool = True) -> None:
+    """Copy days unchanged. Those that silver has dropped leave gold too.
+
+    ``gather`` merges small files at the cost of a shuffle; turn it off for days whose files are well sized.
+    Raises, with gold untouched, if either layer has fields on those days that its schema lacks.
+    """
+    if days:
+        run_together(gold.spark, *(partial(layer.require_known_fields, days) for layer in (silver, gold)))
+        gold.replace(silver.read(days), sorted({*silver.entries(days), *silver.dropped_days(days)}), gather)
     log.info("promoted %d day(s) into %s", len(days), gold.folder.path)
 
 

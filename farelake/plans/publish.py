@@ -10,23 +10,38 @@ from farelake.schemas import TRIP
 from farelake.sources.folders import Folder
 from farelake.sources.topics import Topic
 
+SEND_ORDER = ("msg_time", "batch_id", "pos")
 
-def publish_requests(requests: DataFrame, topic: Topic) -> None:
-    """Publish each request's records up to its first bad element, as the ingest endpoint promises.
 
-    Spark does not send in order, so a folder topic also stores ``batch_id`` and ``pos``.
+def request_messages(requests: DataFrame) -> DataFrame:
+    """Each request's records up to its first bad element, as messages that bear the request's time."""
+    return accepted_messages(requests).withColumnRenamed("received_at", "msg_time")
+
+
+def publish_requests(requests: DataFrame, topic: Topic, in_order: bool = False) -> None:
+    """Publish the ``request_messages``, as the ingest endpoint promises.
+
+    The records of one request always keep their order. ``in_order`` also keeps that between the requests,
+    by time and then by id, which costs a shuffle.
     """
-    topic.publish(accepted_messages(requests).withColumnRenamed("received_at", "msg_time"))
+    topic.publish(request_messages(requests), SEND_ORDER if in_order else ())
 
 
-def publish_good_records(requests: DataFrame, topic: Topic, quarantine: Folder) -> None:
-    """Publish every record that has a key, and append all else to the quarantine with its reason."""
+def publish_good_records(requests: DataFrame, topic: Topic, quarantine: Folder, micro_batch: int | None = None) -> None:
+    """Publish every record that has a key, and append all else to the quarantine with its reason.
+
+    A stream passes its ``micro_batch``, whose rejects get a folder of their own that a repeat replaces.
+    """
     with cached(element_outcomes(requests)) as elements:
         is_good = F.col("outcome") == PUBLISHED
         good = elements.where(is_good).drop("outcome")
         topic.publish(good.withColumnsRenamed({"text": "value", "received_at": "msg_time"}))
         rejects = elements.where(~is_good).drop("key").withColumnRenamed("outcome", "reason")
-        rejects.write.parquet(quarantine.path, mode="append")
+        if micro_batch is None:
+            rejects.write.parquet(quarantine.path, mode="append")
+        else:
+            writer = rejects.withColumn("micro_batch", F.lit(micro_batch)).write.partitionBy("micro_batch")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(quarantine.path, mode="overwrite")
 
 
 def publish_table(

@@ -1,7 +1,6 @@
 """Raw to silver: decode the text of whole days and remove each day's repeats."""
 
 import logging
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -19,22 +18,25 @@ from farelake.operators.payloads import (
     decode_or_reject,
     decode_with_status,
 )
-from farelake.operators.salvage import salvage
+from farelake.operators.salvage import decode_or_salvage, salvage
 from farelake.schemas import record
+from farelake.session import defaulting_to
 from farelake.sources.folders import Folder
 from farelake.sources.layers import Layer, ParquetLayer, days_of
 from farelake.sources.raw import read_payloads
-from farelake.workspace import materialize
+from farelake.workspace import materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
-# A raw day with more than this for every core keeps the whole cluster busy by itself.
-LARGE_DAY_BYTES_PER_CORE = 256 * 2**20
+# Adaptive execution cuts a stage that gave no rows out of the plan, and with it whatever was counted there.
+_KEEP_EMPTY_STAGES = {
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+}
 
 
 def refine_day(raws: Layer | Sequence[Layer], silver: ParquetLayer, run_date: str) -> dict[str, int]:
     """``refine_days`` for the run date. If no raw layer has rows for it, raise and leave silver as it is."""
-    raws = [raws] if isinstance(raws, Layer) else raws
+    raws = _listed(raws)
     health = refine_days(raws, silver, [run_date])
     if health["payloads"] == 0:
         raise MissingDay(f"no rows for {run_date} in {' or '.join(raw.folder.path for raw in raws)}")
@@ -44,67 +46,83 @@ def refine_day(raws: Layer | Sequence[Layer], silver: ParquetLayer, run_date: st
 def refine_days(raws: Sequence[Layer], silver: ParquetLayer, days: Sequence[str]) -> dict[str, int]:
     """Replace days in silver by the distinct records that the raw layers hold for them together.
 
+    Days without payloads stay as they are. So does every day if one of them cannot be read in full, or has
+    fields in silver that the schema lacks. Withdrawn trips stay out, and salvaged ones stay in.
+
     Decoding is lenient, so a change of format upstream would turn into nulls without an error. To
     make that visible, the numbers of ``payloads``, of ``flawed`` ones and of those that gave
     ``all_null`` records are counted on the way, logged and returned.
-
-    Small days share one job, which gathers each into a file. A large day gets a job of its own:
-    the tasks that deduplicate it then each write a full file, so it is shuffled only once.
     """
-    large_day_bytes = LARGE_DAY_BYTES_PER_CORE * silver.spark.sparkContext.defaultParallelism
-    large = [day for day in days if sum(raw.day_folder(day).size() for raw in raws) > large_day_bytes]
+    counts = {
+        "payloads": F.count("*"),
+        "flawed": F.count_if(F.col(STATUS) != "ok"),
+        "all_null": F.count_if(all_null(silver.schema)),
+    }
+    payloads = read_payloads(raws, days)
+    if payloads.isEmpty():
+        return dict.fromkeys(counts, 0)
+    silver.require_known_fields(days)
+
+    seen = Observation()
+    measures = (measure.alias(name) for name, measure in {**counts, "days": F.collect_set("date")}.items())
+    records = decode_for(silver, payloads, days).observe(seen, *measures).drop(STATUS)
+    with defaulting_to(silver.spark, _KEEP_EMPTY_STAGES):
+        unchanged = silver.overwrite(distinct_per_day(records), days)
+    health = seen.get
+    # A day that has payloads and yet got no rows has had all its trips withdrawn.
+    silver.drop({day: unchanged[day] for day in health.pop("days") if day in unchanged})
+    log.info("refined %d day(s) into %s: %s", len(days), silver.folder.path, health)
+    return health
 
-    health = Counter(_refine(read_payloads(raws, sorted(set(days) - set(large))), silver, gather=True))
-    for day in large:
-        health.update(_refine(read_payloads(raws, [day]), silver, gather=False))
-    if health["payloads"]:
-        log.info("refined %d day(s) into %s: %s", len(days), silver.folder.path, dict(health))
-    return dict(health)
 
+def decode_for(silver: ParquetLayer, payloads: DataFrame, days: Sequence[str]) -> DataFrame:
+    """Decode the payloads of some days with their status, salvaging on the days on which ``readmit`` has."""
+    salvaged = sorted(set(days).intersection(_salvaged_days(silver).names()))
+    if not salvaged:
+        return decode_with_status(payloads, silver.schema)
+    is_salvaged = F.col("date").isin(salvaged)
+    plain = decode_with_status(payloads.where(~is_salvaged), silver.schema)
+    return plain.union(decode_or_salvage(payloads.where(is_salvaged), silver.schema))
 
-def refine_strictly(raw: Layer, silver: ParquetLayer, quarantine: ParquetLayer, days: Sequence[str]) -> DataFrame:
+
+def refine_strictly(
+    raws: Layer | Sequence[Layer], silver: ParquetLayer, quarantine: ParquetLayer, days: Sequence[str]
+) -> DataFrame:
     """Refine days, keeping unreadable, mistyped and all-null payloads out of silver.
 
-    They go unchanged to the quarantine, a ``rejected_payloads`` layer. The days are replaced in
-    both outputs. Returns an account per day, in which the rejects by reason, the ``repeat_rows``
-    and the ``silver_rows`` add up to the ``raw_rows``.
+    They go unchanged to the quarantine, a ``rejected_payloads`` layer. The days are replaced in both
+    outputs, and those that were salvaged before are salvaged again. Returns an account per day from before
+    that, in which the rejects by reason, the ``repeat_rows`` and the ``silver_rows`` add up to the
+    ``raw_rows``. Withdrawn trips count as repeats.
     """
-    judged = materialize(decode_or_reject(raw.read(days), silver.schema))
-    is_accepted = F.isnull(REJECTION)
-    raw_rows, *_ = run_together(
-        raw.spark,
-        lambda: materialize(judged.groupBy("date").agg(F.count("*").alias("raw_rows"))),
-        lambda: silver.replace(distinct_per_day(judged.where(is_accepted).drop(REJECTION)), days),
-        lambda: quarantine.replace(judged.where(~is_accepted).select(f"{REJECTION}.*", "date"), days),
-    )
-
-    kept = silver.read(days).select("date", F.lit("silver").alias("reason"))
-    outcomes = quarantine.read(days).select("date", "reason").union(kept)
-    counts = [F.count_if(F.col("reason") == name).alias(f"{name}_rows") for name in (*REJECT_REASONS, "silver")]
-    stored = outcomes.groupBy("date").agg(F.count("*").alias("stored_rows"), *counts)
-    return (
-        raw_rows.join(stored, "date", "left")
-        .fillna(0)
-        .select(
-            "date",
-            "raw_rows",
-            *(f"{name}_rows" for name in REJECT_REASONS),
-            (F.col("raw_rows") - F.col("stored_rows")).alias("repeat_rows"),
-            "silver_rows",
+    silver.require_known_fields(days)
+    with scratch_space(silver.spark) as scratch:
+        judged = scratch.store(decode_or_reject(read_payloads(_listed(raws), days), silver.schema))
+        is_accepted = F.isnull(REJECTION)
+        run_together(
+            silver.spark,
+            lambda: silver.replace(distinct_per_day(judged.where(is_accepted).drop(REJECTION)), days),
+            lambda: quarantine.replace(judged.where(~is_accepted).select(f"{REJECTION}.*", "date"), days),
         )
-    )
+        account = materialize(_account(judged, silver.read(days), quarantine.read(days)))
+    if salvaged := sorted(set(days).intersection(_salvaged_days(silver).names())):
+        readmit(quarantine, silver, salvaged)
+    return account
 
 
 def readmit(quarantine: ParquetLayer, silver: ParquetLayer, days: Sequence[str]) -> DataFrame:
     """Add to silver what can be salvaged from the quarantine, and return the rows that were added.
 
     A record that its day already has is not added again. The quarantine stays as it is, as the log
-    of what senders got wrong. Refining a day again drops its salvaged records, so readmit after it.
+    of what senders got wrong. Silver notes the days, so that rebuilding them salvages again.
     """
     silver.recover()
-    salvaged = materialize(distinct_per_day(salvage(quarantine.read(days).drop("reason"), silver.schema)))
-    touched = days_of(salvaged)
-    return silver.insert(not_among(salvaged, silver.read(touched), salvaged.columns), touched)
+    with scratch_space(silver.spark) as scratch:
+        salvaged = scratch.store(distinct_per_day(salvage(quarantine.read(days).drop("reason"), silver.schema)))
+        touched = days_of(salvaged)
+        for day in touched:
+            (_salvaged_days(silver) / day).touch()
+        return silver.read_entries(silver.insert(not_among(salvaged, silver.read(touched), salvaged.columns), touched))
 
 
 def rejected_payloads(folder: Folder) -> ParquetLayer:
@@ -112,16 +130,27 @@ def rejected_payloads(folder: Folder) -> ParquetLayer:
     return ParquetLayer(folder, record(value=StringType(), reason=StringType()))
 
 
-def _refine(payloads: DataFrame, silver: ParquetLayer, gather: bool) -> dict[str, int]:
-    counts = {
-        "payloads": F.count("*"),
-        "flawed": F.count_if(F.col(STATUS) != "ok"),
-        "all_null": F.count_if(all_null(silver.schema)),
-    }
-    if payloads.isEmpty():
-        return dict.fromkeys(counts, 0)
-    health = Observation()
-    decoded = decode_with_status(payloads, silver.schema)
-    counted = decoded.observe(health, *(count.alias(name) for name, count in counts.items()))
-    silver.replace(distinct_per_day(counted.drop(STATUS)), gather=gather)
-    return health.get
+def _listed(raws: Layer | Sequence[Layer]) -> Sequence[Layer]:
+    return [raws] if isinstance(raws, Layer) else raws
+
+
+def _salvaged_days(silver: ParquetLayer) -> Folder:
+    return silver.folder / "_salvaged"
+
+
+def _account(payloads: DataFrame, kept: DataFrame, rejected: DataFrame) -> DataFrame:
+    raw_rows = payloads.groupBy("date").agg(F.count("*").alias("raw_rows"))
+    outcomes = rejected.select("date", "reason").union(kept.select("date", F.lit("silver")))
+    counts = [F.count_if(F.col("reason") == name).alias(f"{name}_rows") for name in (*REJECT_REASONS, "silver")]
+    stored = outcomes.groupBy("date").agg(F.count("*").alias("stored_rows"), *counts)
+    return (
+        raw_rows.join(stored, "date", "left")
+        .fillna(0)
+        .select(
+            "date",
+            "raw_rows",
+            *(f"{name}_rows" for name in REJECT_REASONS),
+            (F.col("raw_rows") - F.col("stored_rows")).alias("repeat_rows"),
+            "silver_rows",
+        )
+    )

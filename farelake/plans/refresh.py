@@ -1,16 +1,16 @@
 """Jobs that run several stages of a lake in order. Each stage reads what the one before has stored."""
 
+import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farelake.errors import MissingDay, RefreshStopped
-from farelake.functions.clock import utc_day_text
 from farelake.plans.promote import promote_days
 from farelake.plans.publish import publish_requests, publish_table
 from farelake.plans.refine import refine_day, refine_days
+from farelake.sources.folders import Folder
 from farelake.sources.lake import Lake
 from farelake.sources.topics import Topic
 from farelake.streaming.landing import start_landing
@@ -25,10 +25,11 @@ def refresh_day(lake: Lake, run_date: str, should_stop: Callable[[], bool] = lam
     ``should_stop`` is asked between the two steps, which is a safe point for a shutdown. Both steps
     replace their day, so the run can be repeated after any failure or stop.
     """
+    versions = _raw_versions(lake, [run_date])
     refine_day(lake.raw_layers(), lake.silver, run_date)
     if should_stop():
         raise RefreshStopped(f"stopped before promoting {run_date}")
-    promote_days(lake.silver, lake.gold, [run_date])
+    _release(lake, versions)
 
 
 def try_refresh_day(lake: Lake, run_date: str, should_stop: Callable[[], bool] = lambda: False) -> str:
@@ -46,35 +47,57 @@ def backfill(lake: Lake, first: str | None = None, last: str | None = None) -> l
 
     All days go through one job per layer. Days that raw lacks are skipped. Returns the days rebuilt.
     """
-    raws = [raw for raw in lake.raw_layers() if raw.days(first, last)]
-    days = sorted({day for raw in raws for day in raw.days(first, last)})
-    if days:
-        refine_days(raws, lake.silver, days)
-        promote_days(lake.silver, lake.gold, days)
-    return days
+    days = sorted({day for raw in lake.raw_layers() for day in raw.days(first, last)})
+    return _rebuild(lake, _raw_versions(lake, days))
+
+
+def refresh_changed_days(lake: Lake) -> list[str]:
+    """Like ``backfill``, for every day whose raw files are not the ones that it was last refreshed from."""
+    versions = _raw_versions(lake, None).items()
+    return _rebuild(lake, {day: version for day, version in versions if _note(lake, day).read_lines() != [version]})
 
 
 def ingest_requests(requests: DataFrame, topic: Topic, lake: Lake) -> None:
-    """Every stage in one call: publish the requests, land the topic, then refine and promote.
+    """Every stage in one call: publish the requests, land the topic, then ``refresh_changed_days``.
 
-    Only the days from the earliest request on are rebuilt, so a load does not pay for the lake's history.
+    So whatever else was waiting on the topic or in raw reaches gold too, and yet a load does not pay for
+    the lake's history.
     """
     publish_requests(requests, topic)
-    _topic_to_gold(topic, lake, _first_day(requests, "received_at"))
+    _topic_to_gold(topic, lake)
 
 
 def ingest_table(records: DataFrame, topic: Topic, lake: Lake, key_field: str, clock: str | None = None) -> None:
     """Like ``ingest_requests``, for typed rows of the lake's schema. Unsendable rows go to ``rejects``."""
-    first_day = _first_day(records, clock)
     publish_table(records, topic, lake.root / "rejects", lake.silver.schema, key_field, clock)
-    _topic_to_gold(topic, lake, first_day)
+    _topic_to_gold(topic, lake)
 
 
-def _first_day(rows: DataFrame, clock: str | None) -> str | None:
-    return rows.agg(utc_day_text(F.min(clock or F.current_timestamp()))).first()[0]
+def _topic_to_gold(topic: Topic, lake: Lake) -> None:
+    start_landing(topic.stream(), lake.raw, clock="msg_time", trigger=UNTIL_DRAINED).awaitTermination()
+    refresh_changed_days(lake)
 
 
-def _topic_to_gold(topic: Topic, lake: Lake, first_day: str | None) -> None:
-    start_landing(topic.stream(), lake.raw, clock="msg_time", trigger=UNTIL_DRAINED).awaitTermination()
-    if first_day:
-        backfill(lake, first_day)
+def _rebuild(lake: Lake, versions: Mapping[str, str]) -> list[str]:
+    if versions:
+        refine_days(lake.raw_layers(), lake.silver, list(versions))
+        _release(lake, versions)
+    return list(versions)
+
+
+def _release(lake: Lake, versions: Mapping[str, str]) -> None:
+    """Promote days that were just refined, and whose files are therefore well sized, and note their versions."""
+    promote_days(lake.silver, lake.gold, list(versions), gather=False)
+    for day, version in versions.items():
+        _note(lake, day).write_lines([version])
+
+
+def _raw_versions(lake: Lake, days: Sequence[str] | None) -> dict[str, str]:
+    """A digest of each day's files. Take it before reading them, so that what lands meanwhile counts as a change."""
+    layers = [raw.entries(days) for raw in lake.raw_layers()]
+    names = {day: [name for entries in layers for name in entries.get(day, ())] for day in sorted(set().union(*layers))}
+    return {day: hashlib.sha256("/".join(own).encode()).hexdigest() for day, own in names.items()}
+
+
+def _note(lake: Lake, day: str) -> Folder:
+    return lake.gold.folder / "_refreshed_from" / day

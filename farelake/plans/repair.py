@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import salted_join
 from farelake.operators.offsets import consumed_messages, with_consuming_batch
 from farelake.operators.payloads import payload_text, stamp_arrival_date
-from farelake.sources.raw import RawLayer
-from farelake.workspace import materialize
+from farelake.sources.layers import ParquetLayer
+from farelake.sources.raw import RawLayer, read_payloads
+from farelake.workspace import materialize, scratch_space
 
 
 def lost_messages(messages: DataFrame, saved_offsets: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -19,18 +21,22 @@ def lost_messages(messages: DataFrame, saved_offsets: DataFrame, payloads: DataF
 
     # Raw is far larger than the topic, so only a digest of each of its distinct texts is shuffled.
     digest = F.unhex(F.sha2("value", 256)).alias("digest")
-    landed = materialize(payloads.select(digest).distinct())
-    lost = materialize(consumed.select("*", digest).join(landed, "digest", "left_anti").drop("digest"))
+    with scratch_space(messages.sparkSession) as scratch:
+        landed = scratch.store(payloads.select(digest).distinct())
+        lost = salted_join(consumed.select("*", digest), landed, ["digest"], "msg_offset", "left_anti")
+        lost = materialize(lost.drop("digest"))
 
     dated = stamp_arrival_date(with_consuming_batch(lost, saved_offsets), clock="batch_time")
     return dated.select("partition_id", "msg_offset", "micro_batch", "date", "value")
 
 
-def repair_raw(messages: DataFrame, saved_offsets: DataFrame, raw: RawLayer) -> DataFrame:
+def repair_raw(
+    messages: DataFrame, saved_offsets: DataFrame, raw: RawLayer, archive: ParquetLayer | None = None
+) -> DataFrame:
     """Append the ``lost_messages`` to raw under their original days, and return them.
 
-    Repair before archiving: the messages of a day that has left raw would count as lost.
+    A message that is in the ``archive`` is not lost. If raw has archived days, leaving it out is an error.
     """
-    lost = materialize(lost_messages(messages, saved_offsets, raw.read()))
+    lost = materialize(lost_messages(messages, saved_offsets, read_payloads([raw, archive] if archive else [raw])))
     raw.append(lost)
     return lost

@@ -1,21 +1,19 @@
 """Upkeep of Parquet layers: merging small files, and deleting withdrawn trips."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.text import utf8_text
-from farelake.sources.layers import ParquetLayer, days_of
+from farelake.operators.frames import small_frame
+from farelake.sources.layers import ParquetLayer
 from farelake.workspace import materialize
 
 # About 100 MB of trips.
 ROWS_PER_FILE = 3_000_000
 
-# Keys up to this size are broadcast, which spares a purge every shuffle of the layer.
-MAX_BROADCAST_BYTES = 256 * 2**20
-_BYTES_BESIDE_EACH_KEY = 64
-
 
 def files_per_day(layer: ParquetLayer, days: Sequence[str] | None = None) -> DataFrame:
     """Each day with its ``row_count`` and the number of ``files`` that hold those rows."""
@@ -34,14 +32,15 @@ def compact(
     layer.recover()
     before = materialize(files_per_day(layer, layer.days(first, last)))
     needed = F.ceil(F.col("row_count") / rows_per_file)
-    scattered = before.where(F.col("files") > needed).select(layer.partition, needed.alias("_files"))
-    days = days_of(scattered, layer.partition)
-    if days:
-        layer.require_known_fields(days)
-        place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        rows = layer.read(days).withColumn("_place", place)
-        sized = rows.join(F.broadcast(scattered), layer.partition)  # One row per day.
-        layer.rewrite(sized.repartition(layer.partition, F.pmod("_place", "_files")), gather=False)
+    files = dict(before.where(F.col("files") > needed).select(layer.partition, needed).collect())  # One row per day.
+    if files:
+        layer.require_known_fields(list(files))
+        firsts = list(accumulate(files.values(), initial=0))
+        schema = f"{layer.partition} string, _first long, _files long"
+        shares = small_frame(layer.spark, list(zip(files, firsts, files.values())), schema)
+        rows = layer.read(list(files)).withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        file = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
+        layer.rewrite(rows.join(F.broadcast(shares), layer.partition).repartitionById(firsts[-1], file), gather=False)
     return before
 
 
@@ -54,24 +53,20 @@ def withdrawn_keys(messages: DataFrame) -> DataFrame:
 def purge(layer: ParquetLayer, keys: DataFrame) -> DataFrame:
     """Delete every row whose ``key`` is in ``keys``, rewriting only the days that have one.
 
-    The search reads the key column alone. Returns each day's ``rows_before`` and rows ``removed``.
+    The layer keeps the keys among its ``withdrawals``, so no later job brings their rows back. The search
+    reads the key column alone and counts each key's rows before it joins. Returns each day's ``rows_before``
+    and rows ``removed``.
     """
     layer.recover()
-    doomed = materialize(keys.select("key").distinct())
-    key_bytes = doomed.agg(F.sum(F.octet_length("key") + _BYTES_BESIDE_EACH_KEY)).first()[0] or 0
-    can_broadcast = key_bytes <= MAX_BROADCAST_BYTES
-    if can_broadcast:
-        doomed = F.broadcast(doomed)
-
-    marked = layer.read().join(doomed.withColumn("_doomed", F.lit(True)), "key", "left")
-    report = materialize(
-        marked.groupBy(layer.partition).agg(F.count("*").alias("rows_before"), F.count("_doomed").alias("removed"))
-    )
+    layer.withdrawals.add(keys)
+    counts = layer.read().groupBy(layer.partition, F.col("key").cast("string").alias("key")).count()
+    marked = counts.join(layer.withdrawals.read().withColumn("_doomed", F.lit(True)), "key", "left")
+    removed = F.sum(F.when(F.col("_doomed"), F.col("count")).otherwise(0)).alias("removed")
+    report = materialize(marked.groupBy(layer.partition).agg(F.sum("count").alias("rows_before"), removed))
 
     affected = report.where(F.col("removed") > 0).collect()  # One row per day.
-    thinned = [day for day, rows_before, removed in affected if removed < rows_before]
-    if thinned:
+    if thinned := [day for day, rows_before, gone in affected if gone < rows_before]:
         layer.require_known_fields(thinned)
-        layer.rewrite(layer.read(thinned).join(doomed, "key", "left_anti"), gather=not can_broadcast)
-    layer.drop([day for day, rows_before, removed in affected if removed == rows_before])
+        layer.rewrite(layer.withdrawals.exclude(layer.read(thinned)))
+    layer.drop(layer.entries([day for day, rows_before, gone in affected if gone == rows_before]))
     return report

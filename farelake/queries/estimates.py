@@ -37,20 +37,20 @@ def approx_seen_before(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a Bloom filter of silver's keys, and screen raw's keys against it. No known key is missed."""
     snapshot = Snapshot(spark, sf_dir)
     known_keys = materialize(build_filter(snapshot.trips.read(), "key"))
-    return sketches.screen_keys(snapshot.payloads.read(spread=True), known_keys)
+    return sketches.screen_keys(snapshot.payloads.read(), known_keys)
 
 
 def fare_prediction(spark: SparkSession, sf_dir: str, first_test_day: str = "2025-02-24") -> DataFrame:
     """Train and save a fare model on the earlier days, and quote the later days with the reloaded model.
 
-    The mean absolute error on those days is logged beside that of a plain line on distance.
+    The mean absolute error on those days is logged and saved with the model, beside that of a plain line.
     """
-    trips, saved = Snapshot(spark, sf_dir).trips.read(spread=True), new_workspace(spark) / "fare_model"
+    trips, saved = Snapshot(spark, sf_dir).trips.read(), new_workspace(spark) / "fare_model"
     FareModel.fit(trips.where(F.col("date") < first_test_day)).save(saved)
 
     model = FareModel.load(saved)
     predictions = materialize(model.predict(quotable_trips(trips.where(F.col("date") >= first_test_day))))
-    log.info("mean absolute error from %s on: %s", first_test_day, model.errors(predictions))
+    log.info("mean absolute error from %s on: %s", first_test_day, model.record_errors(predictions, saved))
     return predictions.drop("distance_km")
 
 
@@ -61,4 +61,4 @@ def demand_forecast(spark: SparkSession, sf_dir: str, first_day: str = "2025-02-
 
 def trip_anomaly_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every silver trip with a score of how unusual it is, and the aspect that makes it most so."""
-    return anomaly_scores(Snapshot(spark, sf_dir).trips.read(spread=True))
+    return anomaly_scores(Snapshot(spark, sf_dir).trips.read())

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from farelake.operators import payloads
 from farelake.sources.folders import checkpoint_of
 from farelake.sources.raw import RawLayer
-from farelake.sources.snapshot import Snapshot
+from farelake.sources.snapshot import MESSAGES_PER_TRIGGER, Snapshot
 from farelake.sources.topics import FolderTopic, open_topic
-from farelake.streaming.landing import read_traced, start_landing, start_takeover, start_traced_landing
+from farelake.streaming.landing import read_traced, start_backlog_landing, start_landing, start_takeover
 from farelake.streaming.running import UNTIL_DRAINED, every, start, stop_when_idle
 from farelake.workspace import materialize, new_workspace
 
@@ -27,7 +27,7 @@ def stamp_arrival_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 def json_stream_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the snapshot's raw rows into day folders of JSON lines, and read them back."""
     raw = _empty_raw(spark)
-    rows = Snapshot(spark, sf_dir).payloads.stream(spread=True)
+    rows = Snapshot(spark, sf_dir).payloads.stream()
     start(raw.stream_writer(rows), checkpoint_of(raw.folder), UNTIL_DRAINED).awaitTermination()
     return raw.read()
 
@@ -35,7 +35,7 @@ def json_stream_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 def land_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the whole topic, and return the raw layer: one row per message."""
     raw = _empty_raw(spark)
-    _drain(Snapshot(spark, sf_dir).messages.stream(spread=True), raw)
+    _drain(Snapshot(spark, sf_dir).messages.stream(), raw)
     return raw.read()
 
 
@@ -45,7 +45,7 @@ def kafka_source(spark: SparkSession, sf_dir: str, broker: str | None = None) ->
     The stream starts at the earliest offset and dates rows by the processing clock. Without a
     broker this is a dry run, in which the snapshot's messages take its place.
     """
-    messages = open_topic(spark, broker).stream() if broker else Snapshot(spark, sf_dir).messages.stream(spread=True)
+    messages = open_topic(spark, broker).stream() if broker else Snapshot(spark, sf_dir).messages.stream()
     raw = _empty_raw(spark)
     stop_when_idle(start_landing(messages, raw, trigger=every("0 seconds")))
     return raw.read()
@@ -53,8 +53,8 @@ def kafka_source(spark: SparkSession, sf_dir: str, broker: str | None = None) ->
 
 def micro_batch_trigger(spark: SparkSession, sf_dir: str, interval: str = "100 milliseconds") -> DataFrame:
     """Land the topic on a timer, a part of it per tick, and stop once nothing is left."""
-    raw = _empty_raw(spark)
-    messages = Snapshot(spark, sf_dir).topic(micro_batches=3).stream()
+    snapshot, raw = Snapshot(spark, sf_dir), _empty_raw(spark)
+    messages = snapshot.topic(snapshot.limit_for(3, MESSAGES_PER_TRIGGER)).stream()
     stop_when_idle(start_landing(messages, raw, "msg_time", every(interval)))
     return raw.read()
 
@@ -82,18 +82,17 @@ def land_raw_restart(spark: SparkSession, sf_dir: str, cut: str = "2025-03-27")
     return run(1, earlier).union(run(2, earlier)).union(run(3, next(deliveries)))
 
 
-def land_raw_rate_limited(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Work off the topic as a backlog, in micro-batches of limited size. Returns the traced rows."""
-    raw = _empty_raw(spark)
-    backlog = Snapshot(spark, sf_dir).ordered_topic(micro_batches=4)
-    start_traced_landing(backlog.stream(), raw, "msg_time").awaitTermination()
+def land_raw_rate_limited(spark: SparkSession, sf_dir: str, limit: int = MESSAGES_PER_TRIGGER) -> DataFrame:
+    """Work off the topic in four or more micro-batches of at most ``limit`` messages. Returns the traced rows."""
+    snapshot, raw = Snapshot(spark, sf_dir), _empty_raw(spark)
+    start_backlog_landing(snapshot.messages.read(), raw, snapshot.limit_for(4, limit)).awaitTermination()
     return read_traced(raw)
 
 
 def resume_from_saved_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take over from the snapshot's stopped consumer, landing only what it had not committed."""
     snapshot, raw = Snapshot(spark, sf_dir), _empty_raw(spark)
-    messages, saved_offsets = snapshot.messages.stream(spread=True), snapshot.saved_offsets.read()
+    messages, saved_offsets = snapshot.messages.stream(), snapshot.saved_offsets.read()
     start_takeover(messages, saved_offsets, raw, "msg_time", UNTIL_DRAINED).awaitTermination()
     return raw.read()
 

@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analytics.tariffs import FareLine, usual_route_fares
 from farelake.sources.layers import ParquetLayer
-from farelake.sources.snapshot import Snapshot
+from farelake.sources.snapshot import MESSAGES_PER_TRIGGER, Snapshot
 from farelake.streaming.delivery import DeliveryCheck
 from farelake.streaming.monitors import FeedHealth, ResendBursts
+from farelake.streaming.refining import start_refining
 from farelake.streaming.running import UNTIL_DRAINED
 from farelake.streaming.scoring import CHECKED_TRIP, SCORED_TRIP, start_fare_alerts, start_fare_scoring
-from farelake.streaming.tables import HourlyFares, LatestMessages, start_refining
+from farelake.streaming.tables import HourlyFares, LatestMessages
 from farelake.workspace import materialize, new_workspace
 
+# The least number of micro-batches in a replay, however small the topic.
 MICRO_BATCHES = 3
 
+# A snapshot's files are in no order of time, so each micro-batch spans weeks, and so does a ledger's folder.
+REPLAY_FOLDER_HOURS = 7 * 24
+
 
 def stream_refine(spark: SparkSession, sf_dir: str, restart_at: str = "2025-03-27") -> DataFrame:
     """Refine the topic straight into silver, with a restart midway, and return silver."""
-    silver = ParquetLayer(new_workspace(spark) / "silver")
-    for topic in Snapshot(spark, sf_dir).topic_in_two_parts(restart_at, micro_batches=2):
+    snapshot, silver = Snapshot(spark, sf_dir), ParquetLayer(new_workspace(spark) / "silver")
+    for topic in snapshot.topic_in_two_parts(restart_at, snapshot.limit_for(MICRO_BATCHES, MESSAGES_PER_TRIGGER)):
         start_refining(topic.stream(), silver, UNTIL_DRAINED).awaitTermination()
     return silver.read()
 
@@ -40,13 +45,13 @@ def stream_hourly_fares(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topic's volume and share of unreadable messages in sliding one-hour windows."""
     health = FeedHealth(new_workspace(spark) / "feed_health")
-    health.start(Snapshot(spark, sf_dir).messages.stream(spread=True), UNTIL_DRAINED).awaitTermination()
+    health.start(Snapshot(spark, sf_dir).messages.stream(), UNTIL_DRAINED).awaitTermination()
     return health.read()
 
 
 def stream_resend_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs of messages under one key, which point to retry storms and stuck meters."""
-    bursts = ResendBursts(new_workspace(spark) / "resend_bursts")
+    bursts = ResendBursts(new_workspace(spark) / "resend_bursts", REPLAY_FOLDER_HOURS)
     bursts.start(_replay(spark, sf_dir), UNTIL_DRAINED).awaitTermination()
     return bursts.read()
 
@@ -54,9 +59,8 @@ def stream_resend_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_delivery_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every accepted record, whether and when it reached the topic. The others are set aside to resend."""
     snapshot, workspace = Snapshot(spark, sf_dir), new_workspace(spark)
-    check = DeliveryCheck(workspace / "delivery")
-    requests, messages = snapshot.requests.stream(spread=True), snapshot.messages.stream(spread=True)
-    check.start(requests, messages, UNTIL_DRAINED).awaitTermination()
+    check = DeliveryCheck(workspace / "delivery", REPLAY_FOLDER_HOURS)
+    check.start(snapshot.requests.stream(), _replay(spark, sf_dir), UNTIL_DRAINED).awaitTermination()
     check.write_undelivered(workspace / "undelivered")
     return check.read()
 
@@ -65,7 +69,7 @@ def stream_route_fare_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every paid live trip beside its route's usual fare in silver, flagged if it costs over twice that."""
     snapshot, output = Snapshot(spark, sf_dir), new_workspace(spark) / "checked_trips"
     usual_fares = materialize(usual_route_fares(snapshot.trips.read()))
-    start_fare_alerts(snapshot.messages.stream(spread=True), usual_fares, output, UNTIL_DRAINED).awaitTermination()
+    start_fare_alerts(snapshot.messages.stream(), usual_fares, output, UNTIL_DRAINED).awaitTermination()
     return spark.read.schema(CHECKED_TRIP).parquet(output.path)
 
 
@@ -74,9 +78,10 @@ def stream_fare_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshot, workspace = Snapshot(spark, sf_dir), new_workspace(spark)
     model, output = workspace / "model", workspace / "scored_trips"
     FareLine.fit(snapshot.trips.read()).save(model)
-    start_fare_scoring(snapshot.messages.stream(spread=True), model, output, UNTIL_DRAINED).awaitTermination()
+    start_fare_scoring(snapshot.messages.stream(), model, output, UNTIL_DRAINED).awaitTermination()
     return spark.read.schema(SCORED_TRIP).parquet(output.path)
 
 
 def _replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Snapshot(spark, sf_dir).topic(MICRO_BATCHES).stream()
+    snapshot = Snapshot(spark, sf_dir)
+    return snapshot.topic(snapshot.limit_for(MICRO_BATCHES, MESSAGES_PER_TRIGGER)).stream()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.payloads import decode
 from farelake.plans import archive, merge, repair, upkeep
+from farelake.plans.maintain import maintain
 from farelake.plans.pickup_days import FareSummary, TripsByPickupDay
 from farelake.queries.restore import restored_lake
 from farelake.schemas import TRIP_FIELDS
@@ -21,14 +22,14 @@ def dedup_across_days(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_new_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the raw trips that silver has never held, and return the inserted rows from silver's new files."""
     silver = restored_lake(spark, sf_dir, "silver").silver
-    return merge.append_new(decode(Snapshot(spark, sf_dir).payloads.read(spread=True)), silver)
+    return merge.append_new(decode(Snapshot(spark, sf_dir).payloads.read()), silver)
 
 
 def upsert_trips_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the table of each key's current trip from silver, merge raw into it, and return it."""
     snapshot, table = Snapshot(spark, sf_dir), merge.CurrentTrips(new_workspace(spark))
     table.load(snapshot.trips.read())
-    table.merge(decode(snapshot.payloads.read(spread=True)))
+    table.merge(decode(snapshot.payloads.read()))
     return table.read()
 
 
@@ -78,6 +79,14 @@ def repair_lost_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repair.repair_raw(snapshot.messages.read(), snapshot.saved_offsets.read(), raw)
 
 
+def maintain_lake(spark: SparkSession, sf_dir: str, archive_before: str = "2025-03-22") -> DataFrame:
+    """Purge, archive, repair, land, refine and promote in a lake whose layers all lag behind, and return gold."""
+    snapshot, lake = Snapshot(spark, sf_dir), restored_lake(spark, sf_dir, "raw", "silver")
+    lake.gold.append(snapshot.gold_trips.read(), gather=False)
+    maintain(lake, snapshot.messages, snapshot.saved_offsets.read(), archive_before)
+    return lake.gold.read()
+
+
 def _two_loads(spark: SparkSession, sf_dir: str, second_load: str) -> tuple[DataFrame, DataFrame]:
     trips = Snapshot(spark, sf_dir).trips.read()
     return trips.where(F.col("date") < second_load), trips.where(F.col("date") >= second_load)

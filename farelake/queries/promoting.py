@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.operators import payloads
 from farelake.plans import promote
 from farelake.plans.catch_up import catch_up_gold
+from farelake.plans.changes import write_change_feed
 from farelake.plans.refine import refine_days
 from farelake.queries.restore import restored_lake
+from farelake.schemas import DATED_TRIP
 from farelake.sources.snapshot import Snapshot
 from farelake.workspace import new_workspace
 
@@ -55,8 +57,15 @@ def catch_up_gold_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.gold.with_row_counts(catch_up_gold(lake.silver, lake.gold), "rows_after")
 
 
+def gold_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store and return the inserts, deletes and updates that turn the snapshot's lagging gold into its silver."""
+    snapshot = Snapshot(spark, sf_dir)
+    feed = write_change_feed(snapshot.gold_trips.read(), snapshot.trips.read(), new_workspace(spark) / "changes")
+    return feed.read().select(*DATED_TRIP.names, "change", "changed_fields")
+
+
 def clean_gold_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split silver into plausible trips and a quarantine. Returns both, with distances and faults."""
     table = promote.CleanTrips(new_workspace(spark))
-    table.merge(Snapshot(spark, sf_dir).trips.read(spread=True))
+    table.merge(Snapshot(spark, sf_dir).trips.read())
     return table.read()

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.clock import day_start
 from farelake.operators import requests
+from farelake.operators.offsets import with_key_sequence
 from farelake.operators.payloads import decode
 from farelake.plans import publish
 from farelake.schemas import TRIP_FIELDS
@@ -37,7 +39,7 @@ def message_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every silver trip as a message: its key, and all its fields as one JSON object."""
-    return requests.encode_records(Snapshot(spark, sf_dir).trips.read(spread=True), TRIP_FIELDS, keep=["date"])
+    return requests.encode_records(Snapshot(spark, sf_dir).trips.read(), TRIP_FIELDS, keep=["date"])
 
 
 def ingest_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -52,10 +54,21 @@ def publish_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return topic.read().select("batch_id", "pos", "topic", "key", "value")
 
 
+def publish_in_order(spark: SparkSession, sf_dir: str, second_run: str = "2025-03-27") -> DataFrame:
+    """Publish the requests in the order of their receipt, in two runs. Returns each message's place in the topic.
+
+    ``key_seq`` counts a key's messages by their offsets, so the highest is that trip's last correction.
+    """
+    topic, is_earlier = FolderTopic(new_workspace(spark) / "topic"), F.col("received_at") < day_start(second_run)
+    for run in (is_earlier, ~is_earlier):
+        publish.publish_requests(_posted(spark, sf_dir).where(run), topic, in_order=True)
+    return with_key_sequence(topic.read().select("batch_id", "pos", "key", "msg_time", "partition_id", "msg_offset"))
+
+
 def stream_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the requests as a stream, as an always-on endpoint would, and list the messages' keys."""
     workspace = new_workspace(spark)
-    posted, topic = Snapshot(spark, sf_dir).requests.stream(spread=True), FolderTopic(workspace / "topic")
+    posted, topic = Snapshot(spark, sf_dir).requests.stream(), FolderTopic(workspace / "topic")
     start_publishing(posted, topic, workspace / "progress", UNTIL_DRAINED).awaitTermination()
     return topic.read().select("batch_id", "pos", "key")
 
@@ -85,11 +98,11 @@ def publish_trip_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay silver's keyed trips to the topic, and decode the messages again."""
     workspace = new_workspace(spark)
     topic = FolderTopic(workspace / "topic")
-    publish.publish_table(Snapshot(spark, sf_dir).trips.read(spread=True), topic, workspace / "rejects")
+    publish.publish_table(Snapshot(spark, sf_dir).trips.read(), topic, workspace / "rejects")
 
     messages = topic.read().select("topic", F.col("key").alias("message_key"), "value")
     return decode(messages).select("topic", "message_key", *TRIP_FIELDS)
 
 
 def _posted(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Snapshot(spark, sf_dir).requests.read(spread=True)
+    return Snapshot(spark, sf_dir).requests.read()

@@ -14,13 +14,13 @@ from farelake.sources.snapshot import Snapshot
 
 def decode_payload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw row as a typed trip, with its status: ok, empty, malformed or mistyped."""
-    decoded = payloads.decode_with_status(Snapshot(spark, sf_dir).payloads.read(spread=True))
+    decoded = payloads.decode_with_status(Snapshot(spark, sf_dir).payloads.read())
     return decoded.withColumnRenamed(payloads.STATUS, "status")
 
 
 def dedup_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The distinct trips of each raw day."""
-    return distinct_per_day(payloads.decode(Snapshot(spark, sf_dir).payloads.read(spread=True)))
+    return distinct_per_day(payloads.decode(Snapshot(spark, sf_dir).payloads.read()))
 
 
 def json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from farelake.schemas import record
 from farelake.sources.lake import Lake
 from farelake.sources.snapshot import Snapshot
 from farelake.sources.topics import FolderTopic
+from farelake.streaming.landing import start_landing
+from farelake.streaming.running import UNTIL_DRAINED
 from farelake.workspace import new_workspace
 
 # The table stores ts without a zone. Read as a timestamp, it is taken as UTC in any session.
@@ -39,6 +41,14 @@ def daily_refresh(spark: SparkSession, sf_dir: str, run_date: str = "2025-03-05"
     return lake.gold.read()
 
 
+def refresh_landed_day(spark: SparkSession, sf_dir: str, run_date: str = "2025-03-27") -> DataFrame:
+    """Land the topic as a stream and refresh one day from it, as in production, and return gold."""
+    lake = Lake(new_workspace(spark))
+    start_landing(Snapshot(spark, sf_dir).messages.stream(), lake.raw, "msg_time", UNTIL_DRAINED).awaitTermination()
+    refresh.refresh_day(lake, run_date)
+    return lake.gold.read()
+
+
 def daily_refresh_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the ``RECOVERY_DRILL``. Returns each attempt's status and the size of both layers after it."""
     lake = restored_lake(spark, sf_dir, "raw")
@@ -59,13 +69,13 @@ def backfill_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the requests through the topic, raw and silver of an empty lake, and return gold."""
     lake = Lake(new_workspace(spark))
-    refresh.ingest_requests(Snapshot(spark, sf_dir).requests.read(spread=True), FolderTopic(lake.root / "topic"), lake)
+    refresh.ingest_requests(Snapshot(spark, sf_dir).requests.read(), FolderTopic(lake.root / "topic"), lake)
     return lake.gold.read()
 
 
 def events_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take records of another schema, the events table, through the same stages, and return gold."""
     lake = Lake(new_workspace(spark), EVENT)
-    events = Snapshot(spark, sf_dir).table("events", EVENT).read(spread=True)
+    events = Snapshot(spark, sf_dir).table("events", EVENT).read()
     refresh.ingest_table(events, FolderTopic(lake.root / "topic", "events"), lake, key_field="event_id", clock="ts")
     return lake.gold.read()

@@ -26,7 +26,7 @@ def landing_latency(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def retried_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The requests that posted an earlier body again, and so published its trips twice."""
-    return operations.retries(Snapshot(spark, sf_dir).requests.read(spread=True))
+    return operations.retries(Snapshot(spark, sf_dir).requests.read())
 
 
 def daily_volume_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,17 +41,17 @@ def fix_swapped_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def key_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every correction of every trip key on the topic, as a version with its time of validity."""
-    return identity.version_history(Snapshot(spark, sf_dir).messages.read(spread=True))
+    return identity.version_history(Snapshot(spark, sf_dir).messages.read())
 
 
 def payload_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members and JSON types that senders really use, including those that the schema drops."""
-    return quality.schema_drift(Snapshot(spark, sf_dir).payloads.read(spread=True))
+    return quality.schema_drift(Snapshot(spark, sf_dir).payloads.read())
 
 
 def silver_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, distinct values and the range of every field on every day, to spot broken loads."""
-    return quality.column_profile(Snapshot(spark, sf_dir).trips.read(spread=True))
+    return quality.column_profile(Snapshot(spark, sf_dir).trips.read())
 
 
 def arrival_delay_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def arrival_delay_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def trip_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of keys under which one ride was sent again and again."""
-    return identity.key_groups(Snapshot(spark, sf_dir).trips.read(spread=True))
+    return identity.key_groups(Snapshot(spark, sf_dir).trips.read())
 
 
 def revenue_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def cell_imbalance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pickup_hotspots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Twenty centres of pickup demand, such as places for taxi stands."""
-    return places.hotspots(Snapshot(spark, sf_dir).trips.read(spread=True))
+    return places.hotspots(Snapshot(spark, sf_dir).trips.read())
 
 
 def busy_regions(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ def restored_lake(spark: SparkSession, sf_dir: str, *layers: Literal["raw", "fla
     sources = {"raw": snapshot.payloads, "flat": snapshot.flat_lines, "silver": snapshot.trips, "gold": snapshot.trips}
 
     def restore(layer: str) -> None:
-        rows = sources[layer].read(spread=True).withColumnRenamed("json_line", "value")
+        rows = sources[layer].read().withColumnRenamed("json_line", "value")
         getattr(lake, layer).append(rows, gather=False)
 
     run_together(spark, *(partial(restore, layer) for layer in layers))

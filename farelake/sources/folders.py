@@ -7,7 +7,7 @@ it has made in the same run. Elsewhere, deleting is up to the folder's owner.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -22,8 +22,8 @@ from farelake.errors import RemovalNeeded
 class Folder:
     """A path, with the session through which it is reached. ``folder / name`` is a child.
 
-    ``remover`` is the owner's way to delete a path below the folder. Jobs call it when a whole day
-    has to leave a layer. Without one they raise ``RemovalNeeded`` and name the paths instead.
+    ``remover`` is the owner's way to delete a path below the folder. Jobs call it when files have
+    left a layer. Without one those files are hidden from readers, but stay where they are.
     """
 
     spark: SparkSession
@@ -35,6 +35,10 @@ class Folder:
             raise ValueError(f"not the name of a file or folder: {name!r}")
         return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -42,7 +46,10 @@ class Folder:
         """The names of the entries in the folder, sorted; none if it does not exist."""
         if not self._file_system.isDirectory(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._location))
+        # One text crosses over from the JVM, instead of one call for each entry.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def visible_names(self) -> list[str]:
         """The entries that Spark reads as data, without its markers and logs."""
@@ -56,22 +63,27 @@ class Folder:
         """The number of files at or below this path."""
         return self._file_system.getContentSummary(self._location).getFileCount() if self.exists() else 0
 
-    def row_group_sizes(self) -> list[int]:
-        """The number of rows in each row group of the Parquet file at this path."""
-        file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._location, self._settings)
-        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-            return [group.getRowCount() for group in reader.getRowGroups()]
-
     def touch(self) -> None:
         """Create an empty marker file at this path."""
         self._file_system.createNewFile(self._location)
 
-    def modified_at(self) -> int:
-        """The modification time, in epoch milliseconds."""
-        return self._file_system.getFileStatus(self._location).getModificationTime()
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Write a short note to the file at this path."""
+        with closing(self._file_system.create(self._location)) as file:
+            file.write("".join(f"{line}\n" for line in lines).encode())
 
-    def set_modified_at(self, millis: int) -> None:
-        self._file_system.setTimes(self._location, millis, -1)
+    def read_lines(self) -> list[str]:
+        """The complete lines of such a note; none if there is no file."""
+        if not self.exists():
+            return []
+        with closing(self._file_system.open(self._location)) as file:
+            return bytes(file.readAllBytes()).decode().split("\n")[:-1]
+
+    def move_to(self, target: Folder) -> None:
+        """Put a folder that was staged here in its place, which must be new."""
+        self._file_system.mkdirs(target._location.getParent())
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
 
     def remove(self, folders: Sequence[Folder]) -> None:
         """Have this folder's owner remove some folders in it."""

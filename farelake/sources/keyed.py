@@ -1,6 +1,7 @@
 """A table with one current row per key, for upserts on plain Parquet."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,18 @@ from pyspark.sql.types import StructType
 
 from farelake.sources.folders import Folder
 from farelake.sources.parquet import parquet_writer
-from farelake.sources.staging import finish_stopped_rewrites, rewrite_via_staging
+from farelake.sources.staging import finish_stopped_rewrites, rewrite_via_staging, stopped_rewrite
 
-# A table is compacted once it has this many files, and has grown by this factor since it was last compact.
-COMPACT_AT_FILES = 100
-COMPACT_AT_GROWTH = 2
+
+@dataclass(frozen=True)
+class Compaction:
+    """A table is compacted once it has that many ``files``, and ``growth`` times the size of when it last was.
+
+    Until then, superseded and withdrawn values stay in its files, though ``read`` never returns them.
+    """
+
+    files: int = 100
+    growth: float = 2
 
 
 class KeyedTable:
@@ -22,10 +30,12 @@ class KeyedTable:
     outcome does not depend on the order of writes, and writing a row again changes nothing.
 
     An upsert appends, so that it costs as much as its own rows and not as much as the table, and
-    ``read`` picks the current rows. Superseded rows are dropped whenever the table has doubled,
-    which keeps the cost of doing so in proportion to the upserts too.
+    ``read`` picks the current rows. Superseded rows are dropped as the table's ``compaction`` says. By
+    default that is when it has doubled, which keeps the cost of doing so in proportion to the upserts too.
     """
 
+    compaction = Compaction()
+
     def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]) -> None:
         self.folder = folder
         self.schema = schema
@@ -40,7 +50,7 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """Every stored row, superseded or not."""
-        return self._load(self._versions)
+        return self._load(stopped_rewrite(self.folder) or self._versions)
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The greatest row per key. Each task sends on one row per key, however hot the key."""
@@ -82,5 +92,5 @@ class KeyedTable:
         (self._compact_size / str(self._versions.size())).touch()
 
     def _is_bloated(self) -> bool:
-        limit = COMPACT_AT_GROWTH * max(map(int, self._compact_size.names()))
-        return self._versions.file_count() >= COMPACT_AT_FILES and self._versions.size() >= limit
+        limit = self.compaction.growth * max(map(int, self._compact_size.names()))
+        return self._versions.file_count() >= self.compaction.files and self._versions.size() >= limit

@@ -5,10 +5,12 @@ A layer takes one writer at a time. Replacing a day is not atomic for readers th
 
 from __future__ import annotations
 
+import logging
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -17,10 +19,13 @@ from farelake.schemas import TRIP, record
 from farelake.session import defaulting_to
 from farelake.sources.folders import Folder
 from farelake.sources.parquet import parquet_writer
-from farelake.sources.staging import finish_stopped_rewrites, rewrite_via_staging
+from farelake.sources.staging import finish_stopped_rewrites, rewrite_via_staging, stopped_rewrite
+from farelake.sources.withdrawals import Withdrawals
 
-# Several files that are on average smaller than this are worth merging.
-SMALL_FILE_BYTES = 16 * 2**20
+log = logging.getLogger(__name__)
+
+# Per day, the names of some files or folders in that day's folder.
+Entries = Mapping[str, Sequence[str]]
 
 
 def days_of(rows: DataFrame, column: str = "date") -> list[str]:
@@ -28,6 +33,14 @@ def days_of(rows: DataFrame, column: str = "date") -> list[str]:
     return sorted(day for (day,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect())
 
 
+def load_paths(reader: DataFrameReader, root: Folder, paths: list[str]) -> DataFrame:
+    """Spark takes the day from the part of each path below the root. No paths give no rows."""
+    # Left alone, Spark starts a task to list each path, which costs far more than the listing.
+    listing_tasks = str(root.spark.sparkContext.defaultParallelism)
+    with defaulting_to(root.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        return (reader.option("basePath", root.path) if paths else reader).load(paths)
+
+
 class Layer(ABC):
     """What raw and Parquet layers share: folders named ``<partition>=yyyy-MM-dd`` under one root."""
 
@@ -37,14 +50,22 @@ class Layer(ABC):
         self.schema = schema
         self.partition = partition
         self.dated_schema = record(schema, **{partition: StringType()})
+        self._dropped = folder / "_dropped"
 
     @abstractmethod
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given days, by default of all. A day that the layer lacks gives no rows."""
 
     def days(self, first: str | None = None, last: str | None = None) -> list[str]:
-        """The days that have a folder, sorted, optionally only from ``first`` through ``last``."""
-        return [day for day in self._all_days() if (first or day) <= day <= (last or day)]
+        """The days that the layer has, sorted, optionally only from ``first`` through ``last``."""
+        days = [day for day in self._stored_days(None) if (first or day) <= day <= (last or day)]
+        thinned = self.dropped_days(days)
+        return sorted(set(days).difference(thinned).union(self.entries(thinned)))
+
+    def entries(self, days: Sequence[str] | None = None) -> dict[str, list[str]]:
+        """What makes up each of the days. Names are unique to a write, so they change whenever the day does."""
+        live = {day: set(self._stored_entries(day)) - self._dropped_entries(day) for day in self._stored_days(days)}
+        return {day: sorted(names) for day, names in live.items() if names}
 
     def require(self, day: str) -> None:
         """Raise ``MissingDay`` unless the day has rows."""
@@ -60,15 +81,32 @@ class Layer(ABC):
     def day_folder(self, day: str) -> Folder:
         return self.folder / self._folder_name(day)
 
-    def is_fragmented(self, day: str) -> bool:
-        """Whether the day is spread over several small files."""
-        folder = self.day_folder(day)
-        files = folder.file_count()
-        return files > 1 and folder.size() < files * SMALL_FILE_BYTES
+    def drop(self, entries: Entries) -> None:
+        """Take ``entries`` out of the layer, and with them any day that has no others.
 
-    def drop(self, days: Sequence[str]) -> None:
-        """Have the layer's owner remove whole days; see ``Folder.remover``."""
-        self.folder.remove([self.day_folder(day) for day in days])
+        They are listed in a marker that all reading honours, so rows that reach the day later still count.
+        The files themselves go only if the folder's owner has given a ``remover``; see ``leftovers``.
+        """
+        for day, names in entries.items():
+            (self._dropped / self._folder_name(day) / uuid.uuid4().hex).write_lines(names)
+        leftovers = self.leftovers(list(entries))
+        if self.folder.remover:
+            self.folder.remove(leftovers)
+        elif leftovers:
+            log.warning("no longer part of the layer, and safe to remove: %s", " ".join(at.path for at in leftovers))
+
+    def dropped_days(self, days: Sequence[str] | None = None) -> list[str]:
+        """The days from which anything was ever dropped."""
+        return self._days_in(self._dropped, days)
+
+    def leftovers(self, days: Sequence[str] | None = None) -> list[Folder]:
+        """The files and folders that were dropped but still take up room."""
+        found = []
+        for day in self.dropped_days(days):
+            present, folder = set(self.day_folder(day).visible_names()), self.day_folder(day)
+            dropped = present & self._dropped_entries(day)
+            found += [folder] if dropped and dropped == present else [folder / name for name in sorted(dropped)]
+        return found
 
     def rows_per_day(self, name: str, days: Sequence[str] | None = None) -> DataFrame:
         """Each day with its number of rows, in a column called ``name``."""
@@ -81,22 +119,35 @@ class Layer(ABC):
     def _folder_name(self, day: str) -> str:
         return f"{self.partition}={day}"
 
-    def _all_days(self) -> list[str]:
-        return self._days_in(self.folder)
-
-    def _days_in(self, root: Folder) -> list[str]:
+    def _days_in(self, root: Folder, among: Sequence[str] | None = None) -> list[str]:
+        if among is not None and not among:
+            return []
         prefix = self._folder_name("")
-        return [name.removeprefix(prefix) for name in root.names() if name.startswith(prefix)]
+        days = {name.removeprefix(prefix) for name in root.names() if name.startswith(prefix)}
+        return sorted(days if among is None else days.intersection(among))
+
+    def _stored_days(self, days: Sequence[str] | None) -> list[str]:
+        return self._days_in(self.folder, days)
+
+    def _stored_entries(self, day: str) -> list[str]:
+        return self.day_folder(day).visible_names()
+
+    def _dropped_entries(self, day: str) -> set[str]:
+        markers = self._dropped / self._folder_name(day)
+        return {name for marker in markers.visible_names() for name in (markers / marker).read_lines()}
+
+    def _paths(self, days: Sequence[str] | None) -> list[str]:
+        """What to read for some days. Naming their folders spares Spark the listing of every other day's files."""
+        thinned = self.dropped_days(days)
+        whole = [self.day_folder(day).path for day in self._days_in(self.folder, days) if day not in thinned]
+        return whole + self._entry_paths(self.entries(thinned))
+
+    def _entry_paths(self, entries: Entries) -> list[str]:
+        return [(self.day_folder(day) / name).path for day, names in entries.items() for name in names]
 
     def _reader(self, file_format: str) -> DataFrameReader:
         return self.spark.read.format(file_format).schema(self.dated_schema)
 
-    def _load(self, reader: DataFrameReader, root: Folder, days: Sequence[str] | None) -> DataFrame:
-        """Naming the day folders spares Spark the listing of every other day's files."""
-        present = set(self._days_in(root))
-        chosen = present if days is None else present.intersection(days)
-        return _load_paths(reader, root, [(root / self._folder_name(day)).path for day in sorted(chosen)])
-
     def _arranged(self, rows: DataFrame, gather: bool) -> DataFrame:
         """The layer's columns, ready to be written by day.
 
@@ -111,7 +162,8 @@ class Layer(ABC):
 class ParquetLayer(Layer):
     """Typed records as Parquet: silver, gold, quarantines and archives.
 
-    Days that were written under a narrower schema read back with nulls in the newer fields.
+    Days that were written under a narrower schema read back with nulls in the newer fields. Rows whose
+    key is among the layer's ``withdrawals`` are left out of every write, so no job can bring them back.
     """
 
     def __init__(
@@ -119,40 +171,41 @@ class ParquetLayer(Layer):
     ) -> None:
         super().__init__(folder, schema, partition)
         self.compression = compression
+        self.withdrawals = Withdrawals(folder / "_withdrawn" / "keys")
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        return self._load(self._reader("parquet"), self.folder, days)
+        """Days that a stopped ``rewrite`` may have left half replaced are read from its whole copy."""
+        staged = stopped_rewrite(self.folder)
+        if staged is None:
+            return load_paths(self._reader("parquet"), self.folder, self._paths(days))
+        intact = self._paths(sorted(set(self._days_in(self.folder, days)).difference(self._days_in(staged))))
+        return load_paths(self._reader("parquet"), self.folder, intact).union(self._read_copy(staged, days))
+
+    def read_entries(self, entries: Entries) -> DataFrame:
+        return load_paths(self._reader("parquet"), self.folder, self._entry_paths(entries))
 
     def append(self, rows: DataFrame, gather: bool = True) -> None:
         """Add rows to their days as new files."""
         self.recover()
-        self._save(rows, self.folder, "append", gather)
+        self._save(self.withdrawals.exclude(rows), self.folder, "append", gather)
 
-    def insert(self, rows: DataFrame, days: Sequence[str]) -> DataFrame:
-        """``append`` rows that lie within the given days, and return them as read from their new files."""
-        old_files = self._files(days)
+    def insert(self, rows: DataFrame, days: Sequence[str]) -> dict[str, list[str]]:
+        """``append`` rows that lie within the given days, and return their new files."""
+        self.recover()
+        old = self.entries(days)
         self.append(rows)
-        return self._read_paths(self._files(days) - old_files)
+        return {day: sorted(set(names).difference(old.get(day, ()))) for day, names in self.entries(days).items()}
 
     def replace(self, rows: DataFrame, days: Sequence[str] = (), gather: bool = True) -> None:
         """Replace each day that ``rows`` has, and drop those of ``days`` that it has no rows for."""
-        self.recover()
-        old_files = self._one_file_per_day(days)
-        self._save(rows, self.folder, "overwrite", gather)
-        self.drop([day for day, file in old_files.items() if file.exists()])
+        self.drop(self.overwrite(rows, days, gather))
 
-    def replace_micro_batch(self, rows: DataFrame, number: int) -> list[str]:
-        """Add a micro-batch in folders of its own within the days, so that a repeat overwrites itself.
-
-        Returns the days that it has rows for.
-        """
-        numbered = self._arranged(rows, gather=False).withColumn("micro_batch", F.lit(number))
-        self._writer(numbered).save(self.folder.path, mode="overwrite", partitionBy=[self.partition, "micro_batch"])
-        return [day for day in self.days() if self._micro_batch_folder(day, number).exists()]
-
-    def read_micro_batch(self, number: int, days: Sequence[str]) -> DataFrame:
-        """The rows that ``replace_micro_batch`` stored on the given days."""
-        return self._read_paths(self._micro_batch_folder(day, number).path for day in days)
+    def overwrite(self, rows: DataFrame, days: Sequence[str], gather: bool = True) -> dict[str, list[str]]:
+        """Replace each day that ``rows`` has. Returns the entries of those of ``days`` that stayed as they were."""
+        self.recover()
+        old = self.entries(days)
+        self._save(self.withdrawals.exclude(rows), self.folder, "overwrite", gather)
+        return {day: names for day, names in self.entries(list(old)).items() if names == old[day]}
 
     def rewrite(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace days by rows that come from this very layer. Call ``recover`` before reading them."""
@@ -161,45 +214,28 @@ class ParquetLayer(Layer):
         )
 
     def require_known_fields(self, days: Sequence[str]) -> None:
-        """Raise if some of the days' files have fields beyond the schema, which copying their rows would lose."""
-        stored = self._load(self.spark.read.format("parquet").option("mergeSchema", True), self.folder, days)
-        unknown = sorted(set(stored.columns).difference(self.dated_schema.names))
-        if unknown:
-            raise LakeError(f"{self.folder.path} has fields that its schema lacks: {', '.join(unknown)}")
+        """Raise if some of the days' files have fields beyond the schema, which copying or replacing would lose."""
+        if paths := self._paths(days):
+            stored = load_paths(self.spark.read.format("parquet").option("mergeSchema", True), self.folder, paths)
+            if unknown := sorted(set(stored.columns).difference(self.dated_schema.names)):
+                raise LakeError(f"{self.folder.path} has fields that its schema lacks: {', '.join(unknown)}")
 
     def recover(self) -> None:
         """Finish any ``rewrite`` that an earlier run left half done."""
         finish_stopped_rewrites(self.folder, self._copy_from)
 
-    def _files(self, days: Sequence[str]) -> set[str]:
-        folders = [self.day_folder(day) for day in days]
-        return {(folder / name).path for folder in folders for name in folder.visible_names()}
-
-    def _read_paths(self, paths: Iterable[str]) -> DataFrame:
-        return _load_paths(self._reader("parquet"), self.folder, sorted(paths))
-
-    def _micro_batch_folder(self, day: str, number: int) -> Folder:
-        return self.day_folder(day) / f"micro_batch={number}"
+    def _stored_days(self, days: Sequence[str] | None) -> list[str]:
+        roots = filter(None, (self.folder, stopped_rewrite(self.folder)))
+        return sorted({day for root in roots for day in self._days_in(root, days)})
 
     def _save(self, rows: DataFrame, target: Folder, mode: str, gather: bool = True) -> None:
-        self._writer(self._arranged(rows, gather)).save(target.path, mode=mode, partitionBy=self.partition)
+        """An overwrite touches only the days that it has rows for, whatever the session says."""
+        writer = parquet_writer(self._arranged(rows, gather), self.compression)
+        writer.option("partitionOverwriteMode", "dynamic").save(target.path, mode=mode, partitionBy=self.partition)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer whose overwrite touches only the folders that it has rows for, whatever the session says."""
-        return parquet_writer(rows, self.compression).option("partitionOverwriteMode", "dynamic")
+    def _read_copy(self, staged: Folder, days: Sequence[str] | None = None) -> DataFrame:
+        paths = [(staged / self._folder_name(day)).path for day in self._days_in(staged, days)]
+        return load_paths(self._reader("parquet"), staged, paths)
 
     def _copy_from(self, staged: Folder) -> None:
-        self._save(self._load(self._reader("parquet"), staged, None), self.folder, "overwrite", gather=False)
-
-    def _one_file_per_day(self, days: Sequence[str]) -> dict[str, Folder]:
-        """File names are unique to a write, so a file that outlives one marks a day it did not replace."""
-        folders = {day: self.day_folder(day) for day in sorted(set(days).intersection(self.days()))}
-        return {day: folder / name for day, folder in folders.items() for name in folder.visible_names()[:1]}
-
-
-def _load_paths(reader: DataFrameReader, root: Folder, paths: list[str]) -> DataFrame:
-    """Spark takes the day from the part of each path below the root. No paths give no rows."""
-    # Left alone, Spark starts a task to list each path, which costs far more than the listing.
-    listing_tasks = str(root.spark.sparkContext.defaultParallelism)
-    with defaulting_to(root.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        return (reader.option("basePath", root.path) if paths else reader).load(paths)
+        self._save(self._read_copy(staged), self.folder, "overwrite", gather=False)

@@ -5,63 +5,84 @@ Both layouts and the archive give ``value`` and ``date``, so the jobs that refin
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
+from farelake.errors import IncompleteDay
 from farelake.functions.text import is_blank
 from farelake.operators.frames import small_frame
 from farelake.schemas import record
-from farelake.sources.folders import Folder, checkpoint_of
-from farelake.sources.layers import Layer, ParquetLayer
+from farelake.sources.folders import Folder
+from farelake.sources.layers import Layer, ParquetLayer, load_paths
 
-# The folder in which Spark's streaming file sink logs the files that it has committed.
+# The folder in which Spark's own file sink logs the files that it has committed.
 SINK_LOG = "_spark_metadata"
 
 _TEXT = record(value=StringType())
 
+# A parcel's name holds the name of the write, the number of its files, and what makes this attempt unique.
+_PARCEL = re.compile(r"parcel-(\w+)-(\d+)-\w+")
+
+# In a day's log, this says that the files which lie directly in the day's folder count.
+_LOOSE_FILES = "loose-files"
+
 
 class RawLayer(Layer):
     """The envelope layout: every line is ``{"value": "<the message's text>"}``.
 
-    Once a stream has landed here, only the files in its sink log count, which hides whatever an
-    interrupted write left behind. A batch job cannot add to that log, so its rows go to day folders
-    under ``_appended``, and ``read`` returns both.
+    A stream adds one parcel, a folder of files, to each day that a micro-batch has rows for, and then
+    enters it in that day's log. Only logged parcels count, which hides whatever an interrupted write left
+    behind, and a logged file that is gone is an error. As each day has a log of its own, reading a day
+    costs the same however old the layer is. The logs hold no paths, so a layer can be moved.
+
+    In a layer that no stream has landed in, every file counts. In one that Spark's file sink has written,
+    those in its log do.
     """
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder, _TEXT)
-        self._appended = folder / "_appended"
-        self._dropped = folder / "_dropped"
+    def __init__(self, folder: Folder, schema: StructType = _TEXT) -> None:
+        super().__init__(folder, schema)
+        self._logs = folder / "_committed"
+        self._streamed = folder / "_STREAMED"
+        self._archived = folder / "_archived"
 
     def read(self, days: Sequence[str] | None = None, committed_only: bool = True) -> DataFrame:
-        """With ``committed_only`` off, every file is read. Sink logs hold absolute paths, so that is
-        also the way to read a layer that has been moved.
-        """
+        """With ``committed_only`` off, every file in the days' folders is read."""
         return self.read_with_file_names(days, committed_only).drop("file")
 
     def read_with_file_names(
         self, days: Sequence[str] | None = None, committed_only: bool = True, **options: str
     ) -> DataFrame:
-        """``value``, ``date`` and the name of the ``file`` that holds the row."""
-
-        def reader() -> DataFrameReader:
-            return self._reader("json").options(**options)
-
-        if committed_only and self.is_stream_sink():
-            landed = self._load_committed(reader(), days)
-        else:
-            landed = self._load(reader(), self.folder, days)
-
-        columns = ["value", "date", F.col("_metadata.file_name").alias("file")]
-        rows = landed.select(*columns)
-        if self._appended.exists():
-            rows = rows.union(self._load(reader(), self._appended, days).select(*columns))
-        return rows
+        """The layer's fields, ``date`` and the name of the ``file`` that holds the row."""
+        columns = [*self.dated_schema.names, F.col("_metadata.file_name").alias("file")]
+
+        def load(paths: list[str]) -> DataFrame:
+            return load_paths(self._reader("json").options(**options), self.folder, paths).select(*columns)
+
+        if not committed_only:
+            return load([self.day_folder(day).path for day in self._days_in(self.folder, days)])
+        if not self._is_logged():
+            return load(self._paths(days))
+
+        entries = [(day, name) for day, names in self.entries(days).items() for name in names]
+        sunk = [entry for entry in entries if not _PARCEL.fullmatch(entry[1])] if self._has_sink_log() else []
+        own = sorted(set(entries).difference(sunk))
+        rows = load([(self.day_folder(day) / name).path for day, name in own])
+        expected = sum(int(parcel[2]) if (parcel := _PARCEL.fullmatch(name)) else 1 for _, name in own)
+        if len(rows._jdf.inputFiles()) < expected:
+            raise IncompleteDay(f"{self.folder.path} has lost committed files between {own[0][0]} and {own[-1][0]}")
+        if not sunk:
+            return rows
+        sunk_days = sorted({day for day, _ in sunk})
+        dropped = [name for day in sunk_days for name in self._dropped_entries(day)]
+        return rows.union(load([self.folder.path]).where(F.col("date").isin(sunk_days) & ~F.col("file").isin(dropped)))
 
     def count_strays(self) -> DataFrame:
         """Per day: ``committed_rows``, ``all_rows`` in any file, and the ``stray_rows`` between the two."""
@@ -71,37 +92,73 @@ class RawLayer(Layer):
         return counted.select("date", "committed_rows", "all_rows", strays.alias("stray_rows"))
 
     def append(self, payloads: DataFrame, gather: bool = True) -> None:
-        """Add ``(value, date)`` rows from a batch job."""
-        target = self._appended if self.is_stream_sink() or checkpoint_of(self.folder).exists() else self.folder
-        self._arranged(payloads, gather).write.partitionBy("date").json(target.path, "append", ignoreNullFields=False)
+        """Add rows from a batch job, which may run beside a stream."""
+        if self._is_logged():
+            self._add_parcels(self._arranged(payloads, gather), f"job{uuid.uuid4().hex}")
+        else:
+            _write_lines(self._arranged(payloads, gather), self.folder)
 
     def stream_writer(self, payloads: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of ``(value, date)`` rows, each exactly once."""
-        writer = self._arranged(payloads, gather=False).writeStream.format("json").partitionBy("date")
-        return writer.options(path=self.folder.path, ignoreNullFields=False)
-
-    def is_stream_sink(self) -> bool:
+        """A writer that appends a stream of rows, each exactly once."""
+        return payloads.writeStream.foreachBatch(self.append_micro_batch)
+
+    def append_micro_batch(self, payloads: DataFrame, number: int) -> None:
+        """Add a micro-batch to those of its days that do not have it yet."""
+        self._streamed.touch()
+        self._add_parcels(self._arranged(payloads, gather=False), str(number))
+
+    def last_micro_batch(self) -> int:
+        """The highest micro-batch that any day has committed; -1 if none has."""
+        parcels = (_PARCEL.fullmatch(name) for day in self._days_in(self._logs) for name in self._log_of(day).names())
+        return max((int(parcel[1]) for parcel in parcels if parcel and parcel[1].isdigit()), default=-1)
+
+    def takes_streams(self) -> bool:
+        """Whether a stream could land here without hiding rows that count now."""
+        return self._streamed.exists() or not self.days()
+
+    def adopt(self) -> None:
+        """Log the files that the layer holds, so that they still count once a stream lands here."""
+        if not self._streamed.exists():
+            for day in self.days():
+                (self._log_of(day) / _LOOSE_FILES).touch()
+            self._streamed.touch()
+
+    def note_archived(self, rows: Mapping[str, int]) -> None:
+        """Remember how many rows the archive holds of some days, so that nobody rebuilds them from fewer."""
+        for day, count in rows.items():
+            (self._archived / self._folder_name(day) / str(count)).touch()
+
+    def archived_rows(self, days: Sequence[str] | None = None) -> dict[str, int]:
+        notes = {day: self._archived / self._folder_name(day) for day in self._days_in(self._archived, days)}
+        return {day: max(map(int, note.names()), default=0) for day, note in notes.items()}
+
+    def _add_parcels(self, rows: DataFrame, write: str) -> None:
+        staged = (self.folder / "_staging").new_scratch()
+        _write_lines(rows, staged)
+        for day in self._days_in(staged):
+            if not any(name.startswith(f"parcel-{write}-") for name in self._log_of(day).names()):
+                files = staged / self._folder_name(day)
+                parcel = f"parcel-{write}-{len(files.visible_names())}-{uuid.uuid4().hex[:8]}"
+                files.move_to(self.day_folder(day) / parcel)
+                (self._log_of(day) / parcel).touch()
+        staged.remove([staged])
+
+    def _log_of(self, day: str) -> Folder:
+        return self._logs / self._folder_name(day)
+
+    def _has_sink_log(self) -> bool:
         return (self.folder / SINK_LOG).exists()
 
-    def drop(self, days: Sequence[str]) -> None:
-        if self.is_stream_sink():
-            for day in days:
-                (self._dropped / self._folder_name(day)).touch()
-        folders = [root / self._folder_name(day) for day in days for root in (self.folder, self._appended)]
-        self.folder.remove([folder for folder in folders if folder.exists()])
-
-    def _load_committed(self, reader: DataFrameReader, days: Sequence[str] | None) -> DataFrame:
-        """The sink log goes on listing the files of dropped days, so only days with a folder are read.
+    def _is_logged(self) -> bool:
+        return self._streamed.exists() or self._has_sink_log()
 
-        A late message can bring a dropped day's folder back. Only then may listed files be missing.
-        """
-        wanted = [day for day in self._days_in(self.folder) if days is None or day in days]
-        if set(wanted).intersection(self._days_in(self._dropped)):
-            reader = reader.option("ignoreMissingFiles", True)
-        return reader.load(self.folder.path).where(F.col("date").isin(wanted))
+    def _stored_days(self, days: Sequence[str] | None) -> list[str]:
+        return sorted({*self._days_in(self.folder, days), *self._days_in(self._logs, days)})
 
-    def _all_days(self) -> list[str]:
-        return sorted({*self._days_in(self.folder), *self._days_in(self._appended)})
+    def _stored_entries(self, day: str) -> list[str]:
+        logged = self._log_of(day).names()
+        loose = super()._stored_entries(day) if _LOOSE_FILES in logged or not self._streamed.exists() else []
+        return [*filter(_PARCEL.fullmatch, logged), *(name for name in loose if not _PARCEL.fullmatch(name))]
 
 
 class FlatRawLayer(Layer):
@@ -111,10 +168,10 @@ class FlatRawLayer(Layer):
         super().__init__(folder, _TEXT)
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        held = [day for day in self.days() if days is None or day in days]
-        if not held:  # Without a folder to take the date from, the text reader refuses the schema.
+        paths = self._paths(days)
+        if not paths:  # Without a folder to take the date from, the text reader refuses the schema.
             return small_frame(self.spark, [], self.dated_schema.toDDL())
-        return self._load(self._reader("text"), self.folder, held).where(~is_blank(F.col("value")))
+        return load_paths(self._reader("text"), self.folder, paths).where(~is_blank(F.col("value")))
 
     def append(self, lines: DataFrame, gather: bool = True) -> None:
         """Add ``(value, date)`` rows, each value unchanged as one line."""
@@ -126,6 +183,19 @@ def raw_archive(folder: Folder) -> ParquetLayer:
     return ParquetLayer(folder, record(_TEXT, file=StringType()), compression="zstd")
 
 
-def read_payloads(raws: Sequence[Layer], days: Sequence[str]) -> DataFrame:
-    """The ``value`` and ``date`` of all rows that several raw layers hold for the given days."""
+def read_payloads(raws: Sequence[Layer], days: Sequence[str] | None = None) -> DataFrame:
+    """The ``value`` and ``date`` of all rows that several raw layers hold for the given days.
+
+    Raises ``IncompleteDay`` if a day was archived, unless its archive is among the layers and still whole.
+    """
+    moved = [raw.archived_rows(days) for raw in raws if isinstance(raw, RawLayer)]
+    lacking = sum(map(Counter, moved), Counter())
+    for archive in (raw for raw in raws if lacking and isinstance(raw, ParquetLayer)):
+        lacking -= Counter(dict(archive.rows_per_day("rows", list(lacking)).collect()))  # One row per day.
+    if lacking:
+        raise IncompleteDay(f"the archived payloads of {', '.join(sorted(lacking))} are not all at hand")
     return reduce(DataFrame.union, (raw.read(days).select("value", "date") for raw in raws))
+
+
+def _write_lines(rows: DataFrame, root: Folder) -> None:
+    rows.write.partitionBy("date").json(root.path, "append", ignoreNullFields=False)

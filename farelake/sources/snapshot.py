@@ -5,35 +5,24 @@ The tables can be read as they are or replayed as streams. The snapshot itself i
 
 import math
 from collections.abc import Iterator
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from farelake.errors import LakeError
+from farelake.functions.clock import day_start
 from farelake.schemas import DATED_TRIP, MESSAGE, PAYLOAD, REQUEST, SAVED_OFFSET, record
 from farelake.sources.folders import Folder
 from farelake.sources.parquet import parquet_writer
-from farelake.sources.topics import FolderTopic
+from farelake.sources.topics import MESSAGES_PER_TASK, FolderTopic
 from farelake.workspace import new_workspace
 
-# Under this size, spreading a file over the cores takes longer than one core needs for all of it.
-_MIN_SPREAD_BYTES = 2**19
-
-# By default, Spark gives no task less of a file than this.
-_MIN_SPLIT_BYTES = 4 * 2**20
-
-_REPLAY_FILE_BYTES = 64 * 2**20
+# A few gigabytes.
+MESSAGES_PER_TRIGGER = 10_000_000
 
 
 class SnapshotTable:
-    """One table of a snapshot: a Parquet file or a folder of them.
-
-    Only one task can read a row group, however many cores are idle. So ask to ``spread`` the rows
-    before costly work on each, such as parsing JSON. That shuffles a table which would leave half
-    of the cores idle, and leaves any larger one alone.
-    """
+    """One table of a snapshot: a Parquet file or a folder of them."""
 
     def __init__(self, snapshot: Folder, name: str, schema: StructType) -> None:
         self.spark = snapshot.spark
@@ -42,26 +31,12 @@ class SnapshotTable:
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         self._pattern = snapshot / f"{{{name}.parquet}}"
 
-    def read(self, spread: bool = False) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(self.stored.path)
-        return self._spread(rows) if spread else rows
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.stored.path)
 
-    def stream(self, spread: bool = False) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The table as a stream, read in place."""
-        rows = self.spark.readStream.schema(self.schema).parquet(self._pattern.path)
-        return self._spread(rows) if spread else rows
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Give each core one run of consecutive rows, so that the rows of a day stay together."""
-        cores, size = _cores(self.spark), self.stored.size()
-        files = [self.stored / name for name in self.stored.visible_names()] or [self.stored]
-        if size < _MIN_SPREAD_BYTES or 2 * len(files) > cores or any(file.names() for file in files):
-            return rows
-        row_groups = [file.row_group_sizes() for file in files]
-        if 2 * min(sum(map(len, row_groups)), math.ceil(size / _MIN_SPLIT_BYTES)) > cores:
-            return rows
-        run = F.col("_metadata.row_index") * cores / max(map(sum, row_groups))
-        return rows.repartitionById(cores, run.cast("int"))
+        return self.spark.readStream.schema(self.schema).parquet(self._pattern.path)
 
 
 class Snapshot:
@@ -75,76 +50,29 @@ class Snapshot:
         self.payloads = self.table("raw_payloads", PAYLOAD)
         self.flat_lines = self.table("flat_lines", record(json_line=StringType(), date=StringType()))
         self.trips = self.table("silver_trips", DATED_TRIP)
+        self.gold_trips = self.table("gold_trips", DATED_TRIP)
 
     def table(self, name: str, schema: StructType) -> SnapshotTable:
         return SnapshotTable(self.folder, name, schema)
 
-    def topic(self, micro_batches: int) -> FolderTopic:
-        """The messages as a topic that a stream works off in about that many micro-batches.
-
-        A table of many files is streamed in place. A smaller one is first cut into more files.
-        """
-        folder = self.messages.stored
-        files = self._files_for(micro_batches)
-        if len(folder.visible_names()) < files:
-            folder = self._new_folder()
-            self._copy(self.messages.read(), folder, files)
-        return _in_micro_batches(folder, micro_batches)
-
-    def topic_in_two_parts(self, cut: str, micro_batches: int = 1) -> Iterator[FolderTopic]:
-        """Yield one topic twice: holding the messages from before the UTC day ``cut``, then holding all.
-
-        A stream works off each part in at most that many ``micro_batches``.
-        """
-        folder = self._new_folder()
-        is_earlier = F.col("msg_time") < F.lit(f"{cut}T00:00:00Z").cast("timestamp")
-        for part in (is_earlier, ~is_earlier):
-            held = len(folder.visible_names())
-            self._copy(self.messages.read().where(part), folder, self._files_for(2 * micro_batches))
-            yield FolderTopic(folder, limit=math.ceil((len(folder.visible_names()) - held) / micro_batches))
-
-    def ordered_topic(self, micro_batches: int) -> FolderTopic:
-        """Like ``topic``, but each partition is delivered in offset order, as a broker would.
-
-        The files hold consecutive ranges of the log. A file stream takes files by modification
-        time, so they are dated in that order; this needs a file system that can set such times.
-        """
-        folder = self._new_folder()
-        files = max(self._files_for(micro_batches), self.messages.stored.size() // _REPLAY_FILE_BYTES)
-        parquet_writer(self.messages.read().repartitionByRange(files, "partition_id", "msg_offset")).save(folder.path)
-
-        for millis, name in enumerate(sorted(folder.visible_names(), key=_task_number), folder.modified_at()):
-            (folder / name).set_modified_at(millis)
-            if (folder / name).modified_at() != millis:
-                raise LakeError(f"cannot set the order of the files in {folder.path}")
-        return _in_micro_batches(folder, micro_batches)
+    def limit_for(self, micro_batches: int, limit: int) -> int:
+        """A limit on the messages per trigger, lowered if the topic would not fill that many micro-batches."""
+        return max(1, min(limit, math.ceil(self.messages.read().count() / micro_batches)))
 
-    def _new_folder(self) -> Folder:
-        return new_workspace(self.folder.spark) / "topic"
+    def topic(self, limit: int) -> FolderTopic:
+        """A copy of the messages, of which a stream takes at most ``limit`` per micro-batch."""
+        return _appended(self.messages.read(), new_workspace(self.folder.spark) / "topic", limit)
 
-    def _files_for(self, micro_batches: int) -> int:
-        """Enough files for every micro-batch to use all cores, if the topic is large enough for that."""
-        worthwhile = self.messages.stored.size() // (micro_batches * _MIN_SPREAD_BYTES) + 1
-        return micro_batches * min(worthwhile, _cores(self.folder.spark))
-
-    def _copy(self, messages: DataFrame, folder: Folder, files: int) -> None:
-        """Append messages without a shuffle, in files of a size that would cut the topic into ``files``."""
-        rows_per_file = math.ceil(self._message_count / files)
-        parquet_writer(messages).option("maxRecordsPerFile", rows_per_file).save(folder.path, mode="append")
-
-    @cached_property
-    def _message_count(self) -> int:
-        return self.messages.read().count()
-
-
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
-def _in_micro_batches(folder: Folder, micro_batches: int) -> FolderTopic:
-    return FolderTopic(folder, limit=max(1, len(folder.visible_names()) // micro_batches))
+    def topic_in_two_parts(self, cut: str, limit: int = MESSAGES_PER_TRIGGER) -> Iterator[FolderTopic]:
+        """Yield one such topic twice: holding the messages from before the UTC day ``cut``, then holding all."""
+        folder = new_workspace(self.folder.spark) / "topic"
+        is_earlier = F.col("msg_time") < day_start(cut)
+        for part in (is_earlier, ~is_earlier):
+            yield _appended(self.messages.read().where(part), folder, limit)
 
 
-def _task_number(file_name: str) -> int:
-    """Spark names its output ``part-<task number>-...``."""
-    return int(file_name.split("-")[1])
+def _appended(messages: DataFrame, folder: Folder, limit: int) -> FolderTopic:
+    """A file stream counts files, so the messages are cut into files of a fixed share of the limit."""
+    files = math.ceil(limit / MESSAGES_PER_TASK)
+    parquet_writer(messages).option("maxRecordsPerFile", limit // files).save(folder.path, mode="append")
+    return FolderTopic(folder, limit=files)

@@ -29,11 +29,18 @@ def rewrite_via_staging(table: Folder, stage: Step, apply: Step) -> None:
 
 def finish_stopped_rewrites(table: Folder, apply: Step) -> None:
     """Apply what earlier runs had staged in full but had not yet applied."""
-    staging = table / _STAGING
-    for name in staging.names():
-        scratch = staging / name
-        if (scratch / _READY).exists() and not (scratch / _APPLIED).exists():
-            _apply(scratch, apply)
+    for scratch in _unapplied(table):
+        _apply(scratch, apply)
+
+
+def stopped_rewrite(table: Folder) -> Folder | None:
+    """The staged rows of a rewrite that is not yet applied in full. Readers must take them over the table's."""
+    return next((scratch / "rows" for scratch in _unapplied(table)), None)
+
+
+def _unapplied(table: Folder) -> list[Folder]:
+    staged = (table / _STAGING / name for name in (table / _STAGING).names())
+    return [scratch for scratch in staged if (scratch / _READY).exists() and not (scratch / _APPLIED).exists()]
 
 
 def _apply(scratch: Folder, apply: Step) -> None:

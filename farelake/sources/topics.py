@@ -6,11 +6,11 @@ Both take ``key`` and ``value`` columns and stream back rows of the ``MESSAGE``
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.schemas import MESSAGE
@@ -23,6 +23,12 @@ KAFKA_SCHEME = "kafka://"
 # Producer settings: gzip batches, wait for every in-sync replica, and linger 100 ms to fill a batch.
 PRODUCER_OPTIONS = {"kafka.compression.type": "gzip", "kafka.acks": "all", "kafka.linger.ms": "100"}
 
+# The messages that are compressed and sent together: about a hundred trips.
+BATCH_BYTES = 32 * 2**10
+
+# Spark's Kafka sink cannot set a message's time, so that travels in this header, in epoch microseconds.
+TIME_HEADER = "msg_time"
+
 # A partition with more messages than this to read is split over several tasks.
 MESSAGES_PER_TASK = 500_000
 
@@ -30,17 +36,23 @@ MESSAGES_PER_TASK = 500_000
 _EARLIEST = -2
 
 
-class Topic(Protocol):
-    name: str
-
-    def publish(self, messages: DataFrame) -> None:
-        """Write the messages and return when all are stored. A failed write raises."""
-
+class MessageSource(Protocol):
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
 
     def read(self) -> DataFrame:
-        """The messages that the topic holds now, with ``key`` and ``value`` as text."""
+        """The messages that it holds now. A topic gives ``key`` and ``value`` as text."""
+
+
+class Topic(MessageSource, Protocol):
+    name: str
+
+    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
+        """Write the messages and return when all are stored. A failed write raises.
+
+        Each key has one partition. There, messages follow those of earlier calls, and neighbouring rows such
+        as the records of one request keep their order. With an ``order``, all of a key's messages follow it.
+        """
 
 
 @dataclass(frozen=True)
@@ -56,10 +68,20 @@ class KafkaTopic:
     name: str = FARE_TOPIC
     limit: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_bytes: int = BATCH_BYTES
 
-    def publish(self, messages: DataFrame) -> None:
-        """Every task flushes its producer before it ends, and fails if a send has failed."""
-        records = _cast_contents(messages.select("key", "value"), "binary")
+    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
+        """Every task flushes its producer before it ends, and fails if a send has failed.
+
+        A broker keeps the order of one producer only, so with an ``order`` each key is sent by a single task.
+        """
+        if order:
+            messages = messages.repartition("key").sortWithinPartitions(*order)
+        headers = []
+        if "msg_time" in messages.columns:
+            micros = F.unix_micros("msg_time").cast("string").cast("binary")
+            headers.append(F.array(F.struct(F.lit(TIME_HEADER).alias("key"), micros.alias("value"))).alias("headers"))
+        records = _cast_contents(messages.select("key", "value", *headers), "binary")
         records.write.format("kafka").options(**self.sink_options()).save()
 
     def stream(self) -> DataFrame:
@@ -78,13 +100,15 @@ class KafkaTopic:
         return replace(self, options={**self.options, "startingOffsets": json.dumps({self.name: offsets})})
 
     def sink_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS, **self.options}
+        address = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {**address, **PRODUCER_OPTIONS, "kafka.batch.size": str(self.batch_bytes), **self.options}
 
     def source_options(self) -> dict[str, str]:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "includeHeaders": "true",
             "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
         if self.limit:
@@ -96,20 +120,35 @@ class KafkaTopic:
 class FolderTopic:
     """Messages as Parquet files, for replays and for lakes without a broker.
 
-    ``limit`` caps the files per micro-batch. A folder assigns no partitions or offsets, so those
-    read as null unless the publisher brought its own.
+    ``limit`` caps the files per micro-batch. Messages that bring no offsets of their own are spread over the
+    ``partitions`` by their key. Their offsets rise with wide gaps, which lets all tasks number their rows at
+    once. The topic takes one publisher at a time.
     """
 
     folder: Folder
     name: str = FARE_TOPIC
     limit: int | None = None
+    batch_bytes: int = BATCH_BYTES
+    partitions: int = 8
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
         """Further columns are stored too. ``msg_time`` defaults to the time of publishing."""
-        if "msg_time" not in messages.columns:
-            messages = messages.withColumn("msg_time", F.current_timestamp())
-        addressed = _cast_contents(messages, "binary").withColumn("topic", F.lit(self.name))
-        parquet_writer(addressed, compression="gzip").save(self.folder.path, mode="append")
+        if order:
+            messages = messages.repartitionByRange(*order).sortWithinPartitions(*order)
+        first = self._next_offset()
+        defaults = {
+            "partition_id": F.pmod(F.xxhash64(F.col("key").cast("binary")), F.lit(self.partitions)),
+            "msg_offset": F.monotonically_increasing_id() + first,
+            "msg_time": F.current_timestamp(),
+        }
+        added = {name: value for name, value in defaults.items() if name not in messages.columns}
+        addressed = _cast_contents(messages, "binary").withColumns({**added, "topic": F.lit(self.name)})
+
+        written = Observation()
+        writer = parquet_writer(addressed.observe(written, F.max("msg_offset").alias("last")), compression="gzip")
+        self._offset_note.write_lines([])
+        writer.option("parquet.page.size", self.batch_bytes).save(self.folder.path, mode="append")
+        self._offset_note.write_lines([str(max(first, (written.get["last"] or 0) + 1))])
 
     def stream(self) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.limit} if self.limit else {}
@@ -118,25 +157,45 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return _cast_contents(self.folder.spark.read.parquet(self.folder.path), "string")
 
+    @property
+    def _offset_note(self) -> Folder:
+        return self.folder / "_next_offset"
+
+    def _next_offset(self) -> int:
+        """The note is empty while a write is under way. After one that stopped, the files have to tell."""
+        if noted := self._offset_note.read_lines():
+            return int(noted[0])
+        if not self.folder.visible_names():
+            return 0
+        stored = self.folder.spark.read.schema(MESSAGE).parquet(self.folder.path)
+        return (stored.agg(F.max("msg_offset")).first()[0] or 0) + 1
+
 
 def open_topic(
-    spark: SparkSession, broker: str, name: str = FARE_TOPIC, limit: int | None = None, **kafka_options: str
+    spark: SparkSession,
+    broker: str,
+    name: str = FARE_TOPIC,
+    limit: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    **kafka_options: str,
 ) -> Topic:
     """The topic ``name`` at ``kafka://host:port[,host:port]``, or its folder under any other path."""
     if broker.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, broker.removeprefix(KAFKA_SCHEME), name, limit, kafka_options)
-    return FolderTopic(Folder(spark, broker) / name, name, limit)
+        return KafkaTopic(spark, broker.removeprefix(KAFKA_SCHEME), name, limit, kafka_options, batch_bytes)
+    return FolderTopic(Folder(spark, broker) / name, name, limit, batch_bytes)
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source under the ``MESSAGE`` schema."""
+    """Rows of Spark's Kafka source under the ``MESSAGE`` schema. A time in a header wins over the broker's."""
+    header = F.get(F.filter("headers", lambda entry: entry["key"] == TIME_HEADER), 0)
+    sent_at = F.timestamp_micros(header["value"].cast("string").try_cast("long"))
     return records.select(
         "key",
         "value",
         "topic",
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("msg_time"),
+        F.coalesce(sent_at, "timestamp").alias("msg_time"),
         F.col("timestampType").alias("timestamp_type"),
     )
 

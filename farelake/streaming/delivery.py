@@ -1,8 +1,5 @@
 """Checking that every record which the ingest endpoint accepted reached the topic in time."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,22 +7,23 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Tim
 
 from farelake.functions.clock import MICROS_PER_SECOND, MINUTE, time_slot
 from farelake.operators.distinct import record_digest
-from farelake.operators.payloads import decode, decode_messages, stamp_arrival_date
+from farelake.operators.joins import lookup, salted_join
+from farelake.operators.payloads import decode, decode_messages
 from farelake.operators.requests import accepted_messages
 from farelake.schemas import record
 from farelake.sources.folders import Folder
 from farelake.sources.keyed import KeyedTable
-from farelake.sources.layers import ParquetLayer
-from farelake.streaming.running import EVERY_TEN_SECONDS, Trigger, start_upserting
-from farelake.workspace import materialize
+from farelake.sources.ledger import Ledger, slots_of
+from farelake.streaming.running import EVERY_TEN_SECONDS, Trigger, start_batches
+from farelake.workspace import scratch_space
 
 DEADLINE = 10 * MINUTE
 
 _PLACE = record(batch_id=LongType(), pos=IntegerType())
 _RECORD = record(_PLACE, key=StringType(), value=StringType())
 
-# A trip's digest and the time it was seen at: in a request, or on the topic if batch_id is null.
-_SIGHTING = record(_RECORD, trip=BinaryType(), time=TimestampType())
+# A trip's digest and the time it was seen at: in one record of a request, or in a number of messages.
+_SIGHTING = record(_RECORD, trip=BinaryType(), time=TimestampType(), messages=LongType())
 
 # A record's number of matches only grows, so its greatest verdict is the one that has seen them all.
 _VERDICT = record(_PLACE, matches=LongType(), delivered_at=TimestampType())
@@ -36,16 +34,16 @@ class DeliveryCheck:
 
     A message matches a record if their trips are equal and it was made within ``DEADLINE`` after the
     request came in. Spark's outer join of two streams would drop late rows and pair up all copies of
-    a trip. So both streams go to a ledger by day, and each micro-batch judges the trips it brings
-    against their earlier sightings on the days around.
+    a trip. So both streams go to a ``Ledger`` with a folder per ``folder_hours``, and each micro-batch judges the
+    trips it brings against their earlier sightings within a deadline of them.
     """
 
-    def __init__(self, folder: Folder) -> None:
-        self.ledger = ParquetLayer(folder / "ledger", _SIGHTING)
+    def __init__(self, folder: Folder, folder_hours: int = 1) -> None:
+        self.ledger = Ledger(folder / "ledger", _SIGHTING, DEADLINE, folder_hours)
         self.table = KeyedTable(folder, _VERDICT, _PLACE.names)
 
     def start(self, requests: DataFrame, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
-        return start_upserting(sightings(requests, messages), self.table, trigger, self._record_and_judge)
+        return start_batches(sightings(requests, messages), self._record_and_judge, self.table.folder, trigger)
 
     def read(self) -> DataFrame:
         """Each record with its number of ``matches`` and the time of the first, ``delivered_at``."""
@@ -57,33 +55,45 @@ class DeliveryCheck:
         Call this once the stream has caught up with the topic; until then, a match may still come.
         """
         unmatched = self.read().where(F.col("matches") == 0)
-        records = self.ledger.read().select(*_RECORD.names)
-        records.join(materialize(unmatched), _PLACE.names, "left_semi").write.parquet(output.path)
+        records = self.ledger.read().where(F.isnotnull("batch_id")).select(*_RECORD.names)
+        records.join(unmatched, _PLACE.names, "left_semi").distinct().write.parquet(output.path)
+
+    def _record_and_judge(self, batch: DataFrame, number: int) -> None:
+        """Judge every record on which the batch bears, from its trip's sightings in the slots around.
 
-    def _record_and_judge(self, batch: DataFrame, number: int) -> DataFrame:
-        days = self.ledger.replace_micro_batch(batch, number)
-        seen = self.ledger.read(_with_neighbours(days))  # A deadline can pass midnight.
-        return judge(_near(seen, self.ledger.read_micro_batch(number, days)) if number > 0 else seen)
+        A record at the edge of those may lack some of its matches. Its earlier verdict is then the
+        greater one, and stays current.
+        """
+        with scratch_space(self.table.folder.spark) as scratch:
+            counted = batch.groupBy(*_RECORD.names, "trip", "time").agg(F.sum("messages").alias("messages"))
+            new = scratch.store(counted.withColumn("slot", time_slot("time", DEADLINE)))
+            self.ledger.append(new, number)
+            around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
+            touched = scratch.store(new.select("trip", around).distinct())
+            near = lookup(self.ledger.read(slots_of(touched)), touched, ["trip", "slot"], "time", "left_semi")
+            self.table.put(judge(scratch.store(near.drop("key", "value").distinct())))
 
 
 def sightings(requests: DataFrame, messages: DataFrame) -> DataFrame:
-    """Accepted records and messages as one dated table, with each trip reduced to its digest."""
+    """Accepted records and messages as one table, with each trip reduced to its digest."""
     records = accepted_messages(requests).select("value", F.struct(*_RECORD.names).alias("sent"), "received_at")
     accepted = decode(records).select("sent.*", record_digest().alias("trip"), F.col("received_at").alias("time"))
     published = decode_messages(messages, keep=["msg_time"]).select(
         record_digest().alias("trip"), F.col("msg_time").alias("time")
     )
-    return stamp_arrival_date(accepted.unionByName(published, allowMissingColumns=True), clock="time")
+    both = accepted.unionByName(published, allowMissingColumns=True)
+    return both.withColumn("messages", F.isnull("batch_id").cast("long"))
 
 
 def judge(seen: DataFrame) -> DataFrame:
     """The verdict on each record among ``sightings``. Copies at one instant are judged once, as one row."""
-    is_message = F.isnull("batch_id")
+    is_record = F.isnotnull("batch_id")
     instants = seen.groupBy("trip", "time").agg(
-        F.count_if(is_message).alias("messages"), F.bool_or(~is_message).alias("has_records")
+        F.sum("messages").alias("messages"), F.bool_or(is_record).alias("has_records")
     )
-    records = seen.where(~is_message).select(*_PLACE.names, "trip", "time")
-    return records.join(_matches_from(instants), ["trip", "time"]).select(*_VERDICT.names)
+    records = seen.where(is_record).select(*_PLACE.names, "trip", "time")
+    judged = salted_join(records, _matches_from(instants), ["trip", "time"], F.struct(*_PLACE.names))
+    return judged.select(*_VERDICT.names)
 
 
 def _matches_from(instants: DataFrame) -> DataFrame:
@@ -107,18 +117,3 @@ def _matches_from(instants: DataFrame) -> DataFrame:
     first = F.coalesce(F.min(F.when(is_own, sent_at)).over(from_now), F.min(F.when(~is_own, sent_at)).over(until_now))
     judged = placed.withColumns({"matches": matches, "delivered_at": first})
     return judged.where(is_own & F.col("has_records")).select("trip", "time", "matches", "delivered_at")
-
-
-def _near(seen: DataFrame, new: DataFrame) -> DataFrame:
-    """The sightings that are needed to judge every record on which the ``new`` ones bear.
-
-    A record at the edge of these may lack some of its matches. Its earlier verdict is then the
-    greater one, and stays current.
-    """
-    slot = time_slot("time", DEADLINE)
-    touched = new.select("trip", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-    return seen.withColumn("slot", slot).join(touched, ["trip", "slot"], "left_semi")
-
-
-def _with_neighbours(days: Sequence[str]) -> list[str]:
-    return sorted({(date.fromisoformat(day) + timedelta(days=step)).isoformat() for day in days for step in (-1, 0, 1)})

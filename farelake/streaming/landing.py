@@ -9,16 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
 from farelake.errors import CheckpointMismatch
-from farelake.operators.offsets import pending_messages
+from farelake.operators.offsets import OFFSET_RANGE, offset_ranges, pending_messages, within_ranges
 from farelake.operators.payloads import payload_text, stamp_arrival_date
 from farelake.schemas import record
 from farelake.sources.folders import Folder, checkpoint_of
-from farelake.sources.raw import SINK_LOG, RawLayer
+from farelake.sources.raw import RawLayer
 from farelake.streaming.running import EVERY_TEN_SECONDS, UNTIL_DRAINED, Trigger, start, start_batches
 
-TRACED_PAYLOAD = record(
-    partition_id=LongType(), msg_offset=LongType(), value=StringType(), date=StringType(), micro_batch=LongType()
-)
+_TRACED_PAYLOAD = record(partition_id=LongType(), msg_offset=LongType(), value=StringType(), micro_batch=LongType())
 
 
 def start_landing(
@@ -33,7 +31,7 @@ def start_landing(
     A message arrives when it is processed, unless ``clock`` names one of its columns.
     """
     checkpoint = checkpoint or checkpoint_of(raw.folder)
-    _refuse_foreign_checkpoint(raw, checkpoint)
+    _claim_checkpoint(raw, checkpoint, "plain")
     payloads = payload_text(stamp_arrival_date(messages, clock), keep=["date"])
     return start(raw.stream_writer(payloads), checkpoint, trigger)
 
@@ -45,43 +43,72 @@ def start_takeover(
     clock: str | None = None,
     trigger: Trigger = EVERY_TEN_SECONDS,
 ) -> StreamingQuery:
-    """Land only what another consumer, now stopped, had not committed in its ``saved_offsets``."""
+    """Land only what another consumer, now stopped, had not committed in its ``saved_offsets``.
+
+    Whatever that consumer has left in the layer goes on counting.
+    """
+    raw.adopt()
     return start_landing(pending_messages(messages, saved_offsets), raw, clock, trigger)
 
 
 def start_traced_landing(
     messages: DataFrame, raw: RawLayer, clock: str | None = None, trigger: Trigger = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Work off a backlog, also storing each message's partition, offset and micro-batch.
+    """Like ``start_landing``, but also store each message's partition, offset and micro-batch."""
+    _claim_checkpoint(raw, checkpoint_of(raw.folder), "traced")
+    dated = stamp_arrival_date(messages, clock)
+    return start_batches(dated, lambda batch, number: _land_traced(batch, number, raw), raw.folder, trigger)
+
 
-    Give the topic a ``limit`` to bound the micro-batches. Each of them has its own folder within a
-    day and overwrites it, so one that is repeated after a failure doubles nothing.
+def start_backlog_landing(messages: DataFrame, raw: RawLayer, limit: int) -> StreamingQuery:
+    """Land a stored table of messages by their ``msg_time``, traced, at most ``limit`` per micro-batch, and stop.
+
+    A broker limits a stream by itself. Files have no order, so here the backlog is cut into ranges of offsets,
+    the stream ticks through them, and each micro-batch scans for its own. Nothing is sorted or copied, and each
+    partition lands in the order of its offsets. A later run goes on with what lies beyond the last range.
     """
-    if raw.is_stream_sink() or (raw.days() and _last_batch(checkpoint_of(raw.folder) / "offsets") < 0):
-        raise CheckpointMismatch(f"{raw.folder.path} holds data that no traced landing has written")
+    _claim_checkpoint(raw, checkpoint_of(raw.folder), "backlog")
+    spark, plan = raw.spark, raw.folder / "_backlog" / "ranges"
+
+    def planned() -> DataFrame:
+        paths = [plan.path] if plan.exists() else []
+        return spark.read.schema(OFFSET_RANGE).parquet(*paths, recursiveFileLookup=True)
+
+    first = planned().agg(F.coalesce(F.max("micro_batch") + 1, F.lit(0))).first()[0]
+    ranges = offset_ranges(pending_messages(messages, planned().withColumn("is_committed", F.lit(True))), limit, first)
+    staged = (raw.folder / "_staging").new_scratch()
+    ranges.withColumn("file", F.col("micro_batch")).write.parquet(staged.path, mode="append", partitionBy="file")
+    staged.move_to(plan / staged.name)
 
-    def land(batch: DataFrame, number: int) -> None:
-        writer = batch.withColumn("micro_batch", F.lit(number)).write.partitionBy("date", "micro_batch")
-        writer.option("partitionOverwriteMode", "dynamic").json(raw.folder.path, "overwrite", ignoreNullFields=False)
+    def land(_: DataFrame, number: int) -> None:
+        batch = within_ranges(messages, planned().where(F.col("micro_batch") == number))
+        _land_traced(stamp_arrival_date(batch, "msg_time"), number, raw)
 
-    traced = payload_text(stamp_arrival_date(messages, clock), keep=["partition_id", "msg_offset", "date"])
-    return start_batches(traced, land, raw.folder, trigger)
+    ticks = spark.readStream.schema(OFFSET_RANGE).option("maxFilesPerTrigger", 1)
+    return start_batches(ticks.parquet(plan.path, recursiveFileLookup=True), land, raw.folder, UNTIL_DRAINED)
 
 
 def read_traced(raw: RawLayer) -> DataFrame:
-    """What ``start_traced_landing`` has stored, as rows of ``TRACED_PAYLOAD``."""
-    return raw.spark.read.schema(TRACED_PAYLOAD).json(raw.folder.path)
+    """What a traced landing has stored."""
+    rows = RawLayer(raw.folder, _TRACED_PAYLOAD).read()
+    return rows.select("partition_id", "msg_offset", "value", "date", "micro_batch")
 
 
-def _refuse_foreign_checkpoint(raw: RawLayer, checkpoint: Folder) -> None:
-    """Spark would silently skip every micro-batch whose number the sink log already has."""
-    if _last_batch(raw.folder / SINK_LOG) > _last_batch(checkpoint / "offsets"):
-        raise CheckpointMismatch(f"{raw.folder.path} has committed data that {checkpoint.path} does not know of")
-    if raw.days() and not raw.is_stream_sink():
-        raise CheckpointMismatch(f"{raw.folder.path} holds data that a new stream's log would hide from readers")
+def _land_traced(messages: DataFrame, number: int, raw: RawLayer) -> None:
+    traced = payload_text(messages, ["partition_id", "msg_offset", "date"]).withColumn("micro_batch", F.lit(number))
+    RawLayer(raw.folder, _TRACED_PAYLOAD).append_micro_batch(traced, number)
+
 
+def _claim_checkpoint(raw: RawLayer, checkpoint: Folder, kind: str) -> None:
+    """Refuse a checkpoint that does not belong to the layer's data, or belongs to another kind of landing.
 
-def _last_batch(log: Folder) -> int:
-    """The highest micro-batch in one of Spark's logs, whose files are named by number; -1 if none."""
-    numbers = (name.removesuffix(".compact") for name in log.names())
-    return max((int(number) for number in numbers if number.isdigit()), default=-1)
+    The layer would take each micro-batch whose number it already has for a repeat, and skip it.
+    """
+    if others := set((checkpoint / "kind").visible_names()) - {kind}:
+        raise CheckpointMismatch(f"{checkpoint.path} belongs to a {others.pop()} landing, not a {kind} one")
+    begun = [int(name) for name in (checkpoint / "offsets").names() if name.isdigit()]
+    if raw.last_micro_batch() > max(begun, default=-1):
+        raise CheckpointMismatch(f"{raw.folder.path} has committed data that {checkpoint.path} does not know of")
+    if not raw.takes_streams():
+        raise CheckpointMismatch(f"{raw.folder.path} holds data that a new stream's log would hide from readers")
+    (checkpoint / "kind" / kind).touch()

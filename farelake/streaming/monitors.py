@@ -1,17 +1,19 @@
 """Monitors of the topic itself: its volume and readability, and storms of resent messages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, TimestampType
 
 from farelake.functions.clock import MINUTE, time_slot, within_seconds
 from farelake.functions.text import utf8_text
+from farelake.operators.frames import cached
 from farelake.operators.payloads import all_null, decode_messages
 from farelake.schemas import record
 from farelake.sources.folders import Folder
 from farelake.sources.keyed import KeyedTable
-from farelake.streaming.running import EVERY_TEN_SECONDS, Trigger, start_upserting
+from farelake.sources.ledger import Ledger, slots_of
+from farelake.streaming.running import EVERY_TEN_SECONDS, Trigger, start_batches, start_upserting
 
 BURST_GAP = 5 * MINUTE
 
@@ -24,14 +26,10 @@ _WINDOW_COUNTS = record(
     unreadable=LongType(),
 )
 
-_SPAN = record(
-    key=StringType(),
-    slot=LongType(),
-    micro_batch=LongType(),
-    messages=LongType(),
-    first_time=TimestampType(),
-    last_time=TimestampType(),
-)
+_RUN = record(first_time=TimestampType(), last_time=TimestampType(), messages=LongType())
+
+# A key's messages in a period only grow in number, so its newest runs there are also its greatest row.
+_PERIOD_RUNS = record(key=StringType(), period=LongType(), messages=LongType(), runs=ArrayType(_RUN))
 
 
 class FeedHealth:
@@ -65,42 +63,59 @@ class FeedHealth:
 class ResendBursts:
     """Runs of two or more messages under one key, each at most ``BURST_GAP`` after the one before.
 
-    A session window would bring every message of a hot key to one task, and would hold every
-    session as state for ever. Each micro-batch instead stores one span per key and slot of one
-    gap's length. All messages in a slot belong to one burst, so bursts are chains of spans, and
-    time bounds a key's spans however many messages it has.
+    A session window would bring every message of a hot key to one task, and would hold every session as
+    state for ever. Each micro-batch instead enters one span per key and slot of one gap's length in a
+    ``Ledger``; all messages in a slot belong to one run. It then chains the spans of each key and period of
+    ``folder_hours`` that it has touched, and stores the bursts. Only runs near the end of a period can go on
+    in another, so those alone are left for ``read`` to join.
     """
 
-    def __init__(self, folder: Folder) -> None:
-        self.table = KeyedTable(folder, _SPAN, ["key", "slot", "micro_batch"])
+    def __init__(self, folder: Folder, folder_hours: int = 1) -> None:
+        self.ledger = Ledger(folder / "ledger", record(_RUN, key=StringType()), BURST_GAP, folder_hours)
+        self.table = KeyedTable(folder, _PERIOD_RUNS, ["key", "period"])
 
     def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
         keyed = messages.where(F.isnotnull("key")).select(utf8_text("key").alias("key"), "msg_time")
-        return start_upserting(keyed, self.table, trigger, _spans)
+        return start_batches(keyed, self._record_and_chain, self.table.folder, trigger)
 
     def read(self) -> DataFrame:
-        in_order = Window.partitionBy("key").orderBy("first_time", "micro_batch")
-        reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        # A repeated micro-batch stores the same spans again. One shuffle serves for that and for the window.
-        spans = self.table.versions().repartition("key").distinct()
-        return (
-            spans.withColumn("opens", F.when(within_seconds(reached, "first_time", BURST_GAP), 0).otherwise(1))
-            .withColumn("burst", F.sum("opens").over(in_order))
-            .groupBy("key", "burst")
-            .agg(
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-                F.sum("messages").alias("messages"),
-            )
-            .where(F.col("messages") > 1)
-            .drop("burst")
+        runs = self.table.read().select("key", F.inline("runs"))
+        joined = _chained(runs.where(self._is_open()), ["key"])
+        return runs.where(~self._is_open()).unionByName(joined).where("messages > 1")
+
+    def _record_and_chain(self, batch: DataFrame, number: int) -> None:
+        times = F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time")
+        by_slot = batch.groupBy("key", time_slot("msg_time", BURST_GAP).alias("slot"))
+        with cached(by_slot.agg(*times, F.count("*").alias("messages"))) as spans:
+            self.ledger.append(spans, number)
+            stored = self.ledger.read_periods(slots_of(spans))
+
+        keys = self.table.key
+        touched = stored.join(stored.where(F.col("micro_batch") == number), keys, "left_semi")
+        worth_keeping = F.collect_list(F.when((F.col("messages") > 1) | self._is_open(), F.struct(*_RUN.names)))
+        by_period = _chained(touched.repartition(*keys).distinct(), keys).groupBy(*keys)
+        rows = by_period.agg(F.sum("messages").alias("messages"), F.sort_array(worth_keeping).alias("runs"))
+        self.table.put(rows.where(F.size("runs") > 0))
+
+    def _is_open(self) -> Column:
+        """Whether a run reaches into the first or the last slot of its period."""
+        slots = self.ledger.slots_per_period
+        first, last = (F.pmod(time_slot(end, BURST_GAP), F.lit(slots)) for end in ("first_time", "last_time"))
+        return (first == 0) | (last == slots - 1)
+
+
+def _chained(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the runs of a group that overlap or follow each other within the gap."""
+    in_order = Window.partitionBy(*keys).orderBy("first_time")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("opens", F.when(within_seconds(reached, "first_time", BURST_GAP), 0).otherwise(1))
+        .withColumn("chain", F.sum("opens").over(in_order))
+        .groupBy(*keys, "chain")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.sum("messages").alias("messages"),
         )
-
-
-def _spans(batch: DataFrame, number: int) -> DataFrame:
-    return batch.groupBy("key", time_slot("msg_time", BURST_GAP).alias("slot")).agg(
-        F.lit(number).cast("long").alias("micro_batch"),
-        F.count("*").alias("messages"),
-        F.min("msg_time").alias("first_time"),
-        F.max("msg_time").alias("last_time"),
+        .drop("chain")
     )

@@ -22,9 +22,9 @@ def start_publishing(
     elements go there and do not hold back the records after them.
     """
 
-    def publish(batch: DataFrame, _: int) -> None:
+    def publish(batch: DataFrame, number: int) -> None:
         if quarantine:
-            publish_good_records(batch, topic, quarantine)
+            publish_good_records(batch, topic, quarantine, number)
         else:
             publish_requests(batch, topic)
 

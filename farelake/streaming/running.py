@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.session import defaulting_to
@@ -14,13 +15,14 @@ Trigger = Mapping[str, str | bool]
 EVERY_TEN_SECONDS: Trigger = {"processingTime": "10 seconds"}
 UNTIL_DRAINED: Trigger = {"availableNow": True}
 
-# No late record may be dropped, so there is no watermark to expire state by. These settings keep
-# the state on the executors' disks instead of their heaps, and checkpoint only its changes.
+# No late record may be dropped, so state is large. These settings keep it on the executors' disks instead of
+# their heaps, checkpoint only its changes, and let it expire with the next data instead of in an idle run.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -49,7 +51,8 @@ def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], output: Folder, trigger: Trigger
 ) -> StreamingQuery:
     """Pass each micro-batch and its number to ``handle``, which must tolerate getting one twice."""
-    return start(rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint_of(output), trigger)
+    with defaulting_to(rows.sparkSession, _STATE_ON_DISK):
+        return start(rows.writeStream.outputMode("update").foreachBatch(handle), checkpoint_of(output), trigger)
 
 
 def start_upserting(
@@ -64,5 +67,13 @@ def start_upserting(
     def upsert(batch: DataFrame, number: int) -> None:
         table.put(reduce(batch, number) if reduce else batch)
 
-    with defaulting_to(rows.sparkSession, _STATE_ON_DISK):
-        return start_batches(rows, upsert, table.folder, trigger)
+    return start_batches(rows, upsert, table.folder, trigger)
+
+
+def is_first_seen_now(clock: str) -> Column:
+    """Aggregate over a column of the processing time: whether a group's rows all came in this micro-batch.
+
+    A stream's clock stands still during a micro-batch, and shows the same time if it is repeated. Unlike
+    ``dropDuplicates`` on a stream, an aggregation merges the copies of a row before its shuffle.
+    """
+    return F.min(clock) == F.max(clock)

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType
 from farelake.analytics.tariffs import FareLine, city_trips
 from farelake.functions.fares import is_paid
 from farelake.functions.geo import ROUTE, both_ends_usable, route_cells
+from farelake.operators.joins import lookup
 from farelake.operators.payloads import decode_messages
 from farelake.schemas import record
 from farelake.sources.folders import Folder
@@ -28,7 +29,7 @@ def start_fare_alerts(
     ``usual_fares`` is read for every micro-batch, so pass a stored copy of ``usual_route_fares``.
     """
     trips = decode_messages(messages, _PLACE.names).where(is_paid() & both_ends_usable())
-    routed = trips.select("*", *route_cells()).join(usual_fares, ROUTE, "left")
+    routed = lookup(trips.select("*", *route_cells()), usual_fares, ROUTE, "msg_offset", "left")
     is_alert = F.coalesce(F.col("fare_amount") > F.col("usual_fare") * ALERT_FACTOR, F.lit(False))
     return start_appending(routed.withColumn("is_alert", is_alert).select(*CHECKED_TRIP.names), output, trigger)
 

@@ -12,14 +12,12 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 from farelake.functions.clock import hour_start
 from farelake.functions.fares import has_pickup_time, paid_fare, revenue
 from farelake.functions.text import utf8_text
-from farelake.operators.distinct import distinct_per_day, not_among, record_digest
-from farelake.operators.frames import cached
-from farelake.operators.payloads import decode, decode_messages, payload_text, stamp_arrival_date
+from farelake.operators.distinct import record_digest
+from farelake.operators.payloads import decode_messages
 from farelake.schemas import record
 from farelake.sources.folders import Folder
 from farelake.sources.keyed import KeyedTable
-from farelake.sources.layers import ParquetLayer, days_of
-from farelake.streaming.running import EVERY_TEN_SECONDS, Trigger, start_batches, start_upserting
+from farelake.streaming.running import EVERY_TEN_SECONDS, Trigger, is_first_seen_now, start_upserting
 
 _LATEST_MESSAGE = record(
     key=StringType(), msg_time=TimestampType(), partition_id=LongType(), msg_offset=LongType(), value=StringType()
@@ -31,23 +29,6 @@ _HOUR_TOTALS = record(
 )
 
 
-def start_refining(messages: DataFrame, silver: ParquetLayer, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
-    """Add each message's record to silver under the day of its ``msg_time``, unless that day has it.
-
-    Silver itself is the memory of what has been seen, and a micro-batch reads only the days that it
-    touches. So there is no streaming state to outgrow, a repeated micro-batch adds nothing, and
-    the layer stays one that the batch jobs can compact, purge and replace.
-    """
-
-    def append_unseen(batch: DataFrame, _: int) -> None:
-        silver.recover()
-        with cached(distinct_per_day(batch)) as records:
-            silver.append(not_among(records, silver.read(days_of(records)), records.columns))
-
-    payloads = payload_text(stamp_arrival_date(messages, "msg_time"), keep=["date"])
-    return start_batches(decode(payloads, silver.schema), append_unseen, silver.folder, trigger)
-
-
 class LatestMessages:
     """The latest message of each key, by time, then partition, then offset.
 
@@ -79,14 +60,12 @@ class HourlyFares:
         self.table = KeyedTable(folder, _HOUR_TOTALS, ["hour_start"])
 
     def start(self, messages: DataFrame, trigger: Trigger = EVERY_TEN_SECONDS) -> StreamingQuery:
-        # A stream's clock stands still during a micro-batch, and shows the same time if it is repeated.
-        is_new = F.min("batch_time") == F.max("batch_time")
         trips = (
             decode_messages(messages)
             .where(has_pickup_time())
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(record_digest().alias("trip"), hour_start("pickup_datetime").alias("hour_start"))
-            .agg(F.max(paid_fare()).alias("fare_amount"), is_new.alias("is_new"))
+            .agg(F.max(paid_fare()).alias("fare_amount"), is_first_seen_now("batch_time").alias("is_new"))
         )
         return start_upserting(trips, self.table, trigger, self._add_to_totals)
 

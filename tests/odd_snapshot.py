@@ -54,6 +54,7 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
         "ingest_batches": arrow_table(_requests(chance, resent), REQUEST),
         "events": pa.Table.from_pylist([_event(chance) for _ in range(80)] * 2),
     }
+    tables["gold_trips"] = arrow_table(_gold(chance, pool, tables["silver_trips"].to_pylist()), DATED_TRIP)
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
@@ -93,6 +94,15 @@ def _silver(chance: random.Random, pool: list[dict]) -> list[dict]:
     return list({tuple(row.values()): row for row in rows}.values())
 
 
+def _gold(chance: random.Random, pool: list[dict], silver: list[dict]) -> list[dict]:
+    """Silver with rows missing, repeated and outdated on all days but the first, and a day that silver lacks."""
+    rows = [{**trip, "date": "2025-01-19"} for trip in pool[:3]]
+    for row in silver:
+        outdated = {**row, "fare_amount": chance.choice(FARES), "passenger_count": chance.choice([None, 1, 2])}
+        rows += [row] if row["date"] == SILVER_DAYS[0] else chance.choice([[row]] * 5 + [[], [row] * 3, [outdated]])
+    return rows
+
+
 def _messages(chance: random.Random, pool: list[dict], resent: list[dict]) -> list[dict]:
     offsets = {0: 2**32 - 40, 1: 5, 3: 2**16 - 3}
     rows = []

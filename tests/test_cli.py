@@ -68,12 +68,13 @@ def test_a_table_of_another_schema_is_replayed_and_followed(spark, farelake, fol
     replay = "replay --table {lake}/table --rejects {lake}/rejects --broker {lake}/broker --key-field id"
     assert farelake(f"{replay} --schema struct<id:long,name:string>") == 0
     assert farelake("follow latest-messages --broker {lake}/broker --folder {lake}/latest --drain") == 0
+    assert farelake("compact-table latest-messages --folder {lake}/latest") == 0
 
     latest = LatestMessages(folder / "latest").read()
     assert bag(latest.select("key", "value")) == bag([("7", '{"id":7,"name":"seven"}')])
 
 
-def test_upkeep_commands(spark, farelake, folder, caplog):
+def test_upkeep_commands(spark, farelake, folder, capsys):
     lake = Lake(folder)
     lake.raw.append(payloads(spark, trip_json()).union(payloads(spark, trip_json(), date=TUESDAY)))
 
@@ -81,10 +82,17 @@ def test_upkeep_commands(spark, farelake, folder, caplog):
     assert farelake("append-new --raw {lake}/raw --silver {lake}/silver") == 0
     assert farelake("compact --layer {lake}/silver") == 0
     assert farelake("purge --layer {lake}/silver --messages {snapshot}/topic_messages.parquet") == 0
-    assert farelake("archive --lake {lake} --retention-days 1") == cli.EXIT_REMOVAL_NEEDED
+    assert farelake("archive --lake {lake} --retention-days 1") == 0
+    assert farelake("leftovers --lake {lake}") == 0
 
-    assert lake.raw.day_folder(MONDAY).path in caplog.text
-    assert lake.raw.days() == lake.silver.days() == lake.gold.days() == [MONDAY, TUESDAY]
+    assert lake.raw.day_folder(MONDAY).path in capsys.readouterr().out.splitlines()
+    assert lake.raw.days() == [TUESDAY] and lake.silver.days() == lake.gold.days() == [MONDAY, TUESDAY]
+
+    lake.raw.append(payloads(spark, trip_json("late")))
+    refine = f"refine --raw {{lake}}/raw --silver {{lake}}/silver --date {MONDAY}"
+    assert farelake(refine) == cli.EXIT_FAILED and farelake(f"{refine} --archive {{lake}}/archive") == 0
+    assert farelake("changes --lake {lake} --feed {lake}/feed") == 0
+    assert bag(spark.read.parquet((folder / "feed").path).select("key", "change")) == bag([("late", "insert")])
 
 
 def test_strict_refining_salvage_and_a_held_day(spark, farelake, folder):

@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.errors import MissingDay, RefreshStopped
-from farelake.plans import promote, refine, refresh
+from farelake.plans import promote, publish, refine, refresh
 from farelake.plans.catch_up import catch_up_gold, catch_up_silver
 from farelake.schemas import TRIP_FIELDS, TRIP_WITH_PAYMENT
+from farelake.session import defaulting_to
 from farelake.sources.lake import Lake
 from farelake.sources.layers import ParquetLayer
 from farelake.sources.topics import FolderTopic
@@ -68,27 +69,17 @@ def test_a_refresh_replaces_one_day_and_can_be_repeated(spark, lake):
     assert untouched < data_files(lake.root)
 
 
-def test_a_large_day_is_written_by_many_tasks_without_gathering(spark, lake, monkeypatch, as_if_large):
-    monkeypatch.setattr(refine, "LARGE_DAY_BYTES_PER_CORE", 100)
-    lake.raw.append(payloads(spark, *(trip_json(f"k{number % 40}") for number in range(60))))
-
-    refresh.refresh_day(lake, MONDAY)
-
-    assert bag(lake.gold.read()) == bag(trip_row(f"k{number}") for number in range(40))
-    assert len(data_files(lake.silver.folder)) > 1
-
-
-def test_large_and_small_days_are_refined_and_counted_together(spark, lake, monkeypatch, as_if_large):
-    monkeypatch.setattr(refine, "LARGE_DAY_BYTES_PER_CORE", 5000 / spark.sparkContext.defaultParallelism)
-    sizes = {MONDAY: 50, TUESDAY: 5, WEDNESDAY: 40}
+def test_a_large_day_is_written_by_many_tasks_and_a_small_one_by_one(spark, lake, as_if_large):
+    sizes = {MONDAY: 4000, TUESDAY: 5}
     for date, size in sizes.items():
         lake.raw.append(payloads(spark, None, *(trip_json(f"k{number}") for number in range(size)), date=date))
 
-    health = refine.refine_days([lake.raw], lake.silver, list(sizes))
+    with defaulting_to(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
+        health = refine.refine_days([lake.raw], lake.silver, list(sizes))
 
-    assert health == {"payloads": 98, "flawed": 3, "all_null": 3}
+    assert health == {"payloads": 4007, "flawed": 2, "all_null": 2}
     assert bag(lake.silver.rows_per_day("rows")) == bag((date, size + 1) for date, size in sizes.items())
-    assert [lake.silver.is_fragmented(date) for date in sizes] == [True, False, True]
+    assert [len(data_files(lake.silver.day_folder(date))) > 1 for date in sizes] == [True, False]
 
 
 def test_a_missing_day_fails_and_changes_nothing(spark, lake):
@@ -149,6 +140,16 @@ def test_ingesting_again_adds_to_the_lake(spark, lake):
     assert monday_files < data_files(lake.gold.folder)
 
 
+def test_older_messages_that_were_waiting_reach_gold_with_or_without_new_requests(spark, lake):
+    topic, expected = FolderTopic(lake.root / "topic"), [trip_row("new", date=TUESDAY)]
+    for waiting, bodies in (("first", [f"[{trip_json('new')}]"]), ("second", [])):
+        publish.publish_requests(requests(spark, f"[{trip_json(waiting)}]"), topic)
+        refresh.ingest_requests(requests(spark, *bodies, time=at(days=1)), topic, lake)
+        expected.append(trip_row(waiting))
+        assert bag(lake.gold.read()) == bag(expected)
+    assert refresh.refresh_changed_days(lake) == []
+
+
 def test_a_refresh_keeps_the_trips_of_both_layouts(spark, lake):
     lake.raw.append(payloads(spark, trip_json("enveloped")))
     lake.flat.append(payloads(spark, trip_json("flat")))

@@ -4,30 +4,33 @@ import json
 from unittest.mock import MagicMock
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from farelake.schemas import MESSAGE
-from farelake.sources.topics import FolderTopic, KafkaTopic, open_topic
+from farelake.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns, open_topic
 from tests.builders import message, messages
-from tests.comparing import bag
+from tests.comparing import bag, rows_of
 
 
 def test_publishing_sends_binary_keys_and_values_with_the_producer_settings(spark, monkeypatch):
     calls = {}
     monkeypatch.setattr(DataFrameWriter, "format", lambda writer, name: calls.update(format=name) or writer)
     monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **options: calls.update(options=options) or writer)
-    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: calls.update(rows=bag(writer._df)))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: calls.update(rows=rows_of(writer._df)))
 
-    KafkaTopic(spark, "broker:9092").publish(spark.sql("SELECT 3 AS pos, 'k' AS key, '{}' AS value"))
+    sent = spark.sql("SELECT 3 AS pos, 'k' AS key, '{}' AS value, timestamp_micros(15) AS msg_time")
+    KafkaTopic(spark, "broker:9092", batch_bytes=1000).publish(sent, order=["pos"])
 
     assert calls == {
         "format": "kafka",
-        "rows": bag([(b"k", b"{}")]),
+        "rows": [(b"k", b"{}", [{"key": "msg_time", "value": b"15"}])],
         "options": {
             "kafka.bootstrap.servers": "broker:9092",
             "topic": "taxi_fare_data",
             "kafka.compression.type": "gzip",
             "kafka.acks": "all",
             "kafka.linger.ms": "100",
+            "kafka.batch.size": "1000",
         },
     }
 
@@ -35,6 +38,7 @@ def test_publishing_sends_binary_keys_and_values_with_the_producer_settings(spar
 def test_streaming_starts_at_the_earliest_offset_and_gives_the_message_schema(spark):
     sent = messages(spark, message(2**33, "{}", partition=4))
     connector_rows = sent.toDF("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+    connector_rows = connector_rows.withColumn("headers", F.lit(None).cast("array<struct<key: string, value: binary>>"))
     session = MagicMock()
     reader = session.readStream.format.return_value
     reader.options.return_value.load.return_value = connector_rows
@@ -46,12 +50,21 @@ def test_streaming_starts_at_the_earliest_offset_and_gives_the_message_schema(sp
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "fares",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "maxRecordsPerPartition": "500000",
         "maxOffsetsPerTrigger": "500",
     }
     assert received.schema == MESSAGE and bag(received) == bag(sent)
 
 
+def test_the_time_in_a_header_wins_over_the_time_of_sending(spark):
+    received = spark.sql(
+        """SELECT 'k' AS key, '' AS value, 't' AS topic, 0 AS partition, 0 AS offset, now() AS timestamp,
+        0 AS timestampType, array(struct('msg_time' AS key, binary('15') AS value)) AS headers"""
+    )
+    assert from_kafka_columns(received).select(F.unix_micros("msg_time")).first()[0] == 15
+
+
 def test_partitions_without_a_position_start_at_their_earliest(spark):
     topic = KafkaTopic(spark, "broker:9092", "fares").starting_at({1: 70}, partitions=3)
     assert json.loads(topic.source_options()["startingOffsets"]) == {"fares": {"0": -2, "1": 70, "2": -2}}

@@ -1,6 +1,7 @@
 """From the topic to the raw layer."""
 
 import json
+import re
 import shutil
 from collections import Counter
 from datetime import UTC, datetime
@@ -12,13 +13,23 @@ from pyspark.errors import AnalysisException
 
 from farelake.errors import CheckpointMismatch
 from farelake.operators.frames import small_frame
+from farelake.operators.payloads import payload_text, stamp_arrival_date
+from farelake.plans.refine import refine_day
 from farelake.queries import landing
 from farelake.queries.sql import load_sql
+from farelake.sources.folders import Folder
+from farelake.sources.layers import ParquetLayer
 from farelake.sources.raw import RawLayer
 from farelake.sources.topics import FolderTopic
-from farelake.streaming.landing import read_traced, start_landing, start_takeover, start_traced_landing
-from farelake.streaming.running import UNTIL_DRAINED
-from tests.builders import MONDAY, TUESDAY, at, data_files, forget_last_commit, message, messages, payloads, plan_of
+from farelake.streaming.landing import (
+    read_traced,
+    start_backlog_landing,
+    start_landing,
+    start_takeover,
+    start_traced_landing,
+)
+from farelake.streaming.running import UNTIL_DRAINED, start
+from tests.builders import MONDAY, TUESDAY, at, data_files, forget_last_commit, message, messages, payloads
 from tests.comparing import bag, rows_of, run_sql
 
 
@@ -100,15 +111,54 @@ def test_uncommitted_files_count_only_on_request(topic, raw):
     assert bag(raw.read()) == bag(LANDED)
     assert bag(raw.read(committed_only=False)) == bag([*LANDED, ("stray", MONDAY)])
     assert bag(raw.count_strays()) == bag([(MONDAY, 2, 3, 1), (TUESDAY, 1, 1, 0)])
-    assert "PartitionFilters: []" not in plan_of(raw.read([MONDAY]))
+    assert all(f"date={MONDAY}" in file for file in raw.read([MONDAY]).inputFiles())
 
 
-def test_a_copy_of_a_layer_is_readable_without_its_log(topic, raw, folder):
+def test_a_copy_of_a_layer_is_readable(topic, raw, folder):
     drain(topic, raw)
     copy = RawLayer(folder / "copy")
     shutil.copytree(raw.folder.path, copy.folder.path)
-    rows = copy.read(committed_only=False)
-    assert bag(rows) == bag(LANDED) and all("/copy/" in file for file in rows.inputFiles())
+    for rows in (copy.read(), copy.read(committed_only=False)):
+        assert bag(rows) == bag(LANDED) and all("/copy/" in file for file in rows.inputFiles())
+
+
+def test_refining_a_day_looks_into_no_other_day_or_its_log(spark, raw, folder, monkeypatch):
+    topic, listed, names = FolderTopic(folder / "many days"), [], Folder.names
+    topic.publish(messages(spark, *(message(day, "{}", time=at(days=day)) for day in range(30))))
+    drain(topic, raw)
+
+    monkeypatch.setattr(Folder, "names", lambda self: listed.append(self.path) or names(self))
+    assert refine_day(raw, ParquetLayer(folder / "silver"), TUESDAY)["payloads"] == 1
+    assert set(re.findall(r"date=([\d-]+)", " ".join(listed + raw.read([TUESDAY]).inputFiles()))) == {TUESDAY}
+
+
+def test_a_micro_batch_that_stopped_between_two_days_is_completed(spark, raw, monkeypatch):
+    batch, move_to = payloads(spark, "a").union(payloads(spark, "b", date=TUESDAY)), Folder.move_to
+
+    def stop_on_tuesday(self, target):
+        move_to(self, target)
+        if TUESDAY in target.path:
+            raise OSError("the machine is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move_to", stop_on_tuesday)
+        raw.append_micro_batch(batch, 0)
+    assert bag(raw.read()) == bag([("a", MONDAY)])
+
+    raw.append_micro_batch(batch, 0)
+    assert bag(raw.read()) == bag(batch)
+
+
+def test_a_layer_from_the_file_sink_is_read_by_its_log_and_can_be_taken_over(spark, topic, raw, folder):
+    lines = payload_text(stamp_arrival_date(topic.stream(), "msg_time"), ["date"]).writeStream.partitionBy("date")
+    start(lines.format("json").option("path", raw.folder.path), folder / "old", UNTIL_DRAINED).awaitTermination()
+    Path(raw.day_folder(MONDAY).path, "part-stray.json").write_text('{"value": "stray"}\n')
+    assert bag(raw.read()) == bag(LANDED)
+
+    topic.publish(messages(spark, message(3, "pending")))
+    saved = small_frame(spark, [(0, 3, True)], "partition_id long, next_offset long, is_committed boolean")
+    start_takeover(topic.stream(), saved, raw, "msg_time", UNTIL_DRAINED).awaitTermination()
+    assert bag(raw.read()) == bag([*LANDED, ("pending", MONDAY)])
 
 
 def test_a_second_takeover_lands_nothing(spark, topic, raw):
@@ -144,6 +194,14 @@ def test_a_backlog_is_worked_off_in_offset_order_and_limited_batches(spark, snap
     assert all(one[4] <= other[4] for one, other in pairwise(landed) if one[0] == other[0])
 
 
+def test_a_longer_backlog_gives_more_micro_batches_and_not_larger_ones(spark, raw):
+    backlog = messages(spark, *(message(3 * number, "x", partition=number % 2) for number in range(200)))
+    for waiting, micro_batches in ((20, 1), (200, 6), (200, 6)):
+        start_backlog_landing(backlog.where(f"msg_offset < {3 * waiting}"), raw, limit=40).awaitTermination()
+        sizes = Counter(row.micro_batch for row in read_traced(raw).collect())
+        assert (sizes.total(), len(sizes)) == (waiting, micro_batches) and max(sizes.values()) <= 40
+
+
 def test_by_default_rows_are_dated_by_the_processing_clock(spark, odd_dir):
     before = datetime.now(UTC).date().isoformat()
     landed = rows_of(landing.kafka_source(spark, odd_dir))

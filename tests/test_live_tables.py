@@ -3,15 +3,18 @@
 import pytest
 
 from farelake.analytics.tariffs import FareLine, usual_route_fares
+from farelake.operators import joins
+from farelake.plans.publish import publish_requests
 from farelake.schemas import REQUEST
-from farelake.sources import keyed
+from farelake.sources.keyed import Compaction, KeyedTable
 from farelake.sources.layers import ParquetLayer
 from farelake.sources.topics import FolderTopic
 from farelake.streaming.delivery import DeliveryCheck
 from farelake.streaming.monitors import FeedHealth, ResendBursts
+from farelake.streaming.refining import start_refining
 from farelake.streaming.running import UNTIL_DRAINED
 from farelake.streaming.scoring import start_fare_alerts, start_fare_scoring
-from farelake.streaming.tables import HourlyFares, LatestMessages, start_refining
+from farelake.streaming.tables import HourlyFares, LatestMessages
 from farelake.workspace import materialize
 from tests.builders import (
     TUESDAY,
@@ -36,8 +39,7 @@ def output(folder):
 
 @pytest.fixture
 def always_compact(monkeypatch):
-    monkeypatch.setattr(keyed, "COMPACT_AT_FILES", 0)
-    monkeypatch.setattr(keyed, "COMPACT_AT_GROWTH", 0)
+    monkeypatch.setattr(KeyedTable, "compaction", Compaction(files=0, growth=0))
 
 
 @pytest.fixture
@@ -68,6 +70,21 @@ def test_refining_removes_repeats_within_a_day_across_runs(run, output):
     assert bag(silver.read()) == bag(expected)
 
 
+def test_refining_still_removes_repeats_once_its_memory_has_run_out(spark, run, output):
+    silver = ParquetLayer(output)
+    silver.append(trips(spark, trip("from a batch job")))
+    delivery = [message(0, trip_json()), message(1, trip_json("from a batch job"))]
+    run(lambda stream, trigger: start_refining(stream, silver, trigger, memory="1 millisecond"), delivery, delivery)
+    assert bag(silver.read()) == bag([trip_row(), trip_row("from a batch job")])
+
+
+def test_the_later_of_two_corrections_in_one_request_wins(spark, folder, output):
+    topic, latest = FolderTopic(folder / "topic"), LatestMessages(output)
+    publish_requests(requests(spark, '[{"key":"a","fare_amount":9}, {"key":"a","fare_amount":10}]'), topic)
+    latest.start(topic.stream(), UNTIL_DRAINED).awaitTermination()
+    assert latest.read().first().value == '{"key":"a","fare_amount":10}'
+
+
 def test_only_a_newer_message_brings_a_withdrawn_key_back(run, output, always_compact):
     latest = LatestMessages(output)
     run(
@@ -110,6 +127,14 @@ def test_a_late_message_joins_two_bursts(run, output):
     assert bag(bursts.read()) == bag([("k", at(), at(minutes=10), 4)])
 
 
+def test_a_burst_goes_on_across_hours(run, output):
+    bursts = ResendBursts(output)
+    early, late = ([message(0, "", time=at(minutes=m)) for m in minutes] for minutes in ((20, 21, 55), (60, 65, 119)))
+    run(bursts.start, late, early)
+    expected = [("k", at(minutes=20), at(minutes=21), 2), ("k", at(minutes=55), at(minutes=65), 3)]
+    assert bag(bursts.read()) == bag(expected)
+
+
 def test_a_late_delivery_past_midnight_settles_an_earlier_record(spark, run, folder, output):
     check, before_midnight = DeliveryCheck(output), at(hours=11, minutes=55)
     body = f"[{trip_json('delivered')}, {trip_json('too late')}]"
@@ -146,7 +171,9 @@ def test_a_request_that_is_read_after_its_messages_finds_them(spark, folder, out
     assert bag(check.read()) == bag([(0, 0, 0, None), (0, 1, 0, None), *delivered])
 
 
-def test_alerts_are_raised_once(spark, run, output):
+@pytest.mark.parametrize("limit", [joins.BROADCAST_ROWS, 0], ids=["broadcast", "salted"])
+def test_alerts_are_raised_once(spark, run, output, monkeypatch, as_if_large, limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
     history = trips(spark, *(trip(fare_amount=fare) for fare in (1.0, 2.0, 3.0, 4.0, 5.0, 6.0)))
     usual = materialize(usual_route_fares(history))
     run(

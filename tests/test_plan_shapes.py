@@ -1,18 +1,25 @@
 """What the jobs ask of Spark: the columns and filters that reach the scan, and the number of shuffles."""
 
+import os
 import re
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from farelake.analytics import anomalies
+from farelake.operators.joins import salted_join
+from farelake.operators.offsets import pending_messages
 from farelake.plans import promote, publish
-from farelake.queries import estimates, refining, reports
+from farelake.queries import estimates, publishing, refining, reports
 from farelake.sources.lake import Lake
+from farelake.sources.snapshot import Snapshot
 from farelake.sources.topics import FolderTopic
 from tests.builders import MONDAY, TUESDAY, data_files, plan_of, requests, trip, trips
-from tests.comparing import bag
+from tests.comparing import assert_close_rows, bag, rows_of
 
 POINTS = {"pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"}
 
@@ -67,11 +74,37 @@ def test_publishing_with_a_quarantine_does_not_shuffle(spark, folder):
     assert not shuffles(spark, lambda: publish.publish_good_records(posted, topic, folder / "quarantine"))
 
 
-def test_promoting_shuffles_only_to_merge_small_files(spark, folder):
+def test_promoting_shuffles_only_if_it_is_to_merge_small_files(spark, folder):
     lake = Lake(folder)
     lake.silver.append(trips(spark, trip(), trip(date=TUESDAY)))
     lake.silver.append(trips(spark, trip("second file", date=TUESDAY)))
 
-    assert not shuffles(spark, lambda: promote.promote_day(lake.silver, lake.gold, MONDAY))
+    assert not shuffles(spark, lambda: promote.promote_day(lake.silver, lake.gold, MONDAY, gather=False))
     assert shuffles(spark, lambda: promote.promote_day(lake.silver, lake.gold, TUESDAY))
     assert len(data_files(lake.gold.folder)) == 2 and bag(lake.gold.read()) == bag(lake.silver.read())
+
+
+@pytest.mark.parametrize("query", [refining.decode_payload, refining.dedup_rows, publishing.ingest_report])
+def test_a_plan_does_not_depend_on_the_size_of_its_input(spark, odd_dir, query):
+    largest = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    small, large = (re.findall(r"Exchange \w+", plan_of(query(spark, snapshot))) for snapshot in (odd_dir, largest))
+    assert small == large
+
+
+def test_a_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(spark, as_if_large):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    joined = salted_join(rows, spark.range(30_000).toDF("key"), ["key"], "id")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 5
+
+
+def test_the_topic_is_not_shuffled_to_meet_the_saved_offsets(spark, odd_dir, as_if_large):
+    snapshot = Snapshot(spark, odd_dir)
+    pending = pending_messages(snapshot.messages.read(), snapshot.saved_offsets.read())
+    assert "Exchange hashpartitioning" not in plan_of(pending)
+
+
+def test_rare_cases_get_the_same_anomaly_scores_by_way_of_the_shuffle(spark, odd_dir, monkeypatch):
+    broadcast = rows_of(estimates.trip_anomaly_scores(spark, odd_dir))
+    monkeypatch.setattr(anomalies, "COMMON_CASES", 40)
+    assert_close_rows(rows_of(estimates.trip_anomaly_scores(spark, odd_dir)), broadcast)

@@ -39,9 +39,11 @@ STATEMENTS = {
     promoting.promote_day: "promoted_days",
     promoting.promote_checked_days: "day_checks",
     promoting.catch_up_gold_days: "stale_gold_days",
+    promoting.gold_change_feed: "gold_changes",
     promoting.clean_gold_trips: "trip_faults",
     refreshing.daily_refresh: "refreshed_gold",
     refreshing.daily_refresh_recovery: "recovery_attempts",
+    refreshing.refresh_landed_day: "landed_day_trips",
     refreshing.backfill_lake: "backfilled_gold",
     refreshing.ingest_to_gold: "ingested_trips",
     refreshing.events_to_gold: "distinct_events",
@@ -53,6 +55,7 @@ STATEMENTS = {
     maintaining.purge_withdrawn_trips: "purged_days",
     maintaining.archive_old_raw_days: "raw_tiers",
     maintaining.repair_lost_messages: "lost_messages",
+    maintaining.maintain_lake: "maintained_gold",
     live.stream_refine: "distinct_topic_trips",
     live.stream_latest_by_key: "latest_messages",
     live.stream_hourly_fares: "hourly_fares",

@@ -14,10 +14,9 @@ from farelake.errors import LakeError, RemovalNeeded
 from farelake.operators.frames import small_frame
 from farelake.schemas import record
 from farelake.session import defaulting_to
-from farelake.sources import keyed
-from farelake.sources.keyed import KeyedTable
+from farelake.sources.keyed import Compaction, KeyedTable
 from farelake.sources.layers import ParquetLayer
-from farelake.workspace import shared_path
+from farelake.workspace import scratch_space, shared_path
 from tests.builders import MONDAY, TUESDAY, WEDNESDAY, data_files, trip, trip_row, trips
 from tests.comparing import bag
 
@@ -81,18 +80,27 @@ def test_a_small_day_is_one_snappy_file_and_a_large_day_several(spark, folder):
     assert len(data_files(folder)) > 2 and layer.read().count() == 40_000
 
 
-def test_only_the_owner_removes_a_day(spark, folder, scratch):
+def test_a_dropped_day_is_hidden_everywhere_but_removed_only_by_its_owner(spark, folder, scratch):
     foreign, own = ParquetLayer(folder / "layer"), ParquetLayer(scratch / "layer")
     for layer in (foreign, own):
         layer.append(trips(spark, trip(), trip(date=TUESDAY)))
+        layer.replace(trips(spark, trip()), [MONDAY, TUESDAY, WEDNESDAY])
+        assert layer.days() == [MONDAY] and bag(layer.read()) == bag([trip_row()])
 
-    own.replace(trips(spark, trip()), [MONDAY, TUESDAY, WEDNESDAY])
-    assert own.days() == [MONDAY]
+    (dropped,) = data_files(foreign.day_folder(TUESDAY))
+    assert foreign.leftovers() == [foreign.day_folder(TUESDAY)]
+    assert own.leftovers() == [] and not own.day_folder(TUESDAY).exists()
 
-    with pytest.raises(RemovalNeeded) as raised:
-        foreign.replace(trips(spark, trip()), [MONDAY, TUESDAY, WEDNESDAY])
-    assert raised.value.paths == [foreign.day_folder(TUESDAY).path]
-    assert foreign.days() == [MONDAY, TUESDAY]
+    foreign.append(trips(spark, trip("later", date=TUESDAY)))
+    assert bag(foreign.read([TUESDAY])) == bag([trip_row("later", date=TUESDAY)])
+    assert [leftover.path for leftover in foreign.leftovers()] == [str(dropped)]
+
+
+def test_scratch_tables_go_with_their_block_and_the_session_stays_as_it_was(spark):
+    before = spark.sparkContext.getCheckpointDir(), spark.conf.getAll
+    with scratch_space(spark) as tables:
+        assert tables.store_and_count(spark.range(3))[1] == 3 and tables.folder.names()
+    assert not tables.folder.exists() and (spark.sparkContext.getCheckpointDir(), spark.conf.getAll) == before
 
 
 @pytest.fixture
@@ -115,8 +123,8 @@ def test_the_greatest_row_of_a_key_is_current_in_any_order(prices):
     assert bag(prices.versions()) == current
 
 
-def test_a_keyed_table_compacts_itself_once_it_has_doubled(prices, monkeypatch):
-    monkeypatch.setattr(keyed, "COMPACT_AT_FILES", 2)
+def test_a_keyed_table_compacts_itself_once_it_has_doubled(prices):
+    prices.compaction = Compaction(files=2)
     many = [(f"key {number}", 1, number / 7) for number in range(2000)]
     for _ in range(2):
         offer(prices, *many)
@@ -136,6 +144,7 @@ def test_a_keyed_table_survives_a_crash_while_it_is_compacted(prices, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(prices, "_copy_from", lose_the_old_files)
         prices.compact()
+    assert bag(prices.read()) == bag([("a", 1, 1.0)])
 
     offer(prices, ("b", 1, 2.0))
     assert bag(prices.read()) == bag([("a", 1, 1.0), ("b", 1, 2.0)])

@@ -8,10 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from farelake.errors import ArchiveMismatch, LakeError, RemovalNeeded
+from farelake.errors import ArchiveMismatch, IncompleteDay, LakeError
 from farelake.plans import archive, merge, promote, refresh, repair, upkeep
 from farelake.plans.pickup_days import FareSummary, TripsByPickupDay
 from farelake.schemas import SAVED_OFFSET, TRIP_WITH_PAYMENT
+from farelake.sources import withdrawals
 from farelake.sources.lake import Lake
 from farelake.sources.layers import ParquetLayer
 from farelake.sources.raw import RawLayer, raw_archive
@@ -111,7 +112,7 @@ def test_the_summary_is_upserted_only_where_it_changes(spark, scratch, monkeypat
         summary.merge(late)
 
     assert bag(summary.read().drop("pickup_day")) == bag([(2, 1, 8.5, 8.5, 1), (1, 1, 8.5, 8.5, 1)])
-    assert summary.table.versions().count() == 3
+    assert sorted(row.trips for row in summary.table.versions().collect()) == [1, 1, 1]
 
 
 def scatter(spark, layer):
@@ -145,6 +146,7 @@ def test_compaction_loses_nothing_when_it_stops_after_the_old_files_are_gone(spa
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(silver, "_copy_from", lose_a_day)
         upkeep.compact(silver)
+    assert bag(silver.read()) == rows and MONDAY in silver.days()
 
     upkeep.compact(silver)
     assert bag(silver.read()) == rows and len(data_files(silver.folder)) == 3
@@ -164,9 +166,9 @@ def test_copying_refuses_to_lose_fields_that_it_does_not_know(spark, scratch, si
         promote.promote_day(silver, ParquetLayer(scratch / "gold"), MONDAY)
 
 
-@pytest.mark.parametrize("limit", [upkeep.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("limit", [withdrawals.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
 def test_a_purge_rewrites_affected_days_and_drops_emptied_ones(spark, silver, monkeypatch, as_if_large, limit):
-    monkeypatch.setattr(upkeep, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(withdrawals, "MAX_BROADCAST_BYTES", limit)
     held = [trip("gone"), trip(None), trip("gone", date=TUESDAY), trip("Gone", date=WEDNESDAY), trip("blank")]
     silver.append(trips(spark, *held))
     topic = messages(spark, message(0, None, "gone"), message(1, "", "blank"), message(2, None, None))
@@ -217,20 +219,20 @@ def test_an_archived_day_is_refreshed_whole_when_a_late_message_reaches_it(spark
 def test_a_committed_file_that_has_vanished_is_an_error(spark, scratch, raw, archived):
     land(spark, scratch, raw, message(0, "x"))
     data_files(raw.folder).pop().unlink()
-    with pytest.raises(Py4JJavaError):
+    with pytest.raises(IncompleteDay):
         archive.archive_days(raw, archived, [MONDAY])
 
 
-def test_without_the_right_to_delete_archiving_names_the_checked_folders(spark, folder, archived):
+def test_without_the_right_to_delete_an_archived_day_still_leaves_raw(spark, folder, archived):
     raw = RawLayer(folder / "raw")
     raw.append(payloads(spark, "x"))
     copies = []
     for _ in range(2):
-        with pytest.raises(RemovalNeeded, match=f"date={MONDAY}"):
-            archive.archive_days(raw, archived, [MONDAY])
+        archive.archive_days(raw, archived, [MONDAY])
         copies.append(data_files(archived.folder))
 
-    assert raw.read().count() == archived.read().count() == 1 and copies[0] == copies[1]
+    assert (raw.read().count(), archived.read().count()) == (0, 1) and copies[0] == copies[1]
+    assert raw.days() == [] and raw.leftovers() == [raw.day_folder(MONDAY)]
 
 
 def test_a_day_whose_copy_differs_stays_in_raw(spark, raw, archived, monkeypatch):
