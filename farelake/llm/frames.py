@@ -2,14 +2,12 @@
 
 import os
 from collections.abc import Sequence
-from itertools import accumulate
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 import farelake
-from farelake.operators.frames import small_frame
 from farelake.workspace import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,11 +48,10 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {"_range": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
     stored = scratch.store(ranged.withColumns(places))
-    sizes = sorted(stored.groupBy("_range").agg(F.min("position"), F.count("*")).collect())
-    before = accumulate((size for *_, size in sizes), initial=0)
-    shifts = [(part, start - first) for (part, first, _), start in zip(sizes, before)]
-    shifted = stored.join(F.broadcast(small_frame(rows.sparkSession, shifts, "_range int, _shift long")), "_range")
-    return shifted.select(*rows.columns, (F.col("position") + F.col("_shift")).alias("position"))
+    sizes = stored.groupBy("_range").agg(F.min("position").alias("_first"), F.count("*").alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    shifts = F.broadcast(sizes.select("_range", (before - F.col("_first")).alias("_shift")))  # One row per partition.
+    return stored.join(shifts, "_range").select(*rows.columns, (F.col("position") + F.col("_shift")).alias("position"))
 
 
 def shard_count(spark: SparkSession, amount: int | None, per_shard: int) -> int:

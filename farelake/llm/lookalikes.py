@@ -53,12 +53,14 @@ def email(real: Column, seed: Column, domain_seed: Column, slack: int) -> Column
 
 def secret(real: Column, seed: Column, slack: int) -> Column:
     """Hexadecimal text, such as a key or an IPv6 address, stays hexadecimal and in its case."""
-    digits = F.when(real == F.lower(real), _HEX).otherwise(_HEX.upper())
-    redrawn = F.transform(
-        characters(real), lambda sign, place: F.when(sign == ":", sign).otherwise(_pick(digits, seed, place))
-    )
+
+    def redraw(sign: Column, place: Column) -> Column:
+        return F.when(sign == ":", sign).otherwise(_pick(F.lit(_HEX), seed, place))
+
+    lower_hex = F.array_join(F.transform(characters(real), redraw), "")
+    as_hex = F.when(real == F.lower(real), lower_hex).otherwise(F.upper(lower_hex))
     other = in_case_of(real, _scrambled(F.lower(real), seed))
-    drawn = F.when(real.rlike("^(?=.*[a-fA-F:])[0-9a-fA-F:]+$"), F.array_join(redrawn, "")).otherwise(other)
+    drawn = F.when(real.rlike("^(?=.*[a-fA-F:])[0-9a-fA-F:]+$"), as_hex).otherwise(other)
     return F.concat(drawn, _digits(F.lit(slack), seed))
 
 

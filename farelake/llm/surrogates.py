@@ -143,10 +143,8 @@ def _rewritten(rows: DataFrame) -> DataFrame:
     glossary, original = F.col("glossary"), F.col("row.text").cast("string")
     text = F.when(glossary.isNotNull(), original)
     rows = rows.withColumn("found", F.regexp_extract_all(text, F.lit(entities.CANDIDATE), 0))
-    rows = rows.withColumn("swaps", F.transform("found", lambda mention: F.try_element_at(glossary, mention)))
-    parts = F.transform(
-        F.split(text, entities.CANDIDATE),
-        lambda gap, place: F.concat(gap, F.coalesce(F.get("swaps", place), F.get("found", place), F.lit(""))),
-    )
-    replaced = F.when(glossary.isNotNull(), F.size(F.array_compact("swaps"))).otherwise(0).cast("long")
-    return unwrapped(rows, text=F.coalesce(F.array_join(parts, ""), original), n_replaced=replaced)
+    swapped = F.transform("found", lambda mention: F.coalesce(F.try_element_at(glossary, mention), mention))
+    parts = F.zip_with(F.split(text, entities.CANDIDATE), swapped, lambda gap, new: F.concat_ws("", gap, new))
+    replaced = F.array_size(F.filter("found", lambda mention: F.try_element_at(glossary, mention).isNotNull()))
+    rewritten = F.coalesce(F.array_join(parts, ""), original)
+    return unwrapped(rows, text=rewritten, n_replaced=F.coalesce(replaced, F.lit(0)).cast("long"))
