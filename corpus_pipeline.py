@@ -3,6 +3,8 @@
 Each stage takes the documents that the one before it kept. All but the last return their columns.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from farelake.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS, read_table
 from farelake.llm.repetition import drop_repetitive
 from farelake.llm.vocabulary import tokenizer_file
 from farelake.operators.frames import as_own_step
+from farelake.session import build_session
 from farelake.workspace import new_workspace, write_table
 
 
@@ -79,3 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = write_table(stage(spark, docs, sf_dir), workspace / name)
         workspace.remove(finished)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--snapshot", required=True, help="a folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.snapshot).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
