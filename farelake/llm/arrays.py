@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,10 @@ class Chunk:
     data: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, texts: pa.Array) -> Self:
+        return cls(slice(0, len(texts)), *binary_parts(texts))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -27,6 +32,10 @@ class Chunk:
         """Which bytes are ASCII white space: the blank, and tab through carriage return."""
         return (self.data == 32) | (self.data - np.uint8(9) < 5)
 
+    def is_letter(self) -> np.ndarray:
+        """Which bytes are ASCII letters."""
+        return (self.data | 32) - np.uint8(ord("a")) < 26
+
     def cut(self, before: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         """The parts of the texts when cut before the marked bytes, and the index of each text's first part."""
         marks = np.append(before, True)

@@ -10,8 +10,8 @@ Both directions are one pass without a shuffle. The vocabulary, of a size fixed
 """
 
 from array import array
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Iterator
+from functools import cached_property, partial
 
 import ahocorasick
 import numpy as np
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from farelake.llm import arrays
 from farelake.llm.arrays import Chunk
 from farelake.llm.frames import share_package, text_or_empty
-from farelake.llm.vocabulary import BYTE_OF_SYMBOL, REMEMBERED_WORDS, Vocabulary, in_slices, map_words
+from farelake.llm.memos import PairTable, WordMemo, in_slices, stops, survives_cutting
+from farelake.llm.vocabulary import BYTE_OF_SYMBOL, Vocabulary
 from farelake.operators.frames import computed_once
 
-_REMEMBERED_PAIRS = 2**18
 _DECODED_AT_ONCE = 2**18
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -38,7 +38,7 @@ class BpeCodec:
     def __init__(self, spark: SparkSession, path: str) -> None:
         share_package(spark)
         vocabulary = Vocabulary.load(path)
-        self._encoder = spark.sparkContext.broadcast(BacktrackingEncoder(vocabulary))
+        self._encoder = spark.sparkContext.broadcast(TextEncoder(vocabulary))
         self._table = spark.sparkContext.broadcast(OffsetTable(vocabulary))
 
     def encode(self, text: Column) -> Column:
@@ -79,22 +79,45 @@ def with_token_ids(docs: DataFrame, codec: BpeCodec) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-class BacktrackingEncoder:
-    """The encoder that runs in tasks. Each worker builds the automaton and the tables when it first needs them."""
+class TextEncoder:
+    """Encodes whole texts in tasks, word by word."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         steps = [(step["type"], step.get("use_regex", True), step.get("add_prefix_space")) for step in vocabulary.steps]
-        if steps != [("ByteLevel", True, False)] or vocabulary.word_end or " " in "".join(vocabulary.specials):
+        is_plain = steps == [("ByteLevel", True, False)] and not vocabulary.word_end
+        if not is_plain or not all(map(survives_cutting, vocabulary.specials)):
             raise ValueError("the encoder needs the standard byte-level split, without normalizer or word ends")
-        self.vocabulary = vocabulary
+        self._encoder = BacktrackingEncoder(vocabulary)
+        self._words = WordMemo(self._encoder.encode_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, offsets = map_words(texts, _before_words, self._remembered_word)
+        self._encoder.compatible.trim()
+        chunk = Chunk.of(texts)
+        data, offsets = self._words.apply(chunk, _before_words(chunk) | stops(chunk))
         return arrays.list_array(data.view(np.int32), offsets // 4)
 
+
+class BacktrackingEncoder:
+    """Encodes single words. Each worker builds the automaton when it first needs it."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.compatible = PairTable(partial(_stay_apart, vocabulary))
+
+    def encode_word(self, word: bytes) -> bytes:
+        """The tokens of some UTF-8 text, as 32-bit integers."""
+        tokens = array("i")
+        for place, part in enumerate(self.vocabulary.split_specials(word.decode())):
+            if place % 2:
+                tokens.append(self.vocabulary.specials[part])
+            else:
+                for piece, _ in self.vocabulary.splitter.pre_tokenize_str(part):
+                    tokens.extend(self.encode_piece(piece))
+        return tokens.tobytes()
+
     def encode_piece(self, piece: str) -> list[int]:
         """The tokens of a piece that is spelled with one symbol per byte."""
-        compatible, matches = self._compatibility_table, self._matches
+        compatible, matches = self.compatible, self._matches
         size = len(piece)
         longest = [None] * (size + 1)
         for last, match in self._automaton.iter(piece):
@@ -109,54 +132,19 @@ class BacktrackingEncoder:
                 position -= length
                 continue
             token, length, match = match
-            if position + length not in given_up and (not tokens or compatible(tokens[-1], token)):
+            if position + length not in given_up and (not tokens or compatible[tokens[-1]][token]):
                 tokens.append(token)
                 position += length
                 match = longest[position]
         return tokens
 
-    def _encode_word(self, word: bytes) -> bytes:
-        tokens = array("i")
-        for place, part in enumerate(self.vocabulary.split_specials(word.decode())):
-            if place % 2:
-                tokens.append(self.vocabulary.specials[part])
-            else:
-                for piece, _ in self.vocabulary.splitter.pre_tokenize_str(part):
-                    tokens.extend(self.encode_piece(piece))
-        return tokens.tobytes()
-
-    def _stay_apart(self, left: int, right: int, until: float = float("inf")) -> bool:
-        """Whether no merge into a token below ``until`` crosses the border while both sides are being made.
-
-        Going back in time, the later made of the two is replaced by its part at the border. Of two
-        equal merges the left one comes first, so one across the border beats only its equal on the right.
-        """
-        merged, parts = self.vocabulary.merged, self.vocabulary.parts
-        while merged.get((left, right), until) >= until:
-            if left > right and left in parts:
-                until, left = left, parts[left][1]
-            elif right in parts:
-                until, right = right + 1, parts[right][0]
-            else:
-                return True
-        return False
-
-    @cached_property
-    def _remembered_word(self) -> Callable[[bytes], bytes]:
-        return lru_cache(REMEMBERED_WORDS)(self._encode_word)
-
-    @cached_property
-    def _compatibility_table(self) -> Callable[[int, int], bool]:
-        """Filled as pairs turn up, since a text uses few of the billions that there are."""
-        return lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
-
     @cached_property
     def _matches(self) -> dict[int, tuple]:
         """For each token that merging can reach: itself, its length, and the match of its longest proper prefix."""
         ids, parts = self.vocabulary.ids, self.vocabulary.parts
         reachable = {ids[symbol] for symbol in BYTE_OF_SYMBOL}
         for token, pair in parts.items():
-            if reachable.issuperset(pair) and self._stay_apart(*pair, until=token):
+            if reachable.issuperset(pair) and _stay_apart(self.vocabulary, *pair, until=token):
                 reachable.add(token)
 
         matches = {}
@@ -201,12 +189,25 @@ class OffsetTable:
         return pa.concat_arrays(decoded)
 
 
-def _before_words(chunk: Chunk) -> np.ndarray:
-    """A blank that no white space follows always begins a piece, so the text can be cut there."""
-    return (chunk.data == 32) & ~np.roll(_MAY_BEGIN_SPACE[chunk.data] | _begins_text(chunk), -1)
+def _stay_apart(vocabulary: Vocabulary, left: int, right: int, until: float = float("inf")) -> bool:
+    """Whether no merge into a token below ``until`` crosses the border while both sides are being made.
+
+    Going back in time, the later made of the two is replaced by its part at the border. Of two
+    equal merges the left one comes first, so one across the border beats only its equal on the right.
+    """
+    merged, parts = vocabulary.merged, vocabulary.parts
+    while merged.get((left, right), until) >= until:
+        if left > right and left in parts:
+            until, left = left, parts[left][1]
+        elif right in parts:
+            until, right = right + 1, parts[right][0]
+        else:
+            return True
+    return False
 
 
-def _begins_text(chunk: Chunk) -> np.ndarray:
-    marks = np.zeros(len(chunk.data) + 1, bool)
-    marks[chunk.offsets] = True
-    return marks[:-1]
+def _before_words(chunk: Chunk) -> np.ndarray:
+    """A blank that no white space follows always begins a piece, so the text can be cut there."""
+    unsafe = np.append(_MAY_BEGIN_SPACE.take(chunk.data), True)
+    unsafe[chunk.offsets] = True
+    return (chunk.data == 32) & ~unsafe[1:]

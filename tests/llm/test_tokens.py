@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farelake.llm import queries
-from farelake.llm.bpe import BacktrackingEncoder, BpeCodec, with_token_ids
+from farelake.llm.bpe import BacktrackingEncoder, BpeCodec, TextEncoder, with_token_ids
 from farelake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from farelake.llm.token_counts import PrefixCounter, tokens_in_prefix, truncated, with_prefix_counts
 from farelake.llm.vocabulary import BYTE_OF_SYMBOL, Vocabulary, tokenizer_file
@@ -24,7 +24,7 @@ from tests.llm import corpora
 from tests.llm.corpora import awkward_texts, prose, texts_frame
 
 FRAGMENTS = [
-    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |> 's 're 'VE 'll ' r e the ing aaaa === .. 12 ½ İ Σ ΑΣ ß".split(),
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |> 's 're 'VE 'll ' r e the ing aaaa === .. , A. The 12 ½ İ Σ ΑΣ ß".split(),
     *" \n\t\r\x00\x1c\x85\xa0\u180e\u2003\u2028\u3000\ufeff\u0301\u0338\u1100\u1161\u212b\ua7ce\ua7cb語😀é",
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join)
@@ -47,7 +47,7 @@ def ids_of(name: str, text: str | None) -> list[int]:
 @settings(max_examples=500, deadline=None)
 @given(st.lists(tricky_texts, min_size=1, max_size=4))
 def test_backtracking_gives_the_tokens_of_merging(texts):
-    encoded = ours(BacktrackingEncoder, BYTE_TOKENIZER).encode(pa.array(texts))
+    encoded = ours(TextEncoder, BYTE_TOKENIZER).encode(pa.array(texts))
     assert encoded.to_pylist() == [ids_of(BYTE_TOKENIZER, text) for text in texts]
 
 
@@ -63,7 +63,7 @@ def test_every_prefix_has_its_exact_count(texts):
 @pytest.mark.parametrize("unit", ["a", "ab", "=", " ", "\n", "語", prose(1, 50).replace(" ", "")])
 def test_long_runs_without_word_breaks(unit):
     text = unit * (50_001 // len(unit))
-    encoded = ours(BacktrackingEncoder, BYTE_TOKENIZER).encode(pa.array([text]))
+    encoded = ours(TextEncoder, BYTE_TOKENIZER).encode(pa.array([text]))
     assert encoded.to_pylist() == [ids_of(BYTE_TOKENIZER, text)]
     counts = ours(PrefixCounter, WORD_TOKENIZER).count(pa.array([text])).to_pylist()[0]["counts"]
     assert all(counts[end] == len(ids_of(WORD_TOKENIZER, text[:end])) for end in (1, 777, len(text)))
@@ -81,7 +81,7 @@ def test_a_token_that_merging_never_reaches_is_not_used(tmp_path):
 
 
 def test_a_file_of_another_kind_is_refused():
-    for kind, name in ((BacktrackingEncoder, WORD_TOKENIZER), (PrefixCounter, BYTE_TOKENIZER)):
+    for kind, name in ((TextEncoder, WORD_TOKENIZER), (PrefixCounter, BYTE_TOKENIZER)):
         with pytest.raises(ValueError):
             ours(kind, name)
 
