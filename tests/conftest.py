@@ -7,6 +7,17 @@ from farelake.session import build_session, defaulting_to
 from farelake.sources.folders import Folder
 from tests.odd_snapshot import write_odd_snapshot
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and starting processes.
+QUICK_START = {
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +31,7 @@ def spark():
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.maxMetadataStringLength": "1000",
     }
-    session = build_session("farelake tests", settings)
+    session = build_session("farelake tests", settings | QUICK_START)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
