@@ -24,7 +24,8 @@ from tests.llm import corpora
 from tests.llm.corpora import awkward_texts, prose, texts_frame
 
 FRAGMENTS = [
-    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |> 's 're 'VE 'll ' r e the ing aaaa === .. , A. The 12 ½ İ Σ ΑΣ ß".split(),
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> <| |>".split(),
+    *"'s 're 'VE 'll ' r e the ing aaaa === .. , A. The 12 ½ İ Σ ΑΣ ß".split(),
     *" \n\t\r\x00\x1c\x85\xa0\u180e\u2003\u2028\u3000\ufeff\u0301\u0338\u1100\u1161\u212b\ua7ce\ua7cb語😀é",
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join)
