@@ -1,7 +1,7 @@
 """Column expressions that invent a value of the same kind, script and format as a real one.
 
 All choices are drawn from a ``seed`` column, so the same seed gives the same value. With some ``slack``,
-values grow by that many characters, which makes room where a format has too few to go round.
+values grow by that many characters, which makes room where a format has too few for all entities.
 """
 
 import string
