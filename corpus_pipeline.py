@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.bpe import BpeCodec, with_token_ids
-from farelake.llm.frames import text_or_empty, unwrapped, wrapped
+from farelake.llm.frames import unwrapped, wrapped
 from farelake.llm.jaccard_join import drop_near_copies
 from farelake.llm.line_dedup import remove_common_blocks
 from farelake.llm.mixing import Mix, repeating_weights
@@ -55,9 +55,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one row. A null text counts as empty.
     """
-    codec = BpeCodec(spark, tokenizer_file(BYTE_TOKENIZER))
-    encoded = with_token_ids(docs, codec)
-    return encoded.withColumn("round_trips", codec.decode(F.col("token_ids")) == text_or_empty()).drop("text")
+    return with_token_ids(docs, BpeCodec(spark, tokenizer_file(BYTE_TOKENIZER))).drop("text")
 
 
 STAGES = [

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Chunk
-from farelake.llm.frames import share_package, text_or_empty
+from farelake.llm.frames import share_package, text_or_empty, unwrapped, wrapped
 from farelake.llm.memos import PairTable, WordMemo, in_slices, stops, survives_cutting
 from farelake.llm.vocabulary import BYTE_OF_SYMBOL, Vocabulary
-from farelake.operators.frames import computed_once
 
 _DECODED_AT_ONCE = 2**18
 
@@ -68,15 +67,31 @@ class BpeCodec:
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column, packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and the text that they give when ``decoded``, both from one Python worker.
+
+        ``packed`` ids are little-endian 32-bit integers in one binary value, as training loaders read them.
+        """
+        encoder, table = self._encoder, self._table
+
+        @F.arrow_udf(f"ids {'binary' if packed else 'array<int>'}, decoded string")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in map(encoder.value.encode, in_slices(batches)):
+                yield arrays.struct_array(ids=_packed(ids) if packed else ids, decoded=table.value.decode(ids))
+
+        return bpe_round_trip(F.make_valid_utf8(text))
+
 
 def with_token_ids(docs: DataFrame, codec: BpeCodec) -> DataFrame:
-    """Add the ``token_ids`` of each document's ``text``, as ``BpeCodec.encode`` gives them, and ``n_tokens``.
+    """Add the ``token_ids`` of each ``text``, their number ``n_tokens``, and whether the text ``round_trips``.
 
-    Texts are encoded whole, in memory that follows the longest one. Every row gives one row, whatever its
-    other columns hold, so repeated rows stay and an empty table stays empty. Columns of these names are replaced.
+    A null or empty text has no tokens. Texts are encoded whole, in memory that follows the longest one. Every
+    row gives one row, whatever its other columns hold, so repeated rows stay and an empty table stays empty.
+    Columns named like the new ones are replaced.
     """
-    encoded = docs.withColumn("token_ids", computed_once(codec.encode(text_or_empty())))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    rows = wrapped(docs, text=text_or_empty(), coded=codec.round_trip(text_or_empty()))
+    ids, restored = F.col("coded.ids"), F.col("coded.decoded") == F.col("text")
+    return unwrapped(rows, token_ids=ids, n_tokens=F.size(ids).cast("long"), round_trips=restored)
 
 
 class TextEncoder:
@@ -206,6 +221,11 @@ def _stay_apart(vocabulary: Vocabulary, left: int, right: int, until: float = fl
     return False
 
 
+def _packed(sequences: pa.ListArray) -> pa.Array:
+    ids, offsets = arrays.list_parts(sequences)
+    return arrays.binary_array(ids.astype("<u4").view(np.uint8), 4 * offsets).cast(pa.binary())
+
+
 def _before_words(chunk: Chunk) -> np.ndarray:
     """A blank that no white space follows always begins a piece, so the text can be cut there."""
     unsafe = np.append(_MAY_BEGIN_SPACE.take(chunk.data), True)

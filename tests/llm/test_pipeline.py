@@ -23,7 +23,7 @@ def test_every_stage_takes_awkward_and_empty_tables(spark, name, stage):
     docs = texts_frame(spark, awkward_texts()).withColumns({n: F.lit(None).cast(kind) for n, kind in nulls.items()})
     docs = corpora.with_clashing_columns(docs).withColumns({n: F.lit("mine") for n in ("kept", "n_lines_removed")})
     result = stage(spark, docs, "")
-    assert all(corpora.python_calls(result, function) <= 1 for function in ("measure", "delete_lines", "bpe_encode"))
+    assert all(corpora.python_calls(result, udf) <= 1 for udf in ("measure", "delete_lines", "bpe_round_trip"))
 
     rows = result.collect()
     assert len(rows) == ROWS_LEFT[name] and (name == "bpe_encoding" or result.dtypes == docs.dtypes)

@@ -94,15 +94,15 @@ def codec(spark):
 
 def test_awkward_documents_round_trip(spark, codec):
     docs = corpora.with_clashing_columns(texts_frame(spark, awkward_texts())).withColumn("n_tokens", F.lit("old"))
-    encoded = with_token_ids(docs, codec).withColumn("decoded", codec.decode(F.col("token_ids")))
-    assert corpora.python_calls(encoded, "bpe_encode") == 1
+    encoded = with_token_ids(docs, codec)
+    assert corpora.python_calls(encoded, "bpe_round_trip") == 1
     rows = encoded.collect()
 
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(awkward_texts())
     corpora.assert_clashing_columns_kept(rows)
     for row in rows:
         assert row.token_ids == ids_of(BYTE_TOKENIZER, row.text)
-        assert (row.n_tokens, row.decoded) == (len(row.token_ids), row.text or "")
+        assert row.n_tokens == len(row.token_ids) and row.round_trips
     assert with_token_ids(docs.limit(0), codec).collect() == []
 
 
