@@ -7,7 +7,7 @@
 3. A frequent anchor is boilerplate, which says nothing about which documents overlap and would send one
    outline to all its holders. Its lines are a common block as they stand, so they go without an alignment.
 
-Texts are read twice and shuffled at most once; all other steps move hashes.
+Texts are read twice and shuffled once; all other steps move hashes.
 """
 
 from bisect import bisect_left, bisect_right
@@ -59,7 +59,8 @@ def remove_common_blocks(docs: DataFrame, min_block_bytes: int = 20, rare_holder
         rows = zip(texts, lines.to_pylist())
         return pa.array([numbers and _without(text.as_py(), set(numbers)) for text, numbers in rows], texts.type)
 
-    rows = wrapped(docs, doc=_identity()).join(doomed, "doc", "left")
+    # The deletions grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    rows = wrapped(docs, doc=_identity()).join(doomed.hint("shuffle_hash"), "doc", "left")
     changed, text = F.col("doomed").isNotNull(), F.col("row.text").cast("string")
     shortened = delete_lines(F.when(changed, text.cast("binary")), "doomed").cast("string")
     removed = F.when(changed, F.size("doomed")).otherwise(0).cast("long")
