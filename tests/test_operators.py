@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.operators import graphs
 from farelake.operators.bloom import build_filter, might_contain
 from farelake.operators.distinct import not_among
 from farelake.operators.frames import small_frame
@@ -86,8 +85,7 @@ def test_page_rank(spark, weights):
     assert_close_rows(rows_of(page_rank(edges, iterations=7).select("node", "score")), expected.items())
 
 
-def test_page_rank_of_a_graph_too_large_to_broadcast(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(graphs, "SMALL_GRAPH_NODES", 10)
+def test_page_rank_of_a_graph_too_large_to_broadcast(spark, as_if_large):
     pairs = [(0, spoke) for spoke in range(1, 40)] + [(1, 0), (2, 3)]
     edges = small_frame(spark, [(*ends, 1) for ends in pairs], "source long, target long, weight long")
     ranked = page_rank(edges, iterations=3).select("node", "score")
