@@ -34,6 +34,21 @@ _HEXTET = "[0-9a-fA-F]{1,4}"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}[:=] {0,3}["']?"""
 _SECRET_PREFIX = "AKIA|gh[opsu]_|sk-|sk_live_|xox[abp]-|Bearer "
 
+# A quoted value after a label, a bare one with a digit, a key with a well-known prefix, and a long hexadecimal number.
+_SECRETS = (
+    rf"""{_SECRET_LABEL}(?<=["'])(?=[^"']{{0,5}}\w)[!#-&(-~]{{6,}}+""",
+    rf"{_SECRET_LABEL}(?=[\w+/=-]{{0,63}}\d)[\w+/=-]{{8,}}+",
+    rf"(?:{_SECRET_PREFIX})(?=[\w-]{{0,63}}[\dA-Z])[\w-]{{16,}}+",
+    rf"(?=[a-fA-F]{{0,31}}\d)(?=\d{{0,31}}[a-fA-F])[0-9a-fA-F]{{32,128}}+{_END}",
+)
+
+# A North American number with or without its country code, and any other international one.
+_PHONES = (
+    r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}",
+    r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
+    r"\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}(?<=\d\d)",
+)
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -52,28 +67,18 @@ IDENTIFIERS = {
     "email": Kind(
         rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,127}}+@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}[\p{{Lu}}\p{{Ll}}]{{2,24}}", "case"
     ),
-    "secret": Kind(
-        rf"""{_SECRET_LABEL}(?:(?<=["'])[!#-&(-~]{{6,}}+|(?=[\w+/=-]{{0,63}}\d)[\w+/=-]{{8,}}+)"""
-        rf"|(?:{_SECRET_PREFIX})(?=[\w-]{{0,63}}[\dA-Z])[\w-]{{16,}}+"
-        rf"|(?=[a-fA-F]{{0,31}}\d)(?=\d{{0,31}}[a-fA-F])[0-9a-fA-F]{{32,128}}+{_END}",
-        lead=f"{_SECRET_LABEL}(?:{_SECRET_PREFIX})?|{_SECRET_PREFIX}",
-    ),
+    "secret": Kind("|".join(_SECRETS), lead=f"{_SECRET_LABEL}(?:{_SECRET_PREFIX})?|{_SECRET_PREFIX}"),
     "iban": Kind(rf"[A-Z]{{2}}\d\d(?=[A-Z ]{{0,6}}\d)(?: ?[A-Z\d]{{4}}){{3,7}}(?: ?\d{{1,3}})?{_END}", "separators"),
     "ipv6": Kind(
         rf"(?:(?:{_HEXTET}:){{7}}|(?=[a-fA-F:]{{0,9}}\d)(?:{_HEXTET}:){{1,6}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}{_END}",
         "case",
     ),
     "ipv4": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)"),
-    "card": Kind(
-        r"(?<!\d[.,])(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)",
-        "separators",
-    ),
+    "card": Kind(r"(?<!\d[.,])(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)", "separators"),
     "ssn": Kind(r"\d{3}-\d\d-\d{4}(?!-?\d)", "separators"),
+    # The country code and leading zeros stay, so a number is the same entity at home and from abroad.
     "phone": Kind(
-        r"(?:\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}(?<=\d\d)"
-        r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\d)",
-        "separators",
-        lead=r"(?:\+(?:\d{1,3}(?=\D)|[17]|\d\d))?[\D0]*(?=(?:\d\D*){4})",
+        rf"(?:{'|'.join(_PHONES)})(?!\d)", "separators", r"(?:\+(?:\d{1,3}(?=\D)|[17]|\d\d))?[\D0]*(?=(?:\d\D*){4})"
     ),
 }
 
