@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import utc_date, utc_day_text
 from farelake.functions.text import array_elements
+from farelake.operators.joins import salted_join
 from farelake.operators.offsets import consumed_messages, with_consuming_batch
 from farelake.operators.ordered import quantiles
 from farelake.workspace import materialize
@@ -35,7 +36,7 @@ def retries(requests: DataFrame) -> DataFrame:
         F.min(F.struct("received_at", "batch_id")).alias("first"), F.count("*").alias("requests")
     )
     return (
-        posted.join(materialize(bodies.where(F.col("requests") > 1)), "digest")
+        salted_join(posted, bodies.where(F.col("requests") > 1), ["digest"], "batch_id")
         .where(F.col("batch_id") != F.col("first.batch_id"))
         .select(
             "batch_id",

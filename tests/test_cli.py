@@ -129,9 +129,10 @@ def test_reports_run_on_a_live_lake(farelake, live_lake, check_output, caplog):
     assert farelake("forecast --silver {lake}/silver --week 2025-02-24") == 0
 
 
-def test_live_trips_are_judged_by_what_silver_has_taught(farelake, live_lake, check_output):
+def test_live_trips_are_judged_by_what_silver_has_taught(spark, folder, farelake, live_lake, check_output):
     assert farelake("train --model {lake}/model --silver {lake}/silver") == 0
     assert farelake("evaluate --model {lake}/model --silver {lake}/silver --first 2025-02-24") == 0
+    assert spark.read.parquet((folder / "model" / "test_errors").path).first().model > 0
     assert farelake("fit-line --line {lake}/line --silver {lake}/silver") == 0
     check_output("score --line {lake}/line --broker {lake}/broker --drain", "expected_fares")
     check_output("alert --silver {lake}/silver --broker {lake}/broker --drain", "route_fare_alerts")
