@@ -54,7 +54,8 @@ def replace_personal_data(docs: DataFrame, key: str, given_names: Sequence[str]
         by_row = salted_join(mentions, replacements, ["mention"], "row_key").groupBy("row_key")
         entries = F.collect_set(F.struct("mention", "replacement"))
         glossaries = materialize(by_row.agg(F.map_from_entries(entries).alias("glossary")))
-    return _rewritten(wrapped(docs, row_key=row_key).join(glossaries, "row_key", "left"))
+    # The glossaries grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    return _rewritten(wrapped(docs, row_key=row_key).join(glossaries.hint("shuffle_hash"), "row_key", "left"))
 
 
 class _Inventor:
