@@ -100,13 +100,10 @@ class Layer(ABC):
         return self._days_in(self._dropped, days)
 
     def leftovers(self, days: Sequence[str] | None = None) -> list[Folder]:
-        """The files and folders that were dropped but still take up room."""
-        found = []
-        for day in self.dropped_days(days):
-            present, folder = set(self.day_folder(day).visible_names()), self.day_folder(day)
-            dropped = present & self._dropped_entries(day)
-            found += [folder] if dropped and dropped == present else [folder / name for name in sorted(dropped)]
-        return found
+        """The entries that were dropped but still take up room. Never a day's own folder, as rows may yet join it."""
+        present = {day: set(self.day_folder(day).visible_names()) for day in self.dropped_days(days)}
+        dropped = {day: sorted(names & self._dropped_entries(day)) for day, names in present.items()}
+        return [self.day_folder(day) / name for day, names in dropped.items() for name in names]
 
     def rows_per_day(self, name: str, days: Sequence[str] | None = None) -> DataFrame:
         """Each day with its number of rows, in a column called ``name``."""

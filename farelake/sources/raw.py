@@ -104,7 +104,7 @@ class RawLayer(Layer):
 
     def append_micro_batch(self, payloads: DataFrame, number: int) -> None:
         """Add a micro-batch to those of its days that do not have it yet."""
-        self._streamed.touch()
+        self.adopt()
         self._add_parcels(self._arranged(payloads, gather=False), str(number))
 
     def last_micro_batch(self) -> int:

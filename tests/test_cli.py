@@ -10,7 +10,7 @@ from farelake.sources.lake import Lake
 from farelake.sources.snapshot import Snapshot
 from farelake.sources.topics import open_topic
 from farelake.streaming.tables import LatestMessages
-from tests.builders import MONDAY, TUESDAY, payloads, requests, trip_json
+from tests.builders import MONDAY, TUESDAY, data_files, payloads, requests, trip_json
 from tests.comparing import assert_same_rows, bag, run_sql
 
 
@@ -85,7 +85,7 @@ def test_upkeep_commands(spark, farelake, folder, capsys):
     assert farelake("archive --lake {lake} --retention-days 1") == 0
     assert farelake("leftovers --lake {lake}") == 0
 
-    assert lake.raw.day_folder(MONDAY).path in capsys.readouterr().out.splitlines()
+    assert str(data_files(lake.raw.day_folder(MONDAY)).pop()) in capsys.readouterr().out.splitlines()
     assert lake.raw.days() == [TUESDAY] and lake.silver.days() == lake.gold.days() == [MONDAY, TUESDAY]
 
     lake.raw.append(payloads(spark, trip_json("late")))

@@ -104,6 +104,12 @@ def test_batch_rows_are_visible_beside_a_stream(spark, topic, raw):
     assert bag(raw.read([TUESDAY])) == bag(LANDED[2:])
 
 
+def test_batch_rows_from_before_the_first_micro_batch_stay_visible(spark, raw):
+    raw.append(payloads(spark, "repaired"))
+    raw.append_micro_batch(payloads(spark, "landed"), 0)
+    assert bag(raw.read()) == bag([("repaired", MONDAY), ("landed", MONDAY)])
+
+
 def test_uncommitted_files_count_only_on_request(topic, raw):
     drain(topic, raw)
     Path(raw.day_folder(MONDAY).path, "part-stray.json").write_text('{"value": "stray"}\n')

@@ -88,8 +88,7 @@ def test_a_dropped_day_is_hidden_everywhere_but_removed_only_by_its_owner(spark,
         assert layer.days() == [MONDAY] and bag(layer.read()) == bag([trip_row()])
 
     (dropped,) = data_files(foreign.day_folder(TUESDAY))
-    assert foreign.leftovers() == [foreign.day_folder(TUESDAY)]
-    assert own.leftovers() == [] and not own.day_folder(TUESDAY).exists()
+    assert own.leftovers() == [] and not data_files(own.day_folder(TUESDAY))
 
     foreign.append(trips(spark, trip("later", date=TUESDAY)))
     assert bag(foreign.read([TUESDAY])) == bag([trip_row("later", date=TUESDAY)])

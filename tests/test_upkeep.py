@@ -232,7 +232,7 @@ def test_without_the_right_to_delete_an_archived_day_still_leaves_raw(spark, fol
         copies.append(data_files(archived.folder))
 
     assert (raw.read().count(), archived.read().count()) == (0, 1) and copies[0] == copies[1]
-    assert raw.days() == [] and raw.leftovers() == [raw.day_folder(MONDAY)]
+    assert raw.days() == [] and {Path(file.path) for file in raw.leftovers()} == data_files(raw.folder)
 
 
 def test_a_day_whose_copy_differs_stays_in_raw(spark, raw, archived, monkeypatch):
