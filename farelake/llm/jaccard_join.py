@@ -28,6 +28,9 @@ _PAIRS_PER_TOKEN = 16
 # The parts into which the closing join cuts the members of a group that share a token.
 _CELLS = 32
 
+# The earlier tokens that a prefix entry carries, by which a pair can tell that it has met before.
+_LOOKBACK = 6
+
 _SUFFIX_PIVOTS = 16
 
 
@@ -107,6 +110,12 @@ def _other(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*(F.col(name).alias(name if name in keys else f"other_{name}") for name in rows.columns))
 
 
+def _before_in_all() -> Column:
+    """Aggregate: the tokens that all entries have ``before`` theirs, equally far back."""
+    tokens = (F.coalesce(F.try_element_at("before", F.lit(-1 - back)), F.lit(-1)) for back in range(_LOOKBACK))
+    return F.array_compact(F.array(*(F.when(F.min(t) == F.max(t), F.nullif(F.min(t), F.lit(-1))) for t in tokens)))
+
+
 class _PrefixJoin:
     """The state of the join: the groups that are connected so far, and the pairs that were verified."""
 
@@ -133,12 +142,14 @@ class _PrefixJoin:
         return self._groups
 
     def _prefix_entries(self) -> DataFrame:
-        """One row per set and prefix ``token``. ``rest`` counts that token and those after it."""
+        """One row per set and prefix ``token``. ``rest`` counts it and the later ones, and a few come ``before``."""
         least_overlap = F.expr(f"(size * {self._percent} + 99) div 100")
         prefix = F.slice("tokens", 1, (F.size("tokens") - least_overlap + 1).cast("int"))
         sets = self._sets.select("id", "size", "centrality", F.size("tokens").alias("shared"), prefix.alias("prefix"))
         entries = _with_groups(sets, self._groups).select("*", F.posexplode("prefix").alias("place", "token"))
-        return entries.select("token", "id", "group", "size", "centrality", F.expr("shared - place").alias("rest"))
+        rest = F.expr("shared - place").alias("rest")
+        before = F.expr(f"slice(prefix, greatest(place - {_LOOKBACK}, 0) + 1, least(place, {_LOOKBACK}))")
+        return entries.select("token", "id", "group", "size", "centrality", rest, before.alias("before"))
 
     def _can_overlap(self, rest: Column, sizes: Column) -> Column:
         return rest.cast("long") * (100 + self._percent) >= sizes * self._percent
@@ -177,18 +188,22 @@ class _PrefixJoin:
         return contested, tokens.agg(F.sum("pairs")).first()[0] or 0
 
     def _unconnected_pairs(self, entries: DataFrame) -> DataFrame:
-        """Every pair from two groups that passes the filters, once or more.
+        """Every pair from two groups that passes the filters, mostly just once.
 
         A set meets the cells of other groups first, and only then their members. That way the pairs
-        within a large group are not even looked at.
+        within a large group are not even looked at. Two sets that share an earlier token are passed
+        over, since they meet on that one, where the filters are no stricter.
         """
         cell = F.xxhash64("token", "group", F.pmod(F.xxhash64("id"), F.lit(_CELLS)))
         indexed = entries.where(self._is_indexed()).withColumn("cell", cell)
-        cells = indexed.groupBy("token", "cell", "group").agg(F.max("rest").alias("rest"), F.min("size").alias("size"))
-        plausible = (F.col("other_size") <= F.col("size")) & self._positional_filter()
+        cells = indexed.groupBy("token", "cell", "group").agg(
+            F.max("rest").alias("rest"), F.min("size").alias("size"), _before_in_all().alias("before")
+        )
+        is_first_meeting = ~F.arrays_overlap("before", "other_before")
+        plausible = (F.col("other_size") <= F.col("size")) & self._positional_filter() & is_first_meeting
         probes = salted_join(entries, _other(cells, "token", "cell"), ["token"], "id").where("group != other_group")
-        probes = self._scratch.store(probes.where(plausible).select("cell", "id", "size", "rest"))
-        members = _other(indexed.select("cell", "id", "size", "rest"), "cell")
+        probes = self._scratch.store(probes.where(plausible).select("cell", "id", "size", "rest", "before"))
+        members = _other(indexed.select("cell", "id", "size", "rest", "before"), "cell")
         return salted_join(probes, members, ["cell"], "id").where(plausible & self._length_filter())
 
     def _link(self, pairs: DataFrame) -> None:
