@@ -73,14 +73,23 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, step: int) -> DataFrame:
-    """Each node with the one that it moves to. Every step hashes differently."""
+    """Each node with the one that it moves to. Every step hashes differently.
+
+    On every other step a node with a single edge moves to its neighbour in any case, which folds a star at once.
+    """
     hash_a, hash_b = F.xxhash64(F.lit(step), "a"), F.xxhash64(F.lit(step), "b")
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
         F.least(hash_a, hash_b).alias("hash"),
+        "a",
+        "b",
     )
-    return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("component"))
+    target = F.min_by("offer", "hash")
+    if step % 2 == 0:
+        neighbour = F.when(F.col("node") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+        target = F.when(F.count("*") == 1, F.min(neighbour)).otherwise(target)
+    return offers.groupBy("node").agg(target.alias("component"))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
