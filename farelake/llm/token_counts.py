@@ -10,8 +10,9 @@ The job is one pass without a shuffle. The vocabulary, of a size fixed by its fi
 
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
 from itertools import accumulate
 from operator import sub
 
@@ -24,7 +25,8 @@ from tokenizers import normalizers
 from farelake.llm import arrays
 from farelake.llm.arrays import Chunk
 from farelake.llm.frames import share_package, text_or_empty, unwrapped, wrapped
-from farelake.llm.vocabulary import BYTE_OF_SYMBOL, REMEMBERED_WORDS, Vocabulary, in_slices, map_words
+from farelake.llm.memos import PairTable, WordMemo, in_slices, stops, survives_cutting
+from farelake.llm.vocabulary import BYTE_OF_SYMBOL, Vocabulary
 
 # The split of the supported models: contractions, runs of letters, single digits and runs of other signs.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -32,7 +34,6 @@ WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _STEPS = [("NFC", None), ("Replace", r"\s+"), ("Lowercase", None), ("Split", WORD_SPLIT), ("ByteLevel", None)]
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 _CONTINUES_CHARACTER = frozenset(symbol for symbol, byte in BYTE_OF_SYMBOL.items() if 0x80 <= byte < 0xC0)
-_REMEMBERED_PAIRS = 2**18
 
 
 def with_prefix_counts(docs: DataFrame, path: str) -> DataFrame:
@@ -83,27 +84,23 @@ def truncated(text: Column, counts: Column, budget: Column | int) -> Column:
 
 
 class PrefixCounter:
-    """The dynamic programme that runs in tasks."""
+    """Counts whole texts in tasks, word by word."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         steps = [(step["type"], step.get("pattern", {}).get("Regex")) for step in vocabulary.steps]
-        if steps != _STEPS or not vocabulary.word_end or len("".join(vocabulary.specials).split()) > 1:
+        if steps != _STEPS or not vocabulary.word_end or not all(map(survives_cutting, vocabulary.specials)):
             raise ValueError("prefix counts need a lower-casing model with word ends and the standard word split")
         self.vocabulary = vocabulary
-        self._compose, self._lower = normalizers.NFC(), normalizers.Lowercase()
-        self._inner = {symbol: vocabulary.ids[symbol] for symbol in BYTE_OF_SYMBOL}
-        self._closing = {symbol: vocabulary.ids[symbol + vocabulary.word_end] for symbol in BYTE_OF_SYMBOL}
-        self._lengths = [1] * (max(vocabulary.ids.values()) + 1)
-        for token, (left, right) in vocabulary.parts.items():
-            self._lengths[token] = self._lengths[left] + self._lengths[right]
+        self._compose = normalizers.NFC()
+        self._programme = _WordProgramme(vocabulary)
+        self._words = WordMemo(self._programme.steps)
 
     def count(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``counts``, and its ``composed`` form where that differs."""
+        self._programme.growths.trim()
         composed = pa.array([self._composed(text.as_py()) for text in texts], texts.type)
-        if composed.null_count < len(texts):
-            texts = composed.fill_null(texts)
-        counts = _running_totals(*map_words(texts, _around_spaces, self._remembered_steps))
-        return arrays.struct_array(composed=composed, counts=counts)
+        steps, offsets = self._words.apply(*_plain_words(Chunk.of(composed.fill_null(texts))))
+        return arrays.struct_array(composed=composed, counts=_running_totals(steps.view(np.int16), offsets // 2))
 
     def _composed(self, text: str) -> str | None:
         if unicodedata.is_normalized("NFC", text):
@@ -112,7 +109,21 @@ class PrefixCounter:
         parts[::2] = map(self._compose.normalize_str, parts[::2])
         return "".join(parts)
 
-    def _steps(self, word: bytes) -> bytes:
+
+class _WordProgramme:
+    """The dynamic programme over one word."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.growths = PairTable(partial(_growth, vocabulary))
+        self._lower = normalizers.Lowercase()
+        ids, word_end = vocabulary.ids, vocabulary.word_end
+        self._byte_tokens = {symbol: (ids[symbol + word_end], ids[symbol]) for symbol in BYTE_OF_SYMBOL}
+        self._lengths = [1] * (max(ids.values()) + 1)
+        for token, (left, right) in vocabulary.parts.items():
+            self._lengths[token] = self._lengths[left] + self._lengths[right]
+
+    def steps(self, word: bytes) -> bytes:
         """By how much each character of a word changes the count."""
         parts = self.vocabulary.split_specials(word.decode())
         counts = [0]
@@ -142,54 +153,49 @@ class PrefixCounter:
     def _extend_by_piece(self, counts: list[int], piece: str) -> None:
         """Append the count after each character of a piece, which is spelled with one symbol per byte.
 
-        ``last`` and ``total`` hold the last token and the count of every prefix that the piece goes on after.
-        Where it could end instead, its last byte is a closing token, which grows in the same way.
+        For every prefix that the piece goes on after, ``total`` holds the count and ``after`` the growths of its
+        last token. Where the piece could end instead, its last byte is a closing token, which grows in the same way.
         """
-        grown, lengths = self._remembered_growth, self._lengths
-        last, total = [None], [counts[-1]]
+        growths, lengths, byte_tokens = self.growths, self._lengths, self._byte_tokens
+        after, total = [growths[None]], [counts[-1]]
         for end, symbol in enumerate(piece, 1):
-            closing, inner = self._closing[symbol], self._inner[symbol]
-            while longer := grown(last[end - lengths[closing]], closing):
+            closing, inner = byte_tokens[symbol]
+            while longer := after[start := end - lengths[closing]][closing]:
                 closing = longer
-            while longer := grown(last[end - lengths[inner]], inner):
-                inner = longer
             if symbol in _CONTINUES_CHARACTER:
                 counts.pop()
-            counts.append(total[end - lengths[closing]] + 1)
-            total.append(total[end - lengths[inner]] + 1)
-            last.append(inner)
-
-    def _growth(self, before: int | None, token: int) -> int | None:
-        """What a token merges into if it follows a prefix that alone would end in ``before``; None if nothing.
+            counts.append(total[start] + 1)
+            while longer := after[start := end - lengths[inner]][inner]:
+                inner = longer
+            total.append(total[start] + 1)
+            after.append(growths[inner])
 
-        While ``before`` is made, the prefix ends in its right part, and earlier in that one's right part.
-        The token takes the earliest of these that it merges with before that is merged to the left.
-        """
-        merged, parts = self.vocabulary.merged, self.vocabulary.parts
-        grown, until = None, float("inf")
-        while before is not None:
-            if merged.get((before, token), until) < until:
-                grown = merged[before, token]
-            until, before = before, parts[before][1] if before in parts else None
-        return grown
 
-    @cached_property
-    def _remembered_steps(self) -> Callable[[bytes], bytes]:
-        return lru_cache(REMEMBERED_WORDS)(self._steps)
+def _growth(vocabulary: Vocabulary, before: int | None, token: int) -> int | None:
+    """What a token merges into if it follows a prefix that alone would end in ``before``; None if nothing.
 
-    @cached_property
-    def _remembered_growth(self) -> Callable[[int | None, int], int | None]:
-        return lru_cache(_REMEMBERED_PAIRS)(self._growth)
+    While ``before`` is made, the prefix ends in its right part, and earlier in that one's right part.
+    The token takes the earliest of these that it merges with before that is merged to the left.
+    """
+    merged, parts = vocabulary.merged, vocabulary.parts
+    grown, until = None, float("inf")
+    while before is not None:
+        if merged.get((before, token), until) < until:
+            grown = merged[before, token]
+        until, before = before, parts[before][1] if before in parts else None
+    return grown
 
 
-def _around_spaces(chunk: Chunk) -> np.ndarray:
+def _plain_words(chunk: Chunk) -> tuple[Chunk, np.ndarray]:
+    """Texts with blanks for white space and without initial capitals, which count the same, and where to cut them."""
     spaces = chunk.is_space()
-    return spaces | np.roll(spaces, 1)
+    lowered = chunk.data | (chunk.is_letter() & np.roll(spaces, 1)) * np.uint8(32)
+    return replace(chunk, data=np.where(spaces, np.uint8(32), lowered)), spaces | stops(chunk)
 
 
-def _running_totals(data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def _running_totals(steps: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """Each text's steps summed up, after a 0 for its empty prefix."""
-    totals = np.cumsum(np.insert(data.view(np.int16), offsets[:-1] // 2, 0), dtype=np.int32)
-    bounds = offsets // 2 + np.arange(len(offsets))
+    totals = np.cumsum(np.insert(steps, offsets[:-1], 0), dtype=np.int32)
+    bounds = offsets + np.arange(len(offsets))
     totals -= np.repeat(totals[bounds[:-1]], np.diff(bounds))
     return arrays.list_array(totals, bounds)

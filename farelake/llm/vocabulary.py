@@ -9,23 +9,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
-from farelake.llm import arrays
-from farelake.llm.arrays import Chunk
-
-# The number of words whose result a Python worker remembers.
-REMEMBERED_WORDS = 2**19
-
-_SLICE_BYTES = 2**22
-
 # Vocabularies spell a visible Latin-1 byte as itself, and the other bytes as the characters from U+0100 on.
 _VISIBLE = [byte for byte in range(256) if chr(byte).isprintable() and byte != 32]
 _HIDDEN = sorted(set(range(256)).difference(_VISIBLE))
@@ -92,24 +81,6 @@ class Vocabulary:
         return self.special_pattern.split(text)
 
 
-def in_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Batches of texts in slices of a few megabytes, since their tokens take several times the room."""
-    for texts in batches:
-        yield from (texts[chunk.rows] for chunk in arrays.chunks(texts, _SLICE_BYTES))
-
-
-def map_words(
-    texts: pa.Array, cuts: Callable[[Chunk], np.ndarray], convert: Callable[[bytes], bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts into words and convert each distinct word once. Returns the joined results and the texts' offsets."""
-    chunk = Chunk(slice(0, len(texts)), *arrays.binary_parts(texts))
-    words, firsts = chunk.cut(cuts(chunk))
-    distinct = words.dictionary_encode()
-    converted = pa.array(list(map(convert, distinct.dictionary.to_numpy(False))), pa.large_binary())
-    data, offsets = arrays.binary_parts(converted.take(distinct.indices))
-    return data, offsets[firsts]
-
-
 def _flattened(step: dict | None) -> list[dict]:
     if step is None:
         return []
