@@ -1,13 +1,9 @@
 """Each corpus operator as a run on a snapshot: a folder with ``documents``, ``labels`` and ``embeddings``."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm import arrays
-from farelake.llm.bpe import BpeCodec, with_token_ids
+from farelake.llm.bpe import BpeCodec
 from farelake.llm.co_training import score_quality
 from farelake.llm.frames import text_or_empty
 from farelake.llm.jaccard_join import near_copy_groups
@@ -46,19 +42,13 @@ def quality_scores(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every text's number of tokens, and digests of their ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(sequences: pa.Array) -> pa.Array:
-        ids, offsets = arrays.list_parts(sequences)
-        rows = (ids[start:end].astype("<u4") for start, end in zip(offsets, offsets[1:]))
-        return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
-
     codec = BpeCodec(spark, tokenizer_file(BYTE_TOKENIZER))
-    return with_token_ids(_texts(spark, snapshot), codec).select(
+    coded = _texts(spark, snapshot).withColumn("coded", codec.round_trip(text_or_empty(), packed=True))
+    return coded.select(
         "doc_id",
-        "n_tokens",
-        ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.expr("octet_length(coded.ids) div 4").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
