@@ -29,7 +29,8 @@ from farelake.workspace import Scratch, materialize, scratch_space
 CROWDED_SEED = 20_000
 
 _SNIPPETS_AT_ONCE = 2**17
-_SNIPPETS_PER_BUCKET = 2**15
+_SNIPPETS_PER_BUCKET = 2**19
+_COMPARED_AT_ONCE = 2**12
 _SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("length", "<i4")])
 
 
@@ -100,13 +101,15 @@ def _repeated_spans(docs: DataFrame, seeds: DataFrame, sampling: Sampling) -> Da
         for batch in batches:
             for chunk in arrays.chunks(batch["text"], SHARD_TEXT_BYTES):
                 for snippets in _snippets(chunk, batch[chunk.rows], sampling):
-                    yield _dealt(*_settle_equal(snippets), buckets)
+                    firsts, copies = _settle_equal(snippets)
+                    yield _dealt(_folded(firsts, sampling.match_bytes), copies, buckets)
 
     def compare(bucket: pa.Table) -> pa.Table:
-        firsts, copies = _settle_equal(arrays.unpack(bucket["snippets"].to_pylist(), _snippet_type(sampling)))
-        settled = arrays.unpack(bucket["spans"].to_pylist(), _SPAN)
-        spans = np.concatenate([settled, copies, _settle_overlapping(firsts, sampling.match_bytes)])
-        return pa.table({name: spans[name] for name in _SPAN.names})
+        spans = [arrays.unpack(bucket["spans"].to_pylist(), _SPAN)]
+        for snippets in _by_route(arrays.unpack(bucket["snippets"].to_pylist(), _snippet_type(sampling))):
+            firsts, copies = _settle_equal(snippets)
+            spans += [copies, _settle_overlapping(firsts, sampling.match_bytes)]
+        return pa.table({name: np.concatenate([part[name] for part in spans]) for name in _SPAN.names})
 
     texts = docs.select(doc_id(), _version(), text_or_empty().cast("binary").alias("text"))
     blocks = texts.join(seeds, "doc_id").mapInArrow(cut_out, "bucket long, snippets binary, spans binary")
@@ -134,7 +137,10 @@ def _without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def _snippet_type(sampling: Sampling) -> np.dtype:
-    """Snippets that could share a window have the same ``route``. The ``content`` ends in a mark, then zeros."""
+    """Snippets that could share a window have the same ``route``. The ``content`` ends in a mark, then zeros.
+
+    The ``length`` exceeds that of the content where one snippet stands for a run of its repetitions.
+    """
     return np.dtype([("content", f"S{sampling.match_bytes + sampling.choices}"), ("route", "<u4"), *_SPAN.descr])
 
 
@@ -193,9 +199,13 @@ def _joined(spans: np.ndarray) -> np.ndarray:
     starts, ends = spans["start"], spans["start"] + spans["length"]
     heads = arrays.run_heads(spans["doc_id"]) | arrays.run_heads(spans["version"])
     heads[1:] |= (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1])
-    joined = spans.compress(heads)
-    joined["length"] = np.maximum.reduceat(ends, np.flatnonzero(heads)) - joined["start"]
-    return joined
+    return _merged_runs(spans, heads)
+
+
+def _merged_runs(spans: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    merged = spans.compress(heads)
+    merged["length"] = np.maximum.reduceat(spans["start"] + spans["length"], np.flatnonzero(heads)) - merged["start"]
+    return merged
 
 
 def _settle_equal(snippets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,19 +214,35 @@ def _settle_equal(snippets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return snippets.compress(~later), _joined(_spans_of(snippets).compress(later))
 
 
+def _folded(snippets: np.ndarray, match_bytes: int) -> np.ndarray:
+    """One snippet for each run of equal ones whose windows touch, so that a periodic text sends just a few."""
+    snippets = snippets.take(np.argsort(snippets["route"], kind="stable"))
+    heads = np.logical_or.reduce([arrays.run_heads(snippets[name]) for name in ("content", "doc_id", "version")])
+    steps = np.diff(snippets["start"])
+    heads[1:] |= (steps < 0) | (steps > match_bytes)
+    return _merged_runs(snippets, heads)
+
+
+def _by_route(snippets: np.ndarray) -> Iterator[np.ndarray]:
+    """A few thousand snippets at a time, with all those of a route side by side."""
+    order = np.argsort(snippets["route"])
+    bounds = arrays.run_offsets(arrays.run_heads(snippets["route"][order]))
+    for routes in arrays.runs_within(bounds, _COMPARED_AT_ONCE):
+        yield snippets.take(order[bounds[routes.start] : bounds[routes.stop]])
+
+
 def _settle_overlapping(snippets: np.ndarray, match_bytes: int) -> np.ndarray:
-    """The spans of the windows that an earlier document has within a different snippet."""
-    snippets = snippets.take(np.argsort(snippets["route"]))
+    """The spans of the windows that an earlier document has within a different snippet of their route."""
     snippets = snippets.compress(arrays.in_longer_run(arrays.run_heads(snippets["route"])))
-    counts = snippets["length"] - match_bytes + 1
-    owners, shifts = np.repeat(np.arange(len(snippets)), counts), arrays.ranges(np.zeros_like(counts), counts)
     contents = np.ascontiguousarray(snippets["content"])
+    counts = np.strings.str_len(contents) - match_bytes
+    owners, shifts = np.repeat(np.arange(len(snippets)), counts), arrays.ranges(np.zeros_like(counts), counts)
     matrix = contents.view(np.uint8).reshape(-1, contents.itemsize)
     windows = sliding_window_view(matrix, match_bytes, axis=1)[owners, shifts].view(f"S{match_bytes}").ravel()
     later = _follows_earlier(windows, snippets["doc_id"][owners])
     spans = _spans_of(snippets).take(owners[later])
     spans["start"] += shifts[later]
-    spans["length"] = match_bytes
+    spans["length"] -= counts[owners[later]] - 1
     return _joined(spans)
 
 

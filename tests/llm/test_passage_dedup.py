@@ -71,6 +71,14 @@ def test_removal_matches_brute_force(spark, monkeypatch, length, batches, crowd)
     assert outcomes(rows) == brute_force(texts, length)
 
 
+@pytest.mark.parametrize("crowd", [4, 10**6])
+def test_periodic_texts_lose_exactly_the_windows_that_an_earlier_one_has(spark, monkeypatch, crowd):
+    monkeypatch.setattr(passage_dedup, "CROWDED_SEED", crowd)
+    runs = [prose(period, 20).encode("ascii", "ignore").decode()[:period] * 60 for period in (1, 7, 49, 50, 51, 60)]
+    texts = list(enumerate([*(run[3:53] for run in runs), *runs]))
+    assert outcomes(remove_repeated_passages(texts_frame(spark, texts), batches=1).collect()) == brute_force(texts, 50)
+
+
 def test_awkward_documents_and_the_exact_length(spark, as_if_large):
     letters = prose("letters", 40).encode("ascii", "ignore").decode()
     edges = enumerate([letters, f"#{letters[:49]}#", f"#{letters[:50]}#", letters[60:90], letters[90:120]], 1)
