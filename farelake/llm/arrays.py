@@ -7,7 +7,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 # An odd constant with well-mixed bits: 2**64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -162,26 +161,3 @@ def fold_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
         folded = (folded ^ column) * MIXER
         folded ^= folded >> np.uint64(29)
     return folded
-
-
-def pack(records: np.ndarray) -> bytes:
-    """Structured records as one compressed block, field by field, which a shuffle moves far faster than rows."""
-    return zstandard.compress(b"".join(records[name].tobytes() for name in records.dtype.names), 1)
-
-
-def pack_by(records: np.ndarray, keys: np.ndarray) -> dict[int, bytes]:
-    """A block for each key. Records keep their order within it."""
-    order = np.argsort(keys, kind="stable")
-    bounds = run_offsets(run_heads(keys[order]))
-    return {int(keys[order[start]]): pack(records.take(order[start:end])) for start, end in zip(bounds, bounds[1:])}
-
-
-def unpack(blocks: Iterable[bytes | None], dtype: np.dtype) -> np.ndarray:
-    """The records of some blocks, one block after another."""
-    contents = [zstandard.decompress(block) for block in blocks if block is not None]
-    bounds = offsets_of(np.array([len(content) // dtype.itemsize for content in contents], np.int64))
-    records = np.empty(bounds[-1], dtype)
-    for content, start, end in zip(contents, bounds, bounds[1:]):
-        for name, (field, place) in dtype.fields.items():
-            records[name][start:end] = np.frombuffer(content, field, end - start, place * (end - start))
-    return records

@@ -10,7 +10,7 @@ many suffixes share, every window is a snippet of its own and is sent by all of
 
 from collections.abc import Iterator
 from functools import reduce
-from operator import and_
+from operator import and_, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Chunk
+from farelake.llm.blocks import BlockShuffle, Cargo, by_document
 from farelake.llm.frames import doc_id, shard_count, text_or_empty, unwrapped, wrapped
 from farelake.llm.suffix_index import SHARD_TEXT_BYTES, Sampling, SuffixIndex
 from farelake.operators.joins import lookup
@@ -95,25 +96,30 @@ def _seeds_by_document(index: SuffixIndex, scratch: Scratch) -> DataFrame:
 def _repeated_spans(docs: DataFrame, seeds: DataFrame, sampling: Sampling) -> DataFrame:
     """Per ``doc_id`` and ``version``, the ``starts`` and ``ends`` of spans that an earlier document has too."""
     snippet_count = seeds.agg(F.sum(F.size("ordinary") + sampling.choices * F.size("crowded").cast("long"))).first()[0]
-    buckets = shard_count(docs.sparkSession, snippet_count, _SNIPPETS_PER_BUCKET)
+    # Snippets go to the bucket of their route. Spans are settled, so they pass through any bucket.
+    shuffle = BlockShuffle(
+        shard_count(docs.sparkSession, snippet_count, _SNIPPETS_PER_BUCKET),
+        snippets=Cargo(_snippet_type(sampling), itemgetter("route")),
+        spans=Cargo(_SPAN, by_document),
+    )
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in arrays.chunks(batch["text"], SHARD_TEXT_BYTES):
                 for snippets in _snippets(chunk, batch[chunk.rows], sampling):
                     firsts, copies = _settle_equal(snippets)
-                    yield _dealt(_folded(firsts, sampling.match_bytes), copies, buckets)
+                    yield from shuffle.pack(snippets=_folded(firsts, sampling.match_bytes), spans=copies).to_batches()
 
     def compare(bucket: pa.Table) -> pa.Table:
-        spans = [arrays.unpack(bucket["spans"].to_pylist(), _SPAN)]
-        for snippets in _by_route(arrays.unpack(bucket["snippets"].to_pylist(), _snippet_type(sampling))):
+        spans = [shuffle.unpack(bucket, "spans")]
+        for snippets in _by_route(shuffle.unpack(bucket, "snippets")):
             firsts, copies = _settle_equal(snippets)
             spans += [copies, _settle_overlapping(firsts, sampling.match_bytes)]
         return pa.table({name: np.concatenate([part[name] for part in spans]) for name in _SPAN.names})
 
     texts = docs.select(doc_id(), _version(), text_or_empty().cast("binary").alias("text"))
-    blocks = texts.join(seeds, "doc_id").mapInArrow(cut_out, "bucket long, snippets binary, spans binary")
-    spans = blocks.groupBy("bucket").applyInArrow(compare, "doc_id long, version int, start int, length int")
+    blocks = texts.join(seeds, "doc_id").mapInArrow(cut_out, shuffle.schema)
+    spans = shuffle.by_bucket(blocks).applyInArrow(compare, "doc_id long, version int, start int, length int")
     edges = F.collect_list("start").alias("starts"), F.collect_list(F.col("start") + F.col("length")).alias("ends")
     return materialize(spans.groupBy("doc_id", "version").agg(*edges))
 
@@ -244,12 +250,3 @@ def _settle_overlapping(snippets: np.ndarray, match_bytes: int) -> np.ndarray:
     spans["start"] += shifts[later]
     spans["length"] -= counts[owners[later]] - 1
     return _joined(spans)
-
-
-def _dealt(snippets: np.ndarray, spans: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Snippets go to the bucket of their route. Spans are settled, so they pass through any bucket."""
-    unsettled = arrays.pack_by(snippets, snippets["route"] % buckets)
-    settled = arrays.pack_by(spans, arrays.fold_hashes([spans["doc_id"].astype(np.uint64)]) % buckets)
-    rows = [{"bucket": key, "snippets": unsettled.get(key), "spans": settled.get(key)} for key in unsettled | settled]
-    schema = pa.schema({"bucket": pa.int64(), "snippets": pa.binary(), "spans": pa.binary()})
-    return pa.RecordBatch.from_pylist(rows, schema)

@@ -8,6 +8,7 @@ than they are, which affects their order but no similarity.
 """
 
 from dataclasses import replace
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Chunk
+from farelake.llm.blocks import BlockShuffle, Cargo
 from farelake.llm.frames import shard_count
 from farelake.workspace import Scratch, scratch_space
 
@@ -27,7 +29,7 @@ _SHARD_BYTES = 6 * 2**20
 _HASH_BITS = 55
 _CLASSES_PER_DOUBLING = 6
 
-_TALLY = "shard long, bucket long, keys array<int>, counts array<int>"
+_TALLY = np.dtype([("shard", "<i4"), ("bucket", "<i4"), ("key", "<u4"), ("count", "<i4")])
 _SETS = "id long, size long, centrality double, tokens array<long>"
 
 
@@ -41,22 +43,28 @@ def ordered_sets(texts: DataFrame, shingle_words: int, min_shared_percent: int,
     """
     spark = texts.sparkSession
     shards = shard_count(spark, texts.agg(F.sum("bytes")).first()[0], _SHARD_BYTES)
-    by_shard = texts.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), "id", "text").groupBy("shard")
+    shard_of_text = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
+    by_shard = texts.select(shard_of_text, "id", "text").groupBy("shard")
+    out, back = (BlockShuffle(shards, tallies=Cargo(_TALLY, itemgetter(route))) for route in ("bucket", "shard"))
 
     def tally(shard: pa.Table) -> pa.Table:
         keys = np.sort(_tally_keys(shingle_sets(shard["text"], shingle_words)[0], shards))
         bounds = arrays.run_offsets(arrays.run_heads(keys))
-        return _tally_blocks(np.full(len(bounds) - 1, shard["shard"][0].as_py()), keys[bounds[:-1]], np.diff(bounds))
+        return out.pack(tallies=_tallies(shard["shard"][0].as_py(), keys[bounds[:-1]], np.diff(bounds)))
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        return back.pack(tallies=_summed(out.unpack(bucket, "tallies")))
 
     def order(shard: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, offsets = shingle_sets(shard["text"], shingle_words)
-        _, keys, counts = _tally_parts(answers)
+        totals = back.unpack(answers, "tallies")
+        keys, counts = totals["bucket"].astype(np.int64) << 32 | totals["key"], totals["count"]
         places = np.asarray(pc.index_in(_tally_keys(hashes, shards), pa.array(keys)).fill_null(-1))
         return _ordered(shard["id"], hashes, offsets, np.append(counts, 1)[places], min_shared_percent)
 
     with scratch_space(spark) as own:
-        answers = own.store(by_shard.applyInArrow(tally, _TALLY).groupBy("bucket").applyInArrow(_summed, _TALLY))
-        return scratch.store(by_shard.cogroup(answers.groupBy("shard")).applyInArrow(order, _SETS))
+        answers = own.store(out.by_bucket(by_shard.applyInArrow(tally, out.schema)).applyInArrow(answer, back.schema))
+        return scratch.store(by_shard.cogroup(back.by_bucket(answers)).applyInArrow(order, _SETS))
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,35 +96,20 @@ def _tally_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) & ~lower | hashes & lower).view(np.int64)
 
 
-def _tally_blocks(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row for each run of keys with the same shard and bucket."""
-    bounds = arrays.run_offsets(arrays.run_heads(shards) | arrays.run_heads(keys >> 32))
-    return pa.table(
-        {
-            "shard": shards[bounds[:-1]],
-            "bucket": keys[bounds[:-1]] >> 32,
-            "keys": arrays.list_array(keys.astype(np.int32), bounds),
-            "counts": arrays.list_array(np.minimum(counts, 2**31 - 1).astype(np.int32), bounds),
-        }
-    )
-
-
-def _tally_parts(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Undo ``_tally_blocks``."""
-    keys, offsets = arrays.list_parts(blocks["keys"])
-    shards, buckets = (np.repeat(np.asarray(blocks[name]), np.diff(offsets)) for name in ("shard", "bucket"))
-    return shards, buckets << 32 | keys.view(np.uint32), arrays.list_parts(blocks["counts"])[0]
+def _tallies(shard: int, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    tallies = np.empty(len(keys), _TALLY)
+    tallies["shard"], tallies["bucket"], tallies["key"], tallies["count"] = shard, keys >> 32, keys, counts
+    return tallies
 
 
-def _summed(bucket: pa.Table) -> pa.Table:
-    """Tell each shard the totals of those of its keys that the corpus has more than once."""
-    shards, keys, counts = _tally_parts(bucket)
-    order = np.sort(keys << 32 | np.arange(len(keys))) & (2**32 - 1)
-    bounds = arrays.run_offsets(arrays.run_heads(keys[order]))
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(arrays.segment_sums(counts[order], bounds), np.diff(bounds))
-    shared = np.flatnonzero(totals > 1)
-    return _tally_blocks(shards[shared], keys[shared], totals[shared])
+def _summed(tallies: np.ndarray) -> np.ndarray:
+    """Those tallies of a bucket whose key the corpus has more than once, with its total as their count."""
+    ranked = np.sort(tallies["key"].astype(np.int64) << 32 | np.arange(len(tallies)))
+    order, bounds = ranked & (2**32 - 1), arrays.run_offsets(arrays.run_heads(ranked >> 32))
+    totals = np.minimum(arrays.segment_sums(tallies["count"][order], bounds), 2**31 - 1)
+    summed = tallies.copy()
+    summed["count"][order] = np.repeat(totals, np.diff(bounds))
+    return summed.compress(summed["count"] > 1)
 
 
 def _ordered(

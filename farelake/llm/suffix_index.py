@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm import arrays
 from farelake.llm.arrays import Chunk
+from farelake.llm.blocks import BlockShuffle, Cargo, by_document, compress, decompress
 from farelake.llm.frames import doc_id, share_package, text_or_empty
 from farelake.sources.folders import Folder
 from farelake.workspace import write_table
@@ -120,21 +121,27 @@ class SuffixIndex:
         Merging is put off until the next batch comes, as only that would gain by it.
         """
         self._merge_equal_levels()
-        sampling, shards, levels = self.sampling, self.shards, self.levels()
+        sampling, suffix_type, levels = self.sampling, self.sampling.suffix_type, self.levels()
+        # A chunk's own matches need no partner any more, so they are dealt evenly.
+        shuffle = BlockShuffle(
+            self.shards, suffixes=Cargo(suffix_type, _seed_hashes), matched=Cargo(suffix_type, by_document)
+        )
 
         def sort_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for chunk in arrays.chunks(batch["text"], SHARD_TEXT_BYTES):
-                    yield _sorted_runs(chunk, np.asarray(batch["doc_id"][chunk.rows]), sampling, shards)
+                    suffixes = _sampled_suffixes(chunk, np.asarray(batch["doc_id"][chunk.rows]), sampling)
+                    distinct, matched = _distinct_and_matched(suffixes)
+                    yield from shuffle.pack(suffixes=distinct, matched=matched).to_batches()
 
         def scan(key: tuple, runs: pa.Table, stored: pa.Table) -> pa.Table:
-            return _scanned_shard(key[0].as_py(), runs, stored, sampling.suffix_type)
+            return _scanned_shard(key[0].as_py(), runs, stored, suffix_type)
 
         texts = docs.select(doc_id(), text_or_empty().cast("binary").alias("text")).dropna()
-        runs = texts.mapInArrow(sort_chunks, "shard int, suffixes binary, matched binary")
+        runs = shuffle.by_bucket(texts.mapInArrow(sort_chunks, shuffle.schema))
         stored = self._read(levels).select("shard", "suffixes").dropna()
         number = levels[-1].end if levels else 0
-        level = runs.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(scan, _LEVEL)
+        level = runs.cogroup(stored.groupBy("shard")).applyInArrow(scan, _LEVEL)
         self._write(level, number, number + 1)
 
     def matches(self) -> DataFrame:
@@ -164,8 +171,8 @@ class SuffixIndex:
             return
 
         def merge(shard: pa.Table) -> pa.Table:
-            suffixes = _by_seed(arrays.unpack(shard["suffixes"].to_pylist(), suffix_type))
-            return pa.table({"shard": shard["shard"][:1], "suffixes": [arrays.pack(suffixes)]})
+            suffixes = _by_seed(decompress(shard["suffixes"].to_pylist(), suffix_type))
+            return pa.table({"shard": shard["shard"][:1], "suffixes": [compress(suffixes)]})
 
         rows = self._read(merging)
         shards = rows.select("shard", "suffixes").dropna()
@@ -210,29 +217,22 @@ def _distinct_and_matched(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return suffixes.compress(heads), suffixes.compress(arrays.in_longer_run(heads))
 
 
-def _sorted_runs(chunk: Chunk, ids: np.ndarray, sampling: Sampling, shards: int) -> pa.RecordBatch:
-    """A chunk's suffix array, cut into shards. Its matches need no partner any more, so they are dealt evenly."""
+def _sampled_suffixes(chunk: Chunk, ids: np.ndarray, sampling: Sampling) -> np.ndarray:
     picks = sampling.picks(chunk)
     owners = arrays.owners_of(np.searchsorted(picks, chunk.offsets))
     seeds = sliding_window_view(np.pad(chunk.data, (0, sampling.seed_bytes)), sampling.seed_bytes)[picks]
     suffixes = np.empty(len(picks), sampling.suffix_type)
     suffixes["seed"] = seeds.view(sampling.suffix_type["seed"]).ravel()
     suffixes["doc_id"], suffixes["start"] = ids[owners], picks - chunk.offsets[owners]
-
-    distinct, matched = _distinct_and_matched(suffixes)
-    runs = arrays.pack_by(distinct, _seed_hashes(distinct) % shards)
-    found = arrays.pack_by(matched, arrays.fold_hashes([matched["doc_id"].astype(np.uint64)]) % shards)
-    rows = [{"shard": shard, "suffixes": runs.get(shard), "matched": found.get(shard)} for shard in runs | found]
-    schema = pa.schema({"shard": pa.int32(), "suffixes": pa.binary(), "matched": pa.binary()})
-    return pa.RecordBatch.from_pylist(rows, schema)
+    return suffixes
 
 
 def _scanned_shard(shard: int, runs: pa.Table, stored: pa.Table, suffix_type: np.dtype) -> pa.Table:
     """Merge the runs of a batch into one array, and walk along it and each level's array for equal seeds."""
-    new, matched = _distinct_and_matched(arrays.unpack(runs["suffixes"].to_pylist(), suffix_type))
-    found = [matched, arrays.unpack(runs["matched"].to_pylist(), suffix_type)]
+    new, matched = _distinct_and_matched(decompress(runs["suffixes"].to_pylist(), suffix_type))
+    found = [matched, decompress(runs["matched"].to_pylist(), suffix_type)]
     for block in stored["suffixes"]:
-        level = arrays.unpack([block.as_py()], suffix_type)
+        level = decompress([block.as_py()], suffix_type)
         seeds = np.concatenate([level["seed"], new["seed"]])
         merged = np.argsort(seeds, kind="stable")
         seconds = np.flatnonzero(~arrays.run_heads(seeds[merged]))
@@ -243,5 +243,5 @@ def _scanned_shard(shard: int, runs: pa.Table, stored: pa.Table, suffix_type: np
     found = np.concatenate(found)
     found = found.take(np.lexsort((found["start"], found["doc_id"])))
     matches = arrays.struct_array(seed=_seed_hashes(found).view(np.int64), doc_id=found["doc_id"], start=found["start"])
-    columns = {"shard": pa.array([shard], pa.int32()), "suffixes": [arrays.pack(new)]}
+    columns = {"shard": pa.array([shard], pa.int32()), "suffixes": [compress(new)]}
     return pa.table(columns | {"matches": arrays.list_array(matches, np.array([0, len(found)]))})

@@ -45,6 +45,15 @@ def edited(text: str, draw: random.Random, edits: int) -> str:
     return " ".join(words)
 
 
+def families(seed: int, count: int) -> list[Text]:
+    """Texts that descend from four originals by a few edits in each generation."""
+    draw = random.Random(seed)
+    family = [prose(n, words) for n, words in enumerate((30, 40, 60, 90))]
+    while len(family) < count:
+        family.append(edited(draw.choice(family), draw, draw.randint(1, 4)))
+    return list(zip(draw.sample(range(1000), count), family))
+
+
 @given(token_sets, token_sets)
 def test_the_suffix_filter_never_discards_a_match(ours, theirs):
     common, sets = len(ours & theirs), (np.array(sorted(ours)), np.array(sorted(theirs)))
@@ -54,17 +63,19 @@ def test_the_suffix_filter_never_discards_a_match(ours, theirs):
 
 @pytest.mark.parametrize(("length", "percent"), [(5, 75), (2, 80)])
 def test_families_of_edits_match_brute_force(spark, length, percent):
-    draw = random.Random(percent)
-    family = [prose(n, words) for n, words in enumerate((30, 40, 60, 90))]
-    while len(family) < 400:
-        family.append(edited(draw.choice(family), draw, draw.randint(1, 4)))
-    texts = list(zip(draw.sample(range(1000), 400), family))
-
+    texts = families(percent, 400)
     expected = brute_force(texts, length, percent)
     assert 10 < len({component for *_, component in expected}) < 300
     assert Counter(map(tuple, near_copy_groups(texts_frame(spark, texts), length, percent).collect())) == expected
 
 
+def test_more_shards_than_one_shuffle_reaches_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr("farelake.llm.blocks.FAN_OUT", 3)
+    monkeypatch.setattr("farelake.llm.shingles.shard_count", lambda *_: 11)
+    texts = families(1, 80)
+    assert Counter(map(tuple, near_copy_groups(texts_frame(spark, texts)).collect())) == brute_force(texts)
+
+
 def test_the_threshold_short_texts_and_awkward_documents(spark):
     words = prose("chain", 48).split()
     nested = [(n, " ".join(words[: size + 4])) for n, size in enumerate((44, 33, 24, 18))]

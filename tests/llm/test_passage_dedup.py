@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from farelake.llm import arrays, passage_dedup, queries
+from farelake.llm import passage_dedup, queries
 from farelake.llm.arrays import Chunk
+from farelake.llm.blocks import decompress
 from farelake.llm.passage_dedup import remove_indexed_passages, remove_repeated_passages
 from farelake.llm.suffix_index import Sampling, SuffixIndex
 from tests.llm import corpora
@@ -71,6 +72,13 @@ def test_removal_matches_brute_force(spark, monkeypatch, length, batches, crowd)
     assert outcomes(rows) == brute_force(texts, length)
 
 
+def test_more_shards_than_one_shuffle_reaches_give_the_same_removal(spark, monkeypatch):
+    monkeypatch.setattr("farelake.llm.blocks.FAN_OUT", 3)
+    monkeypatch.setattr(passage_dedup, "shard_count", lambda *_: 11)
+    texts = patchwork(150, 50)
+    assert outcomes(remove_repeated_passages(texts_frame(spark, texts), batches=2).collect()) == brute_force(texts, 50)
+
+
 @pytest.mark.parametrize("crowd", [4, 10**6])
 def test_periodic_texts_lose_exactly_the_windows_that_an_earlier_one_has(spark, monkeypatch, crowd):
     monkeypatch.setattr(passage_dedup, "CROWDED_SEED", crowd)
@@ -101,7 +109,7 @@ def test_an_index_grows_across_runs_and_merges_equal_levels(spark, folder):
 
     assert [level.batches for level in index.levels()] == [4, 2, 1]
     blocks = spark.read.parquet(*(level.folder.path for level in index.levels())).select("suffixes").dropna().collect()
-    shards = [arrays.unpack(block, index.sampling.suffix_type)["seed"].tolist() for block in blocks]
+    shards = [decompress(block, index.sampling.suffix_type)["seed"].tolist() for block in blocks]
     assert all(seeds == sorted(seeds) for seeds in shards) and max(Counter(sum(shards, [])).values()) == 1
     assert outcomes(remove_indexed_passages(texts_frame(spark, texts), index).collect()) == brute_force(texts, 50)
     with pytest.raises(ValueError):
