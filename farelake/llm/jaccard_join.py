@@ -1,4 +1,4 @@
-"""Groups of near copies, from an exact Jaccard self-join on word shingles.
+"""Links between near copies and the groups that they form, from an exact Jaccard self-join on word shingles.
 
 This is PPJoin+ (Xiao, Wang, Lin and Yu, 2008). With shingles in rare-first order, two sets can be similar
 enough only if their short prefixes share one. Sets are joined on those; the length, positional and suffix
@@ -10,6 +10,7 @@ prefix. The closing join then covers every pair that is not connected yet, so no
 """
 
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.frames import WORD, doc_id, share_package, text_or_empty, unwrapped, wrapped
 from farelake.llm.shingles import ordered_sets
+from farelake.operators.frames import computed_once
 from farelake.operators.graphs import connected_components
 from farelake.operators.joins import lookup, salted_join
 from farelake.workspace import Scratch, materialize, scratch_space
@@ -34,6 +36,18 @@ _LOOKBACK = 6
 _SUFFIX_PIVOTS = 16
 
 
+class Links(NamedTuple):
+    """The result of a join, in which a class of equal texts goes by the smallest of its ids.
+
+    ``pairs`` has one row per link between two classes: ``class_id``, an ``other_class_id`` that is not smaller,
+    their ``n_common`` shingles and their ``similarity``. ``members`` has one row per document: ``doc_id``,
+    ``class_id``, ``n_shingles``, and ``n_links``, the other rows that it links with, its own copies included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 def near_copy_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links lead to from it.
 
@@ -68,6 +82,35 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 75)
     return unwrapped(once.join(firsts, "first", "left_semi").select("row").union(wrapped(docs.where(~has_words))))
 
 
+def near_copy_links(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> Links:
+    """Every link behind the ``near_copy_groups``, with its similarity.
+
+    Exact copies cost nothing, but n different texts that are all alike have n(n - 1)/2 links. Where the groups
+    suffice, they are far cheaper. Rows with a null id take no part, and different texts under one id are
+    different classes that may go by the same id. All other cases are as for the groups.
+    """
+    docs = docs.where(doc_id().isNotNull())
+    with scratch_space(docs.sparkSession) as scratch:
+        texts, join = _texts_and_their_join(docs, shingle_words, percent, scratch)
+        rows = scratch.store(docs.select(doc_id(), _digest()))
+        copies = rows.groupBy("digest").agg(F.count("*").alias("copies"))
+        classes = scratch.store(texts.withColumnRenamed("doc_id", "class_id").join(copies, "digest"))
+        links = scratch.store(_with_both_sides(scratch.store(join.links()), classes.drop("digest")))
+
+        ends = links.select("id", "other_copies").union(links.select("other_id", "copies"))
+        partners = ends.groupBy("id").agg(F.sum("other_copies").alias("partners"))
+        n_links = F.expr("coalesce(partners, 0) + if(size > 0, copies - 1, 0)").alias("n_links")
+        members = salted_join(rows, classes.join(partners, "id", "left"), ["digest"], "doc_id")
+        members = members.select("doc_id", "class_id", F.col("size").alias("n_shingles"), n_links)
+        pairs = links.select(
+            F.least("class_id", "other_class_id").alias("class_id"),
+            F.greatest("class_id", "other_class_id").alias("other_class_id"),
+            "n_common",
+            F.expr("n_common / (size + other_size - n_common)").alias("similarity"),
+        )
+        return Links(materialize(pairs), materialize(members))
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
 
@@ -78,21 +121,27 @@ def _precedence(id_: Column, digest: Column) -> Column:
 
 def _labelled_texts(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Per distinct text: its ``digest``, the ``size`` of its set, and the ``first`` document of its group."""
-    if not 0 < percent <= 100 or shingle_words < 1:
-        raise ValueError("the similarity must be above 0 and at most 100 percent, and shingles need a word")
-    share_package(docs.sparkSession)
     with scratch_space(docs.sparkSession) as scratch:
-        with scratch_space(docs.sparkSession) as bulky:
-            texts = bulky.store(_distinct_texts(docs))
-            sets = ordered_sets(texts, shingle_words, percent, scratch)
-            texts = scratch.store(texts.select("id", "digest", "doc_id").join(sets.select("id", "size"), "id"))
-
-        groups = _PrefixJoin(sets.where(F.size("tokens") > 0), percent, scratch).groups()
-        grouped = _with_groups(texts, groups)
+        texts, join = _texts_and_their_join(docs, shingle_words, percent, scratch)
+        grouped = _with_groups(texts, join.groups())
         firsts = grouped.groupBy("group").agg(F.min(_precedence(F.col("doc_id"), F.col("digest"))).alias("first"))
         return materialize(salted_join(grouped, firsts, ["group"], "id").select("digest", "size", "first"))
 
 
+def _texts_and_their_join(
+    docs: DataFrame, shingle_words: int, percent: int, scratch: Scratch
+) -> tuple[DataFrame, "_PrefixJoin"]:
+    """Per distinct text: its ``id`` in the join, its ``digest``, its least ``doc_id`` and the ``size`` of its set."""
+    if not 0 < percent <= 100 or shingle_words < 1:
+        raise ValueError("the similarity must be above 0 and at most 100 percent, and shingles need a word")
+    share_package(docs.sparkSession)
+    with scratch_space(docs.sparkSession) as bulky:
+        texts = bulky.store(_distinct_texts(docs))
+        sets = ordered_sets(texts, shingle_words, percent, scratch)
+        texts = scratch.store(texts.select("id", "digest", "doc_id").join(sets.select("id", "size"), "id"))
+    return texts, _PrefixJoin(sets.where(F.size("tokens") > 0), percent, scratch)
+
+
 def _distinct_texts(docs: DataFrame) -> DataFrame:
     distinct = docs.groupBy(_digest()).agg(F.first(text_or_empty()).alias("text"), F.min(doc_id()).alias("doc_id"))
     return distinct.withColumns({"id": F.monotonically_increasing_id(), "bytes": F.octet_length("text")})
@@ -110,6 +159,15 @@ def _other(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.select(*(F.col(name).alias(name if name in keys else f"other_{name}") for name in rows.columns))
 
 
+def _with_both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return salted_join(salted_join(pairs, sets, ["id"], "other_id"), _other(sets), ["other_id"], "id")
+
+
+def _each_once(pairs: DataFrame) -> DataFrame:
+    ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
+    return pairs.select(*ends).distinct()
+
+
 def _before_in_all() -> Column:
     """Aggregate: the tokens that all entries have ``before`` theirs, equally far back."""
     tokens = (F.coalesce(F.try_element_at("before", F.lit(-1 - back)), F.lit(-1)) for back in range(_LOOKBACK))
@@ -141,6 +199,13 @@ class _PrefixJoin:
             self._link(self._unconnected_pairs(entries))
         return self._groups
 
+    def links(self) -> DataFrame:
+        """The ``id``, ``other_id`` and ``n_common`` tokens of every pair that reaches the threshold."""
+        entries = self._scratch.store(self._prefix_entries().drop("group", "centrality"))
+        meetings = salted_join(entries, _other(entries.where(self._is_indexed()), "token"), ["token"], "id")
+        pairs = _each_once(meetings.where("id != other_id").where(self._is_plausible() & self._length_filter()))
+        return self._similar(self._scratch.store(pairs)).select("id", "other_id", "n_common")
+
     def _prefix_entries(self) -> DataFrame:
         """One row per set and prefix ``token``. ``rest`` counts it and the later ones, and a few come ``before``."""
         least_overlap = F.expr(f"(size * {self._percent} + 99) div 100")
@@ -165,6 +230,15 @@ class _PrefixJoin:
     def _length_filter(self) -> Column:
         return 100 * F.least("size", "other_size") >= self._percent * F.greatest("size", "other_size")
 
+    def _is_plausible(self) -> Column:
+        """Whether a set should be paired here with another whose shorter prefix has its token.
+
+        Two sets that share an earlier token are passed over, since they meet on that one, where the
+        filters are no stricter.
+        """
+        is_first_meeting = ~F.arrays_overlap("before", "other_before")
+        return (F.col("other_size") <= F.col("size")) & self._positional_filter() & is_first_meeting
+
     def _leader_pairs(self, entries: DataFrame, attempt: int) -> DataFrame:
         """Each set with the best leader of its tokens: at first the most central holder, and later a random one."""
         lot = F.shiftrightunsigned(F.xxhash64("id", F.lit(attempt)), 32)
@@ -191,16 +265,14 @@ class _PrefixJoin:
         """Every pair from two groups that passes the filters, mostly just once.
 
         A set meets the cells of other groups first, and only then their members. That way the pairs
-        within a large group are not even looked at. Two sets that share an earlier token are passed
-        over, since they meet on that one, where the filters are no stricter.
+        within a large group are not even looked at.
         """
         cell = F.xxhash64("token", "group", F.pmod(F.xxhash64("id"), F.lit(_CELLS)))
         indexed = entries.where(self._is_indexed()).withColumn("cell", cell)
         cells = indexed.groupBy("token", "cell", "group").agg(
             F.max("rest").alias("rest"), F.min("size").alias("size"), _before_in_all().alias("before")
         )
-        is_first_meeting = ~F.arrays_overlap("before", "other_before")
-        plausible = (F.col("other_size") <= F.col("size")) & self._positional_filter() & is_first_meeting
+        plausible = self._is_plausible()
         probes = salted_join(entries, _other(cells, "token", "cell"), ["token"], "id").where("group != other_group")
         probes = self._scratch.store(probes.where(plausible).select("cell", "id", "size", "rest", "before"))
         members = _other(indexed.select("cell", "id", "size", "rest", "before"), "cell")
@@ -208,15 +280,15 @@ class _PrefixJoin:
 
     def _link(self, pairs: DataFrame) -> None:
         """Verify those pairs that were not verified before, and join the groups that they link."""
-        ends = F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
-        pairs = pairs.select(*ends).distinct()
+        pairs = _each_once(pairs)
         for earlier in self._verified:
             pairs = pairs.join(earlier, ["id", "other_id"], "left_anti")
         pairs, pair_count = self._scratch.store_and_count(pairs)
         if pair_count == 0:
             return
         self._verified.append(pairs)
-        links, link_count = self._scratch.store_and_count(self._similar(pairs))
+        linked_groups = self._similar(pairs).select(F.col("group").alias("a"), F.col("other_group").alias("b"))
+        links, link_count = self._scratch.store_and_count(linked_groups)
         if link_count == 0:
             return
 
@@ -229,26 +301,26 @@ class _PrefixJoin:
         self._groups = joined
 
     def _similar(self, pairs: DataFrame) -> DataFrame:
-        """The groups ``a`` and ``b`` of each pair that reaches the threshold."""
+        """The pairs that reach the threshold, with their sets, their groups and their ``n_common`` tokens."""
         percent = self._percent
 
-        @F.arrow_udf("boolean")
+        @F.arrow_udf("long")
         def verify(ours: pa.Array, theirs: pa.Array, sizes: pa.Array) -> pa.Array:
             needed = -(-np.asarray(sizes) * percent // (100 + percent))
-            verdicts = map(overlap_reaches, ours.to_numpy(False), theirs.to_numpy(False), needed)
-            return pa.array(list(verdicts), pa.bool_())
+            overlaps = map(sufficient_overlap, ours.to_numpy(False), theirs.to_numpy(False), needed)
+            return pa.array(list(overlaps), pa.int64())
 
-        sets = _with_groups(self._sets.select("id", "size", "tokens"), self._groups)
-        both = salted_join(salted_join(pairs, sets, ["id"], "other_id"), _other(sets), ["other_id"], "id")
-        similar = both.where(verify("tokens", "other_tokens", F.col("size") + F.col("other_size")))
-        return similar.select(F.col("group").alias("a"), F.col("other_group").alias("b"))
+        both = _with_both_sides(pairs, _with_groups(self._sets.select("id", "size", "tokens"), self._groups))
+        overlap = computed_once(verify("tokens", "other_tokens", F.col("size") + F.col("other_size")))
+        return both.select("*", overlap.alias("n_common")).where("n_common IS NOT NULL")
 
 
-def overlap_reaches(ours: np.ndarray, theirs: np.ndarray, needed: int) -> bool:
-    """Whether two ascending sets have at least ``needed`` elements in common."""
+def sufficient_overlap(ours: np.ndarray, theirs: np.ndarray, needed: int) -> int | None:
+    """The number of elements that two ascending sets have in common, or None if it is less than ``needed``."""
     if suffix_bound(ours, theirs) < needed:
-        return False
-    return bool(np.count_nonzero(theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours) >= needed)
+        return None
+    common = int(np.count_nonzero(theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours))
+    return common if common >= needed else None
 
 
 def suffix_bound(ours: np.ndarray, theirs: np.ndarray) -> int:

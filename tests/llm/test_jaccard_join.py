@@ -11,20 +11,26 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from farelake.llm import jaccard_join
-from farelake.llm.jaccard_join import drop_near_copies, near_copy_groups, overlap_reaches, suffix_bound
+from farelake.llm.jaccard_join import (
+    drop_near_copies,
+    near_copy_groups,
+    near_copy_links,
+    sufficient_overlap,
+    suffix_bound,
+)
 from tests.llm import corpora
 from tests.llm.corpora import Text, awkward_texts, prose, texts_frame, words_of
 
 token_sets = st.sets(st.integers(0, 120), min_size=1, max_size=90)
 
 
-def brute_force(texts: list[Text], length: int = 5, percent: int = 75) -> Counter:
-    sets = []
-    for _, text in texts:
-        words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-        starts = range(max(len(words) - length + 1, bool(words)))
-        sets.append({tuple(words[start : start + length]) for start in starts})
+def shingles_of(text: str | None, length: int = 5) -> set[tuple[str, ...]]:
+    words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    return {tuple(words[start : start + length]) for start in range(max(len(words) - length + 1, bool(words)))}
+
 
+def brute_force(texts: list[Text], length: int = 5, percent: int = 75) -> Counter:
+    sets = [shingles_of(text, length) for _, text in texts]
     groups = list(range(len(texts)))
     for (a, ours), (b, theirs) in combinations(enumerate(sets), 2):
         common = len(ours & theirs)
@@ -58,7 +64,7 @@ def families(seed: int, count: int) -> list[Text]:
 def test_the_suffix_filter_never_discards_a_match(ours, theirs):
     common, sets = len(ours & theirs), (np.array(sorted(ours)), np.array(sorted(theirs)))
     assert common <= suffix_bound(*sets) <= min(len(ours), len(theirs))
-    assert overlap_reaches(*sets, common) and not overlap_reaches(*sets, common + 1)
+    assert sufficient_overlap(*sets, common) == common and sufficient_overlap(*sets, common + 1) is None
 
 
 @pytest.mark.parametrize(("length", "percent"), [(5, 75), (2, 80)])
@@ -76,6 +82,28 @@ def test_more_shards_than_one_shuffle_reaches_give_the_same_groups(spark, monkey
     assert Counter(map(tuple, near_copy_groups(texts_frame(spark, texts)).collect())) == brute_force(texts)
 
 
+def test_links_and_their_counts_match_brute_force(spark, as_if_large):
+    family = families(2, 200)
+    texts = [*family, *((1000 + n, text) for n, text in family[::7]), *awkward_texts()]
+    docs = corpora.with_clashing_columns(texts_frame(spark, texts))
+    named = [(n, text or "") for n, text in texts if n is not None]
+    classes = {text: n for n, text in sorted(named, reverse=True)}
+    sets = {text: shingles_of(text) for text in classes}
+
+    def link(a: str, b: str) -> tuple[int, float] | None:
+        common, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        return (common, common / either) if common and 100 * common >= 75 * either else None
+
+    pairs = [(*sorted((classes[a], classes[b])), *link(a, b)) for a, b in combinations(classes, 2) if link(a, b)]
+    partners = {text: sum(bool(link(text, other)) for _, other in named) - bool(sets[text]) for text in classes}
+    members = [(n, classes[text], len(sets[text]), partners[text]) for n, text in named]
+
+    links = near_copy_links(docs)
+    assert len(pairs) > 50 and Counter(map(tuple, links.pairs.collect())) == Counter(pairs)
+    assert Counter(map(tuple, links.members.collect())) == Counter(members)
+    assert [rows.count() for rows in near_copy_links(docs.limit(0))] == [0, 0]
+
+
 def test_the_threshold_short_texts_and_awkward_documents(spark):
     words = prose("chain", 48).split()
     nested = [(n, " ".join(words[: size + 4])) for n, size in enumerate((44, 33, 24, 18))]
