@@ -33,9 +33,10 @@ def replace_personal_data(docs: DataFrame, key: str, given_names: Sequence[str]
     its kind or any real value that was found. Only given names, which are few, are swapped among themselves.
     Whoever has the key, or the job's query plans, can test guesses of what a surrogate stands for.
 
-    Null and empty texts, and those without personal data, stay as they are. Texts are searched whole. The
-    ``doc_id`` only spreads the work and may be null or repeated; repeated rows get equal results. Every row
-    gives one row with its other columns unchanged, save one named ``n_replaced``. An empty table stays empty.
+    Null and empty texts, and those without personal data, stay as they are. Texts are searched whole, in
+    time that grows little faster than their length however many entities they hold. The ``doc_id`` only
+    spreads the work and may be null or repeated; repeated rows get equal results. Every row gives one row
+    with its other columns unchanged, save one named ``n_replaced``. An empty table stays empty.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
@@ -46,14 +47,15 @@ def replace_personal_data(docs: DataFrame, key: str, given_names: Sequence[str]
 
     row_key = F.xxhash64("doc_id", text_or_empty())
     with scratch_space(docs.sparkSession) as scratch:
-        found = F.explode(entities.mentions(text_or_empty(), known))
-        mentions = scratch.store(docs.select(row_key.alias("row_key"), found.alias("mention")))
+        found = F.explode(entities.mentions(text_or_empty(), known)).alias("mention")
+        # In one select with the generator, the key would hash the whole text again for each of its mentions.
+        mentions = scratch.store(docs.select(row_key.alias("row_key"), "text").select("row_key", found))
         spellings = scratch.store(_identified(mentions.select("mention").distinct(), known))
         surrogates = _assign(spellings.select("kind", "identity").distinct(), _Inventor(key, groups), scratch)
         replacements = scratch.store(spellings.join(surrogates, ["kind", "identity"]).select("mention", _spelled()))
         by_row = salted_join(mentions, replacements, ["mention"], "row_key").groupBy("row_key")
         entries = F.collect_set(F.struct("mention", "replacement"))
-        glossaries = materialize(by_row.agg(F.map_from_entries(entries).alias("glossary")))
+        glossaries = materialize(by_row.agg(F.sort_array(entries).alias("glossary")))
     # The glossaries grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
     return _rewritten(wrapped(docs, row_key=row_key).join(glossaries.hint("shuffle_hash"), "row_key", "left"))
 
@@ -144,8 +146,24 @@ def _rewritten(rows: DataFrame) -> DataFrame:
     glossary, original = F.col("glossary"), F.col("row.text").cast("string")
     text = F.when(glossary.isNotNull(), original)
     rows = rows.withColumn("found", F.regexp_extract_all(text, F.lit(entities.CANDIDATE), 0))
-    swapped = F.transform("found", lambda mention: F.coalesce(F.try_element_at(glossary, mention), mention))
+    rows = rows.withColumn("new", F.transform("found", lambda mention: _replacement_of(mention, glossary)))
+    swapped = F.zip_with("new", "found", lambda new, old: F.coalesce(new, old))
     parts = F.zip_with(F.split(text, entities.CANDIDATE), swapped, lambda gap, new: F.concat_ws("", gap, new))
-    replaced = F.array_size(F.filter("found", lambda mention: F.try_element_at(glossary, mention).isNotNull()))
+    replaced = F.array_size(F.array_compact("new"))
     rewritten = F.coalesce(F.array_join(parts, ""), original)
     return unwrapped(rows, text=rewritten, n_replaced=F.coalesce(replaced, F.lit(0)).cast("long"))
+
+
+def _replacement_of(mention: Column, glossary: Column) -> Column:
+    """Bisect a sorted glossary, which may lack the mention. Spark would search a map entry by entry."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(glossary, further)["mention"] <= mention, further).otherwise(place)
+
+    def read(place: Column) -> Column:
+        entry = F.get(glossary, place)
+        return F.when(entry["mention"] == mention, entry["replacement"])
+
+    bits = F.sequence(F.log2(F.size(glossary)).cast("int"), F.lit(0))
+    return F.aggregate(bits, F.lit(0), advance, read)
