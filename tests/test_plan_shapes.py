@@ -2,12 +2,9 @@
 
 import os
 import re
-import uuid
-from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from farelake.analytics import anomalies
@@ -20,24 +17,11 @@ from farelake.sources.snapshot import Snapshot
 from farelake.sources.topics import FolderTopic
 from tests.builders import MONDAY, TUESDAY, data_files, plan_of, requests, trip, trips
 from tests.comparing import assert_close_rows, bag, rows_of
+from tests.measuring import shuffles
 
 POINTS = {"pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"}
 
 
-def shuffles(spark: SparkSession, action: Callable[[], object]) -> bool:
-    """Whether any Spark job of an action has more than one stage."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    tracker = context.statusTracker()
-    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
-    assert jobs
-    return any(len(job.stageIds) > 1 for job in jobs)
-
-
 @pytest.mark.parametrize(
     ("query", "columns"),
     [

@@ -10,16 +10,7 @@ from farelake.streaming.monitors import ResendBursts
 from farelake.streaming.refining import start_refining
 from farelake.streaming.running import UNTIL_DRAINED
 from tests.builders import at, message, messages, requests, trip_json
-
-
-def rows_scanned(spark, query) -> int:
-    """The rows that the jobs of a finished stream read from files, as Spark's listeners counted them."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
-    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+from tests.measuring import rows_scanned
 
 
 def refining(folder, stream):
@@ -45,7 +36,7 @@ def test_a_micro_batch_does_not_read_the_history_of_its_day(spark, folder, start
         topic.publish(messages(spark, *(message(0, trip_json(key), key, at(hours=hour)) for key in keys)).coalesce(1))
         query = start(folder / "output", topic.stream())
         query.awaitTermination()
-        return rows_scanned(spark, query)
+        return rows_scanned(spark, query.runId)
 
     _, early, _, late = (deliver(hour, count) for hour, count in ((0, 500), (2, 20), (4, 4500), (6, 20)))
     assert 20 <= late <= 1.2 * early < 500
