@@ -6,6 +6,8 @@
    the square of a group of copies. The two outlines are aligned with patience diff.
 3. A frequent anchor is boilerplate, which says nothing about which documents overlap and would send one
    outline to all its holders. Its lines are a common block as they stand, so they go without an alignment.
+4. An alignment keeps the order and uses a line once, so it misses blocks that have moved or are held twice.
+   The first holder has the lines of a rare anchor all the same, so those that are left go in that way too.
 
 Texts are read twice and shuffled once; all other steps move hashes.
 """
@@ -35,7 +37,7 @@ def remove_common_blocks(docs: DataFrame, min_block_bytes: int = 20, rare_holder
     64-bit hash without the white space around them. Blank lines are neither compared nor counted, and go with
     the line before them. A block needs ``min_block_bytes``. An anchor is rare if it occurs up to
     ``rare_holders`` times. Documents are compared as they came in, so the first holder keeps a block, and an
-    exact copy becomes empty. Of two blocks that changed places, an alignment can hold only one.
+    exact copy becomes empty. A block goes wherever it stands in the later document, and as often as it does.
 
     Null and empty texts stay as they are. Rows with a null id are not compared, and neither are rows with
     the same id, so repeated rows get equal results. Texts are aligned whole, at a cost per pair that follows
@@ -51,8 +53,8 @@ def remove_common_blocks(docs: DataFrame, min_block_bytes: int = 20, rare_holder
 
         is_rare = F.col("holders") <= rare_holders
         aligned = _aligned_lines(repeats.where(is_rare).select("doc", "earlier").distinct(), outlines, min_block_bytes)
-        boilerplate = repeats.where(~is_rare).select("doc", F.explode(F.sequence("start", F.col("end") - 1)))
-        doomed = materialize(aligned.union(boilerplate).groupBy("doc").agg(F.collect_set("line").alias("doomed")))
+        anchored = repeats.select("doc", F.explode(F.sequence("start", F.col("end") - 1)))
+        doomed = materialize(aligned.union(anchored).groupBy("doc").agg(F.collect_set("line").alias("doomed")))
 
     @F.arrow_udf("binary")
     def delete_lines(texts: pa.Array, lines: pa.Array) -> pa.Array:

@@ -48,7 +48,7 @@ def test_common_blocks_leave_the_later_document(spark):
         2: (f"{d}\n  {a}\r\n\nOk.\n{b}\n{e}", f"{d}\n{e}", 3),
         3: (f"{a}\nOk.\n{b}\nYes.\n{c}\nNo.", "", 6),
         4: ("Yes.\nShort lines are no block.\nNo.", None, 0),
-        5: (f"{c}\n{a}\nOk.\n{b}", c, 3),
+        5: (f"{c}\n{a}\nOk.\n{b}", "", 4),
         6: (f"{e}\nFrom two documents.\n{c}", "From two documents.", 2),
         7: ("red\ngreen\nblue\nblack\nwhite\nbrown", None, 0),
         8: ("Colours:\nred\ngreen\nblue\nblack\nwhite\nbrown", "Colours:", 6),
@@ -58,6 +58,14 @@ def test_common_blocks_leave_the_later_document(spark):
     assert {row.doc_id: (row.text, row.n_lines_removed) for row in rows} == expected
 
 
+def test_swapped_blocks_their_copies_and_doubled_lines_go(spark):
+    a, b = (f"{prose(n, 8)}\n{prose(n + 1, 8)}" for n in (0, 2))
+    line, own = prose("line", 8), prose("own", 8)
+    texts = [f"{a}\n{b}", *[f"{b}\n{a}"] * 4, line, f"{line}\n{own}\n{line}"]
+    rows = sorted(remove_common_blocks(texts_frame(spark, enumerate(texts))).collect())
+    assert [(row.text, row.n_lines_removed) for row in rows] == [(texts[0], 0), *[("", 4)] * 4, (line, 0), (own, 2)]
+
+
 @pytest.mark.parametrize("rare_holders", [3, 1000])
 def test_only_the_first_holder_keeps_boilerplate_or_a_copied_text(spark, as_if_large, rare_holders):
     footer, copied = prose("footer", 9), f"{prose('copied', 20)}\nBye."
