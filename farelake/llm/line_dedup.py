@@ -1,7 +1,8 @@
 """Removing blocks of lines that an earlier document has too, by aligning overlapping documents.
 
-1. Each document is reduced to an outline of line hashes. Every line also gives an anchor: its own hash or,
-   if it is too short to mean anything, the hash of the shortest long enough run of lines from it on.
+1. Each document is reduced to an outline of line hashes. Every line also gives anchors: its own hash or,
+   if it is too short to mean anything, those of the shortest long enough runs of lines from it on and up to it.
+   So every line of a common block lies in an anchor that both documents have.
 2. A rare anchor pairs each later holder with its first holder, so pairs grow with the lines and not with
    the square of a group of copies. The two outlines are aligned with patience diff.
 3. A frequent anchor is boilerplate, which says nothing about which documents overlap and would send one
@@ -36,8 +37,9 @@ def remove_common_blocks(docs: DataFrame, min_block_bytes: int = 20, rare_holder
     Adds ``n_lines_removed``, in place of any column of that name. Lines end at line feeds, and compare by a
     64-bit hash without the white space around them. Blank lines are neither compared nor counted, and go with
     the line before them. A block needs ``min_block_bytes``. An anchor is rare if it occurs up to
-    ``rare_holders`` times. Documents are compared as they came in, so the first holder keeps a block, and an
-    exact copy becomes empty. A block goes wherever it stands in the later document, and as often as it does.
+    ``rare_holders`` times, which changes the cost but not the result. Documents are compared as they came in,
+    so the first holder keeps a block, and an exact copy becomes empty. A block goes wherever it stands in the
+    later document, and as often as it does.
 
     Null and empty texts stay as they are. Rows with a null id are not compared, and neither are rows with
     the same id, so repeated rows get equal results. Texts are aligned whole, at a cost per pair that follows
@@ -107,8 +109,8 @@ def _outline(text: bytes, min_block_bytes: int) -> tuple[list[int], list[int], l
     widths = [len(line) for line in lines]
     before = [0, *accumulate(widths)]
     runs = {(start, bisect_left(before, before[start] + min_block_bytes, start + 1)) for start in range(len(lines))}
-    # Short lines at the end have too little after them, so one more run reaches back from there.
-    runs.add((bisect_right(before, before[-1] - min_block_bytes) - 1, len(lines)))
+    # Short lines at the end of a block have too little of it after them, so runs also reach back from each line.
+    runs |= {(bisect_right(before, before[end] - min_block_bytes, hi=end) - 1, end) for end in range(1, len(before))}
     whole = ((start, end) for start, end in runs if 0 <= start < end <= len(lines))
     anchors = [(_hash(b"\n".join(lines[start:end])), start, end) for start, end in whole]
     return [_hash(line) for line in lines], widths, anchors

@@ -1,6 +1,8 @@
 """Line deduplication and the patience diff behind it."""
 
+import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -23,6 +25,16 @@ def longest_common_subsequence(a: list, b: list) -> int:
     return lengths[-1]
 
 
+def without_earlier_blocks(texts: list[str]) -> list[str]:
+    seen, left = set(), []
+    for lines in (text.split("\n") for text in texts):
+        runs = {range(start, end): tuple(lines[start:end]) for start, end in combinations(range(len(lines) + 1), 2)}
+        doomed = {n for places, run in runs.items() if run in seen and len("".join(run).encode()) >= 20 for n in places}
+        left.append("\n".join(line for n, line in enumerate(lines) if n not in doomed))
+        seen.update(runs.values())
+    return left
+
+
 @given(items, items)
 def test_an_alignment_pairs_equal_items_in_order_and_leaves_none_in_a_gap(a, b):
     matches = align(a, b)
@@ -75,6 +87,16 @@ def test_only_the_first_holder_keeps_boilerplate_or_a_copied_text(spark, as_if_l
     assert {row.doc_id: row.text for row in rows} == expected
 
 
+@pytest.mark.parametrize("rare_holders", [3, 1000])
+def test_rare_and_frequent_blocks_lose_the_same_lines_as_by_brute_force(spark, rare_holders):
+    draw, (a, b, c) = random.Random(1), (prose(name, 8) for name in "abc")
+    texts = [f"{a}\n{b}", f"{b}\n{a}", f"{a}\n{a}", *(f"{c}\nBye.\n{prose(n, 8)}" for n in range(6))]
+    lines = [a, b, c, "Ok.", "No.", "Thanks.", "See you then.", *(prose(f"line {n}", 4) for n in range(40))]
+    texts += ["\n".join(draw.choices(lines[: draw.choice([7, 47])], k=draw.randint(1, 9))) for _ in range(200)]
+    rows = remove_common_blocks(texts_frame(spark, enumerate(texts)), rare_holders=rare_holders).collect()
+    assert [row.text for row in sorted(rows)] == without_earlier_blocks(texts)
+
+
 def test_awkward_documents(spark):
     docs = corpora.with_clashing_columns(texts_frame(spark, awkward_texts()))
     rows = remove_common_blocks(docs).collect()
