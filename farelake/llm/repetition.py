@@ -38,8 +38,8 @@ class RepetitionLimits:
     min_words: int = 50
     max_repeat_percent: int = 50
     long_repeat_words: int = 10
-    max_covered_fraction: float = 0.4
-    max_repeat_words: int = 500
+    max_covered_fraction: float = 0.2
+    max_repeat_words: int = 100
 
 
 def with_repetition(docs: DataFrame, limits: RepetitionLimits = RepetitionLimits()) -> DataFrame:

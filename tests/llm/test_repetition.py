@@ -66,15 +66,24 @@ def test_each_limit_rejects_just_beyond_it(spark):
         prose(1, 50): (False, True),
         with_phrases(20): (False, True),
         with_phrases(19): (True, False),
-        repeating(20, 60): (False, True),
+        repeating(20, 160): (False, True),
+        repeating(20, 159): (False, False),
         repeating(20, 59): (False, False),
-        repeating(500, 5000): (False, True),
+        repeating(100, 5000): (False, True),
+        repeating(101, 5000): (False, False),
         repeating(501, 5000): (False, False),
     }
     rows = with_repetition(texts_frame(spark, enumerate(cases))).collect()
     assert {row.text: (row.base_failed, row.kept) for row in rows} == cases
 
 
+def test_a_doubled_passage_is_rejected_and_a_doubled_sentence_is_not(spark):
+    passage, sentence, body = prose("passage", 450), prose("sentence", 25), prose("body", 1600)
+    texts = [f"{passage} {body} {passage}", f"{sentence} {body} {sentence}", body]
+    rows = with_repetition(texts_frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [(row.base_failed, row.kept) for row in rows] == [(False, False), (False, True), (False, True)]
+
+
 def test_the_filter_keeps_columns_and_measures_once(spark):
     docs = corpora.with_clashing_columns(texts_frame(spark, awkward_texts())).selectExpr("*", "'mine' AS kept")
     kept = drop_repetitive(docs)
