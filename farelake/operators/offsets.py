@@ -35,7 +35,7 @@ def consumed_messages(messages: DataFrame, saved_offsets: DataFrame) -> DataFram
     return _with_position(messages, saved_offsets).where(~_is_pending()).select(*messages.columns)
 
 
-def offset_ranges(messages: DataFrame, limit: int, first_batch: int = 0) -> DataFrame:
+def offset_ranges(messages: DataFrame, limit: int) -> DataFrame:
     """Cut messages into consecutive micro-batches of at most ``limit``, as rows of ``OFFSET_RANGE``.
 
     Messages are counted per sixteenth of the limit in offsets, and only those counts are put in order.
@@ -45,7 +45,7 @@ def offset_ranges(messages: DataFrame, limit: int, first_batch: int = 0) -> Data
         F.count("*").alias("messages"), F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
     )
     before = F.sum("messages").over(Window.orderBy("partition_id", "step")) - F.col("messages")
-    number = F.expr(f"{first_batch} + before div {limit - step + 1}").alias("micro_batch")
+    number = F.expr(f"before div {limit - step + 1}").alias("micro_batch")
     by_batch = steps.withColumn("before", before).groupBy(number, "partition_id")
     return by_batch.agg(F.min("first").alias("first_offset"), (F.max("last") + 1).alias("next_offset"))
 

@@ -3,18 +3,23 @@
 Nothing is parsed, validated or deduplicated here, so raw can always be refined again.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType
 
 from farelake.errors import CheckpointMismatch
-from farelake.operators.offsets import OFFSET_RANGE, offset_ranges, pending_messages, within_ranges
+from farelake.operators.offsets import offset_ranges, pending_messages, within_ranges
 from farelake.operators.payloads import payload_text, stamp_arrival_date
-from farelake.schemas import record
+from farelake.schemas import MESSAGE, record
 from farelake.sources.folders import Folder, checkpoint_of
+from farelake.sources.parquet import parquet_writer
 from farelake.sources.raw import RawLayer
+from farelake.sources.topics import MESSAGES_PER_TASK
 from farelake.streaming.running import EVERY_TEN_SECONDS, UNTIL_DRAINED, Trigger, start, start_batches
+from farelake.workspace import materialize
 
 _TRACED_PAYLOAD = record(partition_id=LongType(), msg_offset=LongType(), value=StringType(), micro_batch=LongType())
 
@@ -52,10 +57,13 @@ def start_takeover(
 
 
 def start_traced_landing(
-    messages: DataFrame, raw: RawLayer, clock: str | None = None, trigger: Trigger = UNTIL_DRAINED
+    messages: DataFrame, raw: RawLayer, clock: str | None = None, trigger: Trigger = UNTIL_DRAINED, kind: str = "traced"
 ) -> StreamingQuery:
-    """Like ``start_landing``, but also store each message's partition, offset and micro-batch."""
-    _claim_checkpoint(raw, checkpoint_of(raw.folder), "traced")
+    """Like ``start_landing``, but also store each message's partition, offset and micro-batch.
+
+    Only a landing of the same ``kind`` can resume from the checkpoint.
+    """
+    _claim_checkpoint(raw, checkpoint_of(raw.folder), kind)
     dated = stamp_arrival_date(messages, clock)
     return start_batches(dated, lambda batch, number: _land_traced(batch, number, raw), raw.folder, trigger)
 
@@ -63,29 +71,25 @@ def start_traced_landing(
 def start_backlog_landing(messages: DataFrame, raw: RawLayer, limit: int) -> StreamingQuery:
     """Land a stored table of messages by their ``msg_time``, traced, at most ``limit`` per micro-batch, and stop.
 
-    A broker limits a stream by itself. Files have no order, so here the backlog is cut into ranges of offsets,
-    the stream ticks through them, and each micro-batch scans for its own. Nothing is sorted or copied, and each
-    partition lands in the order of its offsets. A later run goes on with what lies beyond the last range.
+    A file stream takes whole files, oldest first. So the messages are copied to the layer's ``_backlog`` in the
+    order of their offsets, in slices of as many files as a trigger takes. The copy stays: a later run first lands
+    what is left of it, under the limit that it was cut for, and then goes on with what lies beyond it.
     """
-    _claim_checkpoint(raw, checkpoint_of(raw.folder), "backlog")
-    spark, plan = raw.spark, raw.folder / "_backlog" / "ranges"
-
-    def planned() -> DataFrame:
-        paths = [plan.path] if plan.exists() else []
-        return spark.read.schema(OFFSET_RANGE).parquet(*paths, recursiveFileLookup=True)
+    topic, kind = raw.folder / "_backlog", "replayed"
+    files_note = topic / "_files_per_slice"
+    _claim_checkpoint(raw, checkpoint_of(raw.folder), kind)
 
-    first = planned().agg(F.coalesce(F.max("micro_batch") + 1, F.lit(0))).first()[0]
-    ranges = offset_ranges(pending_messages(messages, planned().withColumn("is_committed", F.lit(True))), limit, first)
-    staged = (raw.folder / "_staging").new_scratch()
-    ranges.withColumn("file", F.col("micro_batch")).write.parquet(staged.path, mode="append", partitionBy="file")
-    staged.move_to(plan / staged.name)
+    def land(files: int) -> StreamingQuery:
+        # A cached listing could end within a slice, and so shift all later micro-batches.
+        reader = raw.spark.readStream.schema(MESSAGE).options(maxFilesPerTrigger=files, maxCachedFiles=0)
+        return start_traced_landing(reader.parquet(topic.path, recursiveFileLookup=True), raw, "msg_time", kind=kind)
 
-    def land(_: DataFrame, number: int) -> None:
-        batch = within_ranges(messages, planned().where(F.col("micro_batch") == number))
-        _land_traced(stamp_arrival_date(batch, "msg_time"), number, raw)
-
-    ticks = spark.readStream.schema(OFFSET_RANGE).option("maxFilesPerTrigger", 1)
-    return start_batches(ticks.parquet(plan.path, recursiveFileLookup=True), land, raw.folder, UNTIL_DRAINED)
+    if noted := files_note.read_lines():
+        land(int(noted[0])).awaitTermination()
+    files = math.ceil(limit / MESSAGES_PER_TASK)
+    files_note.write_lines([str(files)])
+    _append_slices(messages, topic, limit, files)
+    return land(files)
 
 
 def read_traced(raw: RawLayer) -> DataFrame:
@@ -94,6 +98,18 @@ def read_traced(raw: RawLayer) -> DataFrame:
     return rows.select("partition_id", "msg_offset", "value", "date", "micro_batch")
 
 
+def _append_slices(messages: DataFrame, topic: Folder, limit: int, files: int) -> None:
+    """Add the messages beyond the topic's last offsets, one slice after the other and each whole or not at all."""
+    held = topic.spark.read.schema(MESSAGE).parquet(topic.path, recursiveFileLookup=True)
+    ends = held.selectExpr("partition_id", "msg_offset + 1 AS next_offset", "true AS is_committed")
+    ranges = materialize(offset_ranges(pending_messages(messages, ends), limit))
+    for number in range(ranges.select("micro_batch").distinct().count()):
+        rows = within_ranges(messages, ranges.where(F.col("micro_batch") == number)).repartition(files)
+        staged = (topic / "_staging").new_scratch()
+        parquet_writer(rows).option("maxRecordsPerFile", 0).save(staged.path, mode="append")
+        staged.move_to(topic / staged.name)
+
+
 def _land_traced(messages: DataFrame, number: int, raw: RawLayer) -> None:
     traced = payload_text(messages, ["partition_id", "msg_offset", "date"]).withColumn("micro_batch", F.lit(number))
     RawLayer(raw.folder, _TRACED_PAYLOAD).append_micro_batch(traced, number)

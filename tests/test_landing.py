@@ -9,7 +9,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from farelake.errors import CheckpointMismatch
 from farelake.operators.frames import small_frame
@@ -208,6 +208,32 @@ def test_a_longer_backlog_gives_more_micro_batches_and_not_larger_ones(spark, ra
         assert (sizes.total(), len(sizes)) == (waiting, micro_batches) and max(sizes.values()) <= 40
 
 
+def test_the_stream_of_a_backlog_reads_the_messages_themselves(spark, raw):
+    backlog = messages(spark, *(message(number, "x") for number in range(25)))
+    for waiting, read in ((backlog.limit(0), []), (backlog, [10, 10, 5])):
+        query = start_backlog_landing(waiting, raw, limit=10)
+        query.awaitTermination()
+        assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == read
+
+
+def test_a_stopped_backlog_goes_on_in_order_under_another_limit(spark, raw, monkeypatch):
+    backlog, append = messages(spark, *(message(number, "x") for number in range(95))), RawLayer.append_micro_batch
+    monkeypatch.setattr("farelake.streaming.landing.MESSAGES_PER_TASK", 10)
+
+    def stop_at_the_second(self, rows, number):
+        if number == 1:
+            raise OSError("the machine is gone")
+        append(self, rows, number)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(RawLayer, "append_micro_batch", stop_at_the_second)
+        start_backlog_landing(backlog.where("msg_offset < 61"), raw, limit=30).awaitTermination()
+    start_backlog_landing(backlog, raw, limit=20).awaitTermination()
+
+    numbers = [number for number, size in enumerate([30, 30, 1, 20, 14]) for _ in range(size)]
+    assert bag(read_traced(raw).select("msg_offset", "micro_batch")) == bag(enumerate(numbers))
+
+
 def test_by_default_rows_are_dated_by_the_processing_clock(spark, odd_dir):
     before = datetime.now(UTC).date().isoformat()
     landed = rows_of(landing.kafka_source(spark, odd_dir))
