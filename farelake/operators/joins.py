@@ -11,6 +11,11 @@ STREAM_SALTS = 16
 # Rows of a few fixed-width columns, so some megabytes in all.
 BROADCAST_ROWS = 200_000
 
+# A Bloom filter of at most 16 MB of bits. Up to ten million keys, it lets about one other row in a hundred pass.
+MAX_FILTER_WORDS = 2**21
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
 
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Column | str, how: str = "inner"
@@ -34,3 +39,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Column
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, spread, how)
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every row whose key is in the stored table ``wanted``, and a few others, without shuffling the rows.
+
+    This spares an exact step that follows most of the rows that it has no use for. The keys go into a Bloom
+    filter of bounded size, which is broadcast. A key's bits all lie in one word, so one join finds them.
+    """
+    words = min(wanted.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    hashed = f"xxhash64(`{'`, `'.join(on)}`)"
+    word = F.expr(f"shiftrightunsigned({hashed}, {6 * _BITS_PER_KEY}) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))" for n in range(_BITS_PER_KEY)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_in_filter = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_in_filter, "left_semi")

@@ -32,9 +32,12 @@ class Ledger:
         self.schema = record(schema, slot=LongType(), micro_batch=LongType(), period=LongType())
         self.slots_per_period = folder_hours * HOUR // slot_seconds
 
-    def append(self, rows: DataFrame, number: int) -> None:
+    def append(self, rows: DataFrame, number: int, gather: bool = True) -> None:
+        """``gather`` shuffles the rows by period. Without it, each task adds a file to each of its periods."""
         places = {"micro_batch": F.lit(number).cast("long"), "period": F.floor(F.col("slot") / self.slots_per_period)}
-        filed = rows.withColumns(places).select(*self.schema.names).hint("rebalance", "period")
+        filed = rows.withColumns(places).select(*self.schema.names)
+        if gather:
+            filed = filed.hint("rebalance", "period")
         writer = parquet_writer(filed.sortWithinPartitions("period", "slot"))
         writer.save(self.folder.path, mode="append", partitionBy="period")
 

@@ -27,6 +27,15 @@ def rows_scanned(spark: SparkSession, group: str) -> int:
     return sum(stage.inputRecords() for stage in _stages(spark, group))
 
 
+def rows_shuffled(spark: SparkSession, group: str) -> int:
+    """The rows that a group's jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, group))
+
+
+def bytes_shuffled(spark: SparkSession, group: str) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, group))
+
+
 def most_rows_received(spark: SparkSession, group: str) -> int:
     """The most rows that a shuffle brought to any one task of a group's jobs."""
     store, most = spark.sparkContext._jsc.sc().statusStore(), 0
