@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def archive_days(raw: RawLayer, archive: ParquetLayer, days: Sequence[str]) -> N
         return
     archive.recover()
     known = sorted(set(days).intersection(archive.days()))
-    archive.replace(_read_strictly(raw, sorted(set(days).difference(known))))
+    archive.replace(raw.read_packed(sorted(set(days).difference(known)), partial(_read_strictly, raw)))
     if known:
         _merge_again(raw, archive, sorted(set(known).difference(_verified_days(raw, archive, known))))
 

@@ -48,7 +48,7 @@ def catch_up_gold(
 
     Returns per day the ``silver_rows``, the ``gold_rows`` from before, and an ``action``: dropped (as it
     was from silver), no_silver (gold stays), added, current or rebuilt. Days are compared by checksum, so no
-    record is shuffled for that.
+    record is shuffled for that. Nor is one to copy it, unless gold has too many withdrawals to broadcast.
     """
     for layer in (silver, gold):
         layer.recover()
@@ -67,7 +67,9 @@ def catch_up_gold(
     wanted, held = gold.withdrawals.exclude(silver.read(silver.days(first, last))), gold.read(gold.days(first, last))
     both = summarized(wanted, "silver").join(summarized(held, "gold"), "date", "full")
     report = materialize(both.select("date", "silver_rows", "gold_rows", action.alias("action")).fillna(0))
-    promote_days(silver, gold, days_of(report.where(F.col("action").isin("added", "rebuilt", "dropped"))))
+    differing = days_of(report.where(F.col("action").isin("added", "rebuilt", "dropped")))
+    gather = gold.withdrawals.need_shuffle()
+    promote_days(silver, gold, differing, gather, pack=not gather)
     return report
 
 

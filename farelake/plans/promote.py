@@ -30,15 +30,19 @@ def promote_day(silver: ParquetLayer, gold: ParquetLayer, run_date: str, gather:
     promote_days(silver, gold, [run_date], gather)
 
 
-def promote_days(silver: ParquetLayer, gold: ParquetLayer, days: Sequence[str], gather: bool = True) -> None:
+def promote_days(
+    silver: ParquetLayer, gold: ParquetLayer, days: Sequence[str], gather: bool = True, pack: bool = False
+) -> None:
     """Copy days unchanged. Those that silver has dropped leave gold too.
 
     ``gather`` merges small files at the cost of a shuffle; turn it off for days whose files are well sized.
+    ``pack`` merges them as they are read, at the cost of planning a scan for each day.
     Raises, with gold untouched, if either layer has fields on those days that its schema lacks.
     """
     if days:
         run_together(gold.spark, *(partial(layer.require_known_fields, days) for layer in (silver, gold)))
-        gold.replace(silver.read(days), sorted({*silver.entries(days), *silver.dropped_days(days)}), gather)
+        rows = silver.read_packed(days) if pack else silver.read(days)
+        gold.replace(rows, sorted({*silver.entries(days), *silver.dropped_days(days)}), gather)
     log.info("promoted %d day(s) into %s", len(days), gold.folder.path)
 
 

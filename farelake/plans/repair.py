@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import salted_join
+from farelake.operators.frames import computed_once
+from farelake.operators.joins import narrowed_to, salted_join
 from farelake.operators.offsets import consumed_messages, with_consuming_batch
 from farelake.operators.payloads import payload_text, stamp_arrival_date
 from farelake.sources.layers import ParquetLayer
@@ -19,11 +20,14 @@ def lost_messages(messages: DataFrame, saved_offsets: DataFrame, payloads: DataF
     with_value = messages.where(F.isnotnull("value"))
     consumed = payload_text(consumed_messages(with_value, saved_offsets), ["partition_id", "msg_offset"])
 
-    # Raw is far larger than the topic, so only a digest of each of its distinct texts is shuffled.
-    digest = F.unhex(F.sha2("value", 256)).alias("digest")
+    # Texts are compared by their digests. Raw is far larger than the topic, so it is first narrowed to the topic's.
+    digest = computed_once(F.unhex(F.sha2("value", 256))).alias("digest")
     with scratch_space(messages.sparkSession) as scratch:
-        landed = scratch.store(payloads.select(digest).distinct())
-        lost = salted_join(consumed.select("*", digest), landed, ["digest"], "msg_offset", "left_anti")
+        expected = scratch.store(consumed.select(digest))
+        landed = narrowed_to(payloads.select(digest), expected, ["digest"])
+        missing = scratch.store(expected.distinct().join(landed.distinct(), "digest", "left_anti"))
+        suspects = narrowed_to(consumed.select("*", digest), missing, ["digest"])
+        lost = salted_join(scratch.store(suspects), missing, ["digest"], "msg_offset", "left_semi")
         lost = materialize(lost.drop("digest"))
 
     dated = stamp_arrival_date(with_consuming_batch(lost, saved_offsets), clock="batch_time")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.text import utf8_text
 from farelake.operators.frames import small_frame
+from farelake.operators.joins import narrowed_to
 from farelake.sources.layers import ParquetLayer
 from farelake.workspace import materialize
 
@@ -54,19 +55,22 @@ def purge(layer: ParquetLayer, keys: DataFrame) -> DataFrame:
     """Delete every row whose ``key`` is in ``keys``, rewriting only the days that have one.
 
     The layer keeps the keys among its ``withdrawals``, so no later job brings their rows back. The search
-    reads the key column alone and counts each key's rows before it joins. Returns each day's ``rows_before``
-    and rows ``removed``.
+    reads the key column alone, and counts the rows of each key that may be withdrawn before it joins. The rows
+    that stay are shuffled only if the keys are too many to broadcast. Returns each day's ``rows_before`` and
+    rows ``removed``.
     """
     layer.recover()
     layer.withdrawals.add(keys)
-    counts = layer.read().groupBy(layer.partition, F.col("key").cast("string").alias("key")).count()
-    marked = counts.join(layer.withdrawals.read().withColumn("_doomed", F.lit(True)), "key", "left")
-    removed = F.sum(F.when(F.col("_doomed"), F.col("count")).otherwise(0)).alias("removed")
-    report = materialize(marked.groupBy(layer.partition).agg(F.sum("count").alias("rows_before"), removed))
+    held, withdrawn = layer.read().select(layer.partition, F.col("key").cast("string")), layer.withdrawals.read()
+    counts = narrowed_to(held, withdrawn, ["key"]).groupBy(layer.partition, "key").count()
+    removed = counts.join(withdrawn, "key", "left_semi").groupBy(layer.partition).agg(F.sum("count").alias("removed"))
+    report = materialize(layer.rows_per_day("rows_before").join(removed, layer.partition, "left").fillna(0, "removed"))
 
     affected = report.where(F.col("removed") > 0).collect()  # One row per day.
     if thinned := [day for day, rows_before, gone in affected if gone < rows_before]:
         layer.require_known_fields(thinned)
-        layer.rewrite(layer.withdrawals.exclude(layer.read(thinned)))
+        gather = layer.withdrawals.need_shuffle()
+        rows = layer.read(thinned) if gather else layer.read_packed(thinned)
+        layer.rewrite(layer.withdrawals.exclude(rows), gather)
     layer.drop(layer.entries([day for day, rows_before, gone in affected if gone == rows_before]))
     return report

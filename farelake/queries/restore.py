@@ -7,18 +7,23 @@ from pyspark.sql import SparkSession
 
 from farelake.operators.frames import run_together
 from farelake.sources.lake import Lake
+from farelake.sources.raw import RawLayer
 from farelake.sources.snapshot import Snapshot
 from farelake.workspace import new_workspace
 
 
 def restored_lake(spark: SparkSession, sf_dir: str, *layers: Literal["raw", "flat", "silver", "gold"]) -> Lake:
-    """A lake in a new workspace, of which the named layers are filled. Gold is restored from silver."""
+    """A lake in a new workspace, of which the named layers are filled. Gold is restored from silver.
+
+    Raw's lines are restored compressed, as they would otherwise take several times the room of their table.
+    """
     snapshot, lake = Snapshot(spark, sf_dir), Lake(new_workspace(spark))
     sources = {"raw": snapshot.payloads, "flat": snapshot.flat_lines, "silver": snapshot.trips, "gold": snapshot.trips}
 
     def restore(layer: str) -> None:
         rows = sources[layer].read().withColumnRenamed("json_line", "value")
-        getattr(lake, layer).append(rows, gather=False)
+        target = RawLayer(lake.raw.folder, compressed=True) if layer == "raw" else getattr(lake, layer)
+        target.append(rows, gather=False)
 
     run_together(spark, *(partial(restore, layer) for layer in layers))
     return lake

@@ -8,7 +8,8 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 # Per day, the names of some files or folders in that day's folder.
 Entries = Mapping[str, Sequence[str]]
 
+# The stored bytes of a day that one task merges into one file.
+PACKED_BYTES = 64 * 2**20
+
 
 def days_of(rows: DataFrame, column: str = "date") -> list[str]:
     """The distinct days in a column, sorted and as text. The calendar bounds their number, not the rows."""
@@ -56,6 +60,16 @@ class Layer(ABC):
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given days, by default of all. A day that the layer lacks gives no rows."""
 
+    def read_packed(self, days: Sequence[str], read: Callable[[Sequence[str]], DataFrame] | None = None) -> DataFrame:
+        """``read``, with each day in as few partitions of its own as its size calls for.
+
+        Written as they are, the rows make one file of a small day and several of a large one, without a shuffle.
+        """
+        read = read or self.read
+        packed = (read([day]).coalesce(self.day_folder(day).size() // PACKED_BYTES + 1) for day in sorted(set(days)))
+        # Without the empty scan, Spark would run a union of nothing but single partitions as one task.
+        return reduce(DataFrame.union, packed, read([]))
+
     def days(self, first: str | None = None, last: str | None = None) -> list[str]:
         """The days that the layer has, sorted, optionally only from ``first`` through ``last``."""
         days = [day for day in self._stored_days(None) if (first or day) <= day <= (last or day)]

@@ -34,6 +34,9 @@ _PARCEL = re.compile(r"parcel-(\w+)-(\d+)-\w+")
 # In a day's log, this says that the files which lie directly in the day's folder count.
 _LOOSE_FILES = "loose-files"
 
+# A compressed text file cannot be split over tasks, so each is kept to some tens of megabytes of lines.
+_COMPRESSED = {"compression": "snappy", "maxRecordsPerFile": "100000"}
+
 
 class RawLayer(Layer):
     """The envelope layout: every line is ``{"value": "<the message's text>"}``.
@@ -45,10 +48,13 @@ class RawLayer(Layer):
 
     In a layer that no stream has landed in, every file counts. In one that Spark's file sink has written,
     those in its log do.
+
+    With ``compressed``, new files are written compressed. Reading takes both kinds, also within one day.
     """
 
-    def __init__(self, folder: Folder, schema: StructType = _TEXT) -> None:
+    def __init__(self, folder: Folder, schema: StructType = _TEXT, compressed: bool = False) -> None:
         super().__init__(folder, schema)
+        self._write_options = _COMPRESSED if compressed else {}
         self._logs = folder / "_committed"
         self._streamed = folder / "_STREAMED"
         self._archived = folder / "_archived"
@@ -96,7 +102,7 @@ class RawLayer(Layer):
         if self._is_logged():
             self._add_parcels(self._arranged(payloads, gather), f"job{uuid.uuid4().hex}")
         else:
-            _write_lines(self._arranged(payloads, gather), self.folder)
+            _write_lines(self._arranged(payloads, gather), self.folder, self._write_options)
 
     def stream_writer(self, payloads: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of rows, each exactly once."""
@@ -134,7 +140,7 @@ class RawLayer(Layer):
 
     def _add_parcels(self, rows: DataFrame, write: str) -> None:
         staged = (self.folder / "_staging").new_scratch()
-        _write_lines(rows, staged)
+        _write_lines(rows, staged, self._write_options)
         for day in self._days_in(staged):
             if not any(name.startswith(f"parcel-{write}-") for name in self._log_of(day).names()):
                 files = staged / self._folder_name(day)
@@ -178,9 +184,15 @@ class FlatRawLayer(Layer):
         self._arranged(lines, gather).write.partitionBy("date").mode("append").text(self.folder.path)
 
 
+class _Archive(ParquetLayer):
+    def replace(self, rows: DataFrame, days: Sequence[str] = (), gather: bool = False) -> None:
+        """Days reach the archive through ``read_packed``, so by default they are not gathered again."""
+        super().replace(rows, days, gather)
+
+
 def raw_archive(folder: Folder) -> ParquetLayer:
     """The archive layer: each payload, with the name of the raw ``file`` that it came from."""
-    return ParquetLayer(folder, record(_TEXT, file=StringType()), compression="zstd")
+    return _Archive(folder, record(_TEXT, file=StringType()), compression="zstd")
 
 
 def read_payloads(raws: Sequence[Layer], days: Sequence[str] | None = None) -> DataFrame:
@@ -197,5 +209,5 @@ def read_payloads(raws: Sequence[Layer], days: Sequence[str] | None = None) -> D
     return reduce(DataFrame.union, (raw.read(days).select("value", "date") for raw in raws))
 
 
-def _write_lines(rows: DataFrame, root: Folder) -> None:
-    rows.write.partitionBy("date").json(root.path, "append", ignoreNullFields=False)
+def _write_lines(rows: DataFrame, root: Folder, options: Mapping[str, str]) -> None:
+    rows.write.options(**options).partitionBy("date").json(root.path, "append", ignoreNullFields=False)

@@ -28,13 +28,19 @@ class Withdrawals:
         new = keys.select(F.col("key").cast("string")).dropna().distinct().join(self.read(), "key", "left_anti")
         parquet_writer(new).save(self.folder.path, mode="append")
 
+    def need_shuffle(self) -> bool:
+        """Whether the keys are too many to broadcast, so that ``exclude`` scatters the rows of a day."""
+        if not self.folder.exists():
+            return False
+        size = self.read().agg(F.sum(F.octet_length("key") + _BYTES_BESIDE_EACH_KEY)).first()[0] or 0
+        return size > MAX_BROADCAST_BYTES
+
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``key`` is null or not withdrawn. With too many keys to broadcast, the join is salted."""
         if not self.folder.exists():
             return rows
         keys = self.read().toDF("_key")
-        size = keys.agg(F.sum(F.octet_length("_key") + _BYTES_BESIDE_EACH_KEY)).first()[0] or 0
         keyed = rows.withColumn("_key", F.col("key").cast("string"))
-        if size <= MAX_BROADCAST_BYTES:
+        if not self.need_shuffle():
             return keyed.join(F.broadcast(keys), "_key", "left_anti").drop("_key")
         return salted_join(keyed, keys, ["_key"], F.struct(*rows.columns), "left_anti").drop("_key")
